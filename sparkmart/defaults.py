@@ -1,6 +1,6 @@
 """The business dates that the ready-made queries use unless they are given others."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 # The day whose snapshots are exported, checked and turned into metrics.
 RUN_DATE = date(2023, 7, 30)
@@ -8,3 +8,6 @@ RUN_DATE = date(2023, 7, 30)
 # The period for which every landing bucket owes its daily files, both ends included.
 FIRST_FEED_DATE = date(2023, 7, 13)
 LAST_FEED_DATE = date(2023, 8, 2)
+
+# The moment to which the status table is rolled forward from its change log.
+RECOVERY_POINT = datetime(2023, 7, 28, 7, 0, tzinfo=timezone.utc)

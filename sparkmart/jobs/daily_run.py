@@ -10,19 +10,15 @@ from sparkmart.defaults import RUN_DATE
 from sparkmart.functions.dates import parse_date
 from sparkmart.functions.file_names import file_name
 from sparkmart.jobs.export import export_snapshots
-from sparkmart.jobs.gate import requested_files, run_gate
-from sparkmart.jobs.metrics import METRIC_FEEDS, publish_metrics
-from sparkmart.schemas import FEEDS, LANDING_OBJECTS
+from sparkmart.jobs.gate import FeedsMissingError, gate_folders, requested_files
+from sparkmart.jobs.metrics import METRIC_FEEDS, publish_metrics, run_metrics_job
+from sparkmart.schemas import FEEDS
 from sparkmart.sinks.csv_export import read_export
-from sparkmart.sources.landing import list_landing
-from sparkmart.sources.tables import read_retail, small_table
+from sparkmart.sinks.warehouse import Warehouse
+from sparkmart.sources.landing import read_landed_lines
 from sparkmart.workspace import scratch_folder
 
 
-class FeedsMissingError(RuntimeError):
-    """Not all of a day's files have landed. An alert has been recorded and nothing was published."""
-
-
 @dataclass(frozen=True)
 class RunFolders:
     """Where the daily run puts its CSV snapshots, its run requests and alerts, and its metrics."""
@@ -41,27 +37,32 @@ def run_retail_day(tables: Mapping[str, DataFrame], run_date: date | str, folder
 
     Every stage replaces only its own output for this date, so after a stop at any point, just run it again.
     """
-    report = export_snapshots(tables, run_date, folders.landing)
-    return process_landed_day(report.sparkSession, run_date, folders)
+    day = parse_date(run_date)
+    spark = export_snapshots(tables, day, folders.landing).sparkSession
+    locations = request_run(spark, day, folders)
+    inputs = (read_export(spark, locations[feed], FEEDS[feed]) for feed in METRIC_FEEDS)
+    return publish_metrics(*inputs, day, folders.metrics)
 
 
-def process_landed_day(spark: SparkSession, run_date: date | str, folders: RunFolders) -> DataFrame:
-    """Publish the metrics of a date's exports if all five have landed; raise ``FeedsMissingError`` if not."""
+def process_landed_lines(spark: SparkSession, run_date: date | str, folders: RunFolders, staging: str) -> DataFrame:
+    """Publish the metrics of files that others have delivered; their malformed lines are set aside in ``staging``."""
     day = parse_date(run_date)
-    # Only this date's files are listed, or a rerun of an old date would be handed newer ones. The row without
-    # a key makes the gate judge the folder even if it is empty.
-    listing = list_landing(spark, [folders.landing], file_name("*", day))
-    listing = listing.union(small_table(spark, [(folders.landing,)], LANDING_OBJECTS))
-    decision = run_gate(listing, day + timedelta(days=1), folders.outbox).first()
-    if not decision.is_ready:
-        raise FeedsMissingError(f"Missing in {folders.landing}: {decision.missing}")
+    request_run(spark, day, folders)
+    lines = read_landed_lines(spark, folders.landing, file_name("*", day))
+    return run_metrics_job(lines, day, folders.metrics, staging)
 
-    locations = requested_files(decision.payload)
-    inputs = (read_export(spark, locations[feed], FEEDS[feed]) for feed in METRIC_FEEDS)
-    return publish_metrics(*inputs, day, folders.metrics)
+
+def request_run(spark: SparkSession, day: date, folders: RunFolders) -> dict[str, str]:
+    """Record a run request and return its file locations by feed, or record an alert and raise it."""
+    # Only this date's files are listed, or a rerun of an old date would be handed newer ones.
+    decisions = gate_folders(spark, [folders.landing], day + timedelta(days=1), folders.outbox, file_name("*", day))
+    decision = decisions.first()
+    if not decision.is_ready:
+        raise FeedsMissingError(decision)
+    return requested_files(decision.payload)
 
 
 def daily_retail_run(spark: SparkSession, data_dir: str, run_date: date | str = RUN_DATE) -> DataFrame:
     """Run the retail day on the warehouse tables and return the published metrics."""
-    tables = dict(zip(FEEDS, read_retail(spark, data_dir, *FEEDS)))
-    return run_retail_day(tables, run_date, RunFolders.under(scratch_folder(spark, "retail-day")))
+    folders = RunFolders.under(scratch_folder(spark, "retail-day"))
+    return run_retail_day(Warehouse(spark, data_dir).tables(), run_date, folders)

@@ -14,7 +14,7 @@ from sparkmart.functions.file_names import file_name
 from sparkmart.schemas import BIGINT, FEEDS, INT, TEXT, declare
 from sparkmart.sinks.csv_export import export_csv, read_export
 from sparkmart.sinks.warehouse import Warehouse
-from sparkmart.sources.tables import read_retail, read_table, small_table
+from sparkmart.sources.tables import read_table, small_table
 from sparkmart.workspace import materialize, scratch_folder
 
 EXPORT_ORDER = ("inventory", "sales", "store", "product", "calendar")
@@ -38,12 +38,12 @@ def export_snapshots(tables: Mapping[str, DataFrame], run_date: date | str, fold
     day = parse_date(run_date)
     feeds = [feed for feed in EXPORT_ORDER if feed in tables]
     spark = tables[feeds[0]].sparkSession
-    exports = (partial(export_csv, as_of(tables[feed], feed, day), f"{folder}/{file_name(feed, day)}") for feed in feeds)
-    report = (
-        (EXPORT_ORDER.index(feed) + 1, feed, file_name(feed, day), rows)
-        for feed, rows in zip(feeds, run_together(spark, exports))
-    )
-    return small_table(spark, report, EXPORT_REPORT)
+
+    def export(feed: str) -> tuple:
+        name = file_name(feed, day)
+        return EXPORT_ORDER.index(feed) + 1, feed, name, export_csv(as_of(tables[feed], feed, day), f"{folder}/{name}")
+
+    return small_table(spark, run_together(spark, (partial(export, feed) for feed in feeds)), EXPORT_REPORT)
 
 
 def export_ahead(table: DataFrame, feed: str, today: date, offset_days: int, folder: str) -> str:
@@ -69,8 +69,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, feed: str = "sales", day:
 
 def daily_snapshot_export(spark: SparkSession, data_dir: str, run_date: date | str = RUN_DATE) -> DataFrame:
     """Export the five warehouse tables and report the rows unloaded."""
-    tables = dict(zip(FEEDS, read_retail(spark, data_dir, *FEEDS)))
-    return export_snapshots(tables, run_date, scratch_folder(spark, "snapshots"))
+    return export_snapshots(Warehouse(spark, data_dir).tables(), run_date, scratch_folder(spark, "snapshots"))
 
 
 def snapshot_next_day(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:

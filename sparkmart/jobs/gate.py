@@ -4,21 +4,30 @@ The decisions go to an outbox table, from which a scheduler picks up the run req
 """
 
 import json
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.defaults import RUN_DATE
 from sparkmart.functions.dates import parse_date
 from sparkmart.functions.file_names import file_name, file_name_of
 from sparkmart.plans.feeds.landing import is_feed_file, with_name_parts
-from sparkmart.schemas import FEEDS
+from sparkmart.schemas import FEEDS, LANDING_OBJECTS
 from sparkmart.sinks.dated import DatedTable
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.landing import list_landing
+from sparkmart.sources.tables import read_table, small_table
 from sparkmart.workspace import scratch_folder
 
 
+class FeedsMissingError(RuntimeError):
+    """Not all of a day's files have landed. An alert has been recorded and nothing was published."""
+
+    def __init__(self, decision: Row):
+        super().__init__(f"Missing in {decision.bucket_name}: {decision.missing}")
+
+
 def decide_readiness(listing: DataFrame, today: date) -> DataFrame:
     """One decision per bucket: ``is_ready``, the ``missing`` keys, the ``action`` and its ``payload``.
 
@@ -53,6 +62,15 @@ def run_gate(listing: DataFrame, today: date | str, outbox: str) -> DataFrame:
     return DatedTable(listing.sparkSession, outbox).publish(decide_readiness(listing, day), day, "action")
 
 
+def gate_folders(
+    spark: SparkSession, folders: Sequence[str], today: date | str, outbox: str, pattern: str = "*"
+) -> DataFrame:
+    """``run_gate`` over the deliveries in a few landing folders whose names match ``pattern``."""
+    # A row without a key makes the gate judge a folder even if it is empty.
+    placeholders = small_table(spark, ((folder,) for folder in folders), LANDING_OBJECTS)
+    return run_gate(list_landing(spark, folders, pattern).union(placeholders), today, outbox)
+
+
 def requested_files(payload: str) -> dict[str, str]:
     """The location of each feed's file in a run request."""
     locations = json.loads(payload)["conf"]

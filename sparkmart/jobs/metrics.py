@@ -78,8 +78,8 @@ def export_sorted_groups(sales: DataFrame, inventory: DataFrame, calendar: DataF
 
 def inventory_metrics_job(spark: SparkSession, data_dir: str, run_date: date | str = RUN_DATE) -> DataFrame:
     """The daily transformation: from one date's CSV files to that date's partition of the metrics."""
-    folder = scratch_folder(spark, "metrics-job")
-    return run_metrics_job(read_table(spark, data_dir, "feed_lines"), run_date, f"{folder}/metrics", f"{folder}/staging")
+    lines, folder = read_table(spark, data_dir, "feed_lines"), scratch_folder(spark, "metrics-job")
+    return run_metrics_job(lines, run_date, f"{folder}/metrics", f"{folder}/staging")
 
 
 def metrics_backfill(spark: SparkSession, data_dir: str, last_date: date = RUN_DATE) -> DataFrame:

@@ -30,10 +30,11 @@ def upsert_batch(table: KeyedTable, messages: DataFrame) -> DataFrame:
     contested = stored.join(incoming, list(ROW_KEY), "left_semi")
     candidates = latest_per_key(incoming, ROW_KEY, EVENT_ORDER).join(contested, list(ROW_KEY), "left")
     candidates = materialize(candidates.withColumn("effect", effect).drop("stored_order"))
-    table.write(candidates.where(F.col("effect") != "stale"))
+    table.write(candidates.where(F.col("effect") != "stale"), unique=True)
 
     arrivals = incoming.groupBy("route_id").agg(F.count("*").alias("incoming_rows"))
-    effects = candidates.groupBy("route_id").agg(*(F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS))
+    tallies = (F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS)
+    effects = candidates.groupBy("route_id").agg(*tallies)
     final = table.read().groupBy("route_id").agg(F.count("*").alias("rows_after"), total("kph").alias("sum_kph"))
     figures = final.unionByName(arrivals, allowMissingColumns=True).unionByName(effects, allowMissingColumns=True)
     return figures.groupBy("route_id").agg(
@@ -45,5 +46,5 @@ def upsert_batch(table: KeyedTable, messages: DataFrame) -> DataFrame:
 def cdc_upsert_into_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ``bus_status`` partitioned by route, upsert all change messages into it, and report per route."""
     table = status_by_route(spark, scratch_folder(spark, "bus-status"))
-    table.write(without_log_position(read_table(spark, data_dir, "bus_status")))
+    table.write(without_log_position(read_table(spark, data_dir, "bus_status")), unique=True)
     return upsert_batch(table, read_table(spark, data_dir, "bus_changes"))

@@ -43,7 +43,7 @@ class ArrivalModel:
 
     Attributes:
         corridors: the cells around each path, with their ``point_no``.
-        timetable: per path point, its usual ``arrive_ms`` and ``spent_ms`` and, at a stop, ``stop_no`` and its position.
+        timetable: each path point's usual ``arrive_ms`` and ``spent_ms``; at a stop, ``stop_no`` and its position.
         hourly_slowness: for each UTC hour, how long trips take relative to their line's mean.
     """
 
@@ -109,13 +109,15 @@ def _timetable(points: DataFrame, matched: DataFrame) -> DataFrame:
     in_line = Window.partitionBy(*LINE).orderBy("point_no")
     nearby = {name: F.sum(name).over(in_line.rowsBetween(-1, 1)) for name in ("standing", "lat_sum", "lon_sum")}
     standing = F.col("standing")
-    is_peak = (standing > F.lag(standing, default=0).over(in_line)) & (standing >= F.lead(standing, default=0).over(in_line))
-    is_stop = is_peak & (nearby["standing"] >= F.greatest(F.col("trips") * MIN_STANDING_PER_TRIP, F.lit(MIN_STANDING_REPORTS)))
+    behind, ahead = (shift(standing, default=0).over(in_line) for shift in (F.lag, F.lead))
+    enough = F.greatest(F.col("trips") * MIN_STANDING_PER_TRIP, F.lit(MIN_STANDING_REPORTS))
+    is_stop = (standing > behind) & (standing >= ahead) & (nearby["standing"] >= enough)
+    position = {f"stop_{name}": F.when(is_stop, nearby[f"{name}_sum"] / nearby["standing"]) for name in ("lat", "lon")}
     marked = (
         points.join(visits, [*LINE, "point_no"], "left")
         .fillna(0, ["total_ms", "standing"])
         .withColumn("spent_ms", F.col("total_ms") / F.col("trips"))
-        .withColumns({f"stop_{name}": F.when(is_stop, nearby[f"{name}_sum"] / nearby["standing"]) for name in ("lat", "lon")})
+        .withColumns(position)
     )
     return marked.select(
         *LINE,

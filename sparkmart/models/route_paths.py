@@ -43,7 +43,7 @@ def fresh_positions(status: DataFrame) -> DataFrame:
 def full_trip_reports(positions: DataFrame) -> DataFrame:
     """The reports of full trips, with ``trip_ms`` (its start), ``step_ms`` and ``along_km`` on the line's scale."""
     steps = with_previous(with_direction(positions), ["id"], "event_time", MAX_SILENCE_MS, [*LINE, "lat", "lon"])
-    continues = (F.col("previous.route_id") == F.col("route_id")) & (F.col("previous.direction_id") == F.col("direction_id"))
+    continues = F.struct(*(f"previous.{name}" for name in LINE)) == F.struct(*LINE)
     steps = steps.withColumns(
         {
             "step_ms": or_zero(F.col("event_time") - F.col("previous.event_time")),

@@ -42,7 +42,8 @@ def segment_listings(sales: DataFrame, segments: int = SEGMENTS, min_lines: int
         declare(cluster=INT, segment_no=INT, centre=ArrayType(DOUBLE)),
     )
     distance = F.sqrt(sum((F.get("profile", day) - F.get("centre", day)) ** 2 for day in _WEEKDAYS))
-    return clustered.join(centres, "cluster").select(*LISTING, "line_count", "segment_no", distance.alias("centre_distance"))
+    numbered = clustered.join(centres, "cluster")
+    return numbered.select(*LISTING, "line_count", "segment_no", distance.alias("centre_distance"))
 
 
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:

@@ -92,13 +92,14 @@ def hop_distances(memberships: DataFrame) -> DataFrame:
     breadth-first search steps from nodes to hubs and back, so a hub is opened once per source rather than once
     per link. The result is quadratic in the size of a component, by its nature.
     """
-    shared = memberships.groupBy("hub").count().where(F.col("count") > 1)
-    memberships = materialize(memberships.join(shared, "hub", "left_semi"))
+    memberships = materialize(_distinct_hubs(memberships))
+    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     frontier = memberships.select(F.col("node").alias("source"), "node").distinct()
     behind, levels = frontier.limit(0), []
     for hops in count(1):
-        hubs = frontier.join(memberships, "node").select("source", "hub").distinct()
+        # A few hubs can fan out a thousandfold, so they are spread by source however small they are.
+        hubs = frontier.join(memberships, "node").select("source", "hub").repartition(tasks, "source").distinct()
         reached = hubs.join(memberships, "hub").select("source", "node").distinct()
         # In an undirected graph, a step leads at most one level back.
         fresh = reached.join(frontier.unionByName(behind), ["source", "node"], "left_anti")
@@ -107,3 +108,11 @@ def hop_distances(memberships: DataFrame) -> DataFrame:
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if not found:
             return reduce(DataFrame.unionByName, levels)
+
+
+def _distinct_hubs(memberships: DataFrame) -> DataFrame:
+    """Leave out the hubs that add no link: those with one node, and all but one of those with the same two."""
+    hubs = memberships.groupBy("hub").agg(F.count("*"), F.min("node"), F.max("node")).toDF("hub", "size", "a", "b")
+    same_links = ("a", "b", F.when(F.col("size") > 2, F.col("hub")).alias("larger_hub"))
+    kept = hubs.where(F.col("size") > 1).groupBy(*same_links).agg(F.min("hub").alias("hub"))
+    return memberships.join(kept, "hub", "left_semi")

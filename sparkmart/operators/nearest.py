@@ -18,7 +18,7 @@ from sparkmart.workspace import materialize, materialize_counting
 ANY_DISTANCE_KM = math.ceil(math.pi * EARTH_RADIUS_KM)
 
 _CELL = ("_cell_x", "_cell_y", "_cell_z")
-_CELL_WIDTH_IN_RADII = 4
+_CELL_WIDTH_IN_RADII = 8
 _REFINEMENT = 8
 _FINEST_RADIUS_KM = 0.001
 
@@ -96,7 +96,7 @@ def _in_own_cell(points: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _in_reached_cells(points: DataFrame, radius_km: float) -> DataFrame:
-    """Each point once for every cell that comes within the radius of it: three or four on average."""
+    """Each point once for every cell that comes within the radius of it: two on average."""
     reach = _reach(radius_km)
     for name, coordinate in zip(_CELL, unit_vector("lat", "lon")):
         first, last = _cell_number(coordinate - reach, radius_km), _cell_number(coordinate + reach, radius_km)

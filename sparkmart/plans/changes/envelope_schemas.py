@@ -110,7 +110,7 @@ def declared_fields(messages: DataFrame) -> DataFrame:
     declaration = declare(field=TEXT, type=TEXT, optional=BOOLEAN)
     block = declare(schema=declare(fields=ArrayType(declare(field=TEXT, fields=ArrayType(declaration)))))
     after = F.get(F.filter("envelope.schema.fields", lambda member: member["field"] == "after"), 0)
-    column_type = F.coalesce(*(F.when(F.col("declared_type") == name, kind) for name, kind in COLUMN_TYPES.items()))
+    column_type = F.coalesce(*(F.when(F.col("declared.type") == name, kind) for name, kind in COLUMN_TYPES.items()))
     return (
         with_json_object(messages, "envelope", message_text(), block)
         .select("msg_ts", F.posexplode(after["fields"]).alias("place", "declared"))
@@ -120,16 +120,11 @@ def declared_fields(messages: DataFrame) -> DataFrame:
             F.col("declared.type").alias("declared_type"),
             F.col("declared.optional").alias("is_optional"),
         )
-        .agg(F.count("*").alias("message_count"), F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen"))
-        .select(
-            "field_no",
-            "field_name",
-            "declared_type",
-            "is_optional",
+        .agg(
             column_type.alias("column_type"),
-            "message_count",
-            "first_seen",
-            "last_seen",
+            F.count("*").alias("message_count"),
+            F.min("msg_ts").alias("first_seen"),
+            F.max("msg_ts").alias("last_seen"),
         )
     )
 

@@ -6,11 +6,20 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import HOUR_MS, MINUTE_MS
 from sparkmart.functions.geo import has_valid_position
 from sparkmart.functions.numbers import quotient
-from sparkmart.operators.blocks import next_row, over_blocks, running_max, running_sum
+from sparkmart.operators.blocks import Carried, next_row, over_blocks, running_max, running_sum
 from sparkmart.operators.latest import earliest_per_key, latest_per_key
 from sparkmart.plans.fleet.reports import has_time
 from sparkmart.schemas import BUS_STATUS
-from sparkmart.sources.messages import EVENT_ORDER, LOG_ORDER, ROW_KEY, after_images, parse_messages, row_changes
+from sparkmart.sources.messages import (
+    DATABASE_POSITION,
+    EVENT_ORDER,
+    LOG_ORDER,
+    ROW_KEY,
+    STREAM_POSITION,
+    after_images,
+    parse_messages,
+    row_changes,
+)
 from sparkmart.sources.tables import read_table
 from sparkmart.workspace import materialize
 
@@ -22,23 +31,24 @@ BLOCK_LOG_BYTES = 2**20
 BLOCK_OFFSETS = 2**14
 
 
-def record_versions(messages: DataFrame, block_bytes: int = BLOCK_LOG_BYTES) -> DataFrame:
-    """One row per change of a record, in log order, valid from its commit until that of the next change.
+def without_copies(changes: DataFrame) -> DataFrame:
+    """Each record's changes once: of the messages with the same place in the database log, the first counts."""
+    return earliest_per_key(changes, ["record_id", *DATABASE_POSITION], STREAM_POSITION)
 
-    Copies of a change, which have the same log position, count once.
-    """
-    position = ["log_file", "log_pos", "log_row"]
+
+def along_record_log(changes: DataFrame, /, **results: Carried) -> DataFrame:
+    """Add the ``results`` of ``over_blocks`` along each record's distinct changes."""
+    block = F.struct("log_file", quotient("log_pos", BLOCK_LOG_BYTES))
+    return over_blocks(materialize(changes), keys=["record_id"], block=block, order=DATABASE_POSITION, **results)
+
+
+def record_versions(messages: DataFrame) -> DataFrame:
+    """One row per change of a record, in log order, valid from its commit until that of the next change."""
     changes = row_changes(parse_messages(messages)).select(
-        "record_id", *position, "msg_offset", "msg_partition", "op", "route_id", "kph", "event_time", "commit_ms"
+        "record_id", *LOG_ORDER, "op", "route_id", "kph", "event_time", "commit_ms"
     )
-    distinct = materialize(earliest_per_key(changes, ["record_id", *position], ["msg_offset", "msg_partition"]))
-    versions = over_blocks(
-        distinct,
-        keys=["record_id"],
-        block=F.struct("log_file", quotient("log_pos", block_bytes)),
-        order=position,
-        version_no=running_sum(F.lit(1)),
-        successor=next_row("commit_ms"),
+    versions = along_record_log(
+        without_copies(changes), version_no=running_sum(F.lit(1)), successor=next_row("commit_ms")
     )
     return versions.select(
         "record_id",
@@ -64,13 +74,13 @@ def vehicle_positions(messages: DataFrame) -> DataFrame:
     return images.where(F.isnotnull("id") & has_time() & has_valid_position())
 
 
-def measure_lateness(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
+def measure_lateness(messages: DataFrame) -> DataFrame:
     """Per partition and band, how far messages lag behind the greatest event time that came before them."""
     timed = parse_messages(messages).select("msg_partition", "msg_offset", "after.event_time")
     tracked = over_blocks(
         materialize(timed.where(F.col("event_time") > 0)),
         keys=["msg_partition"],
-        block=quotient("msg_offset", block_offsets),
+        block=quotient("msg_offset", BLOCK_OFFSETS),
         order=["msg_offset"],
         newest_time=running_max(F.col("event_time")),
     )

@@ -1,15 +1,16 @@
-"""How the position service behaves: how polls end, and which field names it sends."""
+"""How the position service behaves: how polls end, when it is down, and which field names it sends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.dates import HOUR_MS, floor_ms, instant
+from sparkmart.functions.dates import DAY_MS, HOUR_MS, floor_ms, instant
 from sparkmart.functions.json_values import members, token_text
 from sparkmart.functions.numbers import total
 from sparkmart.operators.conform import loose_name
 from sparkmart.operators.projection import compute_once
+from sparkmart.operators.timelines import summarize_runs
 from sparkmart.schemas import BUS_STATUS
-from sparkmart.sources.polls import POLL_OUTCOMES, parse_polls
+from sparkmart.sources.polls import CONVERTED, POLL_OUTCOMES, parse_polls
 from sparkmart.sources.tables import read_table
 
 
@@ -23,6 +24,28 @@ def count_outcomes(polls: DataFrame) -> DataFrame:
     )
 
 
+def find_outages(polls: DataFrame) -> DataFrame:
+    """One row per run of a route's polls that brought no readable response: the holes in its position history.
+
+    A good poll ends the run, also if a failed one has the same time, and so does a day without polls.
+    """
+    outcome = F.col("outcome")
+    moments = (
+        parse_polls(polls)
+        .groupBy("route_id", F.unix_millis("fetched_at").alias("fetched_ms"))
+        .agg(
+            F.bool_and(outcome != CONVERTED).alias("is_down"),
+            F.count("*").alias("failed_polls"),
+            F.count_if(outcome.isin("retry", "no_response")).alias("retryable_polls"),
+        )
+    )
+    sums = {name: F.col(name) for name in ("failed_polls", "retryable_polls")}
+    runs = summarize_runs(moments, ["route_id"], "fetched_ms", DAY_MS, same=["is_down"], sums=sums)
+    return runs.where("is_down").select(
+        "route_id", instant("start_ms").alias("first_failed_at"), instant("end_ms").alias("last_failed_at"), *sums
+    )
+
+
 def census_fields(polls: DataFrame) -> DataFrame:
     """Every top-level field name as spelled, how often it comes, and the column that it feeds, if any."""
     records = parse_polls(polls).select("poll_id", F.explode("records").alias("record"))
@@ -48,6 +71,11 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_outcomes(read_table(spark, data_dir, "bus_polls"))
 
 
+def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the position service failed each route, and how many of those polls were worth a retry."""
+    return find_outages(read_table(spark, data_dir, "bus_polls"))
+
+
 def poll_field_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which field names feed which column, and which are silently ignored."""
     return census_fields(read_table(spark, data_dir, "bus_polls"))

@@ -12,5 +12,6 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, *attributes: str)
     """
     # Spark splits a hot join key only if both sides come straight from a shuffle. Aggregating the key along with
     # the attributes makes it shuffle the small result once more, rather than reuse the grouping's partitions.
-    unique = dimension.groupBy(F.col(key).alias("_group")).agg(*(F.min(name).alias(name) for name in (key, *attributes)))
+    smallest = (F.min(name).alias(name) for name in (key, *attributes))
+    unique = dimension.groupBy(F.col(key).alias("_group")).agg(*smallest)
     return facts.join(unique.drop("_group"), key, "left")

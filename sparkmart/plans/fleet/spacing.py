@@ -56,11 +56,10 @@ def measure_headways(status: DataFrame) -> DataFrame:
     A vehicle departs when it turns round: it keeps its route and changes its direction.
     """
     directed = with_previous(with_direction(reports(status, *LINE)), ["id"], "event_time", MAX_SILENCE_MS, LINE)
-    turned = (F.col("previous.route_id") == F.col("route_id")) & (F.col("previous.direction_id") != F.col("direction_id"))
+    same_route, same_direction = (F.col("previous")[name] == F.col(name) for name in LINE)
+    departures = directed.where(same_route & ~same_direction).withColumn("service_date", utc_date("event_time"))
     line_day = [*LINE, "service_date"]
-    moments = materialize(
-        directed.where(turned).groupBy(*LINE, utc_date("event_time").alias("service_date"), "event_time").count()
-    )
+    moments = materialize(departures.groupBy(*line_day, "event_time").count())
     spaced = over_blocks(
         moments,
         keys=line_day,

@@ -28,11 +28,11 @@ def map_congestion(status: DataFrame) -> DataFrame:
         .select(*grid_cell(CELLS_PER_DEGREE), utc_hour("event_time").alias("hour_of_day"), "id", "kph")
     )
     in_cell = Window.partitionBy(*cell)
-    is_reached = 100 * F.sum("count").over(in_cell.orderBy("kph")) >= FREE_FLOW_PERCENTILE * F.sum("count").over(in_cell)
+    up_to_here, in_all = F.sum("count").over(in_cell.orderBy("kph")), F.sum("count").over(in_cell)
     free_flow = (
         samples.groupBy(*cell, "kph")
         .count()
-        .withColumn("is_reached", is_reached)
+        .withColumn("is_reached", 100 * up_to_here >= FREE_FLOW_PERCENTILE * in_all)
         .where("is_reached")
         .groupBy(*cell)
         .agg(F.min("kph").alias("free_flow_kph"))

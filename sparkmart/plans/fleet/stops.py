@@ -21,7 +21,7 @@ _ROW_LENGTH = 2**20
 
 
 def standing_reports(status: DataFrame, cells_per_degree: int) -> DataFrame:
-    """Per ``cell`` (a number for ``cell_y`` and ``cell_x``) and route, the reports at 0 km/h and their position sums."""
+    """The reports at 0 km/h and their position sums, per route and ``cell``, which numbers the grid row by row."""
     return (
         status.where((F.col("kph") == 0) & has_valid_position())
         .groupBy(*grid_cell(cells_per_degree), "route_id")

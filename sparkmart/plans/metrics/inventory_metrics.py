@@ -94,6 +94,11 @@ def inventory_metrics_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_metrics(*read_retail(spark, data_dir, "sales", "inventory", "calendar"))
 
 
+def inventory_metrics_by_year_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen metrics by week, store and product, with the weeks of different years kept apart."""
+    return weekly_metrics(*read_retail(spark, data_dir, "sales", "inventory", "calendar"), week="yr_wk_num")
+
+
 def inventory_metrics_two_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job's layout of the metrics, computed straight from the warehouse tables."""
     return two_level_metrics(*read_retail(spark, data_dir, "sales", "inventory", "calendar"))

@@ -1,12 +1,14 @@
 """Null, repeated and unknown keys, and the revenue that they make the metrics lose or multiply."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import or_zero, total, totals
+from sparkmart.operators.matching import matching
 from sparkmart.plans.metrics.pairs import SALE_DAY, by_sale_date
 from sparkmart.schemas import FEEDS
 from sparkmart.sources.tables import read_retail
@@ -26,38 +28,69 @@ FOREIGN_KEYS = {
     "inventory": {"store": "store_key", "product": "prod_key", "calendar": "cal_dt"},
 }
 
-_KEY_FINDINGS = ("row_count", "surplus_copies", "null_key_rows", "repeated_keys", "conflicting_keys")
+_KEY_FINDINGS = ("surplus_copies", "null_key_rows", "repeated_keys", "conflicting_keys")
 _UNKNOWN_FINDINGS = {"store": "unknown_store_rows", "product": "unknown_product_rows", "calendar": "unknown_date_rows"}
 
 
 def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of findings for each of the five tables, which are given by feed name."""
-    findings = [_key_findings(tables[feed], key).withColumn("feed", F.lit(feed)) for feed, key in TABLE_KEYS.items()]
-    for feed, references in FOREIGN_KEYS.items():
-        for dimension, column in references.items():
-            known = tables[dimension].select(*TABLE_KEYS[dimension]).toDF(column)
-            used = tables[feed].where(F.isnotnull(column)).groupBy(column).count()
-            unknown = used.join(known, column, "left_anti").agg(total("count").alias(_UNKNOWN_FINDINGS[dimension]))
-            findings.append(unknown.withColumn("feed", F.lit(feed)))
-
-    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), findings)
-    return combined.groupBy(F.concat(F.lit("retail_"), "feed").alias("table_name")).agg(
-        *(F.max(name).alias(name) for name in (*_KEY_FINDINGS, *_UNKNOWN_FINDINGS.values()))
-    )
+    findings = []
+    for feed, key in TABLE_KEYS.items():
+        name = F.lit(f"retail_{feed}").alias("table_name")
+        if feed in FOREIGN_KEYS:
+            findings.append(_key_findings(_suspect_rows(tables[feed], key), key).select(name, *_KEY_FINDINGS))
+            findings.append(_unknown_references(tables, feed).select(name, "*"))
+        else:
+            findings.append(_key_findings(tables[feed], key).select(name, "*"))
+
+    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+    figures = ("row_count", *_KEY_FINDINGS, *_UNKNOWN_FINDINGS.values())
+    return combined.groupBy("table_name").agg(*(F.max(figure).alias(figure) for figure in figures))
+
+
+def _has_null(key: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, key))
 
 
-def _key_findings(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _suspect_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key repeats or has a null. Of a large table, only these few are compared column by column."""
+    suspect_keys = table.groupBy(*key).count().where((F.col("count") > 1) | _has_null(key))
+    return matching(table, suspect_keys, key)
+
+
+def _key_findings(table: DataFrame, key: Sequence[str]) -> DataFrame:
     distinct_rows = table.groupBy(*table.columns).count()
     per_key = distinct_rows.groupBy(*key).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
     rows, variants = F.col("rows"), F.col("variants")
-    is_whole_key = reduce(lambda left, right: left & right, map(F.isnotnull, key))
     return per_key.agg(
         total(rows),
         total(rows - variants),
-        total(F.when(~is_whole_key, rows)),
-        F.count_if(is_whole_key & (rows > 1)),
-        F.count_if(is_whole_key & (variants > 1)),
-    ).toDF(*_KEY_FINDINGS)
+        total(F.when(_has_null(key), rows)),
+        F.count_if(~_has_null(key) & (rows > 1)),
+        F.count_if(~_has_null(key) & (variants > 1)),
+    ).toDF("row_count", *_KEY_FINDINGS)
+
+
+def _unknown_references(tables: Mapping[str, DataFrame], feed: str) -> DataFrame:
+    """A fact table's ``row_count`` and its rows that each dimension does not know, from one scan."""
+
+    def reference(dimension: str, column: str) -> Column:
+        number = F.unix_date(column) if dimension == "calendar" else F.col(column)
+        return F.struct(F.lit(dimension).alias("dimension"), number.cast("long").alias("value"))
+
+    used = F.inline(F.array(*(reference(*foreign_key) for foreign_key in FOREIGN_KEYS[feed].items())))
+    mentions = tables[feed].select(used, F.lit(1).alias("rows"))
+    for dimension in FOREIGN_KEYS[feed]:
+        known = F.inline(F.array(reference(dimension, *TABLE_KEYS[dimension])))
+        mentions = mentions.union(tables[dimension].select(known, F.lit(0)))
+
+    values = mentions.groupBy("dimension", "value").agg(*totals("rows"), (F.min("rows") == 0).alias("is_known"))
+    is_unknown = F.isnotnull("value") & ~F.col("is_known")
+    rows_in = {dimension: F.when(F.col("dimension") == dimension, F.col("rows")) for dimension in _UNKNOWN_FINDINGS}
+    return values.agg(
+        total(rows_in["store"]).alias("row_count"),
+        *(total(F.when(is_unknown, rows_in[dimension])).alias(name) for dimension, name in _UNKNOWN_FINDINGS.items()),
+    )
 
 
 def audit_coverage(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:

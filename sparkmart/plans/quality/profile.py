@@ -1,5 +1,7 @@
 """Column profiles in one scan and a fixed amount of memory."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
@@ -17,25 +19,33 @@ def profile_columns(table: DataFrame, table_name: str) -> DataFrame:
 
     Medians pass through double precision, which holds 15 significant digits.
     """
-    profiles = table.agg(F.array(*map(_profile, table.schema)).alias("profiles"))
+    # Sketch aggregates interpret their arguments row by row, so those are prepared in a compiled projection.
+    prepared = table.withColumns(
+        {f"_hash_{name}": F.when(F.isnotnull(name), F.xxhash64(name)) for name in table.columns}
+    ).withColumns({f"_number_{column.name}": F.col(column.name).cast("double") for column in _decimals(table.schema)})
+    profiles = prepared.agg(F.array(*map(_profile, table.schema)).alias("profiles"))
     return profiles.select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
 
 
+def _decimals(columns: Iterable[StructField]) -> list[StructField]:
+    return [column for column in columns if isinstance(column.dataType, DecimalType)]
+
+
 def _profile(column: StructField) -> Column:
-    value = F.col(column.name)
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_LOG2_REGISTERS)
+    name, hashed = column.name, f"_hash_{column.name}"
     spread = {
-        "min_value": F.min(value),
-        "max_value": F.max(value),
-        "median_value": F.percentile_approx(value, 0.5, MEDIAN_ACCURACY),
+        "min_value": F.min(name),
+        "max_value": F.max(name),
+        "median_value": F.percentile_approx(f"_number_{name}", 0.5, MEDIAN_ACCURACY),
     }
-    is_decimal = isinstance(column.dataType, DecimalType)
+    if not _decimals([column]):
+        spread = dict.fromkeys(spread, F.lit(None))
     return F.struct(
-        F.lit(column.name).alias("column_name"),
+        F.lit(name).alias("column_name"),
         F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_values"),
-        *((figure if is_decimal else F.lit(None)).cast(AMOUNT).alias(name) for name, figure in spread.items()),
+        (F.count("*") - F.count(hashed)).alias("null_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LOG2_REGISTERS)).alias("distinct_values"),
+        *(figure.cast(AMOUNT).alias(label) for label, figure in spread.items()),
     )
 
 

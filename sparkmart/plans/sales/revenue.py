@@ -68,8 +68,9 @@ def compare_weeks(sales: DataFrame) -> DataFrame:
         frame = listing_history("week_start").rangeBetween(-7 * first_weeks_back, -7 * last_weeks_back)
         return F.sum("sales_amt").over(frame)
 
-    comparisons = {"previous_week_amt": revenue(1, 1), "year_ago_amt": revenue(52, 52), "trailing_4w_amt": revenue(3, 0)}
-    compared = weekly_revenue(sales).withColumns(comparisons)
+    compared = weekly_revenue(sales).withColumns(
+        {"previous_week_amt": revenue(1, 1), "year_ago_amt": revenue(52, 52), "trailing_4w_amt": revenue(3, 0)}
+    )
     return compared.withColumn("year_ratio", ratio_to_positive("sales_amt", "year_ago_amt"))
 
 

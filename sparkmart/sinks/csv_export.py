@@ -38,7 +38,7 @@ def export_csv(rows: DataFrame, path: str, single_file_bytes: int = SINGLE_FILE_
     parts = [entry.size_bytes for entry in files.list_folder(spark, path) if entry.name.startswith("part-")]
     header_bytes = len(",".join(named.columns).encode()) + 1
     if len(parts) > 1 and sum(parts) - header_bytes * (len(parts) - 1) <= single_file_bytes:
-        written = _write(named.coalesce(1), path)
+        written = _write(named.repartition(1), path)
     return written
 
 

@@ -34,4 +34,4 @@ class DatedTable:
 
 def preview(rows: DataFrame) -> None:
     """Print the first rows. Pass rows that are stored already, or their whole plan runs once more."""
-    rows.show(PREVIEW_ROWS)
+    rows.show(PREVIEW_ROWS, truncate=40)

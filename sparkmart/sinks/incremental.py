@@ -55,16 +55,19 @@ class AppendTable:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add ``rows``, unless a write with this ``token`` has gone through before."""
+    def write(self, rows: DataFrame, token: str | None = None, *, unique: bool = False) -> None:
+        """Add ``rows``, unless a write with this ``token`` has gone through before.
+
+        ``unique`` promises that no key repeats within ``rows``, which spares a table with keys one shuffle.
+        """
         token = token or uuid.uuid4().hex
         if not _FOLDER_NAME.fullmatch(Commit(0, 0, token).folder):
             raise ValueError(f"A token consists of letters, digits, - and _, unlike {token!r}.")
         if self.has(token):
             return
         self._maintain()
-        number = self.next_number()
-        self._store(self._reduce(rows.select(*self.schema.names)), Commit(number, number, token))
+        number, rows = self.next_number(), rows.select(*self.schema.names)
+        self._store(rows if unique else self._reduce(rows), Commit(number, number, token))
 
     def next_number(self) -> int:
         """The number that the next write gets. Numbers grow, and may skip."""
@@ -144,8 +147,9 @@ class AppendTable:
         rows = rows.to(self.schema.toNullable())
         if self.cluster_by:
             layout = [*self.partition_by, *self.cluster_by]
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.partition_by else None
-            rows = rows.repartitionByRange(*filter(None, [tasks]), *layout).sortWithinPartitions(*layout)
+            # Left to itself, Spark would give a small batch to one task, which then opens every partition in turn.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
         rows.write.partitionBy(*self.partition_by).parquet(self._path(commit))
         # Some clusters are set up not to write the marker.
         files.touch(self.spark, f"{self._path(commit)}/_SUCCESS")

@@ -16,24 +16,21 @@ class RevisedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.schema = schema
-        self.stored = KeyedTable(
-            spark, path, extend(schema, revision=BIGINT, is_present=BOOLEAN), keys=keys, order=["revision", "is_present"]
-        )
+        versioned = extend(schema, revision=BIGINT, is_present=BOOLEAN)
+        self.stored = KeyedTable(spark, path, versioned, keys=keys, order=["revision", "is_present"])
 
     def merge(self, rows: DataFrame, token: str | None = None, delete_where: Column | None = None) -> None:
-        """Insert or replace ``rows`` by key, but delete those that meet ``delete_where``.
+        """Insert or replace ``rows``, of which there is one per key, but delete those that meet ``delete_where``.
 
-        A key that is both deleted and given anew stays. ``token`` is that of ``AppendTable.write``.
+        ``token`` is that of ``AppendTable.write``.
         """
         is_present = F.lit(True) if delete_where is None else ~delete_where
-        revision = F.lit(self.stored.next_number())
-        self.stored.write(rows.withColumns({"revision": revision, "is_present": is_present}), token)
+        self.stored.write(self._next_revision(rows, is_present), token, unique=True)
 
     def replace(self, old_rows: DataFrame, new_rows: DataFrame, token: str | None = None) -> None:
-        """Delete ``old_rows`` and insert ``new_rows`` in one write."""
-        old = old_rows.select(*self.schema.names, F.lit(True).alias("is_old"))
-        new = new_rows.select(*self.schema.names, F.lit(False).alias("is_old"))
-        self.merge(old.unionByName(new), token, delete_where=F.col("is_old"))
+        """Delete ``old_rows`` and insert ``new_rows`` in one write. A key that is in both stays."""
+        deleted, inserted = self._next_revision(old_rows, F.lit(False)), self._next_revision(new_rows, F.lit(True))
+        self.stored.write(deleted.union(inserted), token)
 
     def read(self, narrow: Narrow | None = None) -> DataFrame:
         """The current rows. ``narrow`` is that of ``AppendTable.read``."""
@@ -42,3 +39,7 @@ class RevisedTable:
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``wanted``."""
         return self.read(lambda stored: matching(stored, wanted, self.stored.keys))
+
+    def _next_revision(self, rows: DataFrame, is_present: Column) -> DataFrame:
+        revision = F.lit(self.stored.next_number())
+        return rows.select(*self.schema.names, revision.alias("revision"), is_present.alias("is_present"))

@@ -27,6 +27,16 @@ class Warehouse:
     def read(self, feed: str) -> DataFrame:
         return read_table(self.spark, self.folder, f"retail_{feed}")
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All five tables, by feed."""
+        return {feed: self.read(feed) for feed in FEEDS}
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement over the five tables, which become temporary views named after their feeds."""
+        for feed, table in self.tables().items():
+            table.createOrReplaceTempView(feed)
+        return self.spark.sql(statement)
+
     def create_or_replace(self, feed: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows go first, so pass only rows that are known to be good."""
         declared = rows.select(*(F.col(column.name).cast(column.dataType) for column in FEEDS[feed]))

@@ -65,16 +65,14 @@ def scan_untyped(lines: DataFrame, feed: str, day: date) -> DataFrame:
     """One snapshot with the names from its header and every value as text, also as the SQL view ``feed``.
 
     Nothing is checked: short lines are padded with nulls, long ones are cut, and only empty lines are skipped.
+    A snapshot without a header line gets the feed's declared names.
     """
     snapshot = lines_of(lines, feed, day)
     fields = split_fields(F.col("line_text"))
     header = snapshot.where(F.col("line_no") == 1).select(fields).first()
-    if header is None:
-        raise FileNotFoundError(f"{file_name(feed, day)} has not landed, or has no header.")
+    names = [name.lower() for name in header[0]] if header else FEEDS[feed].names
     split = compute_once(snapshot.where((F.col("line_no") > 1) & (F.col("line_text") != "")), _fields=fields)
-    rows = split.select(
-        *(strict_cast(F.get("_fields", place), TEXT).alias(name.lower()) for place, name in enumerate(header[0]))
-    )
+    rows = split.select(*(strict_cast(F.get("_fields", place), TEXT).alias(name) for place, name in enumerate(names)))
     rows.createOrReplaceTempView(feed)
     return rows
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType, VariantType
 from sparkmart.functions.json_values import variant_string
 from sparkmart.operators.json_documents import with_json_object
 from sparkmart.schemas import BIGINT, BUS_CHANGES, BUS_STATUS, INT, TEXT, declare
-from sparkmart.sources.tables import stream_parquet
+from sparkmart.sources.tables import stream_files
 
 # The envelope's names for the columns of ``bus_status`` that it spells differently.
 ENVELOPE_NAMES = {
@@ -22,6 +22,7 @@ ENVELOPE_NAMES = {
 # A change's place in the database log, then the message's place in the stream. Nulls come first.
 LOG_POSITION = {"log_file": TEXT, "log_pos": BIGINT, "log_row": INT, "msg_offset": BIGINT, "msg_partition": INT}
 LOG_ORDER = tuple(LOG_POSITION)
+DATABASE_POSITION, STREAM_POSITION = LOG_ORDER[:3], LOG_ORDER[3:]
 
 # The key of the upserted table, and which of two images with that key is the newer one.
 ROW_KEY = ("route_id", "record_id")
@@ -63,7 +64,7 @@ def message_stream(spark: SparkSession, source: str, from_latest: bool = False)
     if is_topic(source):
         reader = spark.readStream.format("kafka").options(**topic_options(source, from_latest))
         return from_topic_records(reader.load())
-    return stream_parquet(spark, source, BUS_CHANGES)
+    return stream_files(spark, source, "bus_changes")
 
 
 def message_text() -> Column:
@@ -140,15 +141,22 @@ def after_images(parsed: DataFrame) -> DataFrame:
     return parsed.where(has_row_key()).select("after.*", *LOG_ORDER)
 
 
+def changed_record() -> Column:
+    """The record that a parsed create, update, snapshot read or delete concerns; null for any other message."""
+    return F.when(_is_write(), F.col("after.record_id")).when(F.col("op") == "d", F.col("before.record_id"))
+
+
+def _is_write() -> Column:
+    return F.col("op").isin("c", "u", "r")
+
+
 def row_changes(parsed: DataFrame) -> DataFrame:
     """Creates, updates, snapshot reads and deletes that name their record.
 
     Columns: those of ``bus_status`` (only ``record_id`` for a delete), ``op``, ``commit_ms`` and the log position.
     """
-    is_write = F.col("op").isin("c", "u", "r")
-    record_id = F.when(is_write, F.col("after.record_id")).when(F.col("op") == "d", F.col("before.record_id"))
     return (
-        parsed.withColumns({"record_id": record_id, "after": F.when(is_write, F.col("after"))})
+        parsed.withColumns({"record_id": changed_record(), "after": F.when(_is_write(), F.col("after"))})
         .where(F.isnotnull("record_id"))
         .select("record_id", *(f"after.{name}" for name in BUS_STATUS.names[1:]), "op", "commit_ms", *LOG_ORDER)
     )

@@ -17,6 +17,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_sql_definition(name: str) -> bool:
+    return name in _files()
+
+
 def sql_definition(name: str) -> str:
     """The self-contained statement of ``<name>.sql``, over views named like the input tables."""
     text = _files()[name].read_text(encoding="utf-8")

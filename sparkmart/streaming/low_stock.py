@@ -1,29 +1,26 @@
 """Match the sales and inventory streams to flag sales made at low or no stock.
 
 Either row of a pair may come any time after the other, so a stream-stream join would keep both streams whole in
-the state store, with a hot key in a single task. Here both are kept as tables partitioned by month, and a batch
+the state store, with a hot key in a single task. Here both are kept in a table partitioned by month, and a batch
 joins only with the months that it mentions.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from sparkmart.concurrency import run_together
 from sparkmart.functions.dates import month_start
 from sparkmart.plans.metrics.pairs import SALE_DAY, by_sale_date
 from sparkmart.schemas import AMOUNT, BIGINT, DATE, INT, TEXT, declare, extend
 from sparkmart.sinks.incremental import AppendTable
 from sparkmart.sources.tables import stream_table
-from sparkmart.streaming.runner import Run, cached
+from sparkmart.streaming.runner import Run
 from sparkmart.workspace import scratch_folder
 
 _DAY = {"store_key": BIGINT, "prod_key": BIGINT, "trans_dt": DATE}
 SALE = declare(trans_id=BIGINT, **_DAY, sales_qty=AMOUNT, sales_amt=AMOUNT)
 STOCK = declare(**_DAY, inventory_on_hand_qty=AMOUNT, out_of_stock_flg=INT)
+SEEN = extend(SALE, inventory_on_hand_qty=AMOUNT, out_of_stock_flg=INT, feed=TEXT, month=DATE)
 LOW_STOCK_SALE = extend(SALE, inventory_on_hand_qty=AMOUNT, alert=TEXT)
 
 
@@ -39,27 +36,30 @@ def flag_pairs(sales: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 class LowStockTables:
-    """The ``sales`` and ``stock`` rows seen so far, and the ``flagged`` pairs, under one folder."""
+    """The sales and stock rows ``seen`` so far, and the ``flagged`` pairs, under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def monthly(name: str, schema: StructType) -> AppendTable:
-            return AppendTable(spark, f"{folder}/{name}", extend(schema, month=DATE), partition_by=["month"])
-
-        self.sales, self.stock = monthly("sales", SALE), monthly("stock", STOCK)
+        self.seen = AppendTable(spark, f"{folder}/seen", SEEN, partition_by=["feed", "month"])
         self.flagged = AppendTable(spark, f"{folder}/flagged", LOW_STOCK_SALE)
 
     def add(self, batch: DataFrame, token: str) -> None:
         """Store a batch of both streams, and flag the pairs whose later row is in it."""
-        with cached(batch):
-            sides = ((self.sales, F.col("is_sale")), (self.stock, ~F.col("is_sale")))
-            run_together(batch.sparkSession, (partial(table.write, batch.where(side), token) for table, side in sides))
-
-        new_sales, new_stock = self.sales.read_write(token), self.stock.read_write(token)
-        with_new_sale = flag_pairs(new_sales, _in_months_of(self.stock.read(), new_sales))
-        with_old_sale = flag_pairs(_in_months_of(self.sales.read(before=token), new_stock), new_stock)
+        self.seen.write(batch, token)
+        new = self.seen.read_write(token)
+        old = _in_months_of(self.seen.read(before=token), new)
+        with_new_sale = flag_pairs(_sales_in(new), _stock_in(new.union(old)))
+        with_old_sale = flag_pairs(_sales_in(old), _stock_in(new))
         self.flagged.write(with_new_sale.union(with_old_sale), token)
 
 
+def _sales_in(seen: DataFrame) -> DataFrame:
+    return seen.where(F.col("feed") == "sales").select(*SALE.names)
+
+
+def _stock_in(seen: DataFrame) -> DataFrame:
+    return seen.where(F.col("feed") == "inventory").select(*STOCK.names)
+
+
 def _in_months_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     months = batch.agg(F.collect_set("month")).first()[0]
     return stored.where(F.col("month").isin(months))
@@ -67,8 +67,8 @@ def _in_months_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def start_low_stock(sales: DataFrame, inventory: DataFrame, tables: LowStockTables, run: Run) -> StreamingQuery:
     """Append each flagged pair once, whichever of its two rows arrives first."""
-    sale_rows = sales.select(*SALE.names, F.lit(True).alias("is_sale"))
-    stock_rows = by_sale_date(inventory).select(*STOCK.names, F.lit(False).alias("is_sale"))
+    sale_rows = sales.select(*SALE.names, F.lit("sales").alias("feed"))
+    stock_rows = by_sale_date(inventory).select(*STOCK.names, F.lit("inventory").alias("feed"))
     both = sale_rows.unionByName(stock_rows, allowMissingColumns=True).dropna(subset=SALE_DAY)
     return run.start(both.withColumn("month", month_start("trans_dt")), "low-stock-sales", tables.add)
 

@@ -20,15 +20,12 @@ from sparkmart.workspace import scratch_folder
 PANE_MS = 2 * MINUTE_MS
 PANES_PER_WINDOW = 5
 
+PANE = declare(route_id=BIGINT, pane_ms=BIGINT, report_count=BIGINT, stopped_count=BIGINT, kph_sum=BIGINT, max_kph=INT)
+
 
 def pane_table(spark: SparkSession, path: str) -> TotalsTable:
-    return TotalsTable(
-        spark,
-        path,
-        declare(route_id=BIGINT, pane_ms=BIGINT, report_count=BIGINT, stopped_count=BIGINT, kph_sum=BIGINT, max_kph=INT),
-        keys=["route_id", "pane_ms"],
-        combine={"report_count": F.sum, "stopped_count": F.sum, "kph_sum": F.sum, "max_kph": F.max},
-    )
+    combine = {"report_count": F.sum, "stopped_count": F.sum, "kph_sum": F.sum, "max_kph": F.max}
+    return TotalsTable(spark, path, PANE, keys=["route_id", "pane_ms"], combine=combine)
 
 
 def start_route_speeds(status: DataFrame, panes: TotalsTable, run: Run) -> StreamingQuery:
@@ -63,5 +60,6 @@ def stream_route_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the speed on each route; returns all windows, the last ones included."""
     folder = scratch_folder(spark, "route-speeds")
     panes = pane_table(spark, f"{folder}/panes")
-    start_route_speeds(stream_table(spark, data_dir, "bus_status"), panes, Run(f"{folder}/checkpoint")).awaitTermination()
+    status = stream_table(spark, data_dir, "bus_status")
+    start_route_speeds(status, panes, Run(f"{folder}/checkpoint")).awaitTermination()
     return sliding_windows(panes.read())

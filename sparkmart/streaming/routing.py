@@ -43,9 +43,10 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
 
 def route_messages(messages: DataFrame, accept: Column) -> DataFrame:
     """Each message's ``outcome``, ``after`` image and log position. Only refused messages keep their bytes."""
-    judged = parse_messages(messages).withColumns({"outcome": message_outcome(), "value_bytes": F.octet_length("msg_value")})
+    judged = parse_messages(messages).withColumn("outcome", message_outcome())
     refused_bytes = (F.when(~accept, F.col(name)).alias(name) for name in ("msg_key", "msg_value"))
-    return judged.select(*LOG_ORDER, "msg_ts", *refused_bytes, "outcome", "value_bytes", "after")
+    value_bytes = F.octet_length("msg_value").alias("value_bytes")
+    return judged.select(*LOG_ORDER, "msg_ts", *refused_bytes, "outcome", value_bytes, "after")
 
 
 def start_flattening(messages: DataFrame, output: AppendTable, run: Run) -> StreamingQuery:
@@ -91,7 +92,8 @@ def cdc_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every binary change message as typed columns, with the event time as a timestamp."""
     folder = scratch_folder(spark, "flat-messages")
     output = AppendTable(spark, f"{folder}/messages", FLAT_MESSAGE)
-    start_flattening(stream_table(spark, data_dir, "bus_changes"), output, Run(f"{folder}/checkpoint")).awaitTermination()
+    messages = stream_table(spark, data_dir, "bus_changes")
+    start_flattening(messages, output, Run(f"{folder}/checkpoint")).awaitTermination()
     return output.read()
 
 
@@ -103,12 +105,14 @@ def cdc_message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     start_routing(messages, good_rows, quarantine, Run(f"{folder}/checkpoint")).awaitTermination()
 
     columns = ("msg_partition", "msg_offset", "outcome", "value_bytes")
-    return good_rows.read().withColumn("outcome", F.lit("good")).select(*columns).union(quarantine.read().select(*columns))
+    accepted = good_rows.read().withColumn("outcome", F.lit("good"))
+    return accepted.select(*columns).union(quarantine.read().select(*columns))
 
 
 def stream_cdc_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each database change exactly once, although the sender repeats messages."""
     folder = scratch_folder(spark, "distinct-changes")
     output = AppendTable(spark, f"{folder}/changes", CHANGE_NOTICE)
-    start_deduplication(stream_table(spark, data_dir, "bus_changes"), output, Run(f"{folder}/checkpoint")).awaitTermination()
+    messages = stream_table(spark, data_dir, "bus_changes")
+    start_deduplication(messages, output, Run(f"{folder}/checkpoint")).awaitTermination()
     return output.read()

@@ -15,6 +15,7 @@ from sparkmart.streaming.runner import Run, cached
 from sparkmart.workspace import scratch_folder
 
 CATEGORY_WEEK = {"yr_wk_num": INT, "store_key": BIGINT, "category_key": BIGINT}
+WEEK_SUMS = {"line_count": BIGINT, "sales_qty": AMOUNT, "sales_amt": AMOUNT, "sales_cost": AMOUNT}
 
 # A frequent-items sketch with this many counters is off by less than 0.09% of a store's lines. Listing what it
 # puts at 0.9% or more therefore lists every product with 1%, and none with less than 0.8%.
@@ -24,21 +25,21 @@ MAX_LISTED_PRODUCTS = 125
 
 
 def category_week_table(spark: SparkSession, path: str) -> RevisedTable:
-    figures = {"line_count": BIGINT, "sales_qty": AMOUNT, "sales_amt": AMOUNT, "sales_cost": AMOUNT, "avg_price": DOUBLE}
-    return RevisedTable(spark, path, declare(**CATEGORY_WEEK, **figures), keys=list(CATEGORY_WEEK))
+    return RevisedTable(spark, path, declare(**CATEGORY_WEEK, **WEEK_SUMS, avg_price=DOUBLE), keys=list(CATEGORY_WEEK))
 
 
 def start_weekly_sales(
     sales: DataFrame, products: DataFrame, calendar: DataFrame, table: RevisedTable, run: Run
 ) -> StreamingQuery:
     """Keep a ``category_week_table`` current: add each batch to the totals that it touches, and upsert those."""
-    sums = totals("line_count", "sales_qty", "sales_amt", "sales_cost")
+    sums = totals(*WEEK_SUMS)
 
     def add(batch: DataFrame, token: str) -> None:
         # Lines are added up per product before the join with the catalogue, which may be too large to broadcast.
         lines = look_up(batch.withColumn("line_count", F.lit(1)), by_sale_date(calendar), "trans_dt", "yr_wk_num")
         per_product = lines.groupBy("yr_wk_num", "store_key", "prod_key").agg(*sums)
-        with cached(look_up(per_product, products, "prod_key", "category_key").groupBy(*CATEGORY_WEEK).agg(*sums)) as added:
+        categorized = look_up(per_product, products, "prod_key", "category_key")
+        with cached(categorized.groupBy(*CATEGORY_WEEK).agg(*sums)) as added:
             so_far = table.read_keys(added).select(*added.columns)
             changed = added.union(so_far).groupBy(*CATEGORY_WEEK).agg(*sums)
             table.merge(changed.withColumn("avg_price", ratio("sales_amt", "sales_qty")), token)
@@ -71,7 +72,8 @@ def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales per store and category, kept current as sale lines arrive."""
     folder = scratch_folder(spark, "category-weeks")
     table = category_week_table(spark, f"{folder}/totals")
-    sales, dimensions = stream_table(spark, data_dir, "retail_sales"), read_retail(spark, data_dir, "product", "calendar")
+    sales = stream_table(spark, data_dir, "retail_sales")
+    dimensions = read_retail(spark, data_dir, "product", "calendar")
     start_weekly_sales(sales, *dimensions, table, Run(f"{folder}/checkpoint")).awaitTermination()
     return table.read()
 
@@ -80,5 +82,6 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's most often sold products, tracked over the stream with bounded state."""
     folder = scratch_folder(spark, "best-sellers")
     table = best_seller_table(spark, f"{folder}/stores")
-    start_best_sellers(stream_table(spark, data_dir, "retail_sales"), table, Run(f"{folder}/checkpoint")).awaitTermination()
+    sales = stream_table(spark, data_dir, "retail_sales")
+    start_best_sellers(sales, table, Run(f"{folder}/checkpoint")).awaitTermination()
     return list_best_sellers(table)

@@ -35,7 +35,8 @@ def session_table(spark: SparkSession, path: str) -> RevisedTable:
 def _combine(spans: DataFrame, group: Column) -> DataFrame:
     """One ``SESSION`` row for each vehicle's spans with the same value of ``group``."""
     beginning = F.min(F.struct("start_ms", "first_record_id", "first_route_id")).alias("beginning")
-    combined = spans.groupBy("id", group).agg(beginning, F.max("end_ms").alias("end_ms"), *totals("report_count", "stale_count"))
+    end = F.max("end_ms").alias("end_ms")
+    combined = spans.groupBy("id", group).agg(beginning, end, *totals("report_count", "stale_count"))
     return combined.select("*", "beginning.*").select(*SESSION.names)
 
 
@@ -87,12 +88,14 @@ def start_sessions(status: DataFrame, sessions: RevisedTable, run: Run) -> Strea
         with cached(to_spans(batch)) as spans, cached(_sessions_near(sessions, spans)) as touched:
             sessions.replace(touched, merge_spans(touched.unionByName(spans)), token)
 
-    return run.start(status.select("record_id", "id", "route_id", "secs_since_report", "event_time"), "vehicle-sessions", extend_sessions)
+    needed = status.select("record_id", "id", "route_id", "secs_since_report", "event_time")
+    return run.start(needed, "vehicle-sessions", extend_sessions)
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each vehicle was in service."""
     folder = scratch_folder(spark, "vehicle-sessions")
     sessions = session_table(spark, f"{folder}/sessions")
-    start_sessions(stream_table(spark, data_dir, "bus_status"), sessions, Run(f"{folder}/checkpoint")).awaitTermination()
+    status = stream_table(spark, data_dir, "bus_status")
+    start_sessions(status, sessions, Run(f"{folder}/checkpoint")).awaitTermination()
     return sessions.read().drop("first_record_id")

@@ -27,6 +27,8 @@ from sparkmart.workspace import scratch_folder
 
 BOARD_COLUMNS = ("id", "record_id", "route_id", "direction_id", "kph", "heading", "lat", "lon", "event_time")
 
+INTAKE = declare(route_id=BIGINT, messages=BIGINT)
+
 
 class UpsertTables:
     """What the upsert job keeps under one folder.
@@ -40,9 +42,7 @@ class UpsertTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.status = status_by_route(spark, f"{folder}/status")
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
-        self.intake = TotalsTable(
-            spark, f"{folder}/intake", declare(route_id=BIGINT, messages=BIGINT), keys=["route_id"], combine={"messages": F.sum}
-        )
+        self.intake = TotalsTable(spark, f"{folder}/intake", INTAKE, keys=["route_id"], combine={"messages": F.sum})
 
     def summarize_routes(self) -> DataFrame:
         """Per route as of now: ``messages`` taken in so far, ``table_rows``, ``sum_kph`` and ``max_event_time``."""
@@ -92,7 +92,7 @@ def start_upsert(spark: SparkSession, source: str, folder: str, run: Run, from_l
 
 def load_mirror(mirror: KeyedTable, status: DataFrame) -> None:
     """Give the mirror the rows that the source table had before its change stream began, once."""
-    mirror.write(without_log_position(status).withColumn("is_deleted", F.lit(False)), token="initial-load")
+    mirror.write(without_log_position(status).withColumn("is_deleted", F.lit(False)), "initial-load", unique=True)
 
 
 def start_mirror(messages: DataFrame, mirror: KeyedTable, run: Run) -> StreamingQuery:
