@@ -37,6 +37,11 @@ def members(token: Column) -> Column:
     return F.when(is_object(token), F.from_json(token, "map<string,string>"))
 
 
+def member(token: Column, name: str) -> Column:
+    """The value token of an object token's member ``name``."""
+    return F.try_element_at(members(token), F.lit(_STRING_MARK + name))
+
+
 def variant_string(value: Column) -> Column:
     """A variant's text if it holds a string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.defaults import RUN_DATE
-from sparkmart.functions.numbers import or_zero, total
+from sparkmart.functions.numbers import or_zero, quotient, total
 from sparkmart.models.linear import fit_linear_predictor
 from sparkmart.plans.stock.days import LISTING, keyed_sales, listing_history, stock_days, trailing
 from sparkmart.sources.tables import read_retail
@@ -26,7 +26,7 @@ MIN_EXAMPLES = 100
 
 
 def weekly_history(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:
-    """Per listing and week with a sale or a stock day, what was known at its end, and ``next_qty``.
+    """Per listing and week in which it may be active, what was known at its end, and ``next_qty``.
 
     Weeks are counted back from ``as_of``, and nothing dated later is read.
     """
@@ -58,7 +58,7 @@ def weekly_history(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataF
         listed_days = F.least(F.datediff("week_end", first_day) + 1, F.lit(7 * weeks))
         return trailing(F.col(name), 7 * weeks, day="week_end") / listed_days
 
-    return sold.join(stocked, [*LISTING, "week_end"], "full").select(
+    return _with_quiet_weeks(sold.join(stocked, [*LISTING, "week_end"], "full"), as_of).select(
         *LISTING,
         "week_end",
         (trailing(F.col("first_sale"), 7 * ACTIVE_WEEKS, day="week_end", aggregate=F.count) > 0).alias("is_active"),
@@ -74,6 +74,22 @@ def weekly_history(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataF
     )
 
 
+def _with_quiet_weeks(weeks: DataFrame, as_of: date) -> DataFrame:
+    """Add empty rows for the weeks without any record in which a listing still counts as active."""
+    next_record = F.coalesce(F.lead("week_end").over(listing_history("week_end")), F.lit(as_of + timedelta(weeks=1)))
+    quiet_weeks = F.least(quotient(F.datediff(next_record, "week_end"), 7), F.lit(ACTIVE_WEEKS)).cast("int") - 1
+    figures = [name for name in weeks.columns if name not in (*LISTING, "week_end")]
+    return (
+        weeks.withColumn("quiet_weeks", quiet_weeks)
+        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), "quiet_weeks")))
+        .select(
+            *LISTING,
+            F.date_add("week_end", 7 * F.col("weeks_later")).alias("week_end"),
+            *(F.when(F.col("weeks_later") == 0, F.col(name)).alias(name) for name in figures),
+        )
+    )
+
+
 def forecast_demand(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:
     """``forecast_qty`` for the seven days after ``as_of``, for every listing with a recent sale."""
     is_past = F.col("week_end") < as_of

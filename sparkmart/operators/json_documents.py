@@ -5,31 +5,36 @@ marker behind the text makes it read on: the marker comes back in its place only
 value.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from sparkmart.functions.json_values import STRICT_JSON, mark_strings
 from sparkmart.operators.projection import compute_once
-from sparkmart.schemas import BOOLEAN, TEXT, declare, extend
+from sparkmart.schemas import TEXT, declare, extend
 
 _OPTIONS = {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"}
 
+# No sender can know the marker, and so none can forge it.
+_END = uuid.uuid4().hex
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the struct column ``name``: ``text`` read with ``schema``, null unless it is a valid JSON object.
 
     A member of the wrong type is null and leaves the others intact.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}'))
-    frame_schema = declare(items=ArrayType(extend(schema, _end=BOOLEAN)), fault=TEXT)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"' + _END + '"}]}'))
+    frame_schema = declare(items=ArrayType(extend(schema, _end=TEXT)), fault=TEXT)
     parsed = compute_once(rows, _frame=F.from_json(framed, frame_schema, _OPTIONS))
 
     # A fault is a wrong type or broken syntax. Only those rare texts are read again, without types.
-    syntax_fault = F.from_json(framed, declare(_end=BOOLEAN, fault=TEXT), _OPTIONS)["fault"]
+    syntax_fault = F.from_json(framed, declare(_end=TEXT, fault=TEXT), _OPTIONS)["fault"]
     is_sound = F.col("_frame.fault").isNull() | syntax_fault.isNull()
     items = F.col("_frame.items")
-    is_whole = (F.size(items) == 2) & F.get(items, 1)["_end"]
+    is_whole = (F.size(items) == 2) & (F.get(items, 1)["_end"] == _END)
     document = F.when(is_whole & is_sound, F.get(items, 0).dropFields("_end"))
     return compute_once(parsed, **{name: document}).drop("_frame")
 
@@ -41,9 +46,9 @@ def with_json_records(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """
     is_lone_object = text.rlike(r"\A\s*\{")
     opening, closing = (F.when(is_lone_object, bracket).otherwise("") for bracket in "[]")
-    framed = F.concat(F.lit("["), opening, mark_strings(text), closing, F.lit(',["end"]]'))
+    framed = F.concat(F.lit("["), opening, mark_strings(text), closing, F.lit(f',["{_END}"]]'))
     parsed = compute_once(rows, _frame=F.from_json(framed, "array<array<string>>", STRICT_JSON))
 
     records = F.get("_frame", 0)
-    is_whole = (F.get("_frame", 1) == F.array(F.lit("end"))) & (~is_lone_object | (F.size(records) == 1))
+    is_whole = (F.get("_frame", 1) == F.array(F.lit(_END))) & (~is_lone_object | (F.size(records) == 1))
     return parsed.withColumn(name, F.when(is_whole, records)).drop("_frame")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
-from sparkmart.functions.json_values import variant_string
+from sparkmart.functions.json_values import is_object, mark_strings, member, members, token_text, variant_string
 from sparkmart.functions.numbers import total
 from sparkmart.operators.json_documents import with_json_object
 from sparkmart.operators.projection import compute_once
@@ -34,7 +34,7 @@ def infer_payload_schema(messages: DataFrame) -> DataFrame:
         "messages",
         (F.col("first_create") == sample).alias("is_sample"),
         F.lit(None).cast("string").alias("field_path"),
-        F.col("payload").alias("node"),
+        member(mark_strings(F.btrim("example", F.lit(" \t\r\n"))), "payload").alias("node"),
     )
     # A name with a dot in it can give one message two leaves at the same path.
     kind = F.col("kind")
@@ -60,7 +60,7 @@ def _payload_shapes(messages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("messages"),
             F.min(F.when(is_create, F.struct("msg_ts", "msg_partition", "msg_offset"))).alias("first_create"),
-            F.any_value(payload).alias("payload"),
+            F.any_value(F.col("msg_value").cast("string")).alias("example"),
         )
     )
 
@@ -70,28 +70,22 @@ _INTEGER, _FRACTION, _OTHER, _BOOLEAN = range(4)
 
 
 def _leaves(objects: DataFrame) -> DataFrame:
-    """Open the variant objects in ``node`` level by level; ``kind`` is null for a JSON null."""
-    node_type = F.col("node_type")
-    is_object = node_type.startswith("OBJECT")
+    """Open the object tokens in ``node`` level by level; ``kind`` is null for a JSON null."""
+    node = F.col("node")
     levels, nested = [], True
     while nested:
-        opened = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("node").outer())).withColumns(
-            {
-                "field_path": F.concat_ws(".", "field_path", "key"),
-                "node": F.col("value"),
-                "node_type": F.schema_of_variant("value"),
-            }
+        opened = objects.select("*", F.explode(members(node))).withColumns(
+            {"field_path": F.concat_ws(".", "field_path", token_text(F.col("key"))), "node": F.col("value")}
         )
-        level, nested = materialize_counting(opened.drop("pos", "key", "value"), is_object)
-        levels.append(level.where(~is_object))
-        objects = level.where(is_object)
+        level, nested = materialize_counting(opened.drop("key", "value"), is_object(node))
+        levels.append(level.where(~is_object(node)))
+        objects = level.where(is_object(node))
 
-    # A variant holds an integer beyond 64 bits as a decimal of 19 or more digits.
     kind = (
-        F.when(node_type.rlike(r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))"), _INTEGER)
-        .when(node_type.rlike(r"\A(DECIMAL|DOUBLE)"), _FRACTION)
-        .when(node_type == "BOOLEAN", _BOOLEAN)
-        .when(node_type != "VOID", _OTHER)
+        F.when(node.rlike(r"\A-?[0-9]+\z"), _INTEGER)
+        .when(node.rlike(r"\A-?[0-9]"), _FRACTION)
+        .when(node.isin("true", "false"), _BOOLEAN)
+        .when(node.isNotNull(), _OTHER)
     )
     return reduce(DataFrame.unionByName, levels).withColumn("kind", kind)
 

@@ -118,7 +118,9 @@ class AppendTable:
         """Folded and abandoned folders. They may be expired once no running query reads them."""
         live = self._live()
         newest = live[-1].last if live else 0
-        return [self._path(commit) for commit in self._commits() if commit not in live and commit.last < newest]
+        others = {self._path(commit): commit for commit in self._commits() if commit not in live}
+        # An unfinished folder with nothing newer behind it may still be being written.
+        return [path for path, commit in others.items() if commit.last < newest or files.is_complete(self.spark, path)]
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows

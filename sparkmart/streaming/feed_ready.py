@@ -10,7 +10,7 @@ from sparkmart.schemas import BOOLEAN, DATE, FEEDS, TEXT, TIMESTAMP, declare
 from sparkmart.sinks.incremental import AppendTable
 from sparkmart.sources.tables import stream_table
 from sparkmart.streaming.runner import Run
-from sparkmart.workspace import materialize, scratch_folder
+from sparkmart.workspace import scratch_folder
 
 BUCKET_DAY = ["bucket_name", "file_date"]
 READY_SIGNAL = declare(
@@ -41,9 +41,9 @@ def start_feed_watch(listing: DataFrame, signals: AppendTable, run: Run) -> Stre
     """Append one signal per complete date, even if one of its files is announced again later."""
 
     def signal(batch: DataFrame, token: str) -> None:
-        signals.write(signals.unseen(materialize(batch), BUCKET_DAY, prune_by="file_date"), token)
+        signals.write(signals.unseen(batch, BUCKET_DAY, prune_by="file_date"), token)
 
-    return run.start(complete_days(listing), "feed-watch", signal, output_mode="update")
+    return run.start_updates(complete_days(listing), "feed-watch", signal)
 
 
 def stream_feed_ready(spark: SparkSession, data_dir: str) -> DataFrame:

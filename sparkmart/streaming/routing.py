@@ -69,6 +69,13 @@ def start_routing(messages: DataFrame, good_rows: AppendTable, quarantine: Appen
     return run.start(route_messages(messages, accept=is_good), "bus-message-routing", split)
 
 
+def read_outcomes(good_rows: AppendTable, quarantine: AppendTable) -> DataFrame:
+    """The ``outcome`` and size of every message in the two outputs of ``start_routing``."""
+    columns = ("msg_partition", "msg_offset", "outcome", "value_bytes")
+    accepted = good_rows.read().withColumn("outcome", F.lit("good"))
+    return accepted.select(*columns).union(quarantine.read().select(*columns))
+
+
 def change_notices(messages: DataFrame) -> DataFrame:
     """A ``CHANGE_NOTICE`` row for each message with an operation and a full log position."""
     parsed = parse_messages(messages).withColumn("record_id", F.coalesce("after.record_id", "before.record_id"))
@@ -103,10 +110,7 @@ def cdc_message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     good_rows, quarantine = good_rows_table(spark, f"{folder}/good"), quarantine_table(spark, f"{folder}/quarantine")
     messages = stream_table(spark, data_dir, "bus_changes")
     start_routing(messages, good_rows, quarantine, Run(f"{folder}/checkpoint")).awaitTermination()
-
-    columns = ("msg_partition", "msg_offset", "outcome", "value_bytes")
-    accepted = good_rows.read().withColumn("outcome", F.lit("good"))
-    return accepted.select(*columns).union(quarantine.read().select(*columns))
+    return read_outcomes(good_rows, quarantine)
 
 
 def stream_cdc_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart import files
+from sparkmart.workspace import materialize
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -41,6 +42,13 @@ class Run:
         writer = stream.writeStream.queryName(name).outputMode(output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).foreachBatch(with_token).start()
 
+    def start_updates(self, aggregate: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
+        """Like ``start``, for the groups of a streaming aggregate that each batch changes.
+
+        Spark's state advances only if a batch is computed, exactly once, even where ``handle`` would skip it.
+        """
+        return self.start(aggregate, name, lambda batch, token: handle(materialize(batch), token), "update")
+
 
 def skip_backlog(stream: DataFrame, checkpoint: str) -> None:
     """Make a file stream start at the newest file, unless the checkpoint has been started before.

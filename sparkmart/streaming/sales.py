@@ -58,7 +58,7 @@ def start_best_sellers(sales: DataFrame, table: RevisedTable, run: Run) -> Strea
     stores = sales.where(F.isnotnull("store_key") & F.isnotnull("prod_key")).groupBy("store_key")
     best = F.call_function("approx_top_k", F.col("prod_key"), F.lit(MAX_LISTED_PRODUCTS), F.lit(TRACKED_PRODUCTS))
     sketches = stores.agg(F.count("*").alias("store_lines"), best.alias("best"))
-    return run.start(sketches, "best-sellers", table.merge, output_mode="update")
+    return run.start_updates(sketches, "best-sellers", table.merge)
 
 
 def list_best_sellers(table: RevisedTable) -> DataFrame:
