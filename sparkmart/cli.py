@@ -76,7 +76,7 @@ def backfill_totals(spark: SparkSession, args: Arguments) -> None:
 def ingest_polls(spark: SparkSession, args: Arguments) -> None:
     """Stream landed responses of the position service into a relational table."""
     credentials = {name: os.environ[variable] for name, variable in JDBC_CREDENTIALS.items() if variable in os.environ}
-    table = status_table(spark, args.jdbc_url, args.jdbc_table, **credentials)
+    table = status_table(spark, args.jdbc_url, args.jdbc_table, **dict(args.jdbc_set), **credentials)
     polls, failures = stream_files(spark, args.source, "bus_polls"), failure_log(spark, args.failures)
     start_ingest(polls, table, failures, Run(args.checkpoint, args.every)).awaitTermination()
 
@@ -105,7 +105,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
     run = catalog.ready_made_queries()[args.name]
     defaults = catalog.parameters(run)
     settings = {}
-    for name, _, text in (setting.partition("=") for setting in args.set):
+    for name, text in args.set:
         if name not in defaults:
             raise SystemExit(f"{args.name} has no parameter {name!r}; it takes: {', '.join(defaults) or 'none'}")
         settings[name] = _parse_like(defaults[name], text)
@@ -145,6 +145,14 @@ def _date(help_text: str) -> dict:
     return {"required": True, "type": parse_date, "metavar": "YYYY-MM-DD", "help": help_text}
 
 
+def _settings(help_text: str) -> dict:
+    def setting(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    return {"action": "append", "default": [], "type": setting, "metavar": "NAME=VALUE", "help": help_text}
+
+
 def _options() -> dict[str, dict]:
     return {
         "name": {"choices": catalog.ready_made_queries(), "metavar": "NAME", "help": "see the command 'list'"},
@@ -157,6 +165,7 @@ def _options() -> dict[str, dict]:
         "--failures": _location("the log of failed polls and rejected records"),
         "--first": _date("the first run date"),
         "--from-latest": {"action": "store_true", "help": "on the very first start, skip what is there already"},
+        "--jdbc-set": _settings("a further connection property or option of Spark's JDBC source"),
         "--jdbc-table": {"default": "bus_status", "help": "created if it does not exist"},
         "--jdbc-url": {"required": True, "help": f"credentials are read from {', '.join(JDBC_CREDENTIALS.values())}"},
         "--landing": _location("the folder of the <feed>_<date>.csv files"),
@@ -164,7 +173,7 @@ def _options() -> dict[str, dict]:
         "--outbox": _location("the table of run requests and alerts"),
         "--output": _location("the result table, with one partition per run date"),
         "--save": {"metavar": "PATH", "help": "write Parquet to this new folder instead of showing the first rows"},
-        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
+        "--set": _settings("a parameter of the query"),
         "--source": _location("a folder of Parquet files; for change messages also kafka://<host:port,...>/<topic>"),
         "--staging": _location("where the typed inputs and their malformed lines are kept"),
         "--table": _location("the folder of the stored table"),
@@ -180,7 +189,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     metrics: "--landing --outbox --staging --output --date",
     daily: "--warehouse --landing --outbox --output --date",
     backfill_totals: "--warehouse --output --first --last",
-    ingest_polls: "--source --jdbc-url --jdbc-table --failures --checkpoint --every",
+    ingest_polls: "--source --jdbc-url --jdbc-table --jdbc-set --failures --checkpoint --every",
     upsert: "--source --table --checkpoint --every --from-latest",
     mirror: "--source --data --table --checkpoint --every",
     compact: "--table",

@@ -1,10 +1,15 @@
 """Arithmetic that gives the same answer whether or not the session is in ANSI mode."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparkmart.schemas import AMOUNT
 
+# Two hundred times this many cents still fit into a double without rounding.
+_EXACT_CENTS = 1e13
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -39,15 +44,26 @@ def ratio_to_positive(numerator: Column | str, denominator: Column | str) -> Col
     return F.when(as_column(denominator) > 0, ratio(numerator, denominator))
 
 
+def times(amount: Column | str, count: Column | str) -> Column:
+    """The sum of ``count`` copies of ``amount``, null on overflow. The usual single copy needs no decimal product."""
+    return F.when(as_column(count) == 1, as_column(amount)).otherwise(F.try_multiply(amount, count))
+
+
 def money_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """A ratio of decimals rounded half away from zero to two places, null for a zero denominator.
+    """The exact ratio of two amounts, rounded half away from zero to two places; null for a zero denominator."""
+    numerator, denominator = as_column(numerator), as_column(denominator)
+
+    # Dividing wide decimals is very slow, so everyday amounts are divided as whole cents.
+    a, b = (F.rint(amount.cast("double") * 100) for amount in (numerator, denominator))
+    cents = F.signum(a * b).cast("long") * F.floor(F.try_divide(200 * F.abs(a) + F.abs(b), 2 * F.abs(b)))
+    everyday = (cents * F.lit(Decimal("0.01"))).cast(AMOUNT)
 
-    Dividing wide decimals rounds to six places first, which turns 0.0049996 into 0.01. Removing the remainder
-    beforehand cuts the quotient to whole thousandths instead, and those round correctly.
-    """
-    thousandths = F.try_multiply(as_column(numerator), F.lit(1000))
+    # Decimal division rounds to six places first, which would turn 0.0049996 into 0.01. Removing the remainder
+    # beforehand cuts the quotient to whole thousandths instead, and those round correctly.
+    thousandths = F.try_multiply(numerator, F.lit(1000))
     divisible = thousandths - F.try_mod(thousandths, denominator)
-    return F.round(F.try_divide(divisible, denominator) / 1000, 2).try_cast(AMOUNT)
+    huge = F.round(F.try_divide(divisible, denominator) / 1000, 2).try_cast(AMOUNT)
+    return F.when(F.abs(a) + F.abs(b) >= _EXACT_CENTS, huge).otherwise(everyday)
 
 
 def in_stock_percentage(out_of_stock: Column | str, observed: Column | str) -> Column:

@@ -12,8 +12,8 @@ from sparkmart.defaults import RUN_DATE
 from sparkmart.functions.dates import parse_date
 from sparkmart.jobs.load import load_with_quarantine
 from sparkmart.operators.ranking import with_row_number
-from sparkmart.plans.metrics.inventory_metrics import WEEKLY_KEY, two_level_metrics
-from sparkmart.plans.metrics.pairs import STOCK_SITUATION, total_pairs
+from sparkmart.plans.metrics.inventory_metrics import two_level_metrics
+from sparkmart.plans.metrics.pairs import STOCK_SITUATION, WEEKLY_KEY, total_pairs, total_situations
 from sparkmart.sinks.dated import PREVIEW_ROWS, DatedTable, preview
 from sparkmart.sources.tables import read_retail, read_table
 from sparkmart.workspace import materialize, scratch_folder
@@ -66,8 +66,7 @@ def backfill(days: DataFrame, run_dates: Iterable[date | str], table: DatedTable
 def export_sorted_groups(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
     """Write the stock situations, numbered in one total order that the file names follow, and preview them."""
     order = [*WEEKLY_KEY, *STOCK_SITUATION]
-    groups = total_pairs(sales, inventory, calendar).groupBy(*order)
-    totals = groups.agg(F.sum("pair_count").alias("pair_count"), F.sum("sum_sales_amt").alias("sum_sales_amt"))
+    totals = total_situations(sales, inventory, calendar).select(*order, "pair_count", "sum_sales_amt")
     numbered = with_row_number(totals, order, "row_no")
     numbered.write.mode("overwrite").parquet(path)
 

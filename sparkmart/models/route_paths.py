@@ -16,6 +16,7 @@ from sparkmart.functions.dates import HOUR_MS
 from sparkmart.functions.geo import distance_km
 from sparkmart.functions.numbers import or_zero, quotient
 from sparkmart.operators.blocks import over_blocks, running_max, running_sum
+from sparkmart.operators.partitioning import spread
 from sparkmart.operators.timelines import BLOCK_MS, with_previous
 from sparkmart.plans.fleet.reports import LINE, MAX_KPH, MAX_SILENCE_MS, is_stale, located_reports, with_direction
 from sparkmart.sources.tables import read_table
@@ -24,6 +25,9 @@ from sparkmart.workspace import materialize
 WAYPOINT_KM = 0.25
 POINT_KM = 0.1
 
+# Waypoints further apart than this do not lie on one road, as when a route number is used in two towns.
+MAX_LEG_KM = 4 * WAYPOINT_KM
+
 # A full trip is within this share of the length that a quarter of the line's trips reach.
 FULL_TRIP_TOLERANCE = 0.15
 
@@ -82,11 +86,12 @@ def trace_paths(trip_reports: DataFrame) -> DataFrame:
     )
     # These windows hold one line's waypoints or points, a few per kilometre.
     in_line = Window.partitionBy(*LINE).orderBy("waypoint")
+    road_km = F.when(F.col("leg_km") <= MAX_LEG_KM, F.col("leg_km"))
     legs = (
         waypoints.withColumns({f"to_{name}": F.coalesce(F.lead(name).over(in_line), name) for name in ("lat", "lon")})
         .withColumn("leg_km", distance_km("lat", "lon", "to_lat", "to_lon"))
         .withColumn("leg_start_km", F.sum("leg_km").over(in_line) - F.col("leg_km"))
-        .withColumn("points", F.greatest(F.round(F.col("leg_km") / POINT_KM).cast("int"), F.lit(1)))
+        .withColumn("points", F.greatest(F.round(road_km / POINT_KM).cast("int"), F.lit(1)))
     )
     share = F.col("point") / F.col("points")
     return legs.withColumn("point", F.explode(F.sequence(F.lit(0), F.col("points") - 1))).select(
@@ -115,7 +120,7 @@ def corridors(paths: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.floor(coordinate) - CORRIDOR_CELLS, F.floor(coordinate) + CORRIDOR_CELLS))
 
     north, east = F.col("lat") * CELLS_PER_DEGREE, _east(F.col("cell_y"))
-    cells = paths.withColumn("cell_y", around(north)).withColumn("cell_x", around(east))
+    cells = spread(paths, *LINE).withColumn("cell_y", around(north)).withColumn("cell_x", around(east))
     # The small term settles ties between equal points in favour of the earlier one.
     offset = F.hypot(F.col("cell_y") + 0.5 - north, F.col("cell_x") + 0.5 - east) + F.col("point_no") * 1e-9
     return cells.groupBy(*LINE, *CELL).agg(F.min_by("point_no", offset).alias("point_no"))

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.operators.partitioning import spread
 from sparkmart.workspace import materialize, materialize_counting
 
 
@@ -93,13 +94,11 @@ def hop_distances(memberships: DataFrame) -> DataFrame:
     per link. The result is quadratic in the size of a component, by its nature.
     """
     memberships = materialize(_distinct_hubs(memberships))
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     frontier = memberships.select(F.col("node").alias("source"), "node").distinct()
     behind, levels = frontier.limit(0), []
     for hops in count(1):
-        # A few hubs can fan out a thousandfold, so they are spread by source however small they are.
-        hubs = frontier.join(memberships, "node").select("source", "hub").repartition(tasks, "source").distinct()
+        hubs = spread(frontier.join(memberships, "node").select("source", "hub"), "source").distinct()
         reached = hubs.join(memberships, "hub").select("source", "node").distinct()
         # In an undirected graph, a step leads at most one level back.
         fresh = reached.join(frontier.unionByName(behind), ["source", "node"], "left_anti")

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The JVM leaves a generated method of more than 8,000 bytes uncompiled, so each step computes only a few columns.
+_COLUMNS_PER_STEP = 6
+
 
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
@@ -11,5 +14,7 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     which parses a document again and again. It does not move filters through a generator, and a generator
     over a one-element array changes no rows.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    values = [value.alias(name) for name, value in columns.items()]
+    for first in range(0, len(values), _COLUMNS_PER_STEP):
+        rows = rows.select("*", F.inline(F.array(F.struct(*values[first : first + _COLUMNS_PER_STEP]))))
+    return rows

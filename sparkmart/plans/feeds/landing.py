@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.defaults import FIRST_FEED_DATE, LAST_FEED_DATE
+from sparkmart.functions.dates import utc_date
 from sparkmart.functions.file_names import file_name_of, parse_file_name
 from sparkmart.functions.numbers import total
 from sparkmart.operators.projection import compute_once
@@ -85,10 +86,12 @@ def newest_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def required_files(calendar: DataFrame) -> DataFrame:
-    """For every calendar day, the five files of the day before, which that day's run waits for."""
-    days = calendar.select("cal_dt").distinct().select("cal_dt", _every_feed())
-    return days.withColumn("file_name", file_name_of("feed", F.date_sub("cal_dt", 1)))
+def required_files(listing: DataFrame) -> DataFrame:
+    """For every bucket and UTC day on which anything landed in it, the five files that the next day's run waits for."""
+    days = listing.select("bucket_name", utc_date(F.unix_millis("modified_at")).alias("file_date")).distinct()
+    runs = days.select("*", F.date_add("file_date", 1).alias("check_date"), _every_feed())
+    location = F.concat_ws("/", "bucket_name", file_name_of("feed", "file_date"))
+    return runs.select("bucket_name", "check_date", "feed", location.alias("location"))
 
 
 def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +119,5 @@ def feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_names_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery schedule: which files each day's run needs."""
-    return required_files(read_table(spark, data_dir, "retail_calendar"))
+    """The delivery schedule: which files each bucket's daily run needs."""
+    return required_files(read_table(spark, data_dir, "landing_objects"))

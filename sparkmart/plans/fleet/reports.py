@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import MINUTE_MS
 from sparkmart.functions.geo import has_valid_position
 from sparkmart.functions.numbers import ratio
-from sparkmart.operators.latest import latest_per_key
 from sparkmart.sources.tables import read_table
 
 # A route in one direction.
@@ -37,8 +36,9 @@ def reports(status: DataFrame, *columns: str) -> DataFrame:
 
     Of a report that was inserted twice, the later record counts.
     """
-    timed = status.where(has_time()).select("id", "event_time", "record_id", *columns)
-    return latest_per_key(timed, ["id", "event_time"], ["record_id"])
+    # Record ids are unique, so each column can be picked on its own, which Spark does faster than a whole row.
+    latest = (F.max_by(name, "record_id").alias(name) for name in columns)
+    return status.where(has_time()).groupBy("id", "event_time").agg(F.max("record_id").alias("record_id"), *latest)
 
 
 def located_reports(status: DataFrame, *columns: str) -> DataFrame:

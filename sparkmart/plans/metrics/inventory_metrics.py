@@ -19,38 +19,38 @@
 Sums are exact. A sum without values, an overflow and a division by zero give null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.numbers import in_stock_percentage, money_ratio, ratio
-from sparkmart.plans.metrics.pairs import STOCK_SITUATION, total_pairs
+from sparkmart.functions.numbers import as_column, in_stock_percentage, money_ratio, ratio, times
+from sparkmart.plans.metrics.pairs import STOCK_SITUATION, WEEKLY_KEY, total_pairs, total_situations
 from sparkmart.sources.tables import read_retail
 
-WEEKLY_KEY = ("wk_num", "store_key", "prod_key")
-
 _PUBLISHED_DECIMAL = "decimal(18,2)"
 
 
-def _sum_where(condition: Column, value: Column) -> Column:
-    return F.try_sum(F.when(condition, value).otherwise(0))
+def _if_out_of_stock(value: Column) -> Column:
+    return F.when(F.col("out_of_stock_flg") == 1, value).otherwise(0)
 
 
-def _shared_figures() -> dict[str, Column]:
-    """The first ten metrics, as aggregates over the rows of ``total_pairs``."""
+def _shared_figures(add_up: Callable[[Column | str], Column]) -> dict[str, Column]:
+    """The first ten metrics from pair totals. ``add_up`` combines a value over the rows that make up one result."""
     pairs, revenue = F.col("pair_count"), F.col("sum_sales_amt")
     on_hand, flag = F.col("inventory_on_hand_qty"), F.col("out_of_stock_flg")
-    revenue_less_stock = F.try_subtract(revenue, F.try_multiply(on_hand, "priced_pairs"))
+    revenue_less_stock = F.try_subtract(revenue, times(on_hand, "priced_pairs"))
     return {
-        "sum_sales_qty": F.try_sum("sum_sales_qty").try_cast(_PUBLISHED_DECIMAL),
-        "sum_sales_amt": F.try_sum(revenue).try_cast(_PUBLISHED_DECIMAL),
-        "avg_price": money_ratio(F.try_sum(revenue), F.try_sum("sum_sales_qty")).try_cast(_PUBLISHED_DECIMAL),
-        "stock_level": F.try_sum("stock_level").cast("double"),
-        "order_level": F.try_sum("order_level").cast("double"),
-        "sales_cost": F.try_sum("sales_cost").try_cast(_PUBLISHED_DECIMAL),
-        "in_stock_store_percentage": in_stock_percentage(F.sum(flag * pairs), F.sum(F.when(flag.isNotNull(), pairs))),
-        "low_stock_level": _sum_where(on_hand < F.col("sales_qty"), pairs),
-        "potential_low_stock_level": _sum_where(flag == 1, revenue_less_stock).cast("double"),
-        "no_stock_impact": _sum_where(flag == 1, revenue).cast("double"),
+        "sum_sales_qty": add_up("sum_sales_qty").try_cast(_PUBLISHED_DECIMAL),
+        "sum_sales_amt": add_up(revenue).try_cast(_PUBLISHED_DECIMAL),
+        "avg_price": money_ratio(add_up(revenue), add_up("sum_sales_qty")).try_cast(_PUBLISHED_DECIMAL),
+        "stock_level": add_up("stock_level").cast("double"),
+        "order_level": add_up("order_level").cast("double"),
+        "sales_cost": add_up("sales_cost").try_cast(_PUBLISHED_DECIMAL),
+        "in_stock_store_percentage": in_stock_percentage(add_up(flag * pairs), add_up(F.when(flag.isNotNull(), pairs))),
+        "low_stock_level": add_up(F.when(on_hand < F.col("sales_qty"), pairs).otherwise(0)),
+        "potential_low_stock_level": add_up(_if_out_of_stock(revenue_less_stock)).cast("double"),
+        "no_stock_impact": add_up(_if_out_of_stock(revenue)).cast("double"),
     }
 
 
@@ -64,9 +64,9 @@ def weekly_metrics(sales: DataFrame, inventory: DataFrame, calendar: DataFrame,
     ``week`` names the calendar column to group by: ``wk_num`` merges the same week of all years, ``yr_wk_num``
     keeps them apart. The two instance counts are the pairs at low stock and the pairs flagged out of stock.
     """
-    figures = _shared_figures()
+    figures = _shared_figures(F.try_sum)
     figures["low_stock_instance"] = figures["low_stock_level"]
-    figures["no_stock_instance"] = _sum_where(F.col("out_of_stock_flg") == 1, F.col("pair_count"))
+    figures["no_stock_instance"] = F.sum(_if_out_of_stock(F.col("pair_count")))
     figures["on_hand_stock_weekly_supply"] = ratio(F.try_sum("stock_level"), F.try_sum("sum_sales_qty"))
     pairs = total_pairs(sales, inventory, calendar.select("cal_dt", F.col(week).alias("wk_num")))
     return pairs.groupBy(*WEEKLY_KEY).agg(*_named(figures)).withColumnRenamed("wk_num", week)
@@ -80,8 +80,8 @@ def two_level_metrics(sales: DataFrame, inventory: DataFrame, calendar: DataFram
     row. Both instance counts are the number of merged situations, and the weeks of supply take one on-hand and
     one sold quantity from each.
     """
-    figures = _shared_figures()
-    situations = total_pairs(sales, inventory, calendar).groupBy(*WEEKLY_KEY, *STOCK_SITUATION).agg(*_named(figures))
+    figures = _shared_figures(as_column)
+    situations = total_situations(sales, inventory, calendar).select(*WEEKLY_KEY, *STOCK_SITUATION, *_named(figures))
     return situations.groupBy(*WEEKLY_KEY, *figures).agg(
         F.count("*").alias("low_stock_instance"),
         F.count("*").alias("no_stock_instance"),

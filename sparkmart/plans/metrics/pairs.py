@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.numbers import times
 from sparkmart.sources.tables import read_retail
 
 SALE_DAY = ["store_key", "prod_key", "trans_dt"]
+WEEKLY_KEY = ("wk_num", "store_key", "prod_key")
 
 # The values that are compared or grouped by within a day, rather than added up.
 STOCK_SITUATION = ("sales_qty", "inventory_on_hand_qty", "out_of_stock_flg")
@@ -24,8 +26,9 @@ def by_sale_date(table: DataFrame) -> DataFrame:
 
 def list_pairs(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per pair. Both facts go straight from the scan into the join, where Spark splits a hot key."""
+    # Stock rows compress so well that Spark would take millions of them for a table worth broadcasting.
     return (
-        sales.join(by_sale_date(inventory), SALE_DAY)
+        sales.join(by_sale_date(inventory).hint("merge"), SALE_DAY)
         .join(by_sale_date(calendar), "trans_dt")
         .select(
             "trans_id",
@@ -69,7 +72,7 @@ def total_pairs(
     per_stock_row = F.col("lines") * F.col("calendar_rows")
     pair_count = F.col("lines") * per_line
     weighted = [
-        F.try_multiply(name, pair_count if name in detail else partners).alias(total)
+        times(name, pair_count if name in detail else partners).alias(total)
         for sums, partners in ((sold_sums, per_line), (stock_sums, per_stock_row))
         for total, name in sums.items()
     ]
@@ -77,6 +80,20 @@ def total_pairs(
     return sold.join(stock, SALE_DAY).join(weeks, "trans_dt").select(*SALE_DAY, "wk_num", *detail, *counts, *weighted)
 
 
+def total_situations(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The totals of ``total_pairs`` per week, store, product and ``STOCK_SITUATION``.
+
+    Repeats are gone by this point, and few days share a situation. So the rows are shuffled by ``WEEKLY_KEY`` alone,
+    and grouping them further needs no other shuffle.
+    """
+    days = total_pairs(sales, inventory, calendar).repartition(*WEEKLY_KEY)
+    added = ("pair_count", "priced_pairs", "sum_sales_amt", "sales_cost", "order_level")
+    situations = days.groupBy(*WEEKLY_KEY, *STOCK_SITUATION).agg(*(F.try_sum(name).alias(name) for name in added))
+    return situations.withColumns(
+        {"sum_sales_qty": times("sales_qty", "pair_count"), "stock_level": times("inventory_on_hand_qty", "pair_count")}
+    )
+
+
 def stock_by_week(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every inventory row with each calendar row of its date."""
     return inventory.join(calendar, "cal_dt").select(*inventory.columns, "wk_num", "yr_wk_num")

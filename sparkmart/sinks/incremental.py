@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from sparkmart import files
 from sparkmart.operators.latest import latest_per_key
 from sparkmart.operators.matching import matching, not_matching
+from sparkmart.operators.partitioning import spread_in_order
 from sparkmart.sources.tables import small_table
 
 MAX_LIVE_COMMITS = 16
@@ -148,10 +149,7 @@ class AppendTable:
     def _store(self, rows: DataFrame, commit: Commit) -> None:
         rows = rows.to(self.schema.toNullable())
         if self.cluster_by:
-            layout = [*self.partition_by, *self.cluster_by]
-            # Left to itself, Spark would give a small batch to one task, which then opens every partition in turn.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
+            rows = spread_in_order(rows, *self.partition_by, *self.cluster_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._path(commit))
         # Some clusters are set up not to write the marker.
         files.touch(self.spark, f"{self._path(commit)}/_SUCCESS")

@@ -87,7 +87,12 @@ def test_an_impossible_event_time_is_no_instant(spark):
 
 def test_money_is_rounded_once_and_half_away_from_zero(spark):
     cases = [("0.01", "2", "0.01"), ("-0.01", "2", "-0.01"), ("499.96", "100000", "0.00"), ("10", "-3", "-3.33")]
-    rows = [tuple(map(Decimal, case)) for case in cases] + [(Decimal(1), Decimal(0), None)]
+    cases += [("2.01", "2", "1.01"), ("0", "-3", "0"), ("99999999989.99", "2", "49999999995.00"), ("1", "0", None)]
+    rows = [
+        (Decimal(a) * scale, Decimal(b) * scale, expected and Decimal(expected))
+        for a, b, expected in cases
+        for scale in (1, 10**15)
+    ]
     numbers = frame(spark, rows, "a decimal(38,2), b decimal(38,2), expected decimal(38,2)")
     for found, expected, plain in numbers.select(money_ratio("a", "b"), "expected", ratio("a", "b")).collect():
         assert found == expected
