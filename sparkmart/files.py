@@ -1,31 +1,22 @@
 """File metadata through the session's Hadoop configuration, so any storage that Spark reads will do."""
 
-from typing import NamedTuple
-
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    is_folder: bool
-    size_bytes: int
-    modified_ms: int
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
@@ -34,24 +25,34 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make sure of the marker after a job has ended; some clusters are set up not to write it."""
+    touch(spark, f"{folder}/_SUCCESS")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """What lies directly in ``folder``, by name; nothing if there is no such folder."""
-    system, location = _locate(spark, folder)
+def modified_ms(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``, in order; none if there is no such folder."""
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(
-        Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
-    )
+    # Every call into the JVM is a round trip, so all paths come over in one string.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.createNewFile(location)

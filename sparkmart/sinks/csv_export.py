@@ -5,6 +5,7 @@ An export is a folder of part files, each with the header. A null is an empty fi
 """
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,12 @@ def export_csv(rows: DataFrame, path: str, single_file_bytes: int = SINGLE_FILE_
     named = rows.toDF(*(name.upper() for name in rows.columns))
     written = _write(named, path)
 
-    parts = [entry.size_bytes for entry in files.list_folder(spark, path) if entry.name.startswith("part-")]
+    parts = [f"{path}/{name}" for name in files.list_names(spark, path) if name.startswith("part-")]
     header_bytes = len(",".join(named.columns).encode()) + 1
-    if len(parts) > 1 and sum(parts) - header_bytes * (len(parts) - 1) <= single_file_bytes:
+    sizes_so_far = accumulate((files.total_bytes(spark, part) - header_bytes for part in parts), initial=header_bytes)
+    if len(parts) > 1 and all(size <= single_file_bytes for size in sizes_so_far):
         written = _write(named.repartition(1), path)
+    files.mark_complete(spark, path)
     return written
 
 

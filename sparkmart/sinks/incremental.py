@@ -151,8 +151,7 @@ class AppendTable:
         if self.cluster_by:
             rows = spread_in_order(rows, *self.partition_by, *self.cluster_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._path(commit))
-        # Some clusters are set up not to write the marker.
-        files.touch(self.spark, f"{self._path(commit)}/_SUCCESS")
+        files.mark_complete(self.spark, self._path(commit))
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
@@ -165,7 +164,7 @@ class AppendTable:
 
     def _commits(self) -> list[Commit]:
         """All commit folders, finished or not."""
-        names = (_FOLDER_NAME.fullmatch(entry.name) for entry in files.list_folder(self.spark, self.path))
+        names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [Commit(int(name[1]), int(name[2]), name[3]) for name in names if name]
 
     def _find(self, token: str) -> Commit | None:

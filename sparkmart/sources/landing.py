@@ -17,18 +17,10 @@ from sparkmart.sources.tables import small_table
 from sparkmart.workspace import materialize
 
 
-def deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> list[files.Entry]:
-    """The complete deliveries directly in ``folder`` whose names match the shell-style ``pattern``."""
-    found = []
-    for entry in files.list_folder(spark, folder):
-        path = f"{folder}/{entry.name}"
-        if not fnmatchcase(entry.name, pattern):
-            continue
-        if not entry.is_folder:
-            found.append(entry)
-        elif files.is_complete(spark, path):
-            found.append(entry._replace(size_bytes=files.total_bytes(spark, path)))
-    return found
+def deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, str]:
+    """The paths, by name, of the complete deliveries directly in ``folder`` that match the shell-style ``pattern``."""
+    paths = {name: f"{folder}/{name}" for name in files.list_names(spark, folder) if fnmatchcase(name, pattern)}
+    return {name: path for name, path in paths.items() if files.is_file(spark, path) or files.is_complete(spark, path)}
 
 
 def list_landing(spark: SparkSession, folders: Sequence[str], pattern: str = "*") -> DataFrame:
@@ -37,11 +29,11 @@ def list_landing(spark: SparkSession, folders: Sequence[str], pattern: str = "*"
     Spark's ``binaryFile`` source would miss empty files, which count as landed. For thousands of buckets, use
     the object store's inventory table instead.
     """
-    rows = (
-        (folder, entry.name, entry.size_bytes, datetime.fromtimestamp(entry.modified_ms / 1000, timezone.utc))
-        for folder in folders
-        for entry in deliveries(spark, folder, pattern)
-    )
+    rows = []
+    for folder in folders:
+        for name, path in deliveries(spark, folder, pattern).items():
+            modified_at = datetime.fromtimestamp(files.modified_ms(spark, path) / 1000, timezone.utc)
+            rows.append((folder, name, files.total_bytes(spark, path), modified_at))
     return small_table(spark, rows, LANDING_OBJECTS)
 
 
@@ -51,7 +43,7 @@ def read_landed_lines(spark: SparkSession, folder: str, pattern: str = "*.csv")
     A large file is read in parallel splits; the line counts of the splits give each its first line number.
     The parts of a folder are numbered as one file, with one header.
     """
-    paths = [f"{folder}/{entry.name}" for entry in deliveries(spark, folder, pattern)]
+    paths = list(deliveries(spark, folder, pattern).values())
     if not paths:
         return small_table(spark, [], FEED_LINES)
     lines = materialize(

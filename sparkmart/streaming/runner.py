@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart import files
-from sparkmart.workspace import materialize
+from sparkmart.workspace import materialize, short_lived_intermediates
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -36,10 +37,13 @@ class Run:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if stream_id is None:
                 raise RuntimeError("The stream's id is not available; PySpark must run in pinned thread mode.")
-            handle(batch, f"{stream_id}-{batch_id}")
+            with short_lived_intermediates(batch.sparkSession):
+                handle(batch, f"{stream_id}-{batch_id}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.queryName(name).outputMode(output_mode).trigger(**trigger)
+        # Names are unique within a session, and the same job may run there for several tables.
+        unique_name = f"{name}-{crc32(self.checkpoint.encode()):08x}"
+        writer = stream.writeStream.queryName(unique_name).outputMode(output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).foreachBatch(with_token).start()
 
     def start_updates(self, aggregate: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
@@ -56,7 +60,7 @@ def skip_backlog(stream: DataFrame, checkpoint: str) -> None:
     The files that are there now are entered in the checkpoint as done, without being read.
     """
     spark, marker = stream.sparkSession, f"{checkpoint}/backlog-skipped"
-    if files.exists(spark, marker) or files.list_folder(spark, f"{checkpoint}/commits"):
+    if files.exists(spark, marker) or files.list_names(spark, f"{checkpoint}/commits"):
         return
     Run(checkpoint).start(stream, "skip-backlog", lambda batch, token: None).awaitTermination()
     files.touch(spark, marker)

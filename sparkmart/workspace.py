@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -36,6 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
     rows.write.parquet(folder)
+    _own_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -47,6 +55,20 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return stored, observation.get["rows"]
 
 
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the new folders that ``materialize`` makes inside the block, so that a stream does not pile them up."""
+    made = []
+    outer = _own_folders.set(made)
+    try:
+        yield
+    finally:
+        _own_folders.reset(outer)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
+
+
 def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` to the shared folder, keeping their partitions and the order within each."""
     shared_folder(rows.sparkSession)

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmart.models.arrivals import bus_arrival_prediction
-from sparkmart.models.route_paths import route_shape_inference
+from sparkmart.models.arrivals import ArrivalModel, bus_arrival_prediction
+from sparkmart.models.route_paths import fresh_positions, route_shape_inference
 from sparkmart.models.speed import TEST_FROM, bus_speed_model, predict_later_speeds
+from sparkmart.sources.tables import read_table
 from tests.builders import MORNING, MORNING_MS, envelope, messages, report, table, write_table
 from tests.comparison import assert_same_rows, run_sql
 
@@ -84,6 +85,25 @@ def test_arrivals_are_predicted_for_the_stops_ahead(spark, line_tables):
         assert km_between({"lat": row.stop_lat, "lon": row.stop_lon}, position(STOPS_KM[row.stop_no - 1])) < 0.03
 
 
+def test_arrivals_on_a_later_day_beat_the_best_constant_speed(spark, medium_tables, tmp_path):
+    status, is_past = read_table(spark, medium_tables, "bus_status"), F.col("event_time") < TEST_FROM.timestamp() * 1000
+    predictions = ArrivalModel.fit(status.where(is_past)).predict(fresh_positions(status.where(~is_past)))
+    predictions.write.parquet(f"{tmp_path}/predictions")
+    errors = f"""
+        WITH sightings AS (
+            SELECT eta_seconds, distance_km, min((s.event_time - p.event_time) / 1000 - s.secs_since_report) AS seconds
+            FROM '{tmp_path}/predictions/*.parquet' p
+            JOIN bus_status s ON s.id = p.id AND lower(s.direction_id) = p.direction_id
+            WHERE s.event_time - p.event_time BETWEEN 1 AND 3600000 AND s.secs_since_report <= 120
+              AND abs(s.lat - stop_lat) < 0.0005 AND abs(s.lon - stop_lon) < 0.0007
+            GROUP BY p.id, p.event_time, stop_no, eta_seconds, distance_km)
+        SELECT count(*) AS cases, median(abs(eta_seconds - seconds)) AS model,
+               median(abs(distance_km * (SELECT median(seconds / distance_km) FROM sightings) - seconds)) AS constant
+        FROM sightings"""
+    (error,) = run_sql(errors, medium_tables).to_pylist()
+    assert error["cases"] > 1000 and error["model"] < error["constant"], error
+
+
 def test_learned_speeds_beat_the_mean_on_later_days(spark, medium_tables):
     moving = f"""
         SELECT record_id, route_id, kph FROM bus_status
