@@ -19,7 +19,8 @@ def upsert_batch(table: KeyedTable, messages: DataFrame) -> DataFrame:
 
     A candidate is *stale*, and not written, if the stored row is newer. Routes without candidates are not touched.
     """
-    incoming = materialize(after_images(parse_messages(messages)))
+    images = after_images(parse_messages(messages))
+    newest = materialize(latest_per_key(images, ROW_KEY, EVENT_ORDER, F.count("*").alias("incoming_rows")))
     stored = table.read().select(*ROW_KEY, F.struct(*EVENT_ORDER).alias("stored_order"))
     effect = (
         F.when(F.isnull("stored_order"), "inserted")
@@ -27,20 +28,17 @@ def upsert_batch(table: KeyedTable, messages: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     # The semi join lets Spark broadcast a small batch instead of shuffling the table.
-    contested = stored.join(incoming, list(ROW_KEY), "left_semi")
-    candidates = latest_per_key(incoming, ROW_KEY, EVENT_ORDER).join(contested, list(ROW_KEY), "left")
-    candidates = materialize(candidates.withColumn("effect", effect).drop("stored_order"))
+    contested = stored.join(newest, list(ROW_KEY), "left_semi")
+    compared = newest.join(contested, list(ROW_KEY), "left")
+    candidates = materialize(compared.select(*newest.columns, effect.alias("effect")))
     table.write(candidates.where(F.col("effect") != "stale"), unique=True)
 
-    arrivals = incoming.groupBy("route_id").agg(F.count("*").alias("incoming_rows"))
     tallies = (F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS)
-    effects = candidates.groupBy("route_id").agg(*tallies)
+    effects = candidates.groupBy("route_id").agg(*totals("incoming_rows"), *tallies)
     final = table.read().groupBy("route_id").agg(F.count("*").alias("rows_after"), total("kph").alias("sum_kph"))
-    figures = final.unionByName(arrivals, allowMissingColumns=True).unionByName(effects, allowMissingColumns=True)
-    return figures.groupBy("route_id").agg(
-        (total("rows_after") - total("inserted")).alias("rows_before"),
-        *totals("incoming_rows", *EFFECTS, "rows_after", "sum_kph"),
-    )
+    routes = final.join(effects, "route_id", "left").fillna(0, ["incoming_rows", *EFFECTS])
+    rows_before = (F.col("rows_after") - F.col("inserted")).alias("rows_before")
+    return routes.select("route_id", rows_before, "incoming_rows", *EFFECTS, "rows_after", "sum_kph")
 
 
 def cdc_upsert_into_stored(spark: SparkSession, data_dir: str) -> DataFrame:

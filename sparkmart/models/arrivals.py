@@ -59,7 +59,8 @@ class ArrivalModel:
         trips = reports.groupBy(*LINE, *TRIP).agg(
             F.sum("step_ms").alias("duration_ms"), utc_hour(F.avg("event_time").cast("long")).alias("hour")
         )
-        lines = trips.groupBy(*LINE).agg(F.count("*").alias("trips"), F.avg("duration_ms").alias("usual_ms"))
+        usual = (F.count("*").alias("trips"), F.avg("duration_ms").alias("usual_ms"))
+        lines = materialize(trips.groupBy(*LINE).agg(*usual))
 
         slowness = [1.0] * 24
         hours = trips.join(lines, LINE).groupBy("hour").agg(F.sum("duration_ms"), F.sum("usual_ms"))

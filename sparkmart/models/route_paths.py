@@ -70,8 +70,8 @@ def full_trip_reports(positions: DataFrame) -> DataFrame:
         F.sum("step_km").alias("trip_km"),
         F.bool_or(F.col("step_km") > MAX_KPH * F.col("step_ms") / HOUR_MS).alias("has_jump"),
     )
-    trips = trips.where(~F.col("has_jump") & (F.col("trip_km") >= WAYPOINT_KM))
-    lengths = trips.groupBy(*LINE).agg(F.percentile_approx("trip_km", 0.75).alias("line_km"))
+    trips = materialize(trips.where(~F.col("has_jump") & (F.col("trip_km") >= WAYPOINT_KM)))
+    lengths = materialize(trips.groupBy(*LINE).agg(F.percentile_approx("trip_km", 0.75).alias("line_km")))
     full = trips.join(lengths, LINE).where(F.abs(F.col("trip_km") / F.col("line_km") - 1) <= FULL_TRIP_TOLERANCE)
     along_km = (F.col("odometer_km") - F.col("start_km")) / F.col("trip_km") * F.col("line_km")
     return driven.join(full, [*TRIP, *LINE]).select(

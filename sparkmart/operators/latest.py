@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``order`` columns, nulls lowest.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *figures: Column) -> DataFrame:
+    """Each key's row with the greatest ``order`` columns, nulls lowest, and any aggregate ``figures`` over its rows.
 
     This is an aggregate: every task keeps one row per key before the shuffle, however often the key occurs.
     """
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max_by, *figures)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,8 +20,8 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], *figures: Column
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"), *figures)
+    return picked.select("*", "_row.*").select(*rows.columns, *picked.columns[len(keys) + 1 :])

@@ -31,7 +31,7 @@ def find_bunching(status: DataFrame, crowd: int = NearestSearch.crowd) -> DataFr
         probe_key=["record_id"],
         target_columns=["id"],
         accept=(F.col("id") != F.col("target.id")) & (F.abs(time - F.col("target.event_time")) <= BUNCHING_MS),
-        thin=_two_vehicles_per_spot,
+        thin=_contenders_per_spot,
         crowd=crowd,
     )
     return search.run(probes, targets.drop("record_id"), BUNCHING_KM).select(
@@ -44,10 +44,23 @@ def find_bunching(status: DataFrame, crowd: int = NearestSearch.crowd) -> DataFr
     )
 
 
-def _two_vehicles_per_spot(targets: DataFrame) -> DataFrame:
-    """Of the vehicles at one place and time the smallest id wins, or the second smallest against that one."""
-    spot = Window.partitionBy(*(name for name in targets.columns if name != "id")).orderBy("id")
-    return targets.withColumn("place", F.row_number().over(spot)).where(F.col("place") <= 2).drop("place")
+def _contenders_per_spot(targets: DataFrame) -> DataFrame:
+    """Thin out the reports at exactly one spot, such as a depot, to those that can be anyone's nearest.
+
+    Among them the smallest id wins, or the second smallest against that one. The time around a report covers
+    a beginning, an end or the whole of each minute, so only the two smallest ids of such a stretch are needed.
+    """
+    spot, vehicle = [*LINE, "slot", "lat", "lon"], F.col("id")
+    at_once = Window.partitionBy(*spot, "event_time").orderBy("id")
+    few = targets.withColumn("place", F.row_number().over(at_once)).where(F.col("place") <= 2)
+
+    in_minute = Window.partitionBy(*spot, quotient("event_time", BUNCHING_MS))
+    for name, direction in (("leads_a_beginning", F.asc), ("leads_an_end", F.desc)):
+        earlier = in_minute.orderBy(direction("event_time"), "id").rowsBetween(Window.unboundedPreceding, -1)
+        runner_up = F.min(F.when(vehicle != F.col("smallest"), F.greatest(vehicle, "smallest"))).over(earlier)
+        few = few.withColumn("smallest", F.min(vehicle).over(earlier))
+        few = few.withColumn(name, F.coalesce(vehicle < runner_up, F.lit(True)))
+    return few.where(F.col("leads_a_beginning") | F.col("leads_an_end")).select(*targets.columns)
 
 
 def measure_headways(status: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def find_donors(inventory: DataFrame, stores: DataFrame) -> DataFrame:
     product_day = ["prod_key", "cal_dt"]
     shortages = inventory.where(F.col("out_of_stock_flg") == 1).select(*product_day).distinct()
     days = materialize(
-        stock_days(inventory.join(shortages, product_day, "left_semi"))
+        stock_days(inventory)
+        .join(shortages, product_day, "left_semi")
         .select(*STOCK_DAY, "on_hand", "is_out")
         .join(places, "store_key", "left")
     )

@@ -15,7 +15,7 @@ from sparkmart.schemas import AMOUNT, BIGINT, DATE, INT, TEXT, declare, extend
 from sparkmart.sinks.incremental import AppendTable
 from sparkmart.sources.tables import stream_table
 from sparkmart.streaming.runner import Run
-from sparkmart.workspace import scratch_folder
+from sparkmart.workspace import materialize, scratch_folder
 
 _DAY = {"store_key": BIGINT, "prod_key": BIGINT, "trans_dt": DATE}
 SALE = declare(trans_id=BIGINT, **_DAY, sales_qty=AMOUNT, sales_amt=AMOUNT)
@@ -47,11 +47,28 @@ class LowStockTables:
         self.seen.write(batch, token)
         new = self.seen.read_write(token)
         old = _in_months_of(self.seen.read(before=token), new)
-        with_new_sale = flag_pairs(_sales_in(new), _stock_in(new.union(old)))
+        both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+        suspects = materialize(_in_a_flagged_pair(both))
+
+        new, old = suspects.where("is_new"), suspects.where(~F.col("is_new"))
+        with_new_sale = flag_pairs(_sales_in(new), _stock_in(suspects))
         with_old_sale = flag_pairs(_sales_in(old), _stock_in(new))
         self.flagged.write(with_new_sale.union(with_old_sale), token)
 
 
+def _in_a_flagged_pair(seen: DataFrame) -> DataFrame:
+    """The rows that can be flagged, going by their day's extremes. The others are never paired, however many."""
+    is_out, sold, on_hand = F.col("out_of_stock_flg") == 1, F.col("sales_qty"), F.col("inventory_on_hand_qty")
+    extremes = seen.groupBy(*SALE_DAY).agg(
+        F.bool_or(is_out).alias("any_out"), F.max(sold).alias("most_sold"), F.min(on_hand).alias("least_on_hand")
+    )
+    any_out, most_sold, least_on_hand = F.col("any_out"), F.col("most_sold"), F.col("least_on_hand")
+    days_at_risk = materialize(extremes.where(any_out | (least_on_hand < most_sold)))
+    is_suspect_sale = (F.col("feed") == "sales") & (any_out | (least_on_hand < sold))
+    is_suspect_stock = is_out | (on_hand < most_sold)
+    return seen.join(days_at_risk, SALE_DAY).where(is_suspect_sale | is_suspect_stock).select(*seen.columns)
+
+
 def _sales_in(seen: DataFrame) -> DataFrame:
     return seen.where(F.col("feed") == "sales").select(*SALE.names)
 
