@@ -133,7 +133,7 @@ def _deliver(rows: DataFrame, path: str | None) -> None:
 
 def _list_queries() -> None:
     for name, run in catalog.ready_made_queries().items():
-        settings = "".join(f" [{parameter}={default}]" for parameter, default in catalog.parameters(run).items())
+        settings = "".join(f" [{key}={default or '...'}]" for key, default in catalog.parameters(run).items())
         print(f"{name}{settings}\n    {catalog.summary(run)}")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import ISO_DATE_PATTERN, YEAR_PATTERN
+from sparkmart.schemas import FEEDS
 
 # The date spellings found in landing buckets. Only the first counts as a delivery.
 DATE_FORMS = {
@@ -15,6 +16,7 @@ DATE_FORMS = {
 }
 
 _TABLE = "[a-z_]+"
+_DELIVERY = rf"\A(?:{'|'.join(FEEDS)})_({ISO_DATE_PATTERN})\.csv\z"
 _PARTS = rf"\A({_TABLE})_([0-9]{{4}})-?([0-9]{{2}})-?([0-9]{{1,2}})\.csv\z"
 
 
@@ -28,6 +30,16 @@ def file_name_of(feed: Column | str, day: Column | str) -> Column:
     return F.concat(feed, F.lit("_"), F.concat_ws("", day), F.lit(".csv"))
 
 
+def delivery_date(name: str) -> Column:
+    """The date in the file name in column ``name``, null unless it is one of the five feeds with a real ISO date."""
+    return F.regexp_extract(name, _DELIVERY, 1).try_cast("date")
+
+
+def delivery_feed(name: str) -> Column:
+    """The feed of a file name that has a ``delivery_date``."""
+    return F.substring_index(name, "_", 1)
+
+
 def parse_file_name(name: str) -> Column:
     """A struct of ``table_name``, ``file_date`` and ``date_form`` for the file name in column ``name``.
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.defaults import RUN_DATE
 from sparkmart.functions.dates import parse_date
-from sparkmart.functions.file_names import file_name, file_name_of
-from sparkmart.plans.feeds.landing import is_feed_file, with_name_parts
+from sparkmart.functions.file_names import delivery_date, delivery_feed, file_name, file_name_of
 from sparkmart.schemas import FEEDS, LANDING_OBJECTS
 from sparkmart.sinks.dated import DatedTable
 from sparkmart.sources.landing import list_landing
@@ -38,12 +37,12 @@ def decide_readiness(listing: DataFrame, today: date) -> DataFrame:
     missing_keys, locations = [], []
     for feed, key in required.items():
         missing_keys.append(F.when(~F.bool_or(F.col("object_key").eqNullSafe(key)), key))
-        newest = F.max(F.when(is_feed_file() & (F.col("table_name") == feed), F.col("file_date")))
+        newest = F.max(F.when(F.col("feed") == feed, F.col("file_date")))
         locations.append(F.concat_ws("/", "bucket_name", file_name_of(F.lit(feed), newest)).alias(feed))
 
     is_ready = F.col("missing") == ""
     return (
-        with_name_parts(listing)
+        listing.withColumns({"feed": delivery_feed("object_key"), "file_date": delivery_date("object_key")})
         .groupBy("bucket_name")
         .agg(F.concat_ws(",", *missing_keys).alias("missing"), F.struct(*locations).alias("conf"))
         .select(

@@ -10,6 +10,7 @@ from sparkmart.concurrency import run_together
 from sparkmart.defaults import RUN_DATE
 from sparkmart.plans.feeds.landing import feed_files
 from sparkmart.schemas import FEEDS
+from sparkmart.sinks.dated import DatedTable
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.feeds import LOADED, lines_of, parse_lines
 from sparkmart.sources.tables import read_table
@@ -67,8 +68,8 @@ def _judge_files(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
 def load_with_quarantine(lines: DataFrame, feed: str, day: date, folder: str) -> tuple[DataFrame, DataFrame]:
     """Split one snapshot in a single pass; return the stored typed rows and the stored quarantine.
 
-    The typed table, with ``line_no``, goes to ``<folder>/lines=loaded``. The other lines go to
-    ``<folder>/lines=quarantined``, with ``line_no``, ``outcome``, ``bad_column`` and ``raw_line``.
+    Both go under ``<folder>/<feed>/date=<day>``: the typed rows with their ``line_no`` to ``lines=loaded``, and the
+    other lines to ``lines=quarantined``, with ``line_no``, ``outcome``, ``bad_column`` and ``raw_line``.
     """
     columns = FEEDS[feed].names
     is_loaded = F.col("outcome") == LOADED
@@ -80,9 +81,7 @@ def load_with_quarantine(lines: DataFrame, feed: str, day: date, folder: str) ->
         F.when(~is_loaded, F.col("line_text")).alias("raw_line"),
         F.when(is_loaded, LOADED).otherwise("quarantined").alias("lines"),
     )
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("lines").parquet(folder)
-
-    stored = lines.sparkSession.read.schema(routed.schema).parquet(folder)
+    stored = DatedTable(lines.sparkSession, f"{folder}/{feed}", compression="snappy").publish(routed, day, "lines")
     table = stored.where(F.col("lines") == LOADED).select("line_no", *columns)
     quarantine = stored.where(F.col("lines") != LOADED).select("line_no", "outcome", "bad_column", "raw_line")
     return table, quarantine

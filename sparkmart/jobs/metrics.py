@@ -38,12 +38,9 @@ def run_metrics_job(lines: DataFrame, run_date: date | str, output: str, staging
 
     The typed inputs are kept in ``<staging>/<feed>/date=<run date>``, with their malformed lines set aside there.
     """
-    day, spark = parse_date(run_date), lines.sparkSession
-    loads = (
-        partial(load_with_quarantine, lines, feed, day, DatedTable(spark, f"{staging}/{feed}").partition_path(day))
-        for feed in METRIC_FEEDS
-    )
-    tables = [table for table, _ in run_together(spark, loads)]
+    day = parse_date(run_date)
+    loads = (partial(load_with_quarantine, lines, feed, day, staging) for feed in METRIC_FEEDS)
+    tables = [table for table, _ in run_together(lines.sparkSession, loads)]
     return publish_metrics(*tables, day, output)
 
 
@@ -63,9 +60,12 @@ def backfill(days: DataFrame, run_dates: Iterable[date | str], table: DatedTable
     run_together(table.spark, (partial(publish, day) for day in sorted(set(map(parse_date, run_dates)))))
 
 
-def export_sorted_groups(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
-    """Write the stock situations, numbered in one total order that the file names follow, and preview them."""
-    order = [*WEEKLY_KEY, *STOCK_SITUATION]
+def export_sorted_groups(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, folder: str) -> DataFrame:
+    """Write the stock situations to ``<folder>/sorted_metrics`` and preview them.
+
+    They are numbered in one total order, which the file names follow.
+    """
+    order, path = [*WEEKLY_KEY, *STOCK_SITUATION], f"{folder}/sorted_metrics"
     totals = total_situations(sales, inventory, calendar).select(*order, "pair_count", "sum_sales_amt")
     numbered = with_row_number(totals, order, "row_no")
     numbered.write.mode("overwrite").parquet(path)
@@ -93,4 +93,4 @@ def metrics_backfill(spark: SparkSession, data_dir: str, last_date: date = RUN_D
 
 def metrics_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finest metric groups as a sorted, numbered export."""
-    return export_sorted_groups(*read_retail(spark, data_dir, *METRIC_FEEDS), scratch_folder(spark, "sorted-metrics"))
+    return export_sorted_groups(*read_retail(spark, data_dir, *METRIC_FEEDS), scratch_folder(spark, "exports"))

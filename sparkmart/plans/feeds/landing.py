@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.defaults import FIRST_FEED_DATE, LAST_FEED_DATE
 from sparkmart.functions.dates import utc_date
-from sparkmart.functions.file_names import file_name_of, parse_file_name
+from sparkmart.functions.file_names import delivery_date, delivery_feed, file_name_of, parse_file_name
 from sparkmart.functions.numbers import total
 from sparkmart.operators.projection import compute_once
 from sparkmart.schemas import FEEDS
@@ -19,15 +19,10 @@ def with_name_parts(rows: DataFrame, name: str = "object_key") -> DataFrame:
     return compute_once(rows, _parts=parse_file_name(name)).select(*rows.columns, "_parts.*")
 
 
-def is_feed_file() -> Column:
-    """Whether the name parts are those of a proper delivery: one of the five feeds, with an ISO date."""
-    return (F.col("date_form") == "iso") & F.col("table_name").isin(*FEEDS)
-
-
 def feed_files(rows: DataFrame, name: str = "object_key") -> DataFrame:
     """The rows that name a proper delivery, with its ``feed`` and ``file_date``."""
-    named = with_name_parts(rows, name).where(is_feed_file())
-    return named.withColumnRenamed("table_name", "feed").drop("date_form")
+    dated = compute_once(rows, file_date=delivery_date(name)).where(F.isnotnull("file_date"))
+    return dated.withColumn("feed", delivery_feed(name))
 
 
 def _every_feed() -> Column:

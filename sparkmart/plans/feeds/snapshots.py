@@ -66,9 +66,9 @@ def product_versions(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_product_history(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the versioned product table at ``path`` and return it."""
-    versions = product_versions(lines)
+def write_product_history(lines: DataFrame, folder: str) -> DataFrame:
+    """Replace the table ``<folder>/product_history`` and return it."""
+    versions, path = product_versions(lines), f"{folder}/product_history"
     versions.write.mode("overwrite").parquet(path)
     return lines.sparkSession.read.schema(versions.schema).parquet(path)
 
@@ -80,4 +80,4 @@ def snapshot_diff(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> D
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned product dimension, built from the daily full snapshots."""
-    return write_product_history(read_table(spark, data_dir, "feed_lines"), scratch_folder(spark, "product-history"))
+    return write_product_history(read_table(spark, data_dir, "feed_lines"), scratch_folder(spark, "dimensions"))

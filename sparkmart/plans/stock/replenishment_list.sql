@@ -10,6 +10,6 @@ WITH positions AS (
     WHERE trans_dt BETWEEN DATE '2023-07-03' AND DATE '2023-07-30'
     GROUP BY ALL
 )
-SELECT *, 4 * on_hand::DOUBLE / sold_28d::DOUBLE AS weeks_of_supply, ceil(sold_28d * 0.25 - on_hand - on_order)::BIGINT AS order_qty
+SELECT *, 4 * on_hand::DOUBLE / sold_28d::DOUBLE AS weeks_of_supply, TRY_CAST(ceil(sold_28d * 0.25 - on_hand - on_order) AS BIGINT) AS order_qty
 FROM positions JOIN sold USING (store_key, prod_key)
 WHERE sold_28d > 0 AND 4 * (on_hand + on_order) < sold_28d

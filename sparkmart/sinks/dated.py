@@ -1,4 +1,4 @@
-"""A result table with one gzip Parquet partition per run date."""
+"""A result table with one Parquet partition per run date."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +16,7 @@ class DatedTable:
 
     spark: SparkSession
     path: str
+    compression: str = "gzip"
 
     def partition_path(self, run_date: date | str) -> str:
         return f"{self.path}/date={parse_date(run_date).isoformat()}"
@@ -23,7 +24,7 @@ class DatedTable:
     def publish(self, rows: DataFrame, run_date: date | str, *partition_by: str) -> DataFrame:
         """Make ``rows`` the content of one date, leaving all others alone, and return them as written."""
         partition = self.partition_path(run_date)
-        writer = rows.write.mode("overwrite").options(compression="gzip", partitionOverwriteMode="static")
+        writer = rows.write.mode("overwrite").options(compression=self.compression, partitionOverwriteMode="static")
         writer.partitionBy(*partition_by).parquet(partition)
         return self.spark.read.schema(rows.schema).parquet(partition).select(*rows.columns)
 

@@ -5,5 +5,6 @@ boundaries. Spark's state store holds only state whose size follows the dimensio
 Whatever grows with the events themselves is kept in Parquet tables, of which a batch reads only what it touches.
 
 A ``start_*`` function returns the running query. The ready-made ``(spark, data_dir)`` query beside it runs the
-job over a stored table in a new scratch folder, and returns its output.
+job over the files of a stored table and returns its output. Its checkpoint and tables go to a new scratch folder,
+or to ``folder``; called again with the same ``folder``, it resumes and reads only the files that are new.
 """

@@ -46,10 +46,10 @@ def start_feed_watch(listing: DataFrame, signals: AppendTable, run: Run) -> Stre
     return run.start_updates(complete_days(listing), "feed-watch", signal)
 
 
-def stream_feed_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ready(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """When each day's set of five files became complete."""
-    folder = scratch_folder(spark, "feed-watch")
+    folder = folder or scratch_folder(spark, "feed-watch")
     signals = AppendTable(spark, f"{folder}/signals", READY_SIGNAL)
     listing = stream_table(spark, data_dir, "landing_objects")
-    start_feed_watch(listing, signals, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_feed_watch(listing, signals, Run.under(folder)).awaitTermination()
     return signals.read()

@@ -90,10 +90,10 @@ def start_low_stock(sales: DataFrame, inventory: DataFrame, tables: LowStockTabl
     return run.start(both.withColumn("month", month_start("trans_dt")), "low-stock-sales", tables.add)
 
 
-def stream_low_stock_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_low_stock_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sales made at low or no stock."""
-    folder = scratch_folder(spark, "low-stock")
+    folder = folder or scratch_folder(spark, "low-stock")
     tables = LowStockTables(spark, folder)
     sales, inventory = (stream_table(spark, data_dir, name) for name in ("retail_sales", "retail_inventory"))
-    start_low_stock(sales, inventory, tables, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_low_stock(sales, inventory, tables, Run.under(folder)).awaitTermination()
     return tables.flagged.read()

@@ -1,6 +1,8 @@
 """Turn polled responses into rows of a relational table as they land, and log what could not be turned."""
 
+from pathlib import Path
 from urllib.parse import urlsplit
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,25 +48,26 @@ def start_ingest(polls: DataFrame, table: JdbcTable, failures: AppendTable, run:
 
 
 def embedded_database(spark: SparkSession, folder: str) -> str:
-    """The URL of a new Derby database in ``folder``. It runs inside this JVM, so only ``local[n]`` can use it."""
+    """The URL of a Derby database in ``folder``. It runs inside this JVM, so only ``local[n]`` can use it."""
     master = spark.sparkContext.master
     if master.partition("[")[0] != "local":
         raise RuntimeError(f"Executors on {master} cannot see an embedded database; set {DATABASE_URL_SETTING}.")
-    path = urlsplit(folder).path
+    path = Path(urlsplit(folder).path)
+    path.parent.mkdir(parents=True, exist_ok=True)
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
     return f"jdbc:derby:{path};create=true"
 
 
-def bus_poll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all polls into a new table, and return it as read back.
+def bus_poll_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream all polls into a table named after ``folder``, and return it as read back.
 
     The table is created in the database that ``spark.sparkmart.jdbc.url`` names, or else in an embedded one.
     """
-    folder = scratch_folder(spark, "poll-ingest")
-    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database(spark, f"{folder}-database")
-    table = status_table(spark, url, f"bus_status_{folder[-12:]}")
+    folder = folder or scratch_folder(spark, "poll-ingest")
+    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database(spark, f"{folder}/database")
+    table = status_table(spark, url, f"bus_status_{crc32(folder.encode()):08x}")
     polls, failures = stream_table(spark, data_dir, "bus_polls"), failure_log(spark, f"{folder}/failures")
-    start_ingest(polls, table, failures, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_ingest(polls, table, failures, Run.under(folder)).awaitTermination()
     return table.read()
 
 

@@ -56,10 +56,10 @@ def sliding_windows(panes: DataFrame) -> DataFrame:
     )
 
 
-def stream_route_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_speed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Follow the speed on each route; returns all windows, the last ones included."""
-    folder = scratch_folder(spark, "route-speeds")
+    folder = folder or scratch_folder(spark, "route-speeds")
     panes = pane_table(spark, f"{folder}/panes")
     status = stream_table(spark, data_dir, "bus_status")
-    start_route_speeds(status, panes, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_route_speeds(status, panes, Run.under(folder)).awaitTermination()
     return sliding_windows(panes.read())

@@ -95,28 +95,28 @@ def start_deduplication(messages: DataFrame, output: AppendTable, run: Run) -> S
     return run.start(change_notices(messages), "bus-change-deduplication", pass_on)
 
 
-def cdc_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_stream_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every binary change message as typed columns, with the event time as a timestamp."""
-    folder = scratch_folder(spark, "flat-messages")
+    folder = folder or scratch_folder(spark, "flat-messages")
     output = AppendTable(spark, f"{folder}/messages", FLAT_MESSAGE)
     messages = stream_table(spark, data_dir, "bus_changes")
-    start_flattening(messages, output, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_flattening(messages, output, Run.under(folder)).awaitTermination()
     return output.read()
 
 
-def cdc_message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_message_routing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split the change stream into good rows and the rest; returns each message's outcome from the two outputs."""
-    folder = scratch_folder(spark, "routed-messages")
+    folder = folder or scratch_folder(spark, "routed-messages")
     good_rows, quarantine = good_rows_table(spark, f"{folder}/good"), quarantine_table(spark, f"{folder}/quarantine")
     messages = stream_table(spark, data_dir, "bus_changes")
-    start_routing(messages, good_rows, quarantine, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_routing(messages, good_rows, quarantine, Run.under(folder)).awaitTermination()
     return read_outcomes(good_rows, quarantine)
 
 
-def stream_cdc_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cdc_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each database change exactly once, although the sender repeats messages."""
-    folder = scratch_folder(spark, "distinct-changes")
+    folder = folder or scratch_folder(spark, "distinct-changes")
     output = AppendTable(spark, f"{folder}/changes", CHANGE_NOTICE)
     messages = stream_table(spark, data_dir, "bus_changes")
-    start_deduplication(messages, output, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_deduplication(messages, output, Run.under(folder)).awaitTermination()
     return output.read()

@@ -27,6 +27,11 @@ class Run:
     checkpoint: str
     every: str | None = None
 
+    @classmethod
+    def under(cls, folder: str) -> "Run":
+        """A run that catches up and stops, with its checkpoint beside the tables in ``folder``."""
+        return cls(f"{folder}/checkpoint")
+
     def start(self, stream: DataFrame, name: str, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Call ``handle(batch, token)`` for each batch.
 

@@ -68,20 +68,20 @@ def list_best_sellers(table: RevisedTable) -> DataFrame:
     return frequent.select("store_key", "prod_key", "store_lines", "estimated_lines")
 
 
-def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Weekly sales per store and category, kept current as sale lines arrive."""
-    folder = scratch_folder(spark, "category-weeks")
+    folder = folder or scratch_folder(spark, "category-weeks")
     table = category_week_table(spark, f"{folder}/totals")
     sales = stream_table(spark, data_dir, "retail_sales")
     dimensions = read_retail(spark, data_dir, "product", "calendar")
-    start_weekly_sales(sales, *dimensions, table, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_weekly_sales(sales, *dimensions, table, Run.under(folder)).awaitTermination()
     return table.read()
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each store's most often sold products, tracked over the stream with bounded state."""
-    folder = scratch_folder(spark, "best-sellers")
+    folder = folder or scratch_folder(spark, "best-sellers")
     table = best_seller_table(spark, f"{folder}/stores")
     sales = stream_table(spark, data_dir, "retail_sales")
-    start_best_sellers(sales, table, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_best_sellers(sales, table, Run.under(folder)).awaitTermination()
     return list_best_sellers(table)

@@ -92,10 +92,10 @@ def start_sessions(status: DataFrame, sessions: RevisedTable, run: Run) -> Strea
     return run.start(needed, "vehicle-sessions", extend_sessions)
 
 
-def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vehicle_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The periods in which each vehicle was in service."""
-    folder = scratch_folder(spark, "vehicle-sessions")
+    folder = folder or scratch_folder(spark, "vehicle-sessions")
     sessions = session_table(spark, f"{folder}/sessions")
     status = stream_table(spark, data_dir, "bus_status")
-    start_sessions(status, sessions, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_sessions(status, sessions, Run.under(folder)).awaitTermination()
     return sessions.read().drop("first_record_id")

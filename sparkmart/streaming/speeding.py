@@ -94,9 +94,9 @@ def start_alerts(status: DataFrame, tables: AlertTables, run: Run) -> StreamingQ
     return run.start(status.where(is_speeding).select(*OFFENCE.names), "speeding-alerts", tables.add)
 
 
-def stream_speeding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_speeding_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The speeding alerts of all vehicles."""
-    folder = scratch_folder(spark, "speeding-alerts")
+    folder = folder or scratch_folder(spark, "speeding-alerts")
     tables = AlertTables(spark, folder)
-    start_alerts(stream_table(spark, data_dir, "bus_status"), tables, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_alerts(stream_table(spark, data_dir, "bus_status"), tables, Run.under(folder)).awaitTermination()
     return tables.alerts.read()

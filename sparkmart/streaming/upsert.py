@@ -111,26 +111,26 @@ def start_board(messages: DataFrame, board: KeyedTable, run: Run) -> StreamingQu
     return run.start(vehicle_positions(messages), "vehicle-board", board.write)
 
 
-def bus_cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_cdc_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream all change messages into an empty table partitioned by route, and return that table."""
-    folder = scratch_folder(spark, "bus-upsert")
-    start_upsert(spark, table_path(data_dir, "bus_changes"), folder, Run(f"{folder}/checkpoint")).awaitTermination()
+    folder = folder or scratch_folder(spark, "bus-upsert")
+    start_upsert(spark, table_path(data_dir, "bus_changes"), folder, Run.under(folder)).awaitTermination()
     return UpsertTables(spark, folder).status.read().select(*BUS_STATUS.names)
 
 
-def cdc_mirror_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_mirror_with_deletes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A true copy of the source table: ``bus_status`` with all changes applied, then compacted."""
-    folder = scratch_folder(spark, "bus-mirror")
+    folder = folder or scratch_folder(spark, "bus-mirror")
     mirror = status_mirror(spark, f"{folder}/mirror")
     load_mirror(mirror, read_table(spark, data_dir, "bus_status"))
-    start_mirror(stream_table(spark, data_dir, "bus_changes"), mirror, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_mirror(stream_table(spark, data_dir, "bus_changes"), mirror, Run.under(folder)).awaitTermination()
     mirror.compact()
     return read_mirror(mirror)
 
 
-def stream_vehicle_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vehicle_latest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The live board of every vehicle's newest position."""
-    folder = scratch_folder(spark, "vehicle-board")
+    folder = folder or scratch_folder(spark, "vehicle-board")
     board = vehicle_board(spark, f"{folder}/board")
-    start_board(stream_table(spark, data_dir, "bus_changes"), board, Run(f"{folder}/checkpoint")).awaitTermination()
+    start_board(stream_table(spark, data_dir, "bus_changes"), board, Run.under(folder)).awaitTermination()
     return board.read().select(*BOARD_COLUMNS)

@@ -44,5 +44,5 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _is_close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted

@@ -1,214 +1,83 @@
 """Streams give the batch answer whatever the arrival order, also after a crash that repeats a batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from sparkmart.schemas import BUS_CHANGES, BUS_STATUS
-from sparkmart.sinks.incremental import AppendTable
-from sparkmart.sinks.status_tables import status_mirror, vehicle_board
-from sparkmart.sources.tables import read_retail, read_table, stream_files
-from sparkmart.streaming import (
-    feed_ready,
-    low_stock,
-    poll_ingest,
-    route_speed,
-    routing,
-    sales,
-    sessions,
-    speeding,
-    upsert,
-)
+
+from sparkmart.catalog import ready_made_queries
+from sparkmart.schemas import BUS_CHANGES, TABLES
+from sparkmart.sources.tables import read_table
+from sparkmart.streaming.poll_ingest import bus_poll_ingest, failure_log
 from sparkmart.streaming.runner import Run
+from sparkmart.streaming.sales import approx_frequent_products
+from sparkmart.streaming.upsert import UpsertTables, start_upsert
 from tests.builders import bag, envelope, messages, poll, report, table, vehicle, write_table
 from tests.comparison import assert_matches_definition
 from tests.prefetch import prefetch
 
 INSTALMENTS = 3
 
-
-class CrashingRun(Run):
-    """Stops after a batch has been written but before the checkpoint knows, so that it is delivered again."""
-
-    def start(self, stream, name, handle, output_mode="append"):
-        def handle_and_crash(batch, token):
-            handle(batch, token)
-            raise RuntimeError("power cut")
-
-        return super().start(stream, name, handle_and_crash, output_mode)
-
-
-@dataclass
-class Replay:
-    """Stored tables as streams, whose rows land in random order and in instalments."""
-
-    spark: SparkSession
-    data_dir: str
-    folder: Path
-
-    def stream(self, name: str) -> DataFrame:
-        (self.folder / "landed" / name).mkdir(parents=True, exist_ok=True)
-        return stream_files(self.spark, self.path(f"landed/{name}"), name)
-
-    def land(self, instalment: int) -> None:
-        for folder in (self.folder / "landed").iterdir():
-            rows = pq.read_table(f"{self.data_dir}/{folder.name}.parquet")
-            order = Random(1).sample(range(rows.num_rows), rows.num_rows)
-            pq.write_table(rows.take(order[instalment::INSTALMENTS]), folder / f"{instalment}.parquet")
-
-    def path(self, name: str = "output") -> str:
-        return str(self.folder / name)
-
-
-# How to start a stream, and how to read its result.
-Job = tuple[Callable[[Run], StreamingQuery], Callable[[], DataFrame]]
-
-
-def bus_cdc_upsert(replay: Replay) -> Job:
-    replay.stream("bus_changes")
-    return (
-        lambda run: upsert.start_upsert(replay.spark, replay.path("landed/bus_changes"), replay.path(), run),
-        lambda: upsert.UpsertTables(replay.spark, replay.path()).status.read().select(*BUS_STATUS.names),
-    )
-
-
-def cdc_mirror_with_deletes(replay: Replay) -> Job:
-    changes, mirror = replay.stream("bus_changes"), status_mirror(replay.spark, replay.path())
-
-    def start(run):
-        upsert.load_mirror(mirror, read_table(replay.spark, replay.data_dir, "bus_status"))
-        mirror.compact()
-        return upsert.start_mirror(changes, mirror, run)
-
-    return start, lambda: upsert.read_mirror(mirror)
-
-
-def stream_vehicle_latest(replay: Replay) -> Job:
-    changes, board = replay.stream("bus_changes"), vehicle_board(replay.spark, replay.path())
-    return lambda run: upsert.start_board(changes, board, run), lambda: board.read().select(*upsert.BOARD_COLUMNS)
-
-
-def cdc_stream_parse(replay: Replay) -> Job:
-    changes, output = replay.stream("bus_changes"), AppendTable(replay.spark, replay.path(), routing.FLAT_MESSAGE)
-    return lambda run: routing.start_flattening(changes, output, run), output.read
-
-
-def cdc_message_routing(replay: Replay) -> Job:
-    changes, good = replay.stream("bus_changes"), routing.good_rows_table(replay.spark, replay.path("good"))
-    refused = routing.quarantine_table(replay.spark, replay.path("refused"))
-    return lambda run: routing.start_routing(changes, good, refused, run), lambda: routing.read_outcomes(good, refused)
-
-
-def stream_cdc_dedup(replay: Replay) -> Job:
-    changes, output = replay.stream("bus_changes"), AppendTable(replay.spark, replay.path(), routing.CHANGE_NOTICE)
-    return lambda run: routing.start_deduplication(changes, output, run), output.read
-
-
-def bus_poll_ingest(replay: Replay) -> Job:
-    polls, failures = replay.stream("bus_polls"), poll_ingest.failure_log(replay.spark, replay.path("failures"))
-    status = poll_ingest.status_table(replay.spark, poll_ingest.embedded_database(replay.spark, replay.path()))
-    return lambda run: poll_ingest.start_ingest(polls, status, failures, run), status.read
-
-
-def stream_feed_ready(replay: Replay) -> Job:
-    listing = replay.stream("landing_objects")
-    signals = AppendTable(replay.spark, replay.path(), feed_ready.READY_SIGNAL)
-    return lambda run: feed_ready.start_feed_watch(listing, signals, run), signals.read
-
-
-def stream_low_stock_sales(replay: Replay) -> Job:
-    streams = replay.stream("retail_sales"), replay.stream("retail_inventory")
-    tables = low_stock.LowStockTables(replay.spark, replay.path())
-    return lambda run: low_stock.start_low_stock(*streams, tables, run), tables.flagged.read
-
-
-def stream_route_speed(replay: Replay) -> Job:
-    status, panes = replay.stream("bus_status"), route_speed.pane_table(replay.spark, replay.path())
-    return (
-        lambda run: route_speed.start_route_speeds(status, panes, run),
-        lambda: route_speed.sliding_windows(panes.read()),
-    )
-
-
-def stream_weekly_sales(replay: Replay) -> Job:
-    lines, totals = replay.stream("retail_sales"), sales.category_week_table(replay.spark, replay.path())
-    dimensions = read_retail(replay.spark, replay.data_dir, "product", "calendar")
-    return lambda run: sales.start_weekly_sales(lines, *dimensions, totals, run), totals.read
-
-
-def stream_vehicle_sessions(replay: Replay) -> Job:
-    status, stored = replay.stream("bus_status"), sessions.session_table(replay.spark, replay.path())
-    return lambda run: sessions.start_sessions(status, stored, run), lambda: stored.read().drop("first_record_id")
-
-
-def stream_speeding_alerts(replay: Replay) -> Job:
-    status, tables = replay.stream("bus_status"), speeding.AlertTables(replay.spark, replay.path())
-    return lambda run: speeding.start_alerts(status, tables, run), tables.alerts.read
-
-
-JOBS = [
-    stream_speeding_alerts,
-    bus_cdc_upsert,
-    cdc_mirror_with_deletes,
-    stream_vehicle_latest,
-    cdc_stream_parse,
-    cdc_message_routing,
-    stream_cdc_dedup,
-    bus_poll_ingest,
-    stream_feed_ready,
-    stream_low_stock_sales,
-    stream_route_speed,
-    stream_weekly_sales,
-    stream_vehicle_sessions,
-]
-
-
-def run_with_a_crash(replay: Replay, start: Callable[[Run], StreamingQuery]) -> None:
-    """Three starts on one checkpoint, each with an instalment; the second crashes."""
-    checkpoint = replay.path("checkpoint")
-    replay.land(0)
-    start(Run(checkpoint)).awaitTermination()
-    replay.land(1)
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        start(CrashingRun(checkpoint)).awaitTermination()
-    replay.land(2)
-    start(Run(checkpoint)).awaitTermination()
+STREAMED_TABLES = {
+    "stream_speeding_alerts": ["bus_status"],
+    "stream_vehicle_sessions": ["bus_status"],
+    "stream_route_speed": ["bus_status"],
+    "bus_cdc_upsert": ["bus_changes"],
+    "cdc_mirror_with_deletes": ["bus_changes"],
+    "cdc_stream_parse": ["bus_changes"],
+    "cdc_message_routing": ["bus_changes"],
+    "stream_cdc_dedup": ["bus_changes"],
+    "stream_vehicle_latest": ["bus_changes"],
+    "bus_poll_ingest": ["bus_polls"],
+    "stream_feed_ready": ["landing_objects"],
+    "stream_low_stock_sales": ["retail_sales", "retail_inventory"],
+    "stream_weekly_sales": ["retail_sales"],
+}
+
+
+def run_in_instalments(spark: SparkSession, query: Callable, streamed: list[str], source: str, root: Path) -> DataFrame:
+    """Let the ``streamed`` tables land in random order, run after each instalment, and have one batch repeated."""
+    data_dir, folder = root / "landed", root / "job"
+    for instalment in range(INSTALMENTS):
+        for name in streamed if instalment else TABLES:
+            rows = pq.read_table(f"{source}/{name}.parquet")
+            if name in streamed:
+                rows = rows.take(Random(1).sample(range(len(rows)), len(rows))[instalment::INSTALMENTS])
+            (data_dir / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows, data_dir / f"{name}.parquet/{instalment}.parquet")
+        result = query(spark, str(data_dir), str(folder))
+        if instalment == 1:
+            # This is what a crash leaves behind if it comes between a batch's writes and its commit.
+            for commit_file in ("1", ".1.crc"):
+                (folder / "checkpoint/commits" / commit_file).unlink()
+    return result
 
 
 @pytest.fixture(scope="module")
 def recoveries(request, spark, messy_tables, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("streams")
+    root = tmp_path_factory.mktemp("streams")
 
-    def recover(session, job):
-        replay = Replay(session, messy_tables, folder / job.__name__)
-        start, read = job(replay)
-        run_with_a_crash(replay, start)
-        assert_matches_definition(read(), job.__name__, messy_tables)
+    def recover(session, name):
+        query = ready_made_queries()[name]
+        found = run_in_instalments(session, query, STREAMED_TABLES[name], messy_tables, root / name)
+        assert_matches_definition(found, name, messy_tables)
 
     yield from prefetch(request, spark, recover)
 
 
-@pytest.mark.parametrize("case", JOBS)
+@pytest.mark.parametrize("case", STREAMED_TABLES)
 def test_stream_survives_disorder_and_a_crash(recoveries, case):
     recoveries[case].result()
 
 
 def test_best_seller_sketches_survive_a_crash(spark, messy_tables, tmp_path):
-    replay = Replay(spark, messy_tables, tmp_path)
-    lines, stored = replay.stream("retail_sales"), sales.best_seller_table(spark, replay.path())
-    run_with_a_crash(replay, lambda run: sales.start_best_sellers(lines, stored, run))
-
+    found = run_in_instalments(spark, approx_frequent_products, ["retail_sales"], messy_tables, tmp_path)
     keyed = read_table(spark, messy_tables, "retail_sales").select("store_key", "prod_key").dropna()
-    found = sales.list_best_sellers(stored).drop("store_lines")
-    assert bag(found) == bag(keyed.groupBy("store_key", "prod_key").count())
+    assert bag(found.drop("store_lines")) == bag(keyed.groupBy("store_key", "prod_key").count())
 
 
 def test_only_the_first_start_skips_the_backlog(spark, tmp_path):
@@ -216,8 +85,8 @@ def test_only_the_first_start_skips_the_backlog(spark, tmp_path):
         write_table(tmp_path / "topic", "bus_changes", messages(value, first_offset=offset), str(offset))
 
     def run():
-        checkpoint = Run(str(tmp_path / "checkpoint"))
-        upsert.start_upsert(spark, str(tmp_path / "topic"), str(tmp_path), checkpoint, True).awaitTermination()
+        folder = str(tmp_path)
+        start_upsert(spark, f"{folder}/topic", folder, Run.under(folder), from_latest=True).awaitTermination()
 
     # The bytes that are no UTF-8 are made up for the test.
     junk = b"\xff\x00junk"
@@ -227,19 +96,13 @@ def test_only_the_first_start_skips_the_backlog(spark, tmp_path):
     land(3, junk)
     run()
 
-    tables = upsert.UpsertTables(spark, str(tmp_path))
+    tables = UpsertTables(spark, str(tmp_path))
     assert bag(tables.status.read(), "route_id", "record_id") == {(7, 2): 1}
     refused = table(spark, "bus_changes", messages(junk, first_offset=3)).select("*", F.lit("malformed"))
     assert bag(tables.quarantine.read(), *BUS_CHANGES.names, "outcome") == bag(refused)
 
 
 def test_failed_polls_and_rejected_records_are_logged(spark, tmp_path):
-    replay = Replay(spark, str(tmp_path), tmp_path)
-    start, read = bus_poll_ingest(replay)
-    polls = [poll(1, [vehicle(), vehicle(id=None)]), poll(2, [vehicle()], status_code=500)]
-    write_table(tmp_path / "landed/bus_polls", "bus_polls", polls)
-    start(Run(replay.path("checkpoint"))).awaitTermination()
-
-    assert bag(read(), "poll_id", "element_no") == {(1, 0): 1}
-    failures = poll_ingest.failure_log(spark, replay.path("failures")).read()
-    assert bag(failures) == bag([(1, 1, "missing:id"), (2, None, "retry")])
+    write_table(tmp_path, "bus_polls", [poll(1, [vehicle(), vehicle(id=None)]), poll(2, [vehicle()], status_code=500)])
+    assert bag(bus_poll_ingest(spark, str(tmp_path), f"{tmp_path}/job"), "poll_id", "element_no") == {(1, 0): 1}
+    assert bag(failure_log(spark, f"{tmp_path}/job/failures").read()) == bag([(1, 1, "missing:id"), (2, None, "retry")])
