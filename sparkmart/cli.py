@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkmart import catalog
 from sparkmart.functions.dates import parse_date
 from sparkmart.jobs.daily_run import RunFolders, process_landed_lines, run_retail_day
-from sparkmart.jobs.export import export_snapshots
+from sparkmart.jobs.export import export_snapshots, restore_snapshots
 from sparkmart.jobs.gate import FeedsMissingError, gate_folders
 from sparkmart.jobs.load import load_warehouse
 from sparkmart.jobs.metrics import METRIC_FEEDS, backfill, daily_totals
@@ -47,6 +47,11 @@ def export(spark: SparkSession, args: Arguments) -> None:
     preview(export_snapshots(Warehouse(spark, args.warehouse).tables(), args.date, args.landing))
 
 
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Replace the warehouse tables with one date's exports."""
+    restore_snapshots(Warehouse(spark, args.warehouse, args.database), args.date, args.landing)
+
+
 def gate(spark: SparkSession, args: Arguments) -> None:
     """Record a run request if yesterday's five files have landed, and an alert if not."""
     decision = gate_folders(spark, [args.landing], args.today, args.outbox).first()
@@ -185,6 +190,7 @@ def _options() -> dict[str, dict]:
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     load: "--landing --warehouse --database",
     export: "--warehouse --landing --date",
+    restore: "--landing --warehouse --database --date",
     gate: "--landing --outbox --today",
     metrics: "--landing --outbox --staging --output --date",
     daily: "--warehouse --landing --outbox --output --date",

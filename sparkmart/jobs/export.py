@@ -1,4 +1,4 @@
-"""Export the warehouse as dated CSV snapshots, and load a table back from one."""
+"""Export the warehouse as dated CSV snapshots, and restore it from them."""
 
 from collections.abc import Mapping
 from datetime import date, timedelta
@@ -57,9 +57,17 @@ def export_ahead(table: DataFrame, feed: str, today: date, offset_days: int, fol
     return path
 
 
-def restore_table(warehouse: Warehouse, feed: str, export_path: str) -> None:
-    """Replace a table with the rows of an export. A malformed record fails the job before the table changes."""
-    warehouse.create_or_replace(feed, materialize(read_export(warehouse.spark, export_path, FEEDS[feed])))
+def restore_tables(warehouse: Warehouse, exports: Mapping[str, str]) -> None:
+    """Replace tables with the ``exports``, given by feed. A malformed record fails the job before any table changes."""
+    spark = warehouse.spark
+    reads = (partial(materialize, read_export(spark, path, FEEDS[feed])) for feed, path in exports.items())
+    checked = zip(exports, run_together(spark, reads))
+    run_together(spark, (partial(warehouse.create_or_replace, feed, rows) for feed, rows in checked))
+
+
+def restore_snapshots(warehouse: Warehouse, run_date: date | str, folder: str) -> None:
+    """Replace all five tables with what ``export_snapshots`` wrote for one date."""
+    restore_tables(warehouse, {feed: f"{folder}/{file_name(feed, parse_date(run_date))}" for feed in FEEDS})
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, feed: str = "sales", day: date = RUN_DATE) -> DataFrame:
@@ -84,5 +92,5 @@ def product_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "catalogue")
     export_csv(read_table(spark, data_dir, "retail_product"), f"{folder}/product.csv")
     warehouse = Warehouse(spark, f"{folder}/warehouse")
-    restore_table(warehouse, "product", f"{folder}/product.csv")
+    restore_tables(warehouse, {"product": f"{folder}/product.csv"})
     return warehouse.read("product")

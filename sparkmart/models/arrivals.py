@@ -23,6 +23,7 @@ from sparkmart.models.route_paths import (
     with_cell,
 )
 from sparkmart.operators.latest import latest_per_key
+from sparkmart.operators.partitioning import large
 from sparkmart.plans.changes.log import vehicle_positions
 from sparkmart.plans.fleet.reports import LINE, with_direction
 from sparkmart.plans.fleet.stops import MIN_STANDING_REPORTS
@@ -67,7 +68,7 @@ class ArrivalModel:
         for hour, actual_ms, usual_ms in hours.take(24):
             slowness[hour] = round((actual_ms + PRIOR_DRIVING_MS) / (usual_ms + PRIOR_DRIVING_MS), 6)
 
-        matched = with_cell(reports).join(cells, [*LINE, *CELL])
+        matched = with_cell(reports).join(large(cells), [*LINE, *CELL])
         return cls(cells, materialize(_timetable(paths.join(lines, LINE), matched)), slowness)
 
     def predict(self, positions: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ class ArrivalModel:
         stops = self.timetable.where(F.isnotnull("stop_no")).withColumnRenamed("point_no", "stop_point_no")
         ahead = (
             with_cell(with_direction(positions))
-            .join(self.corridors, [*LINE, *CELL])
+            .join(large(self.corridors), [*LINE, *CELL])
             .join(here, [*LINE, "point_no"])
             .join(stops, LINE)
             .where(F.col("stop_point_no") > F.col("point_no"))

@@ -16,7 +16,7 @@ from sparkmart.functions.dates import HOUR_MS
 from sparkmart.functions.geo import distance_km
 from sparkmart.functions.numbers import or_zero, quotient
 from sparkmart.operators.blocks import over_blocks, running_max, running_sum
-from sparkmart.operators.partitioning import spread
+from sparkmart.operators.partitioning import large, spread
 from sparkmart.operators.timelines import BLOCK_MS, with_previous
 from sparkmart.plans.fleet.reports import LINE, MAX_KPH, MAX_SILENCE_MS, is_stale, located_reports, with_direction
 from sparkmart.sources.tables import read_table
@@ -128,7 +128,7 @@ def corridors(paths: DataFrame) -> DataFrame:
 
 def off_route(positions: DataFrame, paths: DataFrame) -> DataFrame:
     """The positions outside the corridors of their route, in either direction. Routes without a path flag none."""
-    stray = with_cell(positions).join(corridors(paths), ["route_id", *CELL], "left_anti")
+    stray = with_cell(positions).join(large(corridors(paths)), ["route_id", *CELL], "left_anti")
     return stray.join(paths.where(F.col("point_no") == 1), "route_id", "left_semi").select(*positions.columns)
 
 

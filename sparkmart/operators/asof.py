@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmart.operators.partitioning import large
+
 
 def join_last_before(events: DataFrame, states: DataFrame, keys: Sequence[str], day: str, since: str) -> DataFrame:
     """Give every event the columns of its key's latest state whose date ``since`` is before the event's ``day``.
@@ -26,4 +28,4 @@ def join_last_before(events: DataFrame, states: DataFrame, keys: Sequence[str],
         .where(~is_state & F.col("_last").isNotNull())
         .select(*keys, day, "_last.*")
     )
-    return events.join(answers, [*keys, day], "left").select(*events.columns, *values)
+    return events.join(large(answers), [*keys, day], "left").select(*events.columns, *values)

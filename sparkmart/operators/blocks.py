@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import or_zero
+from sparkmart.operators.partitioning import large
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def over_blocks(
     )
 
     over_block = Window.partitionBy("_block").orderBy(*order)
-    return blocked.join(carried, "_block").select(
+    return blocked.join(large(carried), "_block").select(
         *rows.columns,
         *(
             result.combine(result.within(over_block), F.col("_carried")[name]).alias(name)

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.partitioning import spread
+from sparkmart.operators.partitioning import large, spread
 from sparkmart.workspace import materialize, materialize_counting
 
 
@@ -101,7 +101,7 @@ def hop_distances(memberships: DataFrame) -> DataFrame:
         hubs = spread(frontier.join(memberships, "node").select("source", "hub"), "source").distinct()
         reached = hubs.join(memberships, "hub").select("source", "node").distinct()
         # In an undirected graph, a step leads at most one level back.
-        fresh = reached.join(frontier.unionByName(behind), ["source", "node"], "left_anti")
+        fresh = reached.join(large(frontier.unionByName(behind)), ["source", "node"], "left_anti")
         behind = frontier
         frontier, found = materialize_counting(fresh)
         levels.append(frontier.withColumn("hops", F.lit(hops)))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmart.operators.partitioning import large
 from sparkmart.workspace import materialize, materialize_counting
 
 WIDE_BASKET_ITEMS = 128
@@ -56,7 +57,7 @@ def _as_partners(members: DataFrame) -> DataFrame:
 
 
 def _pair(members: DataFrame, partners: DataFrame, *also_on: str) -> DataFrame:
-    together = members.join(_as_partners(partners).hint("merge"), ["basket", "prefix", *also_on])
+    together = members.join(large(_as_partners(partners)), ["basket", "prefix", *also_on])
     return together.where(F.col("item") < F.col("partner")).select(*_PAIR, "basket")
 
 
@@ -76,9 +77,9 @@ def _pair_around_wide(members: DataFrame, wide: DataFrame, min_support: int, wid
 
     candidates = proposed.select(*_PAIR).distinct()
     item_withheld = candidates.join(withheld, ["prefix", "item"]).join(
-        _as_partners(members), ["prefix", "partner", "basket"], "left_semi"
+        large(_as_partners(members)), ["prefix", "partner", "basket"], "left_semi"
     )
     partner_withheld = candidates.join(_as_partners(withheld), ["prefix", "partner"]).join(
-        kept, _OCCURRENCE, "left_semi"
+        large(kept), _OCCURRENCE, "left_semi"
     )
     return proposed.unionByName(materialize(item_withheld.unionByName(partner_withheld)))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
+from sparkmart.operators.partitioning import large
 from sparkmart.workspace import materialize, materialize_counting
 
 ANY_DISTANCE_KM = math.ceil(math.pi * EARTH_RADIUS_KM)
@@ -70,7 +71,7 @@ class NearestSearch:
         reachable = _in_reached_cells(targets, radius_km).select(
             *self.on, *_CELL, F.struct(*(name for name in targets.columns if name not in self.on)).alias("target")
         )
-        pairs = _in_own_cell(probes, radius_km).join(reachable.hint("merge"), [*self.on, *_CELL])
+        pairs = _in_own_cell(probes, radius_km).join(large(reachable), [*self.on, *_CELL])
         if self.accept is not None:
             pairs = pairs.where(self.accept)
         distance = distance_km("lat", "lon", "target.lat", "target.lon")

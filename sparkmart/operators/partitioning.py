@@ -1,19 +1,26 @@
-"""Shuffles that keep all their partitions.
-
-Spark merges small shuffle partitions by their size in bytes. That is wrong for a few rows that are about to cause a
-lot of work, such as fanning out a hundredfold or opening a file each.
-"""
+"""Corrections for where Spark's view of a table, its size in bytes, is misleading."""
 
 from pyspark.sql import DataFrame
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a join between two sides that grow with the facts, so that neither is broadcast.
+
+    Keys compress so well that Spark would take millions of them for a small table.
+    """
+    return rows.hint("merge")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``rows`` by ``keys``."""
+    """Hash-partition ``rows`` by ``keys``, and keep all partitions however small.
+
+    This is for a few rows that are about to cause a lot of work, such as fanning out a hundredfold.
+    """
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort ``rows`` into consecutive ranges of about equal size; a hot value of the first column fills several."""
+    """Like ``spread``, but into sorted ranges of about equal size; a hot value of the first column fills several."""
     return rows.repartitionByRange(_shuffle_partitions(rows), *order).sortWithinPartitions(*order)
 
 

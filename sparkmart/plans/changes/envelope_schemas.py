@@ -1,17 +1,17 @@
-"""Schema drift in the change stream: what the messages contain, and what they declare."""
+"""Schema drift in the change stream: what the messages contain, what they declare, and what the table loses."""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, MapType, VariantType
 
 from sparkmart.functions.json_values import is_object, mark_strings, member, members, token_text, variant_string
 from sparkmart.functions.numbers import total
 from sparkmart.operators.json_documents import with_json_object
 from sparkmart.operators.projection import compute_once
-from sparkmart.schemas import BOOLEAN, TEXT, declare
-from sparkmart.sources.messages import message_text
+from sparkmart.schemas import BOOLEAN, BUS_STATUS, TEXT, declare
+from sparkmart.sources.messages import ENVELOPE_NAMES, message_text, parse_messages
 from sparkmart.sources.tables import read_table
 from sparkmart.workspace import materialize, materialize_counting
 
@@ -123,6 +123,19 @@ def declared_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+def rescue_fields(messages: DataFrame) -> DataFrame:
+    """Every value that the typed after image loses, as text, with the ``reason``: an unknown field or a wrong type."""
+    untyped = declare(payload=declare(after=MapType(TEXT, TEXT)))
+    fields = with_json_object(parse_messages(messages), "untyped", message_text(), untyped).select(
+        "msg_partition", "msg_offset", "after", F.explode("untyped.payload.after").alias("field_name", "value")
+    )
+    columns = {ENVELOPE_NAMES.get(name, name): F.col("after")[name] for name in BUS_STATUS.names}
+    reason = F.when(~F.col("field_name").isin(*columns), "unknown_field")
+    for field_name, typed in columns.items():
+        reason = reason.when((F.col("field_name") == field_name) & typed.isNull(), "wrong_type")
+    return fields.withColumn("reason", reason).drop("after").dropna(subset=["value", "reason"])
+
+
 def cdc_schema_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema inferred from one sample message against the one that all messages imply."""
     return infer_payload_schema(read_table(spark, data_dir, "bus_changes"))
@@ -131,3 +144,8 @@ def cdc_schema_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row schema according to the messages themselves, and when each field appeared."""
     return declared_fields(read_table(spark, data_dir, "bus_changes"))
+
+
+def cdc_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the upsert drops in silence, kept so that they can be filled in once the table is extended."""
+    return rescue_fields(read_table(spark, data_dir, "bus_changes"))

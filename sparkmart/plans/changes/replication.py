@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmart.defaults import RECOVERY_POINT
 from sparkmart.operators.blocks import previous_row
 from sparkmart.operators.latest import latest_per_key
+from sparkmart.operators.partitioning import large
 from sparkmart.plans.changes.log import along_record_log, without_copies
 from sparkmart.schemas import BUS_STATUS
 from sparkmart.sinks.status_tables import without_log_position
@@ -75,7 +76,8 @@ def audit_continuity(status: DataFrame, messages: DataFrame) -> DataFrame:
     """
     marked = _image_pairs(messages).withColumn("result", F.when(F.col("op") != "d", F.col("after")))
     changes = materialize(along_record_log(marked.drop("after"), previous=previous_row("result")))
-    initial = status.select("record_id", F.struct(*BUS_STATUS.names).alias("initial"))
+    touched = status.join(changes.select("record_id").distinct(), "record_id", "left_semi")
+    initial = touched.select("record_id", F.struct(*BUS_STATUS.names).alias("initial"))
 
     known = F.when(F.isnull("previous"), F.col("initial")).otherwise(F.col("previous.result"))
     verdict = (
@@ -86,7 +88,7 @@ def audit_continuity(status: DataFrame, messages: DataFrame) -> DataFrame:
         .when(F.col("before") != known, "differs")
         .otherwise("follows")
     )
-    verdicts = changes.join(initial, "record_id", "left").groupBy("log_file", "op", verdict.alias("verdict"))
+    verdicts = changes.join(large(initial), "record_id", "left").groupBy("log_file", "op", verdict.alias("verdict"))
     return verdicts.agg(F.count("*").alias("changes"), F.min("log_pos").alias("first_log_pos"))
 
 

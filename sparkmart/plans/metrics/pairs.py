@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import times
+from sparkmart.operators.partitioning import large
 from sparkmart.sources.tables import read_retail
 
 SALE_DAY = ["store_key", "prod_key", "trans_dt"]
@@ -26,9 +27,8 @@ def by_sale_date(table: DataFrame) -> DataFrame:
 
 def list_pairs(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per pair. Both facts go straight from the scan into the join, where Spark splits a hot key."""
-    # Stock rows compress so well that Spark would take millions of them for a table worth broadcasting.
     return (
-        sales.join(by_sale_date(inventory).hint("merge"), SALE_DAY)
+        sales.join(large(by_sale_date(inventory)), SALE_DAY)
         .join(by_sale_date(calendar), "trans_dt")
         .select(
             "trans_id",
@@ -77,7 +77,8 @@ def total_pairs(
         for total, name in sums.items()
     ]
     counts = [pair_count.alias("pair_count"), (F.col("priced_lines") * per_line).alias("priced_pairs")]
-    return sold.join(stock, SALE_DAY).join(weeks, "trans_dt").select(*SALE_DAY, "wk_num", *detail, *counts, *weighted)
+    joined = sold.join(large(stock), SALE_DAY).join(weeks, "trans_dt")
+    return joined.select(*SALE_DAY, "wk_num", *detail, *counts, *weighted)
 
 
 def total_situations(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:

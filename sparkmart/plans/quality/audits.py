@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import or_zero, total, totals
 from sparkmart.operators.matching import matching
+from sparkmart.operators.partitioning import large
 from sparkmart.plans.metrics.pairs import SALE_DAY, by_sale_date
 from sparkmart.schemas import FEEDS
 from sparkmart.sources.tables import read_retail
@@ -111,7 +112,7 @@ def audit_coverage(sales: DataFrame, inventory: DataFrame, calendar: DataFrame)
         .otherwise("once")
     )
     return (
-        sold.join(stock, SALE_DAY, "left")
+        sold.join(large(stock), SALE_DAY, "left")
         .join(days, "trans_dt", "left")
         .groupBy("store_key", fate.alias("fate"))
         .agg(

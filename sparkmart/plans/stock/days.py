@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import or_zero, totals
+from sparkmart.operators.partitioning import large
 
 LISTING = ["store_key", "prod_key"]
 STOCK_DAY = [*LISTING, "cal_dt"]
@@ -57,7 +58,7 @@ def sale_days(sales: DataFrame) -> DataFrame:
 
 def with_sales(days: DataFrame, sales: DataFrame) -> DataFrame:
     """Add each stock day's ``sales_qty`` and ``sales_amt``, 0 if nothing was sold."""
-    joined = days.join(sale_days(sales), STOCK_DAY, "left")
+    joined = days.join(large(sale_days(sales)), STOCK_DAY, "left")
     return joined.withColumns({name: or_zero(name) for name in ("sales_qty", "sales_amt")})
 
 

@@ -9,7 +9,8 @@ Nothing is ever rewritten or removed. A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,7 @@ class AppendTable:
     _: KW_ONLY
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    _opened: dict[Commit, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def write(self, rows: DataFrame, token: str | None = None, *, unique: bool = False) -> None:
         """Add ``rows``, unless a write with this ``token`` has gone through before.
@@ -145,6 +147,8 @@ class AppendTable:
     def _fold(self, commits: list[Commit]) -> None:
         if len(commits) > 1:
             self._store(self._merge(commits), Commit(commits[0].first, commits[-1].last, uuid.uuid4().hex))
+            for commit in commits:
+                del self._opened[commit]
 
     def _store(self, rows: DataFrame, commit: Commit) -> None:
         rows = rows.to(self.schema.toNullable())
@@ -156,8 +160,13 @@ class AppendTable:
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return small_table(self.spark, [], self.schema.toNullable())
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._path, commits)).select(*self.schema.names)
+        return reduce(DataFrame.union, map(self._open, commits))
+
+    def _open(self, commit: Commit) -> DataFrame:
+        """A finished folder never changes, so its partitions are listed only once."""
+        if commit not in self._opened:
+            self._opened[commit] = self.spark.read.schema(self.schema).parquet(self._path(commit))
+        return self._opened[commit].select(*self.schema.names)
 
     def _path(self, commit: Commit) -> str:
         return f"{self.path}/{commit.folder}"

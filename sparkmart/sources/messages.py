@@ -109,6 +109,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def parse_like_sample(messages: DataFrame, sample_path: str) -> DataFrame:
+    """The after images of any table's messages, with the schema inferred from the sample messages in a JSON file.
+
+    This is for a first look at a new topic. A field that is null in the sample is read as text, and one that is not
+    in it is lost.
+    """
+    after = messages.sparkSession.read.json(sample_path).select("payload.after").schema
+    parsed = with_json_object(messages, "envelope", message_text(), declare(payload=after))
+    return parsed.select("envelope.payload.after.*")
+
+
 def _row_image(path: str) -> Column:
     values = []
     for column in BUS_STATUS:

@@ -1,5 +1,6 @@
 """The audits find the faults that they are meant for."""
 
+from sparkmart.plans.changes.envelope_schemas import cdc_rescued_fields
 from sparkmart.plans.changes.replication import audit_continuity, measure_drift
 from sparkmart.plans.feeds.deliveries import feed_header_audit
 from sparkmart.schemas import INVENTORY, STORE
@@ -26,6 +27,19 @@ def test_swapped_renamed_extra_and_missing_header_fields(spark, tmp_path):
     )
 
 
+def test_unknown_and_wrongly_typed_values_are_rescued(spark, tmp_path):
+    odd = report(2, route_id="7", heading="north", direction_id=None, occupancy=12, doors=[1], note=None)
+    write_table(tmp_path, "bus_changes", messages(envelope("c", report(1)), envelope("u", odd), None, {"payload": 1}))
+    assert bag(cdc_rescued_fields(spark, str(tmp_path))) == bag(
+        [
+            (0, 1, "routeId", "7", "wrong_type"),
+            (0, 1, "heading", "north", "wrong_type"),
+            (0, 1, "occupancy", "12", "unknown_field"),
+            (0, 1, "doors", "[1]", "unknown_field"),
+        ]
+    )
+
+
 def test_a_lost_message_breaks_the_chain_of_images(spark):
     versions = [report(1, kph=kph) for kph in range(4)]
     first, _, third = (envelope("u", new, old, pos=new["kph"]) for old, new in zip(versions, versions[1:]))

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparkmart.cli import FEEDS_MISSING, main
+from sparkmart.jobs.export import as_of
 from sparkmart.schemas import FEEDS
 from sparkmart.sinks.status_tables import status_mirror
+from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.streaming.poll_ingest import embedded_database, status_table
 from sparkmart.streaming.upsert import UpsertTables, read_mirror
 from tests.builders import (
@@ -65,9 +67,8 @@ def test_delivered_files_are_gated_loaded_and_turned_into_metrics(run, tmp_path,
 
 
 def test_the_warehouse_is_exported_published_and_backfilled(run, tmp_path, small_tables):
-    assert run(f"export --landing@ --date {TOMORROW} --warehouse", small_tables) == 0
     assert run(f"daily --landing@ --outbox@ --output@ --date {DAY} --warehouse", small_tables) == 0
-    assert len(list((tmp_path / "landing").iterdir())) == 2 * len(FEEDS)
+    assert len(list((tmp_path / "landing").iterdir())) == len(FEEDS)
     assert [folder.name for folder in (tmp_path / "output").iterdir()] == [f"date={DAY}"]
 
     totals = tmp_path / "totals"
@@ -75,6 +76,13 @@ def test_the_warehouse_is_exported_published_and_backfilled(run, tmp_path, small
     assert sorted(folder.name for folder in totals.iterdir()) == [f"date={DAY}", f"date={TOMORROW}"]
 
 
+def test_a_restored_warehouse_equals_the_exported_one(spark, run, tmp_path, messy_tables):
+    assert run(f"export --landing@ --date {DAY} --warehouse", messy_tables) == 0
+    assert run(f"restore --landing@ --warehouse@ --date {DAY}") == 0
+    for feed, table in Warehouse(spark, messy_tables).tables().items():
+        assert bag(Warehouse(spark, f"{tmp_path}/warehouse").read(feed)) == bag(as_of(table, feed, DAY))
+
+
 def test_the_change_stream_commands(spark, run, tmp_path, capsys):
     write_table(tmp_path / "data", "bus_status", [report(1)])
     for offset, change in enumerate([envelope("c", report(2)), envelope("d", before=report(2), pos=2)]):

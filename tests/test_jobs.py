@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from sparkmart.jobs.daily_run import RunFolders, run_retail_day
-from sparkmart.jobs.export import export_snapshots, restore_table
+from sparkmart.jobs.export import export_snapshots, restore_tables
 from sparkmart.jobs.gate import FeedsMissingError, run_gate
 from sparkmart.jobs.load import load_warehouse
 from sparkmart.jobs.metrics import METRIC_FEEDS, export_sorted_groups, run_metrics_job
@@ -64,7 +64,7 @@ def test_a_malformed_export_does_not_replace_the_table(spark, tmp_path, tables):
     warehouse.create_or_replace("sales", tables["sales"])
     (tmp_path / "sales.csv").write_text(f"{header('sales')}\n1,2,three\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        restore_table(warehouse, "sales", str(tmp_path / "sales.csv"))
+        restore_tables(warehouse, {"sales": str(tmp_path / "sales.csv")})
     assert bag(warehouse.read("sales")) == bag(tables["sales"])
 
 

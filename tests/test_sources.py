@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from sparkmart.schemas import CALENDAR, INVENTORY
 from sparkmart.sources.feeds import parse_lines, scan_untyped
 from sparkmart.sources.landing import list_landing, read_landed_lines
-from sparkmart.sources.messages import from_topic_records, message_outcome, parse_messages, topic_options
+from sparkmart.sources.messages import (
+    from_topic_records,
+    message_outcome,
+    parse_like_sample,
+    parse_messages,
+    topic_options,
+)
 from sparkmart.sources.polls import convert_polls
 from sparkmart.sources.tables import read_table
 from sparkmart.sql_definitions import sql_definition
@@ -120,6 +126,14 @@ def test_a_wrongly_typed_field_is_null_and_leaves_the_others_intact(spark):
     assert {(row.op, row.log_pos) for row in parsed} == {("u", 9)}
 
 
+def test_a_sample_message_decides_names_and_types(spark, tmp_path):
+    (tmp_path / "sample.json").write_text(json.dumps(envelope("c", {"seats": 40, "depot": None})))
+    stream = messages(envelope("u", {"seats": 55, "depot": 3, "doors": 2}), envelope("d"), "junk")
+    found = parse_like_sample(table(spark, "bus_changes", stream), str(tmp_path / "sample.json"))
+    assert found.dtypes == [("depot", "string"), ("seats", "bigint")]
+    assert bag(found) == {("3", 55): 1, (None, None): 2}
+
+
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark, small_tables):
     parsed = parse_messages(read_table(spark, small_tables, "bus_changes"))
     filtered = parsed.where((F.col("after.kph") > 0) & (F.col("op") == "c"))
