@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.catalog import ready_made_queries
 from sparkmart.schemas import BUS_CHANGES, TABLES
+from sparkmart.sinks import incremental
 from sparkmart.sources.tables import read_table
 from sparkmart.streaming.poll_ingest import bus_poll_ingest, failure_log
 from sparkmart.streaming.runner import Run
@@ -66,7 +67,10 @@ def recoveries(request, spark, messy_tables, tmp_path_factory):
         found = run_in_instalments(session, query, STREAMED_TABLES[name], messy_tables, root / name)
         assert_matches_definition(found, name, messy_tables)
 
-    yield from prefetch(request, spark, recover)
+    with pytest.MonkeyPatch.context() as patch:
+        # The last instalment then also makes each table fold the two before it.
+        patch.setattr(incremental, "MAX_LIVE_COMMITS", INSTALMENTS - 1)
+        yield from prefetch(request, spark, recover)
 
 
 @pytest.mark.parametrize("case", STREAMED_TABLES)
