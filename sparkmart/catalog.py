@@ -1,4 +1,4 @@
-"""The ready-made queries by name."""
+"""The ready-made retail and fleet queries by name."""
 
 import importlib
 import inspect
@@ -8,18 +8,19 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-import sparkmart
-
 Query = Callable[..., DataFrame]
 
+_QUERY_PACKAGES = ("sparkmart.jobs", "sparkmart.models", "sparkmart.plans", "sparkmart.sources", "sparkmart.streaming")
+
 
 @cache
 def ready_made_queries() -> dict[str, Query]:
-    """Every public function of the package that needs only ``(spark, data_dir)`` and returns a DataFrame."""
+    """Every public function of those packages that needs only ``(spark, data_dir)`` and returns a DataFrame."""
     found = {}
-    for entry in pkgutil.walk_packages(sparkmart.__path__, "sparkmart."):
-        functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-        found |= {name: function for name, function in functions if not name.startswith("_") and _is_query(function)}
+    for package in _QUERY_PACKAGES:
+        for entry in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}."):
+            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
+            found |= {name: query for name, query in functions if not name.startswith("_") and _is_query(query)}
     return dict(sorted(found.items()))
 
 

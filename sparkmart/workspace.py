@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from sparkmart import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: ContextVar[list[str]] = ContextVar("own_folders")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,16 +37,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in the shared folder.
 
     Later steps read only the columns they need from it, and plan their joins on its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
-    rows.write.parquet(folder)
     _own_folders.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the folder that ``materialize`` made for ``stored``, once nothing will read it again."""
+    _remove_own(stored.sparkSession, _folder_of.pop(stored))
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -65,8 +74,12 @@ def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _own_folders.reset(outer)
         for folder in made:
-            system, location = files.locate(spark, folder)
-            system.delete(location, True)
+            _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
