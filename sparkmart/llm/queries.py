@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.chat import ChatTemplate, trained_text
 from sparkmart.llm.decontamination import find_contamination
+from sparkmart.llm.language_model import score_documents
 from sparkmart.llm.mixing import cycling_weights, plan_mix
 from sparkmart.llm.secret_scan import scan_secrets
 from sparkmart.llm.simhash import near_duplicate_groups
 from sparkmart.llm.token_shards import write_token_shards
 from sparkmart.llm.tokenizer import Tokenizer
+from sparkmart.llm.toxicity import BASE_THRESHOLD, rate_toxicity
 from sparkmart.llm.warc import read_pages, write_archives
 from sparkmart.sources.tables import table_path
 from sparkmart.workspace import scratch_folder
@@ -23,6 +25,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out(folds: int) -> Column:
+    """One document in ``folds``, chosen by its id, from which a model must not learn."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == 2).alias("held_out")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read them back through the index, and give each one's record type, size and digest."""
     folder = scratch_folder(spark, "archives")
@@ -42,12 +49,27 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability and perplexity under a model of six sevenths of the documents."""
+    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), ~held_out(7))
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scores.select("doc_id", held_out(7), *figures)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from every document, with sources weighing 1, 2, 3 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return plan_mix(docs, cycling_weights(docs)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labels, against the base and its own threshold."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    predicted = (F.col("score") >= BASE_THRESHOLD).cast("int").alias("predicted")
+    rated = rate_toxicity(docs, labels.where(~held_out(4)))
+    return rated.select("doc_id", held_out(4), "score", predicted, "threshold", "rejected")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in a benchmark passage, and of which items."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
