@@ -7,7 +7,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkmart.schemas import TABLES
 from sparkmart.sql_definitions import sql_definition
 
 
@@ -15,11 +14,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement``, with every table in ``data_dir`` as a view."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
         return connection.sql(statement).to_arrow_table()
 
 
