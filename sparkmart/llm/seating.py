@@ -81,6 +81,7 @@ def _draw_crowded(customers: np.ndarray, opening: np.ndarray, discount: float, n
 
     mean = -opening / discount * np.expm1(discount * low)
     mean_less_variance = opening * np.exp(discount * low) / (1 - discount - np.exp(low) / np.expm1(low))
-    trials = np.clip(np.ceil(mean / np.maximum(mean_less_variance / mean, 1e-9)), 1, customers - 1)
+    trials = np.maximum(np.ceil(mean / np.maximum(mean_less_variance / mean, 1e-9)), 1)
     draws = zip(noise.tolist(), trials.astype(np.int64), np.minimum(mean / trials, 1))
-    return 1 + np.array([np.random.default_rng(bits).binomial(n, chance) for bits, n, chance in draws], np.int64)
+    further = np.array([np.random.default_rng(bits).binomial(n, chance) for bits, n, chance in draws], np.int64)
+    return np.minimum(1 + further, customers)

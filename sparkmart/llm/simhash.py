@@ -53,7 +53,7 @@ def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_bucket: int = 2**15
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``row_key``, ``fingerprint`` and ``component_id``, the smallest id linked to it.
+    """Per row: ``doc_id``, ``row_key``, ``fingerprint``, its ``group`` and that group's smallest id, ``component_id``.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer than ``shingle_words`` words is
     one shingle; a null or blank text has the fingerprint zero, which links like any other. Repeated rows are each
@@ -71,19 +71,18 @@ def near_duplicate_groups(
 
     # Most documents are alone in their group, and need no label.
     labelled = distinct.join(components, "fingerprint", "left").where("rows > 1 OR component IS NOT NULL")
-    members = store(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = store(members.join(store(firsts), "component").select("fingerprint", "component_id"))
-    return hashed.join(groups, "fingerprint", "left").select(
-        "doc_id", "row_key", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    members = store(labelled.withColumn("group", F.coalesce("component", "fingerprint")))
+    firsts = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    groups = store(members.join(store(firsts), "group").select("fingerprint", "group", "component_id"))
+    defaults = {"group": F.coalesce("group", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
+    return hashed.join(groups, "fingerprint", "left").withColumns(defaults).select(*hashed.columns, *defaults)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The document with the smallest id of each group, once and with all its columns; ``row_key`` breaks ties."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = store(firsts.groupBy("fingerprint").agg(F.min("row_key").alias("row_key")).select("row_key"))
+    kept = store(firsts.groupBy("group").agg(F.min("row_key").alias("row_key")).select("row_key"))
     return boxed(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
