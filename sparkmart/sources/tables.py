@@ -13,13 +13,6 @@ from sparkmart.schemas import TABLES
 # A backlog is worked off in batches of about this size, so a failure repeats a bounded amount of work.
 MAX_BATCH_BYTES = 256 * 2**30
 
-# The tables of raw text, each with a column that deals its rows out evenly.
-RAW_TABLES = {"feed_lines": "line_no", "bus_changes": "msg_offset", "bus_polls": "poll_id"}
-
-# Spark cuts no split below the first size, but compressed raw text of the second is already worth a task.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_RAW_BYTES_PER_TASK = 64 * 2**10
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -27,8 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, which spares Spark a pass over the file footers."""
-    path = table_path(data_dir, name)
-    return _spread_raw_text(spark.read.schema(TABLES[name]).parquet(path), path, name)
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_retail(spark: SparkSession, data_dir: str, *feeds: str) -> list[DataFrame]:
@@ -44,25 +36,13 @@ def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int
         # The file source takes a folder or a pattern; this pattern matches the one name.
         folder, separator, file_name = path.rpartition("/")
         source = f"{folder}{separator}{{{file_name}}}"
-    return _spread_raw_text(spark.readStream.schema(TABLES[name]).options(**limit).parquet(source), path, name)
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(source)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), name)
 
 
-def _spread_raw_text(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Deal out raw text that is too small to give every core a split: parsing it costs far more than moving it.
-
-    A larger table is left as it is read, so the shuffle is bounded by the size of the cluster, not of the data.
-    """
-    if name not in RAW_TABLES:
-        return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, files.total_bytes(rows.sparkSession, path)
-    tasks = min(cores, size // _RAW_BYTES_PER_TASK)
-    return rows.repartition(tasks, RAW_TABLES[name]) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few local rows, such as a job's report, as a DataFrame of known size that needs no Python workers."""
     records = [dict(zip(schema.names, row)) for row in rows]

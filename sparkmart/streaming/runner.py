@@ -62,13 +62,16 @@ class Run:
 def skip_backlog(stream: DataFrame, checkpoint: str) -> None:
     """Make a file stream start at the newest file, unless the checkpoint has been started before.
 
-    The files that are there now are entered in the checkpoint as done, without being read.
+    The files that are there now are entered in the checkpoint as done, without being read. That can take several
+    batches. If it is interrupted, the next start counts as the first one and skips all that is there by then.
     """
-    spark, marker = stream.sparkSession, f"{checkpoint}/backlog-skipped"
-    if files.exists(spark, marker) or files.list_names(spark, f"{checkpoint}/commits"):
+    spark, begun, finished = stream.sparkSession, f"{checkpoint}/skipping-backlog", f"{checkpoint}/backlog-skipped"
+    has_read_before = not files.exists(spark, begun) and files.list_names(spark, f"{checkpoint}/offsets")
+    if has_read_before or files.exists(spark, finished):
         return
+    files.touch(spark, begun)
     Run(checkpoint).start(stream, "skip-backlog", lambda batch, token: None).awaitTermination()
-    files.touch(spark, marker)
+    files.touch(spark, finished)
 
 
 @contextmanager
