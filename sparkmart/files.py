@@ -1,4 +1,6 @@
-"""File metadata through the session's Hadoop configuration, so any storage that Spark reads will do."""
+"""Small file operations through the session's Hadoop configuration, so any storage that Spark reads will do."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +18,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def beside(spark: SparkSession, path: str, name: str) -> str:
+    """The path of ``name`` in the folder that holds ``path``."""
+    system, location = locate(spark, path)
+    return f"{system.makeQualified(location).getParent().toString().rstrip('/')}/{name}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -62,3 +70,26 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     system, location = locate(spark, path)
     system.createNewFile(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to the new path ``target``."""
+    (system, source), (_, destination) = locate(spark, path), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(source, destination):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; none if there is no such file."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())

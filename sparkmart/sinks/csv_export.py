@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from sparkmart import files
 from sparkmart.schemas import TEXT
+from sparkmart.sinks.staging import draft_beside, replacing
 
 # Consumers expect an export up to this size as a single file.
 SINGLE_FILE_BYTES = 107_772_160
@@ -29,27 +30,38 @@ _DIALECT = {
 def export_csv(rows: DataFrame, path: str, single_file_bytes: int = SINGLE_FILE_BYTES) -> int:
     """Write ``rows`` to ``path`` in place of any earlier export, and return the number of rows written.
 
-    All tasks write in parallel. Only an export that has proved to fit in ``single_file_bytes`` is written
-    again as one file, so no large table ever passes through one task.
+    The rows are read once, and all tasks write in parallel. Parts that together prove to fit in ``single_file_bytes``
+    are joined into one file. The export becomes visible only when it is whole.
     """
-    spark = rows.sparkSession
-    named = rows.toDF(*(name.upper() for name in rows.columns))
-    written = _write(named, path)
-
-    parts = [f"{path}/{name}" for name in files.list_names(spark, path) if name.startswith("part-")]
+    spark, observation = rows.sparkSession, Observation()
+    named = rows.toDF(*(name.upper() for name in rows.columns)).observe(observation, F.count("*").alias("rows"))
     header_bytes = len(",".join(named.columns).encode()) + 1
-    sizes_so_far = accumulate((files.total_bytes(spark, part) - header_bytes for part in parts), initial=header_bytes)
-    if len(parts) > 1 and all(size <= single_file_bytes for size in sizes_so_far):
-        written = _write(named.repartition(1), path)
-    files.mark_complete(spark, path)
-    return written
+    with replacing(spark, path) as export, draft_beside(spark, path) as draft:
+        named.write.options(**_DIALECT, compression="none").csv(draft)
+        parts = _parts(spark, draft)
+        sizes = accumulate((files.total_bytes(spark, part) - header_bytes for part in parts), initial=header_bytes)
+        if len(parts) > 1 and all(size <= single_file_bytes for size in sizes):
+            _join_parts(spark, draft, header_bytes, export)
+        else:
+            files.move(spark, draft, export)
+    return observation.get["rows"]
 
 
-def _write(rows: DataFrame, path: str) -> int:
-    observation = Observation()
-    counted = rows.observe(observation, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").options(**_DIALECT, compression="none").csv(path)
-    return observation.get["rows"]
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.startswith("part-")]
+
+
+def _join_parts(spark: SparkSession, folder: str, header_bytes: int, target: str) -> None:
+    """Copy the parts' bytes into one file, with the header of the first part only. Nothing is parsed again."""
+    is_first = F.col("path").endswith(_parts(spark, folder)[0].rpartition("/")[2])
+    skipped = F.when(is_first, 0).otherwise(header_bytes)
+    # The text writer puts each part's last line end back.
+    records = F.substring("content", skipped + 1, F.length("content") - skipped - 1)
+    parts = spark.read.format("binaryFile").load(folder).where(F.col("length") > skipped)
+    in_order = parts.select("path", records.cast("string").alias("records")).coalesce(1).sortWithinPartitions("path")
+    in_order.select("records").write.text(target, compression="none", lineSep="\n")
+    (joined,) = _parts(spark, target)
+    files.move(spark, joined, f"{joined.removesuffix('.txt')}.csv")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

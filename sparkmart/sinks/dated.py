@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions.dates import parse_date
+from sparkmart.sinks.staging import replacing
 
 PREVIEW_ROWS = 20
 
@@ -22,10 +23,10 @@ class DatedTable:
         return f"{self.path}/date={parse_date(run_date).isoformat()}"
 
     def publish(self, rows: DataFrame, run_date: date | str, *partition_by: str) -> DataFrame:
-        """Make ``rows`` the content of one date, leaving all others alone, and return them as written."""
+        """Make ``rows`` the content of one date, and return them as written. A failure changes no date."""
         partition = self.partition_path(run_date)
-        writer = rows.write.mode("overwrite").options(compression=self.compression, partitionOverwriteMode="static")
-        writer.partitionBy(*partition_by).parquet(partition)
+        with replacing(self.spark, partition) as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft, compression=self.compression)
         return self.spark.read.schema(rows.schema).parquet(partition).select(*rows.columns)
 
     def read(self) -> DataFrame:

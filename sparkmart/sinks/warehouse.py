@@ -1,12 +1,14 @@
 """The typed tables of the five retail feeds."""
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart import files
 from sparkmart.schemas import FEEDS
+from sparkmart.sinks.staging import replacing
 from sparkmart.sources.tables import read_table, small_table, table_path
 
 
@@ -38,16 +40,47 @@ class Warehouse:
         return self.spark.sql(statement)
 
     def create_or_replace(self, feed: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The old rows go first, so pass only rows that are known to be good."""
-        declared = rows.select(*(F.col(column.name).cast(column.dataType) for column in FEEDS[feed]))
-        writer = declared.write.mode("overwrite").format("parquet").option("path", self.path(feed))
-        if self.database is None:
-            writer.save()
-        else:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
-            writer.saveAsTable(f"{self.database}.{feed}")
+        """Make ``rows`` the whole table. If writing them fails, the table stays as it was."""
+        with replacing(self.spark, self.path(feed)) as draft:
+            _as_declared(rows, feed).write.parquet(draft)
+        self._register(feed)
 
     def create_if_missing(self, feed: str) -> None:
         """Make sure that the table exists, if need be empty."""
         if not files.exists(self.spark, self.path(feed)):
             self.create_or_replace(feed, small_table(self.spark, [], FEEDS[feed]))
+
+    def append_once(self, feed: str, rows: DataFrame, name: str) -> None:
+        """Add all of ``rows`` under ``name``, unless the table has had rows of that name since it was replaced."""
+        if not self.resume_append(feed, name):
+            with replacing(self.spark, self._receipt(feed, name)) as draft:
+                _as_declared(rows, feed).write.parquet(draft)
+            self.resume_append(feed, name)
+
+    def resume_append(self, feed: str, name: str) -> bool:
+        """Whether rows were accepted under ``name``. Any of their files that are not yet in the table are moved in."""
+        receipt = self._receipt(feed, name)
+        waiting = [part for part in files.list_names(self.spark, receipt) if part.startswith("part-")]
+        for part in waiting:
+            files.move(self.spark, f"{receipt}/{part}", f"{self.path(feed)}/{part}")
+        if waiting:
+            self._register(feed)
+        return files.is_complete(self.spark, receipt)
+
+    def _receipt(self, feed: str, name: str) -> str:
+        return f"{self.path(feed)}/_appended/{sha256(name.encode()).hexdigest()}"
+
+    def _register(self, feed: str) -> None:
+        if self.database is None:
+            return
+        names = {"database": self.database, "table": f"{self.database}.{feed}", "path": self.path(feed)}
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", names)
+        if self.spark.catalog.tableExists(names["table"]):
+            self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", names)
+        else:
+            self.spark.catalog.createTable(names["table"], names["path"], "parquet", FEEDS[feed].toNullable())
+        self.spark.catalog.refreshTable(names["table"])
+
+
+def _as_declared(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in FEEDS[feed]))

@@ -34,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _own_folders.get([]).append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -44,7 +46,6 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
-    _own_folders.get([]).append(folder)
     rows.write.parquet(folder, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[stored] = folder
@@ -66,7 +67,7 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
 
 @contextmanager
 def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove the new folders that ``materialize`` makes inside the block, so that a stream does not pile them up."""
+    """Remove the new folders that the block makes in the shared folder, so that no stream or command piles them up."""
     made = []
     outer = _own_folders.set(made)
     try:
@@ -85,4 +86,6 @@ def _remove_own(spark: SparkSession, folder: str) -> None:
 def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` to the shared folder, keeping their partitions and the order within each."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    _own_folders.get([]).append(frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return frozen
