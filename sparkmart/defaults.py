@@ -9,5 +9,15 @@ RUN_DATE = date(2023, 7, 30)
 FIRST_FEED_DATE = date(2023, 7, 13)
 LAST_FEED_DATE = date(2023, 8, 2)
 
+# The files that are requested by name for the sales table, in order.
+REQUESTED_FILES = (
+    "sales_2023-07-31.csv.tmp",
+    "sales_2023-07-30.csv",
+    "inventory_2023-07-29.csv",
+    "sales_extra.csv",
+    "sales_2023-07-29.csv",
+    "sales_2023-07-31.csv.tmp",
+)
+
 # The moment to which the status table is rolled forward from its change log.
 RECOVERY_POINT = datetime(2023, 7, 28, 7, 0, tzinfo=timezone.utc)

@@ -12,17 +12,17 @@ from sparkmart.functions.dates import ISO_DATE_PATTERN
 
 # The quantifiers are possessive so that a very long field needs no backtracking stack.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = f'(?:{_QUOTED}|[^,"]*+)'
+_FIELD = f'(?:{_QUOTED})?+[^,"]*+(?:"[^,"]*+"[^,"]*+)*+'
 
 
 def has_sound_quoting(line: Column) -> Column:
-    """Whether every quote in the line opens a field, closes one, or is doubled inside one."""
+    """Whether every quote in the line closes within its field. Only a field's leading quote protects commas."""
     return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields without their quoting. A field whose quoting is broken stays as it was written."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
+    """The line's fields without their quoting. A field that is not quoted as a whole stays as it was written."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 

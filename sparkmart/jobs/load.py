@@ -1,38 +1,50 @@
 """Load landed CSV files into typed tables: all or nothing, or with a quarantine for bad lines."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.concurrency import run_together
-from sparkmart.defaults import RUN_DATE
+from sparkmart.defaults import REQUESTED_FILES, RUN_DATE
 from sparkmart.plans.feeds.landing import feed_files
-from sparkmart.schemas import FEEDS
+from sparkmart.schemas import BIGINT, FEEDS, TEXT, TIMESTAMP, declare
 from sparkmart.sinks.dated import DatedTable
+from sparkmart.sinks.incremental import AppendTable
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.feeds import LOADED, lines_of, parse_lines
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.tables import read_table, small_table
 from sparkmart.workspace import materialize, scratch_folder
 
+ABORTED, ABSENT, ALREADY_LOADED = "aborted", "absent", "already_loaded"
+
+LOAD_REQUEST = declare(
+    requested_at=TIMESTAMP, feed=TEXT, file_name=TEXT, status=TEXT, rows_loaded=BIGINT, first_bad_line=BIGINT
+)
+
 
 def load_warehouse(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace each feed's table with its latest file that has no malformed line; report on every staged file.
 
-    All lines are validated before any table changes. A feed without a good file keeps its table as it is.
+    Every line is parsed once, into staged typed rows, before any table changes. A feed without a good file keeps its
+    table as it is.
     """
-    parsed = {
-        feed: parse_lines(lines.where(F.col("file_name").startswith(f"{feed}_")), schema)
-        for feed, schema in FEEDS.items()
-    }
+
+    def stage(feed: str) -> DataFrame:
+        name = F.col("file_name")
+        return _staged(lines.where(name.startswith(f"{feed}_") & name.endswith(".csv")), feed)
+
+    parsed = dict(zip(FEEDS, run_together(lines.sparkSession, (partial(stage, feed) for feed in FEEDS))))
     outcomes = reduce(DataFrame.union, (rows.select("file_name", "line_no", "outcome") for rows in parsed.values()))
-    report = materialize(_judge_files(feed_files(lines.select("file_name").distinct(), "file_name"), outcomes))
+    report = materialize(_judge_files(feed_files(_count_lines(outcomes), "file_name")))
     current_file = dict(report.where("is_current").select("feed", "file_name").take(len(FEEDS)))
 
     def load(feed: str) -> None:
         if feed in current_file:
-            warehouse.create_or_replace(feed, parsed[feed].where(F.col("file_name") == current_file[feed]))
+            is_current = (F.col("file_name") == current_file[feed]) & (F.col("outcome") == LOADED)
+            warehouse.create_or_replace(feed, parsed[feed].where(is_current))
         else:
             warehouse.create_if_missing(feed)
 
@@ -40,31 +52,69 @@ def load_warehouse(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return report
 
 
-def _judge_files(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _staged(lines: DataFrame, feed: str) -> DataFrame:
+    return materialize(parse_lines(lines, FEEDS[feed], keep_headers=True).drop("line_text", "bad_column"))
+
+
+def _count_lines(staged: DataFrame) -> DataFrame:
     bad_line = F.when(F.col("outcome") != LOADED, F.col("line_no"))
-    counts = outcomes.groupBy("file_name").agg(
-        F.count("*").alias("data_lines"),
+    return staged.groupBy("file_name").agg(
+        F.count("outcome").alias("data_lines"),
         F.count(bad_line).alias("bad_lines"),
         F.min(bad_line).alias("first_bad_line"),
     )
+
+
+def _judge_files(counted: DataFrame) -> DataFrame:
     is_good = F.col("bad_lines") == 0
     latest_good_date = F.max(F.when(is_good, F.col("file_date"))).over(Window.partitionBy("feed"))
-    return (
-        staged.join(counts, "file_name", "left")
-        .fillna(0, ["data_lines", "bad_lines"])
-        .select(
-            "file_name",
-            "feed",
-            "data_lines",
-            "bad_lines",
-            "first_bad_line",
-            F.when(is_good, "loaded").otherwise("aborted").alias("status"),
-            F.when(is_good, F.col("data_lines")).otherwise(0).alias("rows_loaded"),
-            F.col("file_date").eqNullSafe(latest_good_date).alias("is_current"),
-        )
+    return counted.select(
+        "file_name",
+        "feed",
+        "data_lines",
+        "bad_lines",
+        "first_bad_line",
+        F.when(is_good, LOADED).otherwise(ABORTED).alias("status"),
+        F.when(is_good, F.col("data_lines")).otherwise(0).alias("rows_loaded"),
+        F.col("file_date").eqNullSafe(latest_good_date).alias("is_current"),
     )
 
 
+def newest_aborted(report: DataFrame) -> list[str]:
+    """The aborted files of a ``load_warehouse`` report that are their feed's newest, so that its table is behind."""
+    newest = report.groupBy("feed").agg(F.max(F.struct("file_name", "status")).alias("file")).select("file.*")
+    return sorted(row.file_name for row in newest.where(F.col("status") == ABORTED).take(len(FEEDS)))
+
+
+def request_log(warehouse: Warehouse) -> AppendTable:
+    """What became of every request to load a named file."""
+    return AppendTable(warehouse.spark, f"{warehouse.folder}/load_requests", LOAD_REQUEST)
+
+
+def load_named_file(lines: DataFrame, file_name: str, warehouse: Warehouse, feed: str) -> str:
+    """Append the file, whatever its name, to the feed's table: whole and once, or not at all.
+
+    Returns the status that it enters in the ``request_log``: loaded, aborted, absent or already loaded.
+    """
+
+    def logged(status: str, rows_loaded: int = 0, first_bad_line: int | None = None) -> str:
+        request = datetime.now(timezone.utc), feed, file_name, status, rows_loaded, first_bad_line
+        request_log(warehouse).write(small_table(warehouse.spark, [request], LOAD_REQUEST))
+        return status
+
+    warehouse.create_if_missing(feed)
+    if warehouse.resume_append(feed, file_name):
+        return logged(ALREADY_LOADED)
+    staged = _staged(lines.where(F.col("file_name") == file_name), feed)
+    counts = _count_lines(staged).first()
+    if counts is None:
+        return logged(ABSENT)
+    if counts.bad_lines:
+        return logged(ABORTED, first_bad_line=counts.first_bad_line)
+    warehouse.append_once(feed, staged.where(F.col("outcome") == LOADED), file_name)
+    return logged(LOADED, counts.data_lines)
+
+
 def load_with_quarantine(lines: DataFrame, feed: str, day: date, folder: str) -> tuple[DataFrame, DataFrame]:
     """Split one snapshot in a single pass; return the stored typed rows and the stored quarantine.
 
@@ -93,6 +143,17 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_warehouse(read_table(spark, data_dir, "feed_lines"), warehouse)
 
 
+def named_file_load(
+    spark: SparkSession, data_dir: str, feed: str = "sales", file_names: Sequence[str] = REQUESTED_FILES
+) -> DataFrame:
+    """Create an empty table, request the named files for it one after the other, and return the table."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.create_or_replace(feed, small_table(spark, [], FEEDS[feed]))
+    for file_name in file_names:
+        load_named_file(read_table(spark, data_dir, "feed_lines"), file_name, warehouse, feed)
+    return warehouse.read(feed)
+
+
 def csv_load_quarantine(spark: SparkSession, data_dir: str, feed: str = "inventory", day: date = RUN_DATE) -> DataFrame:
     """Load the good lines of a dirty file and quarantine the rest; returns both, one row per line."""
     lines = read_table(spark, data_dir, "feed_lines")

@@ -24,15 +24,16 @@ def lines_of(lines: DataFrame, feed: str, day: date) -> DataFrame:
     return lines.where(F.col("file_name") == file_name(feed, day))
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, keep_headers: bool = False) -> DataFrame:
     """The data lines, with the typed columns of ``schema`` by position, ``outcome`` and ``bad_column``.
 
-    ``outcome`` is ``field_count`` for broken quoting or a wrong number of fields, ``bad_value`` if a field does
-    not fit its column (``bad_column`` names the leftmost), and ``loaded`` otherwise.
+    ``outcome`` is ``field_count`` for a quote that stays open or a wrong number of fields, ``bad_value`` if a
+    field does not fit its column (``bad_column`` names the leftmost), and ``loaded`` otherwise. With ``keep_headers``
+    the first lines are there too, with a null outcome, so that a file without data still shows.
     """
-    text = F.col("line_text")
-    data_lines = lines.where(F.col("line_no") > 1)
-    split = compute_once(data_lines, _fields=F.when(has_sound_quoting(text), split_fields(text)))
+    text, is_data = F.col("line_text"), F.col("line_no") > 1
+    wanted = lines if keep_headers else lines.where(is_data)
+    split = compute_once(wanted, _fields=F.when(has_sound_quoting(text), split_fields(text)))
     fields = [(column, F.get("_fields", place)) for place, column in enumerate(schema)]
     typed = compute_once(split, **{column.name: strict_cast(field, column.dataType) for column, field in fields})
 
@@ -41,7 +42,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     outcome = F.when(F.col("bad_column").isNotNull(), "bad_value").when(has_all_fields, LOADED)
     return (
         typed.withColumn("bad_column", F.when(has_all_fields, bad_column))
-        .withColumn("outcome", outcome.otherwise("field_count"))
+        .withColumn("outcome", F.when(is_data, outcome.otherwise("field_count")))
         .drop("_fields")
     )
 

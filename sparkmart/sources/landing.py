@@ -4,6 +4,7 @@ A delivery is a file, or a folder of part files as Spark exports it. Such a fold
 has finished.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from fnmatch import fnmatchcase
@@ -43,7 +44,8 @@ def read_landed_lines(spark: SparkSession, folder: str, pattern: str = "*.csv")
     A large file is read in parallel splits; the line counts of the splits give each its first line number.
     The parts of a folder are numbered as one file, with one header.
     """
-    paths = list(deliveries(spark, folder, pattern).values())
+    # Spark takes every path for a pattern.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in deliveries(spark, folder, pattern).values()]
     if not paths:
         return small_table(spark, [], FEED_LINES)
     lines = materialize(

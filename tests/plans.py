@@ -1,8 +1,11 @@
-"""Checks on physical plans."""
+"""Checks on physical plans, and on the work that they cause."""
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _ALL_PAIRS_OR_PYTHON = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|collect_list")
 _WINDOW_WITHOUT_PARTITION = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC) |specifiedwindowframe)")
@@ -17,3 +20,27 @@ def assert_scalable(rows: DataFrame) -> None:
     plan = physical_plan(rows)
     assert not _ALL_PAIRS_OR_PYTHON.search(plan), plan
     assert not _WINDOW_WITHOUT_PARTITION.search(plan), plan
+
+
+@contextmanager
+def checking_writes(check: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Call ``check`` on everything that is written in the block, since a job's result is often just a scan of that."""
+    with pytest.MonkeyPatch.context() as patch:
+        make_writer = DataFrameWriter.__init__
+
+        def checked(writer: DataFrameWriter, rows: DataFrame) -> None:
+            check(rows)
+            make_writer(writer, rows)
+
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the stages of ``action`` scan, and how many they shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = [*map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId()))]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)

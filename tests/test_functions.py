@@ -31,7 +31,8 @@ def test_fields_lose_their_quoting_and_nothing_else(spark):
 
 def test_quoting_is_checked_in_lines_of_any_length(spark):
     long_field = '"' + 'x"",' * 100_000
-    expected = {'1,"a"': True, '1,"a': False, '"a"b': False, long_field + '"': True, long_field: False}
+    expected = {'1,"a"': True, '1,"a': False, long_field + '"': True, long_field: False}
+    expected |= {'"a"b': True, '1,Tea "Gold" 5,2': True, '"a,b"c,d': True, 'a"b,"c': False, '"a""': False}
     assert evaluate(spark, has_sound_quoting(F.col("value")), expected) == expected
 
 

@@ -9,10 +9,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from sparkmart import files
 from sparkmart.jobs.daily_run import RunFolders, run_retail_day
 from sparkmart.jobs.export import export_snapshots, restore_tables
 from sparkmart.jobs.gate import FeedsMissingError, run_gate
-from sparkmart.jobs.load import load_warehouse
+from sparkmart.jobs.load import load_named_file, load_warehouse, request_log
 from sparkmart.jobs.metrics import METRIC_FEEDS, export_sorted_groups, run_metrics_job
 from sparkmart.jobs.refresh import refresh_weekly_sales, weekly_sales, weekly_sales_table
 from sparkmart.jobs.upsert import upsert_batch
@@ -22,6 +23,7 @@ from sparkmart.sinks.status_tables import status_by_route, without_log_position
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.tables import read_retail, read_table
 from tests.builders import DAY, bag, csv_line, envelope, feed_lines, header, messages, report, sale, stock, table
+from tests.plans import checking_writes, physical_plan
 
 YESTERDAY, TOMORROW = DAY - timedelta(days=1), DAY + timedelta(days=1)
 
@@ -59,6 +61,33 @@ def test_an_aborted_file_leaves_its_table_as_it_was(spark, tmp_path):
     assert warehouse.sql("SELECT * FROM store").count() == 0
 
 
+def test_a_load_parses_each_feed_once(spark, tmp_path, small_tables):
+    plans = []
+    with checking_writes(lambda rows: plans.append(physical_plan(rows))):
+        load_warehouse(read_table(spark, small_tables, "feed_lines"), Warehouse(spark, str(tmp_path)))
+    assert sum(plan.count("feed_lines.parquet") for plan in plans) == len(FEEDS)
+
+
+def test_a_named_file_is_appended_whole_and_once_or_not_at_all(spark, tmp_path, monkeypatch):
+    line, warehouse, move = csv_line("sales", sale()), Warehouse(spark, str(tmp_path)), files.move
+    contents = {"Extra": [line] * 9, "more.txt": [line], "blank line": [line, ""], "no data": []}
+    lines = table(spark, "feed_lines", (row for name in contents for row in feed_lines(name, "head", *contents[name])))
+
+    def stop_after_one_part(spark, path, target):
+        move(spark, path, target)
+        if "/part-" in target:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "move", stop_after_one_part)
+        load_named_file(lines, "Extra", warehouse, "sales")
+    expected = [("extra", "absent"), ("Extra", "already_loaded"), ("blank line", "aborted"), ("no data", "loaded")]
+    expected += [("more.txt", "loaded"), ("more.txt", "already_loaded")]
+    assert [(name, load_named_file(lines, name, warehouse, "sales")) for name, _ in expected] == expected
+    assert bag(request_log(warehouse).read(), "file_name", "status") == bag(expected)
+    assert bag(warehouse.read("sales")) == bag(table(spark, "retail_sales", [sale()] * 10))
+
+
 def test_a_malformed_export_does_not_replace_the_table(spark, tmp_path, tables):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.create_or_replace("sales", tables["sales"])
