@@ -13,8 +13,9 @@ from sparkmart.functions.dates import parse_date
 from sparkmart.jobs.load import load_with_quarantine
 from sparkmart.operators.ranking import with_row_number
 from sparkmart.plans.metrics.inventory_metrics import two_level_metrics
-from sparkmart.plans.metrics.pairs import STOCK_SITUATION, WEEKLY_KEY, total_pairs, total_situations
+from sparkmart.plans.metrics.pairs import STOCK_SITUATION, WEEKLY_KEY, total_days, total_situations
 from sparkmart.sinks.dated import PREVIEW_ROWS, DatedTable, preview
+from sparkmart.sinks.staging import replacing
 from sparkmart.sources.tables import read_retail, read_table
 from sparkmart.workspace import materialize, scratch_folder
 
@@ -46,7 +47,7 @@ def run_metrics_job(lines: DataFrame, run_date: date | str, output: str, staging
 
 def daily_totals(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, until: date) -> DataFrame:
     """The pair totals per store, product and day, stored so that any number of run dates share one join."""
-    days = total_pairs(sales.where(F.col("trans_dt") <= until), inventory, calendar, detail=())
+    days = total_days(sales.where(F.col("trans_dt") <= until), inventory, calendar)
     return materialize(days.select("trans_dt", *WEEKLY_KEY, *BACKFILL_TOTALS))
 
 
@@ -68,7 +69,8 @@ def export_sorted_groups(sales: DataFrame, inventory: DataFrame, calendar: DataF
     order, path = [*WEEKLY_KEY, *STOCK_SITUATION], f"{folder}/sorted_metrics"
     totals = total_situations(sales, inventory, calendar).select(*order, "pair_count", "sum_sales_amt")
     numbered = with_row_number(totals, order, "row_no")
-    numbered.write.mode("overwrite").parquet(path)
+    with replacing(sales.sparkSession, path) as draft:
+        numbered.write.parquet(draft)
 
     written = sales.sparkSession.read.schema(numbered.schema).parquet(path)
     preview(written.where(F.col("row_no") <= PREVIEW_ROWS).orderBy("row_no"))

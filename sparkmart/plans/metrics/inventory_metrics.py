@@ -24,33 +24,26 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.numbers import as_column, in_stock_percentage, money_ratio, ratio, times
-from sparkmart.plans.metrics.pairs import STOCK_SITUATION, WEEKLY_KEY, total_pairs, total_situations
+from sparkmart.functions.numbers import as_column, in_stock_percentage, money_ratio, ratio
+from sparkmart.plans.metrics.pairs import STOCK_SITUATION, WEEKLY_KEY, total_days, total_situations
 from sparkmart.sources.tables import read_retail
 
 _PUBLISHED_DECIMAL = "decimal(18,2)"
 
 
-def _if_out_of_stock(value: Column) -> Column:
-    return F.when(F.col("out_of_stock_flg") == 1, value).otherwise(0)
-
-
-def _shared_figures(add_up: Callable[[Column | str], Column]) -> dict[str, Column]:
-    """The first ten metrics from pair totals. ``add_up`` combines a value over the rows that make up one result."""
-    pairs, revenue = F.col("pair_count"), F.col("sum_sales_amt")
-    on_hand, flag = F.col("inventory_on_hand_qty"), F.col("out_of_stock_flg")
-    revenue_less_stock = F.try_subtract(revenue, times(on_hand, "priced_pairs"))
+def _shared_figures(add_up: Callable[[str], Column]) -> dict[str, Column]:
+    """The first ten metrics from pair totals. ``add_up`` combines a total over the rows that make up one result."""
     return {
         "sum_sales_qty": add_up("sum_sales_qty").try_cast(_PUBLISHED_DECIMAL),
-        "sum_sales_amt": add_up(revenue).try_cast(_PUBLISHED_DECIMAL),
-        "avg_price": money_ratio(add_up(revenue), add_up("sum_sales_qty")).try_cast(_PUBLISHED_DECIMAL),
+        "sum_sales_amt": add_up("sum_sales_amt").try_cast(_PUBLISHED_DECIMAL),
+        "avg_price": money_ratio(add_up("sum_sales_amt"), add_up("sum_sales_qty")).try_cast(_PUBLISHED_DECIMAL),
         "stock_level": add_up("stock_level").cast("double"),
         "order_level": add_up("order_level").cast("double"),
         "sales_cost": add_up("sales_cost").try_cast(_PUBLISHED_DECIMAL),
-        "in_stock_store_percentage": in_stock_percentage(add_up(flag * pairs), add_up(F.when(flag.isNotNull(), pairs))),
-        "low_stock_level": add_up(F.when(on_hand < F.col("sales_qty"), pairs).otherwise(0)),
-        "potential_low_stock_level": add_up(_if_out_of_stock(revenue_less_stock)).cast("double"),
-        "no_stock_impact": add_up(_if_out_of_stock(revenue)).cast("double"),
+        "in_stock_store_percentage": in_stock_percentage(add_up("flag_sum"), add_up("flagged_pairs")),
+        "low_stock_level": add_up("low_pairs"),
+        "potential_low_stock_level": add_up("out_margin").cast("double"),
+        "no_stock_impact": add_up("out_revenue").cast("double"),
     }
 
 
@@ -66,10 +59,10 @@ def weekly_metrics(sales: DataFrame, inventory: DataFrame, calendar: DataFrame,
     """
     figures = _shared_figures(F.try_sum)
     figures["low_stock_instance"] = figures["low_stock_level"]
-    figures["no_stock_instance"] = F.sum(_if_out_of_stock(F.col("pair_count")))
+    figures["no_stock_instance"] = F.sum("out_pairs")
     figures["on_hand_stock_weekly_supply"] = ratio(F.try_sum("stock_level"), F.try_sum("sum_sales_qty"))
-    pairs = total_pairs(sales, inventory, calendar.select("cal_dt", F.col(week).alias("wk_num")))
-    return pairs.groupBy(*WEEKLY_KEY).agg(*_named(figures)).withColumnRenamed("wk_num", week)
+    days = total_days(sales, inventory, calendar.select("cal_dt", F.col(week).alias("wk_num")))
+    return days.groupBy(*WEEKLY_KEY).agg(*_named(figures)).withColumnRenamed("wk_num", week)
 
 
 def two_level_metrics(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -4,12 +4,10 @@ A *pair* is a sale line with an inventory row of the same store, product and dat
 date. Nulls never match, and repeated rows or keys multiply.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions.numbers import times
+from sparkmart.functions.numbers import times, total
 from sparkmart.operators.partitioning import large
 from sparkmart.sources.tables import read_retail
 
@@ -44,54 +42,134 @@ def list_pairs(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> D
     )
 
 
-def total_pairs(
-    sales: DataFrame, inventory: DataFrame, calendar: DataFrame, detail: Sequence[str] = STOCK_SITUATION
-) -> DataFrame:
-    """Totals over the pairs per store, product, date, ``wk_num`` and ``detail``, without forming the pairs.
+def _weeks(calendar: DataFrame) -> DataFrame:
+    return by_sale_date(calendar).groupBy("trans_dt", "wk_num").agg(F.count("*").alias("calendar_rows"))
+
 
-    Each input is aggregated first and its sums are multiplied by the row counts of the other two. So a day with
-    a million sale lines and a million inventory rows costs two million rows, not their product.
+def _quantities(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Both facts in one table, with a row per day, side, ``quantity`` and ``flag``.
 
-    Totals: ``pair_count``, ``priced_pairs`` (those with a ``sales_amt``), ``sum_sales_qty``, ``sum_sales_amt``,
-    ``sales_cost``, ``stock_level`` and ``order_level``. A sum is null if all its values are, or if it overflows.
+    ``amount`` is the revenue of sale lines, or the quantity on order of stock rows.
     """
-    sold_sums = {"sum_sales_qty": "sales_qty", "sum_sales_amt": "sales_amt", "sales_cost": "sales_cost"}
-    stock_sums = {"stock_level": "inventory_on_hand_qty", "order_level": "inventory_on_order_qty"}
+    names = (*SALE_DAY, "is_stock", "quantity", "flag", "amount", "cost")
+    sold = sales.select(*SALE_DAY, F.lit(False), "sales_qty", F.lit(None), "sales_amt", "sales_cost").toDF(*names)
+    stock_columns = ("inventory_on_hand_qty", "out_of_stock_flg", "inventory_on_order_qty")
+    stock = by_sale_date(inventory).select(*SALE_DAY, F.lit(True), *stock_columns, F.lit(None))
+    return (
+        sold.union(stock)
+        .dropna(subset=SALE_DAY)
+        .groupBy(*SALE_DAY, "is_stock", "quantity", "flag")
+        .agg(F.count("*"), F.count("amount"), F.try_sum("amount"), F.try_sum("cost"))
+        .toDF(*SALE_DAY, "is_stock", "quantity", "flag", "rows", "priced_rows", "amount", "cost")
+    )
 
-    def fold(rows: DataFrame, sums: dict[str, str], **counts: str) -> DataFrame:
-        return rows.groupBy(*SALE_DAY, *(name for name in detail if name in rows.columns)).agg(
-            *(F.count(counted).alias(name) for name, counted in counts.items()),
-            *(F.try_sum(name).alias(name) for name in sums.values() if name not in detail),
-        )
 
-    sold = fold(sales, sold_sums, lines="*", priced_lines="sales_amt")
-    stock = fold(by_sale_date(inventory), stock_sums, stock_rows="*")
-    weeks = by_sale_date(calendar).groupBy("trans_dt", "wk_num").agg(F.count("*").alias("calendar_rows"))
+def _day_sides(quantities: DataFrame) -> DataFrame:
+    """Per store, product and day, the totals of each side, and the ``low_pairs`` with less on hand than was sold.
+
+    Those are a running count of stock rows in the order of quantity, read off at each sale.
+    """
+    is_stock, is_out, rows = F.col("is_stock"), F.col("flag") == 1, F.col("rows")
+    counted_rows, units = F.when(F.isnotnull("quantity"), rows), times("quantity", rows)
+    up_to_here = Window.partitionBy(*SALE_DAY).orderBy("quantity", is_stock).rowsBetween(Window.unboundedPreceding, 0)
+    counts = {
+        "lines": F.when(~is_stock, rows),
+        "priced_lines": F.when(~is_stock, F.col("priced_rows")),
+        "low_pairs": F.when(~is_stock, counted_rows * F.col("lower_stock_rows")),
+        "stock_rows": F.when(is_stock, rows),
+        "out_rows": F.when(is_out, rows),
+        "counted_out_rows": F.when(is_out, counted_rows),
+        "flagged_rows": F.when(F.isnotnull("flag"), rows),
+        "flag_sum": F.col("flag") * rows,
+    }
+    sums = {
+        "sold": F.when(~is_stock, units),
+        "revenue": F.when(~is_stock, F.col("amount")),
+        "cost": F.col("cost"),
+        "on_hand": F.when(is_stock, units),
+        "on_hand_when_out": F.when(is_out, units),
+        "on_order": F.when(is_stock, F.col("amount")),
+    }
+    ranked = quantities.withColumn("lower_stock_rows", F.sum(F.when(is_stock, counted_rows)).over(up_to_here))
+    return ranked.groupBy(*SALE_DAY).agg(
+        *(total(value).alias(name) for name, value in counts.items()),
+        *(F.try_sum(value).alias(name) for name, value in sums.items()),
+    )
+
 
-    per_line = F.col("stock_rows") * F.col("calendar_rows")
-    per_stock_row = F.col("lines") * F.col("calendar_rows")
-    pair_count = F.col("lines") * per_line
-    weighted = [
-        times(name, pair_count if name in detail else partners).alias(total)
-        for sums, partners in ((sold_sums, per_line), (stock_sums, per_stock_row))
-        for total, name in sums.items()
-    ]
-    counts = [pair_count.alias("pair_count"), (F.col("priced_lines") * per_line).alias("priced_pairs")]
-    joined = sold.join(large(stock), SALE_DAY).join(weeks, "trans_dt")
-    return joined.select(*SALE_DAY, "wk_num", *detail, *counts, *weighted)
+def total_days(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Totals over the pairs per store, product, date and ``wk_num``, at a cost that is linear in the rows.
+
+    The facts are never joined: each side's sums are multiplied by the row counts of the others. Copies are combined
+    before the first shuffle. A sum is null if all its values are, or if it overflows.
+    """
+    with_both_sides = _day_sides(_quantities(sales, inventory)).where("lines > 0 AND stock_rows > 0")
+    days = with_both_sides.join(_weeks(calendar), "trans_dt")
+
+    def paired(count: str) -> Column:
+        return F.col(count) * F.col("calendar_rows")
+
+    def when_out(value: Column) -> Column:
+        others_add = F.when(F.col("stock_rows") > F.col("out_rows"), 0)
+        return F.coalesce(F.when(F.col("out_rows") > 0, value), others_add)
+
+    # Only pairs that have both values count for the difference.
+    out_margin = F.try_subtract(
+        times("revenue", paired("counted_out_rows")), times("on_hand_when_out", paired("priced_lines"))
+    )
+    figures = {
+        "pair_count": paired("lines") * F.col("stock_rows"),
+        "low_pairs": paired("low_pairs"),
+        "out_pairs": paired("lines") * F.col("out_rows"),
+        "flagged_pairs": paired("lines") * F.col("flagged_rows"),
+        "flag_sum": paired("lines") * F.col("flag_sum"),
+        "sum_sales_qty": times("sold", paired("stock_rows")),
+        "sum_sales_amt": times("revenue", paired("stock_rows")),
+        "sales_cost": times("cost", paired("stock_rows")),
+        "stock_level": times("on_hand", paired("lines")),
+        "order_level": times("on_order", paired("lines")),
+        "out_revenue": when_out(times("revenue", paired("out_rows"))),
+        "out_margin": when_out(out_margin),
+    }
+    return days.select(*SALE_DAY, "wk_num", *(value.alias(name) for name, value in figures.items()))
 
 
 def total_situations(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The totals of ``total_pairs`` per week, store, product and ``STOCK_SITUATION``.
+    """The totals of ``total_days``, but per week, store, product and ``STOCK_SITUATION``.
 
-    Repeats are gone by this point, and few days share a situation. So the rows are shuffled by ``WEEKLY_KEY`` alone,
-    and grouping them further needs no other shuffle.
+    Copies are combined first, so a day gives one row per distinct situation, which is a row of the result anyway.
     """
-    days = total_pairs(sales, inventory, calendar).repartition(*WEEKLY_KEY)
-    added = ("pair_count", "priced_pairs", "sum_sales_amt", "sales_cost", "order_level")
-    situations = days.groupBy(*WEEKLY_KEY, *STOCK_SITUATION).agg(*(F.try_sum(name).alias(name) for name in added))
+    sold = sales.groupBy(*SALE_DAY, "sales_qty").agg(
+        F.count("*").alias("lines"),
+        F.count("sales_amt").alias("priced_lines"),
+        F.try_sum("sales_amt").alias("revenue"),
+        F.try_sum("sales_cost").alias("cost"),
+    )
+    stock = by_sale_date(inventory).groupBy(*SALE_DAY, "inventory_on_hand_qty", "out_of_stock_flg")
+    stock = stock.agg(F.count("*").alias("stock_rows"), F.try_sum("inventory_on_order_qty").alias("on_order"))
+
+    per_line, per_stock_row = (F.col(name) * F.col("calendar_rows") for name in ("stock_rows", "lines"))
+    days = sold.join(large(stock), SALE_DAY).join(_weeks(calendar), "trans_dt")
+    situations = days.groupBy(*WEEKLY_KEY, *STOCK_SITUATION).agg(
+        F.sum(F.col("lines") * per_line).alias("pair_count"),
+        F.sum(F.col("priced_lines") * per_line).alias("priced_pairs"),
+        F.try_sum(times("revenue", per_line)).alias("sum_sales_amt"),
+        F.try_sum(times("cost", per_line)).alias("sales_cost"),
+        F.try_sum(times("on_order", per_stock_row)).alias("order_level"),
+    )
+
+    pairs, on_hand, flag = F.col("pair_count"), F.col("inventory_on_hand_qty"), F.col("out_of_stock_flg")
+    revenue_less_stock = F.try_subtract("sum_sales_amt", times(on_hand, "priced_pairs"))
     return situations.withColumns(
-        {"sum_sales_qty": times("sales_qty", "pair_count"), "stock_level": times("inventory_on_hand_qty", "pair_count")}
+        {
+            "low_pairs": F.when(on_hand < F.col("sales_qty"), pairs).otherwise(0),
+            "flagged_pairs": F.when(flag.isNotNull(), pairs),
+            "flag_sum": flag * pairs,
+            "sum_sales_qty": times("sales_qty", pairs),
+            "stock_level": times(on_hand, pairs),
+            "out_revenue": F.when(flag == 1, F.col("sum_sales_amt")).otherwise(0),
+            "out_margin": F.when(flag == 1, revenue_less_stock).otherwise(0),
+        }
     )
 
 

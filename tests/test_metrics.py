@@ -68,6 +68,16 @@ def test_copies_on_all_sides_multiply_without_being_paired(spark):
     assert bag(found, "sum_sales_qty", "no_stock_instance") == {(80 * 10**9, 80 * 10**9): 1}
 
 
+def test_distinct_quantities_of_one_day_are_compared_without_being_paired(spark):
+    many = 100_000
+    sales, inventory, calendar = inputs(spark, [sale()], [stock()])
+    quantities = F.explode(F.sequence(F.lit(1), F.lit(many)).cast("array<decimal(38,2)>"))
+    found = weekly_metrics(
+        sales.withColumn("sales_qty", quantities), inventory.withColumn("inventory_on_hand_qty", quantities), calendar
+    )
+    assert bag(found, "low_stock_level", "sum_sales_amt") == {(many * (many - 1) // 2, 10 * many**2): 1}
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, small_tables):
     metrics = physical_plan(inventory_metrics_weekly(spark, small_tables))
     assert not any(unused in metrics for unused in ("trans_id", "ship_cost", "waste_qty", "cal_type_desc"))
