@@ -2,7 +2,7 @@
 
 One linear model serves all listings. Its inputs are a listing's own sales rates over several horizons, and those
 rates scaled by promotions and stock-outs, so a fast and a slow seller share the same coefficients. It learns from
-every past week of every listing what the week after brought.
+every past week of every listing how far the week after was from the recent rate.
 """
 
 from datetime import date, timedelta
@@ -15,14 +15,14 @@ from sparkmart.functions.numbers import or_zero, quotient, total
 from sparkmart.models.linear import fit_linear_predictor
 from sparkmart.plans.stock.days import LISTING, keyed_sales, listing_history, stock_days, trailing
 from sparkmart.sources.tables import read_retail
-from sparkmart.workspace import materialize_counting
+from sparkmart.workspace import materialize
 
 # A listing gets a forecast if it had a sale in this many weeks.
 ACTIVE_WEEKS = 4
 LONG_RUN_WEEKS = 13
 
-# With fewer past weeks than this to learn from, the forecast is the recent rate itself.
-MIN_EXAMPLES = 100
+# How strongly the forecast is held to the recent rate; a few hundred past weeks outweigh it.
+PRIOR_WEIGHT = 25.0
 
 
 def weekly_history(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:
@@ -93,18 +93,16 @@ def _with_quiet_weeks(weeks: DataFrame, as_of: date) -> DataFrame:
 def forecast_demand(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:
     """``forecast_qty`` for the seven days after ``as_of``, for every listing with a recent sale."""
     is_past = F.col("week_end") < as_of
-    weeks, examples = materialize_counting(weekly_history(sales, inventory, as_of).where("is_active"), is_past)
-
-    forecast = F.col("recent_rate")
-    if examples >= MIN_EXAMPLES:
-        features = {name: F.col(name) for name in ("last_rate", "recent_rate", "long_rate")}
-        for name in ("recent_promo_share", "long_promo_share", "long_out_share", "ends_promoted", "ends_out"):
-            features[name] = F.col(name) * F.col("long_rate")
-        # Sales vary more where more is sold; the weights keep the best sellers from deciding the fit alone.
-        weight = 1 / (1 + F.abs("long_rate"))
-        forecast = fit_linear_predictor(weeks.where(is_past), features, F.col("next_qty"), weight, regParam=1e-3)
-    latest = weeks.where(~is_past)
-    return latest.select(*LISTING, F.round(F.greatest(forecast, F.lit(0.0)), 4).alias("forecast_qty"))
+    weeks = materialize(weekly_history(sales, inventory, as_of).where("is_active"))
+
+    features = {name: F.col(name) for name in ("last_rate", "recent_rate", "long_rate")}
+    for name in ("recent_promo_share", "long_promo_share", "long_out_share", "ends_promoted", "ends_out"):
+        features[name] = F.col(name) * F.col("long_rate")
+    # Sales vary more where more is sold; the weights keep the best sellers from deciding the fit alone.
+    surprise, weight = F.col("next_qty") - F.col("recent_rate"), 1 / (1 + F.abs("long_rate"))
+    correction = fit_linear_predictor(weeks.where(is_past), features, surprise, weight, 0.0, PRIOR_WEIGHT)
+    forecast = F.greatest(F.col("recent_rate") + correction, F.lit(0.0))
+    return weeks.where(~is_past).select(*LISTING, F.round(forecast, 4).alias("forecast_qty"))
 
 
 def back_test(sales: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:

@@ -6,21 +6,36 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sparkmart.sources.tables import small_table
 
 # Coefficients are cut to this many places, so that the order in which tasks finish leaves no trace in them.
 _PLACES = 6
 
 
 def fit_linear_predictor(
-    examples: DataFrame, features: Mapping[str, Column], label: Column, weight: Column | None = None, **settings
+    examples: DataFrame,
+    features: Mapping[str, Column],
+    label: Column,
+    weight: Column,
+    neutral_label: float,
+    prior_weight: float,
+    **settings,
 ) -> Column:
-    """Fit a model with the ``settings`` of ``GeneralizedLinearRegression`` and return its linear predictor."""
+    """Fit a model with the ``settings`` of ``GeneralizedLinearRegression`` and return its linear predictor.
+
+    The fit is regularised by imaginary examples: for each feature, two of ``prior_weight`` that have it at 1 and -1,
+    the others at 0, and the ``neutral_label``. For least squares that is ridge regression. The predictor is 0 without
+    real examples and moves away as far as they justify, so the same fit serves any amount of data.
+    """
     values = [feature.cast("double") for feature in features.values()]
-    training = examples.select(
-        array_to_vector(F.array(*values)).alias("features"),
-        label.cast("double").alias("label"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
+    axes = ([sign * (name == other) for other in features] for name in features for sign in (1.0, -1.0))
+    layout = StructType.fromDDL("features array<double>, label double, weight double")
+    imagined = small_table(examples.sparkSession, ((axis, neutral_label, prior_weight) for axis in axes), layout)
+    training = imagined.coalesce(1).union(examples.select(F.array(*values), label.cast("double"), weight))
+    model = GeneralizedLinearRegression(weightCol="weight", **settings).fit(
+        training.withColumn("features", array_to_vector(F.col("features")))
     )
-    model = GeneralizedLinearRegression(weightCol="weight", **settings).fit(training)
     terms = (value * round(float(coefficient), _PLACES) for value, coefficient in zip(values, model.coefficients))
     return sum(terms, F.lit(round(model.intercept, _PLACES)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.defaults import RUN_DATE
-from sparkmart.functions.numbers import or_zero, total
+from sparkmart.functions.numbers import or_zero
 from sparkmart.models.linear import fit_linear_predictor
 from sparkmart.plans.stock.days import STOCK_DAY, day_after, listing_history, stock_days, trailing, with_sales
 from sparkmart.sources.tables import read_retail
@@ -17,11 +17,8 @@ from sparkmart.workspace import materialize
 
 HISTORY_DAYS = 28
 
-# With fewer past cases of either outcome than this, every case gets the overall rate.
-MIN_CASES = 10
-
-# Past cases whose figures are within about this share of each other are counted together.
-ROUNDING_STEP = 0.05
+# How strongly the risk is held to even odds where the past says nothing; all imaginary cases weigh about two real ones.
+PRIOR_WEIGHT = 0.1
 
 
 def stock_cases(sales: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -57,27 +54,12 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _tally(cases: DataFrame) -> DataFrame:
-    """The number of ``cases`` per outcome and rounded situation. The fit makes its passes over this small table."""
-
-    def to_log_step(name: str) -> Column:
-        return F.expm1(F.rint(F.log1p(name) / ROUNDING_STEP) * ROUNDING_STEP)
-
-    rounded = {name: to_log_step(name) for name in ("on_hand", "daily_qty", "out_share")}
-    situations = cases.drop(*STOCK_DAY).withColumns(rounded)
-    return situations.groupBy(*situations.columns).agg(F.count("*").alias("cases"))
-
-
 def score_risk(sales: DataFrame, inventory: DataFrame, first_day: date) -> DataFrame:
     """Learn from the cases before ``first_day``, and give every later case its ``risk``."""
-    cases, outcome, weight = materialize(stock_cases(sales, inventory)), F.col("out_next_day"), F.col("cases")
-    past = materialize(_tally(cases.where(F.col("cal_dt") < first_day)))
-    stockouts, others = past.agg(total(F.when(outcome, weight)), total(F.when(~outcome, weight))).first()
-
-    risk = F.lit((stockouts + 1) / (stockouts + others + 2))
-    if min(stockouts, others) >= MIN_CASES:
-        log_odds = fit_linear_predictor(past, _features(), outcome, weight, family="binomial", regParam=1e-3, tol=1e-2)
-        risk = F.round(1 / (1 + F.exp(-log_odds)), 8)
+    cases, outcome = materialize(stock_cases(sales, inventory)), F.col("out_next_day")
+    past = cases.where(F.col("cal_dt") < first_day)
+    log_odds = fit_linear_predictor(past, _features(), outcome, F.lit(1.0), 0.5, PRIOR_WEIGHT, family="binomial")
+    risk = F.round(1 / (1 + F.exp(-log_odds)), 8)
     return cases.where(F.col("cal_dt") >= first_day).select(*STOCK_DAY, outcome, risk.alias("risk"))
 
 

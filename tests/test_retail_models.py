@@ -42,9 +42,19 @@ def test_the_forecast_beats_last_week_without_seeing_the_next(spark, medium_tabl
 def test_without_a_past_the_forecast_is_the_recent_rate_and_never_negative(spark):
     monday = DAY - timedelta(days=6)
     sales = [sale(trans_dt=monday, sales_qty=6), sale(prod_key=2, sales_qty=-3), sale(prod_key=3, sales_qty=None)]
-    sales += [sale(prod_key=4, trans_dt=monday - timedelta(weeks=3), sales_qty=8), sale(prod_key=None)]
+    sales += [sale(prod_key=None)]
     found = back_test(table(spark, "retail_sales", sales), table(spark, "retail_inventory", []), DAY)
-    assert bag(found, "prod_key", "forecast_qty") == bag([(1, 6), (2, 0), (3, 0), (4, 2)])
+    assert bag(found, "prod_key", "forecast_qty") == bag([(1, 6), (2, 0), (3, 0)])
+
+
+def test_the_forecast_leaves_the_recent_rate_gradually_as_the_past_grows(spark):
+    def forecast(listings):
+        doubling = [(DAY - timedelta(days=13), 4), (DAY - timedelta(days=6), 8)]
+        sales = [sale(prod_key=key, trans_dt=day, sales_qty=qty) for key in range(listings) for day, qty in doubling]
+        found = forecast_demand(table(spark, "retail_sales", sales), table(spark, "retail_inventory", []), DAY)
+        return found.first().forecast_qty
+
+    assert 6 < forecast(1) < forecast(5) < forecast(200)
 
 
 def test_stockouts_get_the_higher_risk_without_a_look_at_tomorrow(spark, medium_tables):
@@ -79,6 +89,16 @@ def test_without_a_past_the_risk_is_even(spark):
     assert bag(found) == bag([(1, 1, DAY, True, 0.5)])
 
 
+def test_a_handful_of_cases_already_tells_low_stock_from_high(spark):
+    days = []
+    for key, on_hand in enumerate([1, 1, 1, 90, 90, 90]):
+        for first in (DAY - timedelta(days=40), DAY):
+            days.append(stock(prod_key=key, cal_dt=first, inventory_on_hand_qty=on_hand))
+            days.append(stock(prod_key=key, cal_dt=first + timedelta(days=1), out_of_stock_flg=int(on_hand == 1)))
+    found = score_risk(table(spark, "retail_sales", []), table(spark, "retail_inventory", days), DAY).collect()
+    assert len(found) == 6 and all((row.risk > 0.5) == row.out_next_day for row in found)
+
+
 def test_elasticity_is_not_fooled_by_store_levels(spark):
     sales = [
         sale(store_key=store, trans_dt=DAY - timedelta(days=day), sales_price=price, sales_qty=store**5 * 64 / price**2)
