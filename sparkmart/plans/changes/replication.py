@@ -34,9 +34,14 @@ def roll_forward(status: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def table_as_of(status: DataFrame, messages: DataFrame, moment: datetime) -> DataFrame:
-    """The source table with the changes that were committed up to and including ``moment``."""
-    changes = row_changes(parse_messages(messages))
-    return roll_forward(status, changes.where(F.col("commit_ms") <= F.unix_millis(F.lit(moment))))
+    """The source table with the changes that were committed up to and including ``moment``.
+
+    A change without a commit time is placed by the log: it counts if one that was committed by then comes after it.
+    """
+    changes = materialize(row_changes(parse_messages(messages)))
+    is_committed, position = F.col("commit_ms") <= F.unix_millis(F.lit(moment)), F.struct(*LOG_ORDER)
+    last_committed = changes.where(is_committed).agg(F.max(position)).scalar()
+    return roll_forward(status, changes.where(F.coalesce(is_committed, position < last_committed)))
 
 
 def measure_drift(status: DataFrame, messages: DataFrame) -> DataFrame:

@@ -1,30 +1,55 @@
 """Column profiles in one scan and a fixed amount of memory."""
 
 from collections.abc import Iterable
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
 from sparkmart.schemas import AMOUNT
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.tables import read_table, small_table
 
 # A standard error of about 0.8% for distinct counts, and a median within 0.1% of the middle place.
 SKETCH_LOG2_REGISTERS = 14
 MEDIAN_ACCURACY = 1000
 
+# The median sketch holds doubles, which tell all amounts below this apart to the cent.
+_EXACT_IN_DOUBLE = 1e13
+
 
 def profile_columns(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column: exact rows and nulls, estimated distinct values, and a decimal's range and median.
 
-    Medians pass through double precision, which holds 15 significant digits.
+    A median is always one of the column's values. One of more than 15 digits takes further scans of its column.
     """
     # Sketch aggregates interpret their arguments row by row, so those are prepared in a compiled projection.
     prepared = table.withColumns(
         {f"_hash_{name}": F.when(F.isnotnull(name), F.xxhash64(name)) for name in table.columns}
     ).withColumns({f"_number_{column.name}": F.col(column.name).cast("double") for column in _decimals(table.schema)})
     profiles = prepared.agg(F.array(*map(_profile, table.schema)).alias("profiles"))
-    return profiles.select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
+    rows = profiles.select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
+    exact = (
+        (*row[:-1], _value_near(table.select(F.col(row.column_name).alias("value")), row.median_value, 0.5))
+        for row in rows.take(len(table.columns))
+    )
+    return small_table(table.sparkSession, exact, rows.withColumn("median_value", F.lit(None).cast(AMOUNT)).schema)
+
+
+def _value_near(values: DataFrame, near: float | None, share: float) -> Decimal | None:
+    """Of the values that round to the double ``near``, the one whose place is closest to ``share`` of all values."""
+    if near is None or abs(near) < _EXACT_IN_DOUBLE:
+        return near if near is None else Decimal(f"{near:.2f}")
+    value, rounded = F.col("value"), F.col("value").cast("double")
+    least = F.min(F.when(rounded == near, value))
+    counts = F.count(value), F.count_if(rounded < near), F.count_if(rounded == near)
+    count, below, tied, base = values.agg(*counts, least).first()
+
+    # Their distances from the smallest of them have at least 15 digits fewer.
+    distances = values.where(rounded == near).select((value - F.lit(base)).alias("value"))
+    share = min(max((share * count - below) / tied, 0.0), 1.0)
+    with localcontext(prec=AMOUNT.precision):
+        return base + _value_near(distances, distances.agg(F.percentile_approx(rounded, share)).first()[0], share)
 
 
 def _decimals(columns: Iterable[StructField]) -> list[StructField]:
@@ -34,18 +59,18 @@ def _decimals(columns: Iterable[StructField]) -> list[StructField]:
 def _profile(column: StructField) -> Column:
     name, hashed = column.name, f"_hash_{column.name}"
     spread = {
-        "min_value": F.min(name),
-        "max_value": F.max(name),
+        "min_value": F.min(name).cast(AMOUNT),
+        "max_value": F.max(name).cast(AMOUNT),
         "median_value": F.percentile_approx(f"_number_{name}", 0.5, MEDIAN_ACCURACY),
     }
     if not _decimals([column]):
-        spread = dict.fromkeys(spread, F.lit(None))
+        spread = dict.fromkeys(spread, F.lit(None).cast(AMOUNT))
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count("*").alias("row_count"),
         (F.count("*") - F.count(hashed)).alias("null_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LOG2_REGISTERS)).alias("distinct_values"),
-        *(figure.cast(AMOUNT).alias(label) for label, figure in spread.items()),
+        *(figure.alias(label) for label, figure in spread.items()),
     )
 
 

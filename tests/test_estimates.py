@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,10 +11,10 @@ import pytest
 
 from sparkmart.functions.dates import HOUR_MS
 from sparkmart.plans.fleet.speeds import approx_speed_percentiles
-from sparkmart.plans.quality.profile import approx_column_profile
+from sparkmart.plans.quality.profile import approx_column_profile, profile_columns
 from sparkmart.plans.sales.baskets import approx_basket_counts
 from sparkmart.streaming.sales import TRACKED_PRODUCTS, approx_frequent_products
-from tests.builders import DAY, MORNING_MS, report, sale, write_table
+from tests.builders import DAY, MORNING_MS, frame, report, sale, write_table
 
 
 def stored_rows(data_dir, name):
@@ -107,3 +108,10 @@ def test_column_profile(spark, crowded_tables):
             assert stands_near(row.median_value, values, 0.5)
         else:
             assert row[-3:] == (None, None, None)
+
+
+@pytest.mark.parametrize("whole_part", ["1234567890123456", "-" + "9" * 36])
+def test_a_median_keeps_more_digits_than_a_double_has(spark, whole_part):
+    rows = [(Decimal(f"{whole_part}.77"), Decimal(f"{whole_part}.{cents:02d}")) for cents in range(99)]
+    found = profile_columns(frame(spark, rows, "same decimal(38,2), rising decimal(38,2)"), "amounts").collect()
+    assert [str(row.median_value) for row in found] == [f"{whole_part}.77", f"{whole_part}.49"]
