@@ -1,9 +1,9 @@
 """When each bus will reach its coming stops.
 
-Reports sample a trip at regular times. So the report time that falls on a path point, per trip, is the time a bus
-usually spends there, standing included, and its running total is a timetable from the start of the line. Stops are
-the points at which many trips stand. A live position is matched to its path point, and the timetable from there on
-is stretched by how slow that hour of the day usually is.
+Reports sample a trip at regular times. So the report time that falls on a path point, per trip that passes it, is the
+time a bus usually spends there, standing included, and its running total is a timetable from the start of the line.
+Stops are the points at which many trips stand. A live position is matched to its path point, and the timetable from
+there on is stretched by how slow that hour of the day usually is.
 """
 
 from dataclasses import dataclass
@@ -12,20 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import SECOND_MS, instant, utc_hour
-from sparkmart.functions.numbers import or_zero, total
-from sparkmart.models.route_paths import (
-    CELL,
-    TRIP,
-    corridors,
-    fresh_positions,
-    full_trip_reports,
-    trace_paths,
-    with_cell,
-)
+from sparkmart.functions.geo import distance_km
+from sparkmart.functions.numbers import or_zero, quotient, total
+from sparkmart.models.route_paths import CELL, TRIP, corridors, fresh_positions, learn_paths, trip_reports, with_cell
 from sparkmart.operators.latest import latest_per_key
 from sparkmart.operators.partitioning import large
 from sparkmart.plans.changes.log import vehicle_positions
-from sparkmart.plans.fleet.reports import LINE, with_direction
+from sparkmart.plans.fleet.reports import LINE, MAX_SILENCE_MS, with_direction
 from sparkmart.plans.fleet.stops import MIN_STANDING_REPORTS
 from sparkmart.sources.messages import EVENT_ORDER
 from sparkmart.sources.tables import read_table
@@ -37,6 +30,8 @@ MIN_STANDING_PER_TRIP = 0.1
 # An hour's slowness is drawn towards 1 as if this much driving had been seen at the usual pace.
 PRIOR_DRIVING_MS = 3_600 * SECOND_MS
 
+_POINT = [*LINE, "point_no"]
+
 
 @dataclass(frozen=True)
 class ArrivalModel:
@@ -45,7 +40,7 @@ class ArrivalModel:
     Attributes:
         corridors: the cells around each path, with their ``point_no``.
         timetable: each path point's usual ``arrive_ms`` and ``spent_ms``; at a stop, ``stop_no`` and its position.
-        hourly_slowness: for each UTC hour, how long trips take relative to their line's mean.
+        hourly_slowness: for each UTC hour, how long trips take relative to the timetable.
     """
 
     corridors: DataFrame
@@ -54,34 +49,42 @@ class ArrivalModel:
 
     @classmethod
     def fit(cls, status: DataFrame) -> "ArrivalModel":
-        reports = materialize(full_trip_reports(fresh_positions(status)))
-        paths = materialize(trace_paths(reports))
+        driven = trip_reports(fresh_positions(status))
+        paths = learn_paths(driven)
         cells = materialize(corridors(paths))
-        trips = reports.groupBy(*LINE, *TRIP).agg(
-            F.sum("step_ms").alias("duration_ms"), utc_hour(F.avg("event_time").cast("long")).alias("hour")
+        matched = materialize(with_cell(driven).join(large(cells), [*LINE, *CELL]))
+        trips = materialize(
+            matched.groupBy(*LINE, *TRIP).agg(
+                F.sum("step_ms").alias("duration_ms"),
+                utc_hour(F.avg("event_time").cast("long")).alias("hour"),
+                F.min("point_no").alias("first_point"),
+                F.max("point_no").alias("last_point"),
+                F.count("*").alias("reports"),
+            )
         )
-        usual = (F.count("*").alias("trips"), F.avg("duration_ms").alias("usual_ms"))
-        lines = materialize(trips.groupBy(*LINE).agg(*usual))
+        passes = materialize(_passes(trips))
+        timetable = materialize(_timetable(paths, passes, matched))
 
         slowness = [1.0] * 24
-        hours = trips.join(lines, LINE).groupBy("hour").agg(F.sum("duration_ms"), F.sum("usual_ms"))
-        for hour, actual_ms, usual_ms in hours.take(24):
+        usual = passes.join(timetable, _POINT).groupBy("hour").agg(F.sum(F.col("trips") * F.col("spent_ms")))
+        for hour, actual_ms, usual_ms in trips.groupBy("hour").agg(F.sum("duration_ms")).join(usual, "hour").take(24):
             slowness[hour] = round((actual_ms + PRIOR_DRIVING_MS) / (usual_ms + PRIOR_DRIVING_MS), 6)
+        return cls(cells, timetable, slowness)
 
-        matched = with_cell(reports).join(large(cells), [*LINE, *CELL])
-        return cls(cells, materialize(_timetable(paths.join(lines, LINE), matched)), slowness)
+    def match(self, positions: DataFrame) -> DataFrame:
+        """The positions inside their line's corridor, with their ``point_no``."""
+        return with_cell(with_direction(positions)).join(large(self.corridors), [*LINE, *CELL])
 
-    def predict(self, positions: DataFrame) -> DataFrame:
-        """One row per position and stop ahead of it on its line. A position outside the corridor gives none."""
+    def predict(self, matched: DataFrame) -> DataFrame:
+        """One row per ``match`` and stop ahead of it. Past a line's last stop, those of the return trip are ahead."""
         passing_ms = (F.col("arrive_ms") + F.col("spent_ms") / 2).alias("passing_ms")
-        here = self.timetable.select(*LINE, "point_no", F.col("path_km").alias("here_km"), passing_ms)
-        stops = self.timetable.where(F.isnotnull("stop_no")).withColumnRenamed("point_no", "stop_point_no")
+        last_stop = F.max(F.when(F.isnotnull("stop_no"), F.col("point_no"))).over(Window.partitionBy(*LINE))
+        turns = (F.col("point_no") >= or_zero(last_stop)).alias("is_return_trip")
+        here = self.timetable.select(*_POINT, F.col("path_km").alias("here_km"), passing_ms, turns)
         ahead = (
-            with_cell(with_direction(positions))
-            .join(large(self.corridors), [*LINE, *CELL])
-            .join(here, [*LINE, "point_no"])
-            .join(stops, LINE)
-            .where(F.col("stop_point_no") > F.col("point_no"))
+            matched.join(here, _POINT)
+            .join(self._stops(), [*LINE, "is_return_trip"])
+            .where(F.col("is_return_trip") | (F.col("stop_point_no") > F.col("point_no")))
         )
         slowness = F.get(F.lit(self.hourly_slowness), utc_hour("event_time"))
         travel_s = (F.col("arrive_ms") - F.col("passing_ms")) * slowness / SECOND_MS
@@ -89,8 +92,10 @@ class ArrivalModel:
         eta_s = F.greatest(F.round(travel_s).cast("long") - or_zero("secs_since_report"), F.lit(0))
         return ahead.select(
             "id",
+            F.when(F.col("is_return_trip"), "return_trip").otherwise("on_trip").alias("status"),
             *LINE,
             "event_time",
+            "stop_direction_id",
             "stop_no",
             "stop_lat",
             "stop_lon",
@@ -99,15 +104,73 @@ class ArrivalModel:
             instant(F.try_add("event_time", eta_s * SECOND_MS)).alias("arrival_ts"),
         )
 
+    def predict_live(self, positions: DataFrame) -> DataFrame:
+        """For every vehicle and ten-minute ``period`` in which it reports, a prediction or the reason why not.
+
+        ``positions`` are ``vehicle_positions``. The prediction is from the period's last one that lies on its line, so
+        a faulty fix falls back to the one before, and an old one is never taken for live. Without a prediction there
+        is one row with the ``status`` ``no_direction``, ``unknown_line``, ``off_route`` or ``no_stops``.
+        """
+        period, key = instant(quotient("event_time", MAX_SILENCE_MS) * MAX_SILENCE_MS), ["period", "id"]
+        positions = positions.withColumn("period", period).dropna(subset=key)
+        usable = materialize(latest_per_key(self.match(positions), key, EVENT_ORDER))
+        predictions = materialize(self.predict(usable).select(period.alias("period"), "*"))
+
+        lines = self.timetable.where(F.col("point_no") == 1).select(*LINE, F.lit(True).alias("has_path"))
+        reason = (
+            F.when(F.col("is_on_line"), "no_stops")
+            .when(F.isnull("direction_id"), "no_direction")
+            .when(F.col("has_path"), "off_route")
+            .otherwise("unknown_line")
+        )
+        others = (
+            latest_per_key(positions, key, EVENT_ORDER)
+            .join(predictions, key, "left_anti")
+            .withColumn("direction_id", F.lower("direction_id"))
+            .join(usable.select(*key, F.lit(True).alias("is_on_line")), key, "left")
+            .join(lines, LINE, "left")
+            .select(*key, reason.alias("status"), *LINE, "event_time")
+        )
+        return predictions.unionByName(others, allowMissingColumns=True)
+
+    def _stops(self) -> DataFrame:
+        """Each line's stops, and on the same scale those of the route's line that starts nearest to its end."""
+        stops = self.timetable.where(F.isnotnull("stop_no")).drop("lat", "lon", "spent_ms")
+        stops = stops.withColumnsRenamed({"point_no": "stop_point_no", "direction_id": "stop_direction_id"})
+        own = stops.withColumns({"direction_id": F.col("stop_direction_id"), "is_return_trip": F.lit(False)})
+
+        end = F.struct("point_no", "lat", "lon", "path_km", (F.col("arrive_ms") + F.col("spent_ms")).alias("leave_ms"))
+        starts = self.timetable.where(F.col("point_no") == 1).withColumnRenamed("direction_id", "stop_direction_id")
+        nearest = F.min(F.struct(distance_km("end.lat", "end.lon", "lat", "lon"), "stop_direction_id"))
+        turns = (
+            self.timetable.groupBy(*LINE)
+            .agg(F.max(end).alias("end"))
+            .join(starts, "route_id")
+            .where(F.col("direction_id") != F.col("stop_direction_id"))
+            .groupBy(*LINE, "end")
+            .agg(nearest["stop_direction_id"].alias("stop_direction_id"))
+        )
+        later = {"path_km": F.expr("end.path_km + path_km"), "arrive_ms": F.expr("end.leave_ms + arrive_ms")}
+        back = stops.join(turns, ["route_id", "stop_direction_id"]).withColumns(later | {"is_return_trip": F.lit(True)})
+        return own.unionByName(back.drop("end"))
+
+
+def _passes(trips: DataFrame) -> DataFrame:
+    """How many ``trips`` pass each point per hour of the day. A trip goes half a step beyond its outermost reports."""
+    first, last = F.col("first_point"), F.col("last_point")
+    margin = or_zero(F.round(F.try_divide(last - first, 2 * (F.col("reports") - 1)))).cast("int")
+    points = trips.withColumn("point_no", F.explode(F.sequence(first - margin, last + margin)))
+    return points.groupBy(*_POINT, "hour").agg(F.count("*").alias("trips"))
 
-def _timetable(points: DataFrame, matched: DataFrame) -> DataFrame:
+
+def _timetable(paths: DataFrame, passes: DataFrame, matched: DataFrame) -> DataFrame:
     is_standing = F.col("kph") == 0
-    visits = matched.groupBy(*LINE, "point_no").agg(
+    visits = matched.groupBy(*_POINT).agg(
         F.sum("step_ms").alias("total_ms"),
         F.count_if(is_standing).alias("standing"),
         *(total(F.when(is_standing, F.col(name))).alias(f"{name}_sum") for name in ("lat", "lon")),
     )
-    # A stop can straddle two points: it is put at the busier one, and takes in the reports of both neighbours.
+    # A stop can straddle two visited points: it is put at the busier one, and takes in both neighbours' reports.
     in_line = Window.partitionBy(*LINE).orderBy("point_no")
     nearby = {name: F.sum(name).over(in_line.rowsBetween(-1, 1)) for name in ("standing", "lat_sum", "lon_sum")}
     standing = F.col("standing")
@@ -115,15 +178,13 @@ def _timetable(points: DataFrame, matched: DataFrame) -> DataFrame:
     enough = F.greatest(F.col("trips") * MIN_STANDING_PER_TRIP, F.lit(MIN_STANDING_REPORTS))
     is_stop = (standing > behind) & (standing >= ahead) & (nearby["standing"] >= enough)
     position = {f"stop_{name}": F.when(is_stop, nearby[f"{name}_sum"] / nearby["standing"]) for name in ("lat", "lon")}
-    marked = (
-        points.join(visits, [*LINE, "point_no"], "left")
-        .fillna(0, ["total_ms", "standing"])
-        .withColumn("spent_ms", F.col("total_ms") / F.col("trips"))
-        .withColumns(position)
-    )
+    visited = visits.join(passes.groupBy(*_POINT).agg(F.sum("trips").alias("trips")), _POINT)
+    timed = visited.withColumns(position | {"spent_ms": F.col("total_ms") / F.col("trips")})
+    marked = paths.join(timed, _POINT, "left").fillna(0, ["spent_ms"])
     return marked.select(
-        *LINE,
-        "point_no",
+        *_POINT,
+        "lat",
+        "lon",
         "path_km",
         "spent_ms",
         (F.sum("spent_ms").over(in_line) - F.col("spent_ms")).alias("arrive_ms"),
@@ -134,6 +195,6 @@ def _timetable(points: DataFrame, matched: DataFrame) -> DataFrame:
 
 
 def bus_arrival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from ``bus_status``, and predict arrivals from each vehicle's newest position in the change stream."""
-    live = latest_per_key(vehicle_positions(read_table(spark, data_dir, "bus_changes")), ["id"], EVENT_ORDER)
-    return ArrivalModel.fit(read_table(spark, data_dir, "bus_status")).predict(live)
+    """Learn from ``bus_status``, and predict the arrivals of the change stream's vehicles every ten minutes."""
+    live = materialize(vehicle_positions(read_table(spark, data_dir, "bus_changes")))
+    return ArrivalModel.fit(read_table(spark, data_dir, "bus_status")).predict_live(live)

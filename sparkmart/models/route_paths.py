@@ -1,23 +1,26 @@
 """Each route's path, reconstructed from noisy positions, and the vehicles that leave it.
 
-1. Reports are cut into trips, and those of about a line's full length are kept. A *line* is a route in one direction.
-2. Each report is placed by the share of its trip's distance behind it. The median position of every 250 m of that
-   scale is a waypoint; medians shrug off stray positions and the odd detour.
-3. The waypoints are joined, with a point every 100 m.
+1. Position jumps are removed, and the other reports are cut into trips. A *line* is a route in one direction.
+2. The trips of about a line's full length give a first path. Each of their reports is placed by the share of its
+   trip's distance behind it. The median position of every 250 m of that scale is a waypoint; medians shrug off stray
+   positions and the odd detour. The waypoints are joined, with a point every 100 m.
+3. The reports of all other trips are placed by their nearest point on that path, and it is traced again from all.
 
 The *corridor* lists the grid cells around a path with their nearest path point. Matching any number of positions to
 a path is then an equi-join on the cell.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import HOUR_MS
 from sparkmart.functions.geo import distance_km
 from sparkmart.functions.numbers import or_zero, quotient
-from sparkmart.operators.blocks import over_blocks, running_max, running_sum
+from sparkmart.operators.blocks import next_row, over_blocks, previous_row, running_max, running_sum
 from sparkmart.operators.partitioning import large, spread
-from sparkmart.operators.timelines import BLOCK_MS, with_previous
+from sparkmart.operators.timelines import BLOCK_MS, summarize_runs, with_previous
 from sparkmart.plans.fleet.reports import LINE, MAX_KPH, MAX_SILENCE_MS, is_stale, located_reports, with_direction
 from sparkmart.sources.tables import read_table
 from sparkmart.workspace import materialize
@@ -38,50 +41,78 @@ CELL = ["cell_y", "cell_x"]
 
 TRIP = ["id", "trip_ms"]
 
+# A single report outside the corridor is more likely a faulty fix than a detour.
+MIN_OFF_ROUTE_REPORTS = 2
+
+
+def _km_to(neighbour: str) -> Column:
+    return distance_km(f"{neighbour}.lat", f"{neighbour}.lon", "lat", "lon")
 
-def fresh_positions(status: DataFrame) -> DataFrame:
-    """The reports with a valid position that is not stale, stored for repeated use."""
-    return materialize(located_reports(status, *LINE, "kph", "secs_since_report").where(~is_stale()))
 
+def _is_out_of_reach(neighbour: str) -> Column:
+    return _km_to(neighbour) > MAX_KPH * (F.abs(F.col("event_time") - F.col(f"{neighbour}.event_time")) / HOUR_MS)
 
-def full_trip_reports(positions: DataFrame) -> DataFrame:
-    """The reports of full trips, with ``trip_ms`` (its start), ``step_ms`` and ``along_km`` on the line's scale."""
+
+def fresh_positions(status: DataFrame) -> DataFrame:
+    """The reports with a valid position that is neither stale nor a jump, stored for repeated use.
+
+    A jump is too far from the report before or after it for any bus, and further from both than they are apart.
+    """
+    located = materialize(located_reports(status, *LINE, "kph", "secs_since_report").where(~is_stale()))
+    fix = ("event_time", "lat", "lon")
+    timeline = {"keys": ["id"], "block": quotient("event_time", BLOCK_MS), "order": ["event_time"]}
+    flanked = over_blocks(located, **timeline, before=previous_row(*fix), after=next_row(*fix))
+    direct_km = distance_km("before.lat", "before.lon", "after.lat", "after.lon")
+    stands_out = F.least(_km_to("before"), _km_to("after")) > direct_km
+    is_jump = (_is_out_of_reach("before") | _is_out_of_reach("after")) & F.coalesce(stands_out, F.lit(True))
+    return materialize(flanked.where(~is_jump.eqNullSafe(True)).select(*located.columns))
+
+
+def trip_reports(positions: DataFrame) -> DataFrame:
+    """The reports with a direction, with ``trip_ms`` (its start), ``step_ms``, ``step_km`` and ``odometer_km``."""
     steps = with_previous(with_direction(positions), ["id"], "event_time", MAX_SILENCE_MS, [*LINE, "lat", "lon"])
-    continues = F.struct(*(f"previous.{name}" for name in LINE)) == F.struct(*LINE)
-    steps = steps.withColumns(
-        {
-            "step_ms": or_zero(F.col("event_time") - F.col("previous.event_time")),
-            "step_km": F.when(continues, distance_km("previous.lat", "previous.lon", "lat", "lon")),
-        }
-    )
-    driven = materialize(
-        over_blocks(
-            materialize(steps.drop("previous", "record_id", "secs_since_report")),
-            keys=["id"],
-            block=quotient("event_time", BLOCK_MS),
-            order=["event_time"],
-            trip_ms=running_max(F.when(F.isnull("step_km"), F.col("event_time"))),
-            odometer_km=running_sum(or_zero("step_km")),
-        )
+    continues = (F.struct(*(f"previous.{name}" for name in LINE)) == F.struct(*LINE)) & ~_is_out_of_reach("previous")
+    step_ms = F.col("event_time") - F.col("previous.event_time")
+    steps = steps.withColumns({"step_ms": step_ms, "step_km": F.when(continues, _km_to("previous"))})
+    driven = over_blocks(
+        materialize(steps.drop("previous", "record_id", "secs_since_report")),
+        keys=["id"],
+        block=quotient("event_time", BLOCK_MS),
+        order=["event_time"],
+        trip_ms=running_max(F.when(F.isnull("step_km"), F.col("event_time"))),
+        odometer_km=running_sum(or_zero("step_km")),
+        after=next_row("step_ms"),
     )
+    # The first report after a silence stands for as much time as the one that follows it.
+    return materialize(driven.withColumn("step_ms", or_zero(F.coalesce("step_ms", "after.step_ms"))).drop("after"))
 
-    trips = driven.groupBy(*TRIP, *LINE).agg(
-        F.min("odometer_km").alias("start_km"),
-        F.sum("step_km").alias("trip_km"),
-        F.bool_or(F.col("step_km") > MAX_KPH * F.col("step_ms") / HOUR_MS).alias("has_jump"),
-    )
-    trips = materialize(trips.where(~F.col("has_jump") & (F.col("trip_km") >= WAYPOINT_KM)))
+
+def _along_full_trips(driven: DataFrame) -> DataFrame:
+    """The positions of full trips, with ``along_km`` on their line's scale."""
+    trips = driven.groupBy(*TRIP, *LINE).agg(F.min("odometer_km").alias("start_km"), F.sum("step_km").alias("trip_km"))
+    trips = materialize(trips.where(F.col("trip_km") >= WAYPOINT_KM))
     lengths = materialize(trips.groupBy(*LINE).agg(F.percentile_approx("trip_km", 0.75).alias("line_km")))
     full = trips.join(lengths, LINE).where(F.abs(F.col("trip_km") / F.col("line_km") - 1) <= FULL_TRIP_TOLERANCE)
     along_km = (F.col("odometer_km") - F.col("start_km")) / F.col("trip_km") * F.col("line_km")
-    return driven.join(full, [*TRIP, *LINE]).select(
-        *LINE, *TRIP, "event_time", "lat", "lon", "kph", "step_ms", along_km.alias("along_km")
-    )
+    return driven.join(full, [*TRIP, *LINE]).select(*LINE, *TRIP, "lat", "lon", along_km.alias("along_km"))
+
+
+def learn_paths(driven: DataFrame) -> DataFrame:
+    """The stored ``trace_paths`` of all ``trip_reports``."""
+    on_full_trips = materialize(_along_full_trips(driven))
+    first_paths = materialize(trace_paths(on_full_trips))
+    others = driven.join(on_full_trips.select(*TRIP).distinct(), TRIP, "left_anti")
+    scale = first_paths.select(*LINE, "point_no", "along_km")
+    placed = with_cell(others).join(large(corridors(first_paths)), [*LINE, *CELL]).join(scale, [*LINE, "point_no"])
+    return materialize(trace_paths(on_full_trips.unionByName(placed.select(*on_full_trips.columns))))
 
 
-def trace_paths(trip_reports: DataFrame) -> DataFrame:
-    """Each line's path in driving order: ``point_no`` from 1, ``lat``, ``lon`` and ``path_km`` from its start."""
-    waypoints = trip_reports.groupBy(*LINE, F.round(F.col("along_km") / WAYPOINT_KM).alias("waypoint")).agg(
+def trace_paths(placed: DataFrame) -> DataFrame:
+    """Each line's path in driving order: ``point_no`` from 1, ``lat``, ``lon`` and ``path_km`` from its start.
+
+    ``along_km`` is the point's place on the scale by which the positions were placed.
+    """
+    waypoints = placed.groupBy(*LINE, F.round(F.col("along_km") / WAYPOINT_KM).alias("waypoint")).agg(
         *(F.percentile_approx(name, 0.5, 1000).alias(name) for name in ("lat", "lon"))
     )
     # These windows hold one line's waypoints or points, a few per kilometre.
@@ -99,6 +130,7 @@ def trace_paths(trip_reports: DataFrame) -> DataFrame:
         F.row_number().over(in_line.orderBy("waypoint", "point")).alias("point_no"),
         *((F.col(name) + share * (F.col(f"to_{name}") - F.col(name))).alias(name) for name in ("lat", "lon")),
         (F.col("leg_start_km") + share * F.col("leg_km")).alias("path_km"),
+        ((F.col("waypoint") + share) * WAYPOINT_KM).alias("along_km"),
     )
 
 
@@ -126,21 +158,44 @@ def corridors(paths: DataFrame) -> DataFrame:
     return cells.groupBy(*LINE, *CELL).agg(F.min_by("point_no", offset).alias("point_no"))
 
 
-def off_route(positions: DataFrame, paths: DataFrame) -> DataFrame:
-    """The positions outside the corridors of their route, in either direction. Routes without a path flag none."""
-    stray = with_cell(positions).join(large(corridors(paths)), ["route_id", *CELL], "left_anti")
-    return stray.join(paths.where(F.col("point_no") == 1), "route_id", "left_semi").select(*positions.columns)
+def off_route_episodes(positions: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each run of a vehicle's consecutive reports outside the corridors of its route, in either direction.
+
+    It has ``start_ms``, ``end_ms``, the number of ``reports``, the first ``lat`` and ``lon``, and ``off_km``, the mean
+    distance from the nearest path point. Only these few reports are compared with all points of their route.
+    """
+    report = ["id", "event_time", "route_id", "lat", "lon"]
+    outside = with_cell(positions).join(large(corridors(paths)), ["route_id", *CELL], "left_anti")
+    points = paths.select("route_id", F.struct("lat", "lon").alias("point"))
+    strays = materialize(outside.join(points, "route_id").groupBy(*report).agg(F.min(_km_to("point")).alias("off_km")))
+
+    suspects = positions.join(strays.select("id").distinct(), "id", "left_semi")
+    marked = suspects.join(strays, report, "left").withColumn("is_outside", F.isnotnull("off_km"))
+    figures = {"same": ["route_id", "is_outside"], "sums": {"off_km": F.col("off_km")}, "firsts": ["lat", "lon"]}
+    runs = summarize_runs(marked, ["id"], "event_time", MAX_SILENCE_MS, **figures)
+    reports, off_km = F.col("row_count").alias("reports"), (F.col("off_km") / F.col("row_count")).alias("off_km")
+    episodes = runs.where(F.col("is_outside") & (F.col("row_count") >= MIN_OFF_ROUTE_REPORTS))
+    return episodes.select("route_id", "lat", "lon", "id", "start_ms", "end_ms", reports, off_km)
 
 
 def infer_route_shapes(status: DataFrame) -> DataFrame:
-    """A map layer of both results. ``kind`` is ``path`` for a path point, ``off_route`` for a vehicle's report."""
+    """A map layer with three values of ``kind``.
+
+    ``path`` is a point of a path, ``off_route`` one of the ``off_route_episodes``, and ``no_path`` a route whose
+    ``reports`` hold no trip to trace it from, so that no vehicle can be flagged on it.
+    """
     positions = fresh_positions(status)
-    paths = materialize(trace_paths(full_trip_reports(positions)))
-    strays = off_route(positions, paths).select(*LINE, "lat", "lon", "id", "record_id", "event_time")
-    layers = (rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in (("path", paths), ("off_route", strays)))
-    return DataFrame.unionByName(*layers, allowMissingColumns=True)
+    paths = learn_paths(trip_reports(positions)).drop("along_km")
+    routes = positions.groupBy("route_id").agg(F.count("*").alias("reports"))
+    layers = {
+        "path": paths,
+        "off_route": off_route_episodes(positions, paths),
+        "no_path": routes.join(paths.where(F.col("point_no") == 1), "route_id", "left_anti"),
+    }
+    labelled = (rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in layers.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's path and the reports of vehicles that left it."""
+    """Each route's path and the episodes in which vehicles left it."""
     return infer_route_shapes(read_table(spark, data_dir, "bus_status"))

@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.models.arrivals import ArrivalModel, bus_arrival_prediction
-from sparkmart.models.route_paths import fresh_positions, route_shape_inference
+from sparkmart.models.route_paths import fresh_positions, route_shape_inference, trip_reports
 from sparkmart.models.speed import TEST_FROM, bus_speed_model, predict_later_speeds
 from sparkmart.sources.tables import read_table
-from tests.builders import MORNING, MORNING_MS, envelope, messages, report, table, write_table
+from tests.builders import MORNING, MORNING_MS, bag, envelope, messages, report, table, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 DEGREES_PER_KM = 1 / 111.195
 
 # The line runs 3 km north and then 3 km east at 18 km/h, and stands for a minute at each stop.
+# The way back has its stops at the same distances from its own start.
 LEG_KM, SECONDS_PER_KM, STAND_S = 3, 200, 60
 STOPS_KM = (1.5, 3.5, 5.0)
 TRIP_S = 2 * LEG_KM * SECONDS_PER_KM + len(STOPS_KM) * STAND_S
@@ -24,6 +25,7 @@ ARRIVALS_S = [km * SECONDS_PER_KM + earlier * STAND_S for earlier, km in enumera
 
 DETOURING_VEHICLE = 5
 LIVE_SECONDS = {101: 100, 102: 500, 103: 1300}
+UNPREDICTABLE = {104: "off_route", 105: "no_direction", 106: "unknown_line"}
 
 
 def progress(second):
@@ -44,18 +46,24 @@ def km_between(a, b):
 @pytest.fixture(scope="module")
 def line_tables(tmp_path_factory):
     random, rows = Random(5), []
-    for vehicle in range(40):
-        for second in range(random.randrange(30), TRIP_S, 30):
+    for vehicle in range(80):
+        direction = "north" if vehicle < 40 else "south"
+        seconds = range(random.randrange(30), TRIP_S, 30)
+        # Every trip has one faulty fix. Most are far jumps, but a bus could just have reached every tenth.
+        faults_km = {random.choice(seconds[2:10]): 0.6 if vehicle % 10 == 0 else 9}
+        for second in seconds:
             km, is_standing = progress(second)
             detour = -0.7 if vehicle == DETOURING_VEHICLE and 2 < km < 2.6 else 0
-            place = position(km, random.gauss(0, 0.01), random.gauss(0, 0.01) + detour)
-            time_ms = MORNING_MS + (vehicle * 300 + second) * 1000
-            rows.append(report(len(rows), id=vehicle, kph=0 if is_standing else 18, event_time=time_ms, **place))
+            north, east = (random.gauss(0, 0.01) + sign * faults_km.get(second, 0) for sign in (1, -1))
+            place = position(km if direction == "north" else 2 * LEG_KM - km, north, east + detour)
+            values = {"kph": 0 if is_standing else 18, "event_time": MORNING_MS + (vehicle * 300 + second) * 1000}
+            rows.append(report(len(rows), id=vehicle, direction_id=direction, **values, **place))
     faults = [{"lat": 0.0, "lon": 0.0}, {"event_time": None}, {"secs_since_report": 900}, {"route_id": 2}]
     rows += [report(9000 + no, id=90 + no, **fault) for no, fault in enumerate(faults)]
 
     live = [report(vehicle, id=vehicle, **position(progress(second)[0])) for vehicle, second in LIVE_SECONDS.items()]
     live += [report(104, id=104), report(105, id=105, direction_id=None, **position(1))]
+    live += [report(106, id=106, route_id=3), report(107, id=102, event_time=MORNING_MS + 1000)]
     folder = tmp_path_factory.mktemp("line")
     write_table(folder, "bus_status", rows)
     write_table(folder, "bus_changes", messages(None, *(envelope("c", row) for row in live)))
@@ -64,30 +72,43 @@ def line_tables(tmp_path_factory):
 
 def test_the_path_is_recovered_and_only_the_detour_is_flagged(spark, line_tables):
     found = route_shape_inference(spark, line_tables).orderBy("point_no").collect()
-    path = [row for row in found if row.kind == "path"]
+    path = [row for row in found if row.kind == "path" and row.direction_id == "north"]
     true_path = [position(step / 100) for step in range(2 * LEG_KM * 100)]
     assert max(min(km_between(point, place) for place in true_path) for point in path) < 0.1
     assert km_between(path[0], true_path[0]) < 0.2 and km_between(path[-1], true_path[-1]) < 0.2
     assert path[-1].path_km == pytest.approx(2 * LEG_KM, rel=0.07)
-    assert [row.id for row in found if row.kind == "off_route"] == [DETOURING_VEHICLE] * 4
+    (episode,) = (row for row in found if row.kind == "off_route")
+    assert (episode.id, episode.reports, episode.end_ms - episode.start_ms) == (DETOURING_VEHICLE, 4, 90_000)
+    assert episode.off_km == pytest.approx(0.7, abs=0.05)
+    assert [(row.route_id, row.reports) for row in found if row.kind == "no_path"] == [(2, 1)]
 
 
-def test_arrivals_are_predicted_for_the_stops_ahead(spark, line_tables):
+def test_a_jump_costs_one_report_and_not_its_trip(spark, line_tables):
+    status = read_table(spark, line_tables, "bus_status").where("id = 1")
+    trips = trip_reports(fresh_positions(status)).groupBy("trip_ms").count()
+    assert bag(trips, "count") == {(status.count() - 1,): 1}
+
+
+def test_every_live_vehicle_gets_its_coming_stops_or_a_reason(spark, line_tables):
     found = bus_arrival_prediction(spark, line_tables).orderBy("id", "stop_no").collect()
     expected = [
-        (vehicle, stop_no, pytest.approx(arrival - second, abs=45))
+        (vehicle, status, stop_no, pytest.approx(start + arrival - second, abs=45))
         for vehicle, second in LIVE_SECONDS.items()
+        for status, start in [("on_trip", 0) if second < ARRIVALS_S[-1] else ("return_trip", TRIP_S)]
         for stop_no, arrival in enumerate(ARRIVALS_S, start=1)
-        if arrival > second
+        if start + arrival > second
     ]
-    assert [(row.id, row.stop_no, row.eta_seconds) for row in found] == expected
-    for row in found:
-        assert km_between({"lat": row.stop_lat, "lon": row.stop_lon}, position(STOPS_KM[row.stop_no - 1])) < 0.03
+    reasons = [(vehicle, reason, None, None) for vehicle, reason in UNPREDICTABLE.items()]
+    assert [(row.id, row.status, row.stop_no, row.eta_seconds) for row in found] == expected + reasons
+    for row in found[: len(expected)]:
+        km = STOPS_KM[row.stop_no - 1] if row.stop_direction_id == "north" else 2 * LEG_KM - STOPS_KM[row.stop_no - 1]
+        assert km_between({"lat": row.stop_lat, "lon": row.stop_lon}, position(km)) < 0.03
 
 
 def test_arrivals_on_a_later_day_beat_the_best_constant_speed(spark, medium_tables, tmp_path):
     status, is_past = read_table(spark, medium_tables, "bus_status"), F.col("event_time") < TEST_FROM.timestamp() * 1000
-    predictions = ArrivalModel.fit(status.where(is_past)).predict(fresh_positions(status.where(~is_past)))
+    model = ArrivalModel.fit(status.where(is_past))
+    predictions = model.predict(model.match(fresh_positions(status.where(~is_past))))
     predictions.write.parquet(f"{tmp_path}/predictions")
     errors = f"""
         WITH sightings AS (
