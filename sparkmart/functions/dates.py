@@ -42,9 +42,14 @@ def floor_ms(timestamp: Column | str, step_ms: int) -> Column:
     return epoch_ms - F.pmod(epoch_ms, F.lit(step_ms))
 
 
+def epoch_day(epoch_ms: Column | str) -> Column:
+    """The number of the UTC day of a time after 1970, given in epoch milliseconds."""
+    return quotient(epoch_ms, DAY_MS)
+
+
 def utc_date(epoch_ms: Column | str) -> Column:
     """The UTC date of a time after 1970, given in epoch milliseconds."""
-    return F.date_from_unix_date(quotient(epoch_ms, DAY_MS).try_cast("int"))
+    return F.date_from_unix_date(epoch_day(epoch_ms).try_cast("int"))
 
 
 def utc_hour(epoch_ms: Column | str) -> Column:

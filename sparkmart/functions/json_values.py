@@ -45,3 +45,9 @@ def member(token: Column, name: str) -> Column:
 def variant_string(value: Column) -> Column:
     """A variant's text if it holds a string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def variant_string_or_digits(value: Column) -> Column:
+    """A variant's text if it holds a string, its digits if it holds an integer, else null."""
+    is_taken = F.schema_of_variant(value).rlike(r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z")
+    return F.when(is_taken, value.cast("string"))

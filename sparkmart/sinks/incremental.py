@@ -3,15 +3,17 @@
 Every write goes to a new folder, ``<path>/commit=<first>_<last>_<token>``, and counts only once Spark has put
 its ``_SUCCESS`` marker there. So a stop inside a write leaves the table readable, and a batch that is delivered
 again is recognised by its token. Compaction writes one folder that stands for the commits ``first`` to ``last``.
-Nothing is ever rewritten or removed. A table has one writer at a time.
+Folded folders later move to ``<path>/_retired``, so the listing stays short however long a stream runs. Nothing is ever
+rewritten or removed. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ from sparkmart.sources.tables import small_table
 
 MAX_LIVE_COMMITS = 16
 
+# A folded folder stays in place for this many further writes, for the queries that are still reading it.
+RETAINED_WRITES = 32
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_NAME = re.compile(r"commit=(\d+)_(\d+)_([\w-]+)")
 
 Narrow = Callable[[DataFrame], DataFrame]
@@ -45,7 +51,7 @@ class AppendTable:
     """A table that holds every row written to it.
 
     Attributes:
-        partition_by: columns that become folders.
+        partition_by: columns that become folders; reads are pruned by the first. With keys, it must be one of them.
         cluster_by: if given, each write is range-partitioned by ``partition_by`` and these columns. That spreads
             a hot partition over many tasks, writes few files, and lets readers skip files by value range.
     """
@@ -66,18 +72,19 @@ class AppendTable:
         token = token or uuid.uuid4().hex
         if not _FOLDER_NAME.fullmatch(Commit(0, 0, token).folder):
             raise ValueError(f"A token consists of letters, digits, - and _, unlike {token!r}.")
-        if self.has(token):
+        commits = self._commits()
+        if self._has(commits, token):
             return
-        self._maintain()
-        number, rows = self.next_number(), rows.select(*self.schema.names)
+        self._maintain(commits)
+        number, rows = _last_number(commits) + 1, rows.select(*self.schema.names)
         self._store(rows if unique else self._reduce(rows), Commit(number, number, token))
 
     def next_number(self) -> int:
         """The number that the next write gets. Numbers grow, and may skip."""
-        return max((commit.last for commit in self._commits()), default=0) + 1
+        return _last_number(self._commits()) + 1
 
     def has(self, token: str) -> bool:
-        return self._find(token) is not None
+        return self._has(self._commits(), token)
 
     def read(self, narrow: Narrow | None = None, before: str | None = None) -> DataFrame:
         """The table's rows; with ``before``, as they were before the write with that token.
@@ -85,8 +92,7 @@ class AppendTable:
         ``narrow`` filters the stored rows before those of one key are merged, so it reaches the scan. If it keeps
         a row, it must keep all rows that would be merged over it.
         """
-        cut = self._find(before) if before else None
-        commits = self._live(below=cut.first if cut else None)
+        commits = self._visible(before)
         if narrow is None and len(commits) > 1:
             return self._merge(commits)
         rows = self._scan(commits) if narrow is None else narrow(self._scan(commits))
@@ -94,36 +100,49 @@ class AppendTable:
 
     def read_write(self, token: str) -> DataFrame:
         """The rows that the write with this token stored."""
-        commit = self._find(token)
+        commit = self._find(self._commits(), token)
         return self._scan([commit] if commit else [])
 
-    def unseen(self, rows: DataFrame, identity: Sequence[str], prune_by: str) -> DataFrame:
-        """Those of ``rows`` whose ``identity`` columns match no stored row, null matching null.
+    def read_matching(self, rows: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
+        """The stored rows whose ``keys`` occur in ``rows``, null matching null; ``before`` is that of ``read``.
 
-        Only files that overlap the range of ``rows`` in the non-null identity column ``prune_by`` are read.
+        Only the partitions that ``rows`` mention are scanned, and for a small batch no stored row is shuffled.
         """
-        if self.is_empty():
-            return rows
-        low, high = rows.agg(F.min(prune_by), F.max(prune_by)).first()
-        stored = self.read().where(F.col(prune_by).between(low, high))
-        # Narrowing the stored rows first lets Spark broadcast a small batch instead of shuffling them.
-        return not_matching(rows, matching(stored, rows, identity), identity)
+        is_wanted = F.lit(True)
+        if self.partition_by and self._visible(before):
+            # There is one name per partition folder, and Spark lists those here in any case.
+            is_wanted = self.in_partitions(rows.agg(F.collect_set(self._partition_name())).first()[0])
+        return self.read(lambda stored: matching(stored.where(is_wanted), rows, keys), before)
+
+    def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose ``identity`` columns match no stored row, null matching null."""
+        return rows if self.is_empty() else not_matching(rows, self.read_matching(rows, identity), identity)
+
+    def partitions_written_after(self, number: int) -> set[str]:
+        """The names of the partitions that later writes than ``number`` went to; perhaps more, once those retire."""
+        later = [commit for commit in self._commits() if commit.last > number]
+        singles = [commit for commit in later if commit.first == commit.last]
+        return self._partitions(self._cover(singles if len(singles) == _last_number(later) - number else later))
+
+    def in_partitions(self, names: Collection[str]) -> Column:
+        """A filter by which Spark skips the folders of all other partitions."""
+        return self._partition_name().isin(sorted(names))
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._live()
+        return not self._visible()
 
     def compact(self) -> None:
         """Fold all commits into one. The table's rows stay the same."""
-        self._fold(self._live())
+        self._fold(self._visible())
 
     def unused_folders(self) -> list[str]:
-        """Folded and abandoned folders. They may be expired once no running query reads them."""
-        live = self._live()
-        newest = live[-1].last if live else 0
-        others = {self._path(commit): commit for commit in self._commits() if commit not in live}
+        """Folded, abandoned and retired folders. They may be expired once no running query reads them."""
+        commits = self._commits()
+        live = self._cover(commits)
         # An unfinished folder with nothing newer behind it may still be being written.
-        return [path for path, commit in others.items() if commit.last < newest or files.is_complete(self.spark, path)]
+        unused = [self._path(commit) for commit in commits if commit not in live and commit.last <= _last_number(live)]
+        return unused + [self._retired()] * files.exists(self.spark, self._retired())
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -131,19 +150,25 @@ class AppendTable:
     def _merge(self, commits: list[Commit]) -> DataFrame:
         return self._reduce(self._scan(commits))
 
-    def _maintain(self) -> None:
-        """Keep the number of folders small by folding the newest ones.
+    def _maintain(self, commits: list[Commit]) -> None:
+        """Keep the number of folders small by folding the newest ones, and retiring those folded long ago.
 
         An older folder joins in only if it is no larger than all newer ones together, so a row is rewritten a
         logarithmic number of times and a large table is left alone.
         """
-        live = self._live()
+        live = self._cover(commits)
         if len(live) < MAX_LIVE_COMMITS:
             return
         sizes = [files.total_bytes(self.spark, self._path(commit)) for commit in live]
         outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
         self._fold(live[next(outweighed, -2) :])
 
+        old = [commit for commit in commits if commit.last <= _last_number(commits) - RETAINED_WRITES]
+        for commit in set(old) - set(self._cover(old)):
+            # Under its token, a finished write is still recognised without a listing.
+            name = commit.token if self._is_finished(commit) else commit.folder
+            files.move(self.spark, self._path(commit), f"{self._retired()}/{name}")
+
     def _fold(self, commits: list[Commit]) -> None:
         if len(commits) > 1:
             self._store(self._merge(commits), Commit(commits[0].first, commits[-1].last, uuid.uuid4().hex))
@@ -171,23 +196,47 @@ class AppendTable:
     def _path(self, commit: Commit) -> str:
         return f"{self.path}/{commit.folder}"
 
+    def _retired(self) -> str:
+        return f"{self.path}/_retired"
+
+    def _partition_name(self) -> Column:
+        return F.coalesce(F.nullif(F.col(self.partition_by[0]).cast("string"), F.lit("")), F.lit(_NULL_PARTITION))
+
+    def _partitions(self, commits: list[Commit]) -> set[str]:
+        folders = (name for commit in commits for name in files.list_names(self.spark, self._path(commit)))
+        return {unquote(name.partition("=")[2]) for name in folders if "=" in name}
+
     def _commits(self) -> list[Commit]:
         """All commit folders, finished or not."""
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [Commit(int(name[1]), int(name[2]), name[3]) for name in names if name]
 
-    def _find(self, token: str) -> Commit | None:
-        attempts = (commit for commit in self._commits() if commit.token == token)
-        return next((commit for commit in attempts if files.is_complete(self.spark, self._path(commit))), None)
+    def _visible(self, before: str | None = None) -> list[Commit]:
+        commits = self._commits()
+        cut = self._find(commits, before) if before else None
+        return self._cover(commits, below=cut.first if cut else None)
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return commit in self._opened or files.is_complete(self.spark, self._path(commit))
 
-    def _live(self, below: int | None = None) -> list[Commit]:
-        """The finished folders that cover every commit once, oldest first."""
-        live = []
-        for commit in sorted(self._commits(), key=lambda commit: (-commit.last, commit.first)):
-            if (below is None or commit.last < below) and files.is_complete(self.spark, self._path(commit)):
-                live.insert(0, commit)
+    def _find(self, commits: list[Commit], token: str) -> Commit | None:
+        return next((commit for commit in commits if commit.token == token and self._is_finished(commit)), None)
+
+    def _has(self, commits: list[Commit], token: str) -> bool:
+        return self._find(commits, token) is not None or files.exists(self.spark, f"{self._retired()}/{token}")
+
+    def _cover(self, commits: list[Commit], below: int | None = None) -> list[Commit]:
+        """The fewest finished folders that cover each of the commits once, oldest first."""
+        cover = []
+        for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
+            if (below is None or commit.last < below) and self._is_finished(commit):
+                cover.insert(0, commit)
                 below = commit.first
-        return live
+        return cover
+
+
+def _last_number(commits: list[Commit]) -> int:
+    return max((commit.last for commit in commits), default=0)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -204,10 +253,15 @@ class KeyedTable(AppendTable):
         return latest_per_key(rows, self.keys, self.order)
 
     def _merge(self, commits: list[Commit]) -> DataFrame:
-        """Only keys with newer rows are compared; the rest of the oldest, usually largest, folder passes through."""
-        stored, newer = self._scan(commits[:1]), self._scan(commits[1:])
-        contested = matching(stored, newer, self.keys).unionByName(newer)
-        return not_matching(stored, newer, self.keys).unionByName(self._reduce(contested))
+        """Only keys with newer rows are compared; the rest of the oldest, usually largest, folder passes through.
+
+        Its partitions without newer rows are scanned once and joined with nothing.
+        """
+        oldest, newer = self._scan(commits[:1]), self._scan(commits[1:])
+        is_touched = self.in_partitions(self._partitions(commits[1:])) if self.partition_by else F.lit(True)
+        stored = oldest.where(is_touched)
+        contested = self._reduce(matching(stored, newer, self.keys).unionByName(newer))
+        return oldest.where(~is_touched).unionByName(not_matching(stored, newer, self.keys)).unionByName(contested)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -6,18 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkmart.operators.matching import matching
 from sparkmart.schemas import BIGINT, BOOLEAN, extend
-from sparkmart.sinks.incremental import KeyedTable, Narrow
+from sparkmart.sinks.incremental import KeyedTable
 
 
 class RevisedTable:
     """Stored as a ``KeyedTable`` whose rows also carry the number of their write and whether they still exist."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **layout: list[str]):
         self.schema = schema
         versioned = extend(schema, revision=BIGINT, is_present=BOOLEAN)
-        self.stored = KeyedTable(spark, path, versioned, keys=keys, order=["revision", "is_present"])
+        self.stored = KeyedTable(spark, path, versioned, keys=keys, order=["revision", "is_present"], **layout)
 
     def merge(self, rows: DataFrame, token: str | None = None, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows``, of which there is one per key, but delete those that meet ``delete_where``.
@@ -32,13 +31,16 @@ class RevisedTable:
         deleted, inserted = self._next_revision(old_rows, F.lit(False)), self._next_revision(new_rows, F.lit(True))
         self.stored.write(deleted.union(inserted), token)
 
-    def read(self, narrow: Narrow | None = None) -> DataFrame:
-        """The current rows. ``narrow`` is that of ``AppendTable.read``."""
-        return self.stored.read(narrow).where("is_present").select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._present(self.stored.read())
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``."""
-        return self.read(lambda stored: matching(stored, wanted, self.stored.keys))
+    def read_keys(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The current rows whose key, or the part ``keys`` of it, occurs in ``wanted``."""
+        return self._present(self.stored.read_matching(wanted, keys or self.stored.keys))
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where("is_present").select(*self.schema.names)
 
     def _next_revision(self, rows: DataFrame, is_present: Column) -> DataFrame:
         revision = F.lit(self.stored.next_number())

@@ -1,12 +1,14 @@
 """Change messages of the ``bus_status`` table: where they come from and what their JSON envelope holds."""
 
+from functools import reduce
+from operator import or_
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from sparkmart.functions.json_values import variant_string
+from sparkmart.functions.json_values import variant_string, variant_string_or_digits
 from sparkmart.operators.json_documents import with_json_object
 from sparkmart.schemas import BIGINT, BUS_CHANGES, BUS_STATUS, INT, TEXT, declare
 from sparkmart.sources.tables import stream_files
@@ -72,36 +74,52 @@ def message_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def envelope_schema() -> StructType:
+def sampled_image(spark: SparkSession, sample_path: str) -> StructType:
+    """The fields of the after image of the message in a JSON file, under their own names, for ``parse_messages``.
+
+    Integers give bigint, fractions double, and text and null string.
+    """
+    sample = spark.read.json(sample_path, multiLine=True, mode="FAILFAST")
+    image = sample.select("payload.after.*").schema
+    if missing := {"record_id", ENVELOPE_NAMES["route_id"], "event_time"} - set(image.names):
+        raise ValueError(f"The sample's after image lacks {', '.join(sorted(missing))}.")
+    return image
+
+
+def route_column(image: StructType) -> str:
+    return "route_id" if image == BUS_STATUS else ENVELOPE_NAMES["route_id"]
+
+
+def _member_name(image: StructType, column: str) -> str:
+    return ENVELOPE_NAMES.get(column, column) if image == BUS_STATUS else column
+
+
+def envelope_schema(image: StructType = BUS_STATUS) -> StructType:
     """The part of the envelope that the jobs use. The rest, most of each message, is skipped unparsed.
 
     Text members are read as variants, because Spark would turn a value of any type into a string.
     """
-    image = declare(
-        **{
-            ENVELOPE_NAMES.get(column.name, column.name): VariantType() if column.dataType == TEXT else column.dataType
-            for column in BUS_STATUS
-        }
-    )
+    kinds = {_member_name(image, column.name): column.dataType for column in image}
+    row = declare(**{name: VariantType() if kind == TEXT else kind for name, kind in kinds.items()})
     source = declare(file=VariantType(), pos=BIGINT, row=INT, ts_ms=BIGINT)
-    return declare(payload=declare(before=image, after=image, source=source, op=VariantType()))
+    return declare(payload=declare(before=row, after=row, source=source, op=VariantType()))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, image: StructType = BUS_STATUS) -> DataFrame:
     """Every message with what its envelope says. A missing or wrongly typed member is null.
 
     Adds ``is_json`` (the value is a complete JSON object), ``has_payload``, ``op``, the row images ``before``
-    and ``after`` (structs shaped like ``bus_status``, or null), ``log_file``, ``log_pos``, ``log_row`` and
-    ``commit_ms``.
+    and ``after`` (structs shaped like ``image``, or null), ``log_file``, ``log_pos``, ``log_row`` and ``commit_ms``.
+    A ``sampled_image`` may have a string column only because its sample was null there, so those also take integers.
     """
-    parsed = with_json_object(messages, "envelope", message_text(), envelope_schema())
+    parsed = with_json_object(messages, "envelope", message_text(), envelope_schema(image))
     return parsed.select(
         *messages.columns,
         F.isnotnull("envelope").alias("is_json"),
         F.isnotnull("envelope.payload").alias("has_payload"),
         variant_string(F.col("envelope.payload.op")).alias("op"),
-        _row_image("envelope.payload.before").alias("before"),
-        _row_image("envelope.payload.after").alias("after"),
+        _row_image("envelope.payload.before", image).alias("before"),
+        _row_image("envelope.payload.after", image).alias("after"),
         variant_string(F.col("envelope.payload.source.file")).alias("log_file"),
         F.col("envelope.payload.source.pos").alias("log_pos"),
         F.col("envelope.payload.source.row").alias("log_row"),
@@ -109,47 +127,36 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_like_sample(messages: DataFrame, sample_path: str) -> DataFrame:
-    """The after images of any table's messages, with the schema inferred from the sample messages in a JSON file.
-
-    This is for a first look at a new topic. A field that is null in the sample is read as text, and one that is not
-    in it is lost.
-    """
-    after = messages.sparkSession.read.json(sample_path).select("payload.after").schema
-    parsed = with_json_object(messages, "envelope", message_text(), declare(payload=after))
-    return parsed.select("envelope.payload.after.*")
-
-
-def _row_image(path: str) -> Column:
-    values = []
-    for column in BUS_STATUS:
-        value = F.col(f"{path}.{ENVELOPE_NAMES.get(column.name, column.name)}")
-        values.append((variant_string(value) if column.dataType == TEXT else value).alias(column.name))
+def _row_image(path: str, image: StructType) -> Column:
+    as_text, values = variant_string if image == BUS_STATUS else variant_string_or_digits, []
+    for column in image:
+        value = F.col(path)[_member_name(image, column.name)]
+        values.append((as_text(value) if column.dataType == TEXT else value).alias(column.name))
     return F.when(F.isnotnull(path), F.struct(*values))
 
 
-def has_row_key() -> Column:
-    """Whether a parsed message's after image has both columns of ``ROW_KEY``."""
-    return F.isnotnull("after.record_id") & F.isnotnull("after.route_id")
+def has_row_key(image: StructType = BUS_STATUS) -> Column:
+    """Whether a parsed message's after image has both a record and a route."""
+    return F.isnotnull("after.record_id") & F.isnotnull(f"after.{route_column(image)}")
 
 
-def message_outcome() -> Column:
+def message_outcome(image: StructType = BUS_STATUS) -> Column:
     """``good`` for a parsed message with a complete after image, else the first reason why it has none."""
-    required = [F.isnull(f"after.{column.name}") for column in BUS_STATUS if not column.nullable]
+    lacking = (F.col("after")[column.name].isNull() for column in image if not column.nullable)
     return (
         F.when(F.isnull("msg_value"), "tombstone")
         .when(~F.col("is_json"), "malformed")
         .when(~F.col("has_payload"), "no_payload")
         .when(F.col("op") == "d", "delete")
-        .when(~has_row_key(), "no_key")
-        .when(F.greatest(*required), "incomplete")
+        .when(~has_row_key(image), "no_key")
+        .when(reduce(or_, lacking, F.lit(False)), "incomplete")
         .otherwise("good")
     )
 
 
-def after_images(parsed: DataFrame) -> DataFrame:
-    """The after images that have a key, as ``bus_status`` columns with their log position."""
-    return parsed.where(has_row_key()).select("after.*", *LOG_ORDER)
+def after_images(parsed: DataFrame, image: StructType = BUS_STATUS) -> DataFrame:
+    """The after images that have a key, as the columns of ``image`` with their log position."""
+    return parsed.where(has_row_key(image)).select("after.*", *LOG_ORDER)
 
 
 def changed_record() -> Column:

@@ -41,7 +41,7 @@ def start_feed_watch(listing: DataFrame, signals: AppendTable, run: Run) -> Stre
     """Append one signal per complete date, even if one of its files is announced again later."""
 
     def signal(batch: DataFrame, token: str) -> None:
-        signals.write(signals.unseen(batch, BUCKET_DAY, prune_by="file_date"), token)
+        signals.write(signals.unseen(batch, BUCKET_DAY), token)
 
     return run.start_updates(complete_days(listing), "feed-watch", signal)
 
@@ -49,7 +49,7 @@ def start_feed_watch(listing: DataFrame, signals: AppendTable, run: Run) -> Stre
 def stream_feed_ready(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """When each day's set of five files became complete."""
     folder = folder or scratch_folder(spark, "feed-watch")
-    signals = AppendTable(spark, f"{folder}/signals", READY_SIGNAL)
+    signals = AppendTable(spark, f"{folder}/signals", READY_SIGNAL, partition_by=["file_date"])
     listing = stream_table(spark, data_dir, "landing_objects")
     start_feed_watch(listing, signals, Run.under(folder)).awaitTermination()
     return signals.read()

@@ -1,15 +1,14 @@
 """Match the sales and inventory streams to flag sales made at low or no stock.
 
 Either row of a pair may come any time after the other, so a stream-stream join would keep both streams whole in
-the state store, with a hot key in a single task. Here both are kept in a table partitioned by month, and a batch
-joins only with the months that it mentions.
+the state store, with a hot key in a single task. Here both are kept in a table partitioned by day. A batch scans
+only the days that it mentions, and takes from them only the rows of its own stores and products.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkmart.functions.dates import month_start
 from sparkmart.plans.metrics.pairs import SALE_DAY, by_sale_date
 from sparkmart.schemas import AMOUNT, BIGINT, DATE, INT, TEXT, declare, extend
 from sparkmart.sinks.incremental import AppendTable
@@ -20,7 +19,7 @@ from sparkmart.workspace import materialize, scratch_folder
 _DAY = {"store_key": BIGINT, "prod_key": BIGINT, "trans_dt": DATE}
 SALE = declare(trans_id=BIGINT, **_DAY, sales_qty=AMOUNT, sales_amt=AMOUNT)
 STOCK = declare(**_DAY, inventory_on_hand_qty=AMOUNT, out_of_stock_flg=INT)
-SEEN = extend(SALE, inventory_on_hand_qty=AMOUNT, out_of_stock_flg=INT, feed=TEXT, month=DATE)
+SEEN = extend(SALE, inventory_on_hand_qty=AMOUNT, out_of_stock_flg=INT, feed=TEXT)
 LOW_STOCK_SALE = extend(SALE, inventory_on_hand_qty=AMOUNT, alert=TEXT)
 
 
@@ -39,14 +38,15 @@ class LowStockTables:
     """The sales and stock rows ``seen`` so far, and the ``flagged`` pairs, under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.seen = AppendTable(spark, f"{folder}/seen", SEEN, partition_by=["feed", "month"])
+        clustering = ["store_key", "prod_key", "trans_id"]
+        self.seen = AppendTable(spark, f"{folder}/seen", SEEN, partition_by=["trans_dt"], cluster_by=clustering)
         self.flagged = AppendTable(spark, f"{folder}/flagged", LOW_STOCK_SALE)
 
     def add(self, batch: DataFrame, token: str) -> None:
         """Store a batch of both streams, and flag the pairs whose later row is in it."""
         self.seen.write(batch, token)
         new = self.seen.read_write(token)
-        old = _in_months_of(self.seen.read(before=token), new)
+        old = materialize(self.seen.read_matching(new, SALE_DAY, before=token))
         both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
         suspects = materialize(_in_a_flagged_pair(both))
 
@@ -77,17 +77,12 @@ def _stock_in(seen: DataFrame) -> DataFrame:
     return seen.where(F.col("feed") == "inventory").select(*STOCK.names)
 
 
-def _in_months_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    months = batch.agg(F.collect_set("month")).first()[0]
-    return stored.where(F.col("month").isin(months))
-
-
 def start_low_stock(sales: DataFrame, inventory: DataFrame, tables: LowStockTables, run: Run) -> StreamingQuery:
     """Append each flagged pair once, whichever of its two rows arrives first."""
     sale_rows = sales.select(*SALE.names, F.lit("sales").alias("feed"))
     stock_rows = by_sale_date(inventory).select(*STOCK.names, F.lit("inventory").alias("feed"))
     both = sale_rows.unionByName(stock_rows, allowMissingColumns=True).dropna(subset=SALE_DAY)
-    return run.start(both.withColumn("month", month_start("trans_dt")), "low-stock-sales", tables.add)
+    return run.start(both, "low-stock-sales", tables.add)
 
 
 def stream_low_stock_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from sparkmart.concurrency import run_together
 from sparkmart.functions.dates import instant
@@ -12,7 +13,7 @@ from sparkmart.sinks.status_tables import LOGGED_STATUS
 from sparkmart.sources.messages import LOG_ORDER, message_outcome, parse_messages
 from sparkmart.sources.tables import stream_table
 from sparkmart.streaming.runner import Run, cached
-from sparkmart.workspace import scratch_folder
+from sparkmart.workspace import materialize, scratch_folder
 
 FLAT_MESSAGE = declare(
     msg_partition=INT,
@@ -34,6 +35,11 @@ def good_rows_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, extend(LOGGED_STATUS, value_bytes=INT))
 
 
+def notice_table(spark: SparkSession, path: str) -> AppendTable:
+    """``CHANGE_NOTICE`` rows with a folder per log file. It is named by a hash, since a file may have any name."""
+    return AppendTable(spark, path, extend(CHANGE_NOTICE, log_hash=BIGINT), partition_by=["log_hash"])
+
+
 def flatten_messages(messages: DataFrame) -> DataFrame:
     """Exactly one ``FLAT_MESSAGE`` row per message, with nulls for whatever could not be read."""
     return parse_messages(messages).select(
@@ -41,9 +47,9 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def route_messages(messages: DataFrame, accept: Column) -> DataFrame:
+def route_messages(messages: DataFrame, accept: Column, image: StructType = BUS_STATUS) -> DataFrame:
     """Each message's ``outcome``, ``after`` image and log position. Only refused messages keep their bytes."""
-    judged = parse_messages(messages).withColumn("outcome", message_outcome())
+    judged = parse_messages(messages, image).withColumn("outcome", message_outcome(image))
     refused_bytes = (F.when(~accept, F.col(name)).alias(name) for name in ("msg_key", "msg_value"))
     value_bytes = F.octet_length("msg_value").alias("value_bytes")
     return judged.select(*LOG_ORDER, "msg_ts", *refused_bytes, "outcome", value_bytes, "after")
@@ -83,14 +89,14 @@ def change_notices(messages: DataFrame) -> DataFrame:
 
 
 def start_deduplication(messages: DataFrame, output: AppendTable, run: Run) -> StreamingQuery:
-    """Append each distinct ``CHANGE_NOTICE`` once, however far apart its copies arrive.
+    """Append each distinct ``CHANGE_NOTICE`` once to a ``notice_table``, however far apart its copies arrive.
 
     The output is its own memory: a batch is checked against the stored notices of the log files it mentions.
     """
 
     def pass_on(batch: DataFrame, token: str) -> None:
-        with cached(batch.distinct()) as notices:
-            output.write(output.unseen(notices, CHANGE_NOTICE.names, prune_by="log_file"), token)
+        notices = materialize(batch.distinct().withColumn("log_hash", F.xxhash64("log_file")))
+        output.write(output.unseen(notices, CHANGE_NOTICE.names), token)
 
     return run.start(change_notices(messages), "bus-change-deduplication", pass_on)
 
@@ -116,7 +122,7 @@ def cdc_message_routing(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_cdc_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each database change exactly once, although the sender repeats messages."""
     folder = folder or scratch_folder(spark, "distinct-changes")
-    output = AppendTable(spark, f"{folder}/changes", CHANGE_NOTICE)
+    output = notice_table(spark, f"{folder}/changes")
     messages = stream_table(spark, data_dir, "bus_changes")
     start_deduplication(messages, output, Run.under(folder)).awaitTermination()
-    return output.read()
+    return output.read().select(*CHANGE_NOTICE.names)

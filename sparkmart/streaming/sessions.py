@@ -1,21 +1,22 @@
 """The periods in which each vehicle is in service, closed by ten minutes of silence.
 
 Spark's session windows need a watermark to emit anything but the complete result. Here sessions are rows of a
-table, and a batch merges its reports with the stored sessions near them, so even a very late report can join two
-sessions into one.
+table, cut at midnight and partitioned by day. A batch merges its reports with the stored sessions of the same vehicles
+and days, so even a very late report can join two sessions into one, at the cost of one day. Reading joins the pieces.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkmart.functions.dates import epoch_day
 from sparkmart.functions.numbers import quotient, totals
 from sparkmart.plans.fleet.reports import MAX_SILENCE_MS, has_time, is_stale
-from sparkmart.schemas import BIGINT, declare
+from sparkmart.schemas import BIGINT, declare, extend
 from sparkmart.sinks.revised import RevisedTable
 from sparkmart.sources.tables import stream_table
-from sparkmart.streaming.runner import Run, cached
-from sparkmart.workspace import scratch_folder
+from sparkmart.streaming.runner import Run
+from sparkmart.workspace import materialize, scratch_folder
 
 SESSION = declare(
     id=BIGINT,
@@ -27,17 +28,19 @@ SESSION = declare(
     first_record_id=BIGINT,
 )
 
+_VEHICLE_DAY = ("id", "day")
+
 
 def session_table(spark: SparkSession, path: str) -> RevisedTable:
-    return RevisedTable(spark, path, SESSION, keys=["id", "start_ms"])
+    return RevisedTable(spark, path, extend(SESSION, day=BIGINT), [*_VEHICLE_DAY, "start_ms"], partition_by=["day"])
 
 
-def _combine(spans: DataFrame, group: Column) -> DataFrame:
-    """One ``SESSION`` row for each vehicle's spans with the same value of ``group``."""
+def _combine(spans: DataFrame, *group: Column | str) -> DataFrame:
+    """One ``SESSION`` row for each ``group`` of a vehicle's spans, with its first ``day``."""
     beginning = F.min(F.struct("start_ms", "first_record_id", "first_route_id")).alias("beginning")
     end = F.max("end_ms").alias("end_ms")
-    combined = spans.groupBy("id", group).agg(beginning, end, *totals("report_count", "stale_count"))
-    return combined.select("*", "beginning.*").select(*SESSION.names)
+    combined = spans.groupBy(*group).agg(beginning, end, *totals("report_count", "stale_count"))
+    return combined.select("*", "beginning.*").select(*SESSION.names, epoch_day("start_ms").alias("day"))
 
 
 def to_spans(status: DataFrame) -> DataFrame:
@@ -55,38 +58,30 @@ def to_spans(status: DataFrame) -> DataFrame:
         is_stale().cast("int").alias("stale_count"),
         F.col("record_id").alias("first_record_id"),
     )
-    return _combine(single_reports, quotient("start_ms", MAX_SILENCE_MS))
+    return _combine(single_reports, "id", quotient("start_ms", MAX_SILENCE_MS))
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Join each vehicle's spans that overlap or have no silence between them."""
-    in_order = Window.partitionBy("id").orderBy("start_ms", "end_ms")
+def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
+    """Join the spans with equal ``keys`` that overlap or have no silence between them."""
+    in_order = Window.partitionBy(*keys).orderBy("start_ms", "end_ms")
     reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_silence = F.col("start_ms") - reached > MAX_SILENCE_MS
-    return _combine(spans.withColumn("silences", F.count_if(follows_silence).over(in_order)), F.col("silences"))
-
-
-def _sessions_near(sessions: RevisedTable, spans: DataFrame) -> DataFrame:
-    """The stored sessions that end late enough to touch their vehicle's new spans. A session only ever grows."""
-    reach = spans.groupBy("id").agg((F.min("start_ms") - MAX_SILENCE_MS).alias("since_ms"))
-    earliest_ms = reach.agg(F.min("since_ms")).first()[0]
+    numbered = spans.withColumn("silences", F.count_if(follows_silence).over(in_order))
+    return _combine(numbered, *keys, "silences")
 
-    def narrow(stored: DataFrame) -> DataFrame:
-        recent = stored.where(F.col("end_ms") >= F.lit(earliest_ms))
-        return recent.join(reach, "id").where(F.col("end_ms") >= F.col("since_ms")).drop("since_ms")
 
-    return sessions.read(narrow)
+def read_sessions(sessions: RevisedTable) -> DataFrame:
+    """The whole sessions of a ``session_table``."""
+    return merge_spans(sessions.read(), "id").drop("first_record_id", "day")
 
 
 def start_sessions(status: DataFrame, sessions: RevisedTable, run: Run) -> StreamingQuery:
     """Keep a ``session_table`` current, each vehicle's open session included."""
 
     def extend_sessions(batch: DataFrame, token: str) -> None:
-        if sessions.stored.is_empty():
-            sessions.merge(merge_spans(to_spans(batch)), token)
-            return
-        with cached(to_spans(batch)) as spans, cached(_sessions_near(sessions, spans)) as touched:
-            sessions.replace(touched, merge_spans(touched.unionByName(spans)), token)
+        spans = materialize(to_spans(batch))
+        touched = materialize(sessions.read_keys(spans, _VEHICLE_DAY))
+        sessions.replace(touched, merge_spans(touched.unionByName(spans), *_VEHICLE_DAY), token)
 
     needed = status.select("record_id", "id", "route_id", "secs_since_report", "event_time")
     return run.start(needed, "vehicle-sessions", extend_sessions)
@@ -98,4 +93,4 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str, folder: str | No
     sessions = session_table(spark, f"{folder}/sessions")
     status = stream_table(spark, data_dir, "bus_status")
     start_sessions(status, sessions, Run.under(folder)).awaitTermination()
-    return sessions.read().drop("first_record_id")
+    return read_sessions(sessions)

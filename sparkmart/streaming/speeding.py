@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkmart.functions.dates import MINUTE_MS
+from sparkmart.functions.dates import MINUTE_MS, epoch_day
 from sparkmart.operators.graph import follow_to_root
 from sparkmart.operators.timelines import Lookback
 from sparkmart.plans.fleet.reports import MAX_KPH, has_time
@@ -13,7 +13,7 @@ from sparkmart.sinks.incremental import AppendTable
 from sparkmart.sinks.revised import RevisedTable
 from sparkmart.sources.tables import stream_table
 from sparkmart.streaming.runner import Run
-from sparkmart.workspace import materialize, scratch_folder
+from sparkmart.workspace import materialize, materialize_counting, scratch_folder
 
 SPEED_LIMIT_KPH = 50
 QUIET_MS = 10 * MINUTE_MS
@@ -21,6 +21,8 @@ QUIET_MS = 10 * MINUTE_MS
 OFFENCE = declare(record_id=BIGINT, id=BIGINT, route_id=BIGINT, event_time=BIGINT, kph=INT)
 ALERT = extend(OFFENCE, suppressed=BIGINT)
 
+_VEHICLE_DAY = ["id", "day"]
+
 
 def raise_alerts(offences: DataFrame) -> DataFrame:
     """The offences that come at least a quiet period after the vehicle's last alert, and how many each suppresses.
@@ -62,30 +64,48 @@ def _jumps_back(moments: DataFrame) -> DataFrame:
 
 
 class AlertTables:
-    """All ``offences`` so far, and the ``alerts`` that they raise, under one folder."""
+    """All ``offences`` so far, and the ``alerts`` that they raise, both partitioned by day, under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.offences = AppendTable(spark, f"{folder}/offences", OFFENCE)
-        self.alerts = RevisedTable(spark, f"{folder}/alerts", ALERT, keys=["record_id"])
+        by_day, alert_key = {"partition_by": ["day"]}, [*_VEHICLE_DAY, "record_id"]
+        self.offences = AppendTable(spark, f"{folder}/offences", extend(OFFENCE, day=BIGINT), **by_day)
+        self.alerts = RevisedTable(spark, f"{folder}/alerts", extend(ALERT, day=BIGINT), alert_key, **by_day)
 
     def add(self, batch: DataFrame, token: str) -> None:
-        """Store new offences, and redo each affected vehicle's alerts from the first one that they can change."""
+        """Store new offences, and redo the alerts of only those vehicles and days that they can change."""
         if self.alerts.stored.has(token):
             return
-        self.offences.write(batch, token)
-        if self.alerts.stored.is_empty():
-            self.alerts.merge(raise_alerts(self.offences.read()), token)
-            return
+        self.offences.write(_with_day(batch), token)
+        days, offences = self._affected(self.offences.read_write(token))
+
+        # An alert of an unaffected day stands, and may cover the first offences of the day after.
+        eves = days.withColumn("day", F.col("day") - 1).join(days, _VEHICLE_DAY, "left_anti")
+        standing = self.alerts.read_keys(eves, _VEHICLE_DAY).groupBy("id", (F.col("day") + 1).alias("day"))
+        quiet = standing.agg(F.max("event_time").alias("alert_ms"))
+        is_uncovered = F.isnull("alert_ms") | (F.col("event_time") - F.col("alert_ms") >= QUIET_MS)
+        replayed = offences.join(quiet, _VEHICLE_DAY, "left").where(is_uncovered)
+        self.alerts.replace(self.alerts.read_keys(days, _VEHICLE_DAY), _with_day(raise_alerts(replayed)), token)
+
+    def _affected(self, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The vehicles and days that ``new`` offences can change, and all their offences.
+
+        A change reaches back one quiet period, and on across every midnight that an offence comes that close to.
+        """
+        days = materialize(_days_of(new, -QUIET_MS).union(_days_of(new, QUIET_MS)).distinct())
+        while True:
+            offences = materialize(self.offences.read_matching(days, _VEHICLE_DAY))
+            later, found = materialize_counting(_days_of(offences, QUIET_MS).subtract(days))
+            if not found:
+                return days, offences
+            days = materialize(days.union(later))
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", epoch_day("event_time"))
 
-        time = F.col("event_time")
-        arrivals = self.offences.read_write(token).groupBy("id").agg(F.min(time).alias("new_ms"))
-        is_recent = time > F.lit(arrivals.agg(F.min("new_ms") - QUIET_MS).first()[0]).cast("long")
-        recent_alerts = self.alerts.read(lambda stored: stored.where(is_recent))
-        revised = materialize(recent_alerts.join(arrivals, "id").where(time > F.col("new_ms") - QUIET_MS))
 
-        starts = arrivals.union(revised.select("id", time)).groupBy("id").agg(F.min("new_ms").alias("since_ms"))
-        replayed = self.offences.read().where(is_recent).join(starts, "id").where(time >= F.col("since_ms"))
-        self.alerts.replace(revised, raise_alerts(replayed), token)
+def _days_of(offences: DataFrame, shift_ms: int) -> DataFrame:
+    return offences.select("id", epoch_day(F.try_add("event_time", F.lit(shift_ms))).alias("day"))
 
 
 def start_alerts(status: DataFrame, tables: AlertTables, run: Run) -> StreamingQuery:
@@ -99,4 +119,4 @@ def stream_speeding_alerts(spark: SparkSession, data_dir: str, folder: str | Non
     folder = folder or scratch_folder(spark, "speeding-alerts")
     tables = AlertTables(spark, folder)
     start_alerts(stream_table(spark, data_dir, "bus_status"), tables, Run.under(folder)).awaitTermination()
-    return tables.alerts.read()
+    return tables.alerts.read().drop("day")

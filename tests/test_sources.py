@@ -4,20 +4,21 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmart.schemas import CALENDAR, INVENTORY
+from sparkmart.schemas import CALENDAR, INVENTORY, PRODUCT
 from sparkmart.sources.feeds import parse_lines, scan_untyped
 from sparkmart.sources.landing import list_landing, read_landed_lines
 from sparkmart.sources.messages import (
     from_topic_records,
     message_outcome,
-    parse_like_sample,
     parse_messages,
+    sampled_image,
     topic_options,
 )
 from sparkmart.sources.polls import convert_polls
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.tables import read_table, stream_files
 from sparkmart.sql_definitions import sql_definition
 from sparkmart.streaming.poll_ingest import poll_records
+from sparkmart.streaming.runner import Run
 from tests.builders import (
     DAY,
     MORNING,
@@ -48,12 +49,18 @@ def test_each_line_gets_its_outcome_and_the_leftmost_bad_column(spark):
         "2023-07-30,1,2,3.5,,0,,true,,": ("field_count", None),
         '2023-07-30,1,2,3.5,,0,,true,"': ("field_count", None),
         "2023-07-30,1,2,n/a,,0,,maybe,": ("bad_value", "inventory_on_hand_qty"),
+        '2023-07-30,1,1,"5"x,0,0,0,false,': ("bad_value", "inventory_on_hand_qty"),
         header("inventory"): ("bad_value", "cal_dt"),
     }
     parsed = parse_lines(table(spark, "feed_lines", feed_lines("f", "skipped", *expected)), INVENTORY)
     assert {row.line_text: (row.outcome, row.bad_column) for row in parsed.collect()} == expected
 
 
+def test_quotes_that_close_inside_a_text_are_part_of_it(spark):
+    lines = table(spark, "feed_lines", feed_lines("f", "skipped", '1,Tea "Gold" 5' + "," * 9))
+    assert bag(parse_lines(lines, PRODUCT), "outcome", "prod_name") == {("loaded", 'Tea "Gold" 5'): 1}
+
+
 def test_a_calendar_line_needs_its_date(spark):
     parsed = parse_lines(table(spark, "feed_lines", feed_lines("f", "skipped", "," * 10)), CALENDAR)
     assert bag(parsed, "outcome", "bad_column") == bag([("bad_value", "cal_dt")])
@@ -87,10 +94,20 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, settings):
     assert found == bag(row.values() for row in expected)
 
 
-def test_one_small_file_of_raw_text_is_parsed_by_several_tasks(spark, tmp_path):
-    write_table(tmp_path, "feed_lines", feed_lines("f", *(f"{number**5:x}" for number in range(20_000))))
-    tasks = read_table(spark, str(tmp_path), "feed_lines").select(F.spark_partition_id()).distinct().count()
-    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+def test_a_stream_defined_on_little_data_spreads_a_later_batch_over_all_its_splits(spark, tmp_path, settings):
+    def land(name):
+        write_table(tmp_path / "landed", "feed_lines", feed_lines(name, *(f"{no**5:x}" for no in range(10_000))), name)
+
+    def count_tasks(batch, token):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    land("first")
+    stream, tasks = stream_files(spark, str(tmp_path / "landed"), "feed_lines"), []
+    for number in range(19):
+        land(str(number))
+    Run.under(str(tmp_path)).start(stream, "spread", count_tasks).awaitTermination()
+    assert tasks == [20]
 
 
 def test_only_a_complete_json_object_is_a_message(spark):
@@ -127,11 +144,13 @@ def test_a_wrongly_typed_field_is_null_and_leaves_the_others_intact(spark):
 
 
 def test_a_sample_message_decides_names_and_types(spark, tmp_path):
-    (tmp_path / "sample.json").write_text(json.dumps(envelope("c", {"seats": 40, "depot": None})))
-    stream = messages(envelope("u", {"seats": 55, "depot": 3, "doors": 2}), envelope("d"), "junk")
-    found = parse_like_sample(table(spark, "bus_changes", stream), str(tmp_path / "sample.json"))
-    assert found.dtypes == [("depot", "string"), ("seats", "bigint")]
-    assert bag(found) == {("3", 55): 1, (None, None): 2}
+    key = {"record_id": 1, "route_id": 2, "event_time": 3}
+    (tmp_path / "sample.json").write_text(json.dumps(envelope("c", key | {"load": 0.5, "depot": None}), indent=2))
+    values = [{"load": 1, "depot": 3, "doors": 2}, {"load": "full", "depot": 3.5}, {"depot": "east"}]
+    stream = table(spark, "bus_changes", messages(*(envelope("u", key | value) for value in values), "junk"))
+    found = parse_messages(stream, sampled_image(spark, str(tmp_path / "sample.json"))).select("after.*")
+    assert found.drop("record_id", "event_time").schema.toDDL() == "depot STRING,load DOUBLE,routeId BIGINT"
+    assert bag(found, "depot", "load") == {("3", 1.0): 1, ("east", None): 1, (None, None): 2}
 
 
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark, small_tables):
