@@ -145,6 +145,10 @@ BUS_CHANGES = declare(
 
 BUS_POLLS = declare(poll_id=BIGINT, route_id=BIGINT, fetched_at=TIMESTAMP, status_code=INT, body=TEXT)
 
+BUS_STOPS = declare(
+    stop_id=BIGINT, route_id=BIGINT, direction_id=TEXT, stop_seq=INT, stop_name=TEXT, lat=DOUBLE, lon=DOUBLE
+)
+
 TABLES = {
     **{f"retail_{feed}": schema for feed, schema in FEEDS.items()},
     "feed_lines": FEED_LINES,
@@ -152,4 +156,5 @@ TABLES = {
     "bus_status": BUS_STATUS,
     "bus_changes": BUS_CHANGES,
     "bus_polls": BUS_POLLS,
+    "bus_stops": BUS_STOPS,
 }

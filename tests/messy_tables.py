@@ -1,4 +1,4 @@
-"""Ten small input tables that are far dirtier than real ones. All content, damage included, is made up for the tests.
+"""Small input tables that are far dirtier than real ones. All content, damage included, is made up for the tests.
 
 They hold nulls wherever a null is allowed, repeated rows and keys, and keys with a third of all rows.
 """
@@ -26,6 +26,7 @@ def write_messy_tables(folder: Path, seed: int = 7) -> None:
         "bus_status": status,
         "bus_changes": _bus_changes(random, status),
         "bus_polls": _bus_polls(random),
+        "bus_stops": _bus_stops(),
     }
     for name, rows in tables.items():
         builders.write_table(folder, name, random.sample(rows, len(rows)))
@@ -209,3 +210,16 @@ def _bus_polls(random: Random) -> list[dict]:
         }
         rows.append(builders.poll(poll_id, random.choice([records] * 10 + odd_bodies), **values))
     return rows
+
+
+def _bus_stops() -> list[dict]:
+    """Lines that bend, with two stops at one spot; a line of one stop; and no line at all for one route."""
+    places = [(45.0004, 9.0), (45.001, 9.001), (45.001, 9.001), (45.006, 9.002), (45.0108, 9.0)]
+    stops = [
+        {"route_id": route, "direction_id": direction, "stop_seq": step * no, "lat": lat + route / 100, "lon": lon}
+        for route in range(3)
+        for direction, step in (("north", 3), ("south", -1))
+        for no, (lat, lon) in enumerate(places)
+    ]
+    stops.append({"route_id": 9, "direction_id": "north", "stop_seq": 1, "lat": 45.0105, "lon": 9.0005})
+    return [stop | {"stop_id": 100 - no} for no, stop in enumerate(stops)]
