@@ -1,6 +1,7 @@
 """Run the retail batch jobs, the fleet streams and the ready-made queries."""
 
 import argparse
+import glob
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -14,10 +15,13 @@ from sparkmart.functions.dates import parse_date
 from sparkmart.jobs.daily_run import RunFolders, process_landed_lines, run_retail_day
 from sparkmart.jobs.export import export_snapshots, restore_snapshots
 from sparkmart.jobs.gate import FeedsMissingError, gate_folders
-from sparkmart.jobs.load import load_warehouse
+from sparkmart.jobs.load import ABORTED, ABSENT, load_named_file, load_warehouse, newest_aborted
 from sparkmart.jobs.metrics import METRIC_FEEDS, backfill, daily_totals
+from sparkmart.schemas import FEEDS
 from sparkmart.session import build_session
 from sparkmart.sinks.dated import DatedTable, preview
+from sparkmart.sinks.jdbc import CONNECTIONS
+from sparkmart.sinks.publication import publish_changes
 from sparkmart.sinks.status_tables import status_mirror
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.landing import read_landed_lines
@@ -25,21 +29,38 @@ from sparkmart.sources.messages import message_stream
 from sparkmart.sources.tables import read_retail, read_table, stream_files
 from sparkmart.streaming.poll_ingest import failure_log, start_ingest, status_table
 from sparkmart.streaming.runner import Run
+from sparkmart.streaming.tracking import run_tracking
 from sparkmart.streaming.upsert import UpsertTables, load_mirror, start_mirror, start_upsert
+from sparkmart.workspace import short_lived_intermediates
 
 # The exit status when files have not landed yet, so that a scheduler can tell "try later" from a failure.
 FEEDS_MISSING = 75
 
+# The exit status when a file was refused for a malformed line, so that its table is not up to date.
+FILE_ABORTED = 65
+
 # Credentials come from the environment, because arguments show in process listings.
 JDBC_CREDENTIALS = {"user": "SPARKMART_JDBC_USER", "password": "SPARKMART_JDBC_PASSWORD"}
 
 Arguments = argparse.Namespace
 
 
-def load(spark: SparkSession, args: Arguments) -> None:
+def load(spark: SparkSession, args: Arguments) -> int:
     """Load the landed CSV files into the five warehouse tables."""
     report = load_warehouse(read_landed_lines(spark, args.landing), Warehouse(spark, args.warehouse, args.database))
     preview(report.orderBy(F.desc("is_current"), F.desc("file_name")))
+    if aborted := newest_aborted(report):
+        print(f"Not loaded for malformed lines: {', '.join(aborted)}.", file=sys.stderr)
+        print("The texts of an 'export' may hold line breaks; read such files with 'restore'.", file=sys.stderr)
+    return FILE_ABORTED if aborted else 0
+
+
+def load_file(spark: SparkSession, args: Arguments) -> int:
+    """Append one landed file, whatever its name, to a warehouse table: whole and once, or not at all."""
+    lines = read_landed_lines(spark, args.landing, glob.escape(args.file))
+    status = load_named_file(lines, args.file, Warehouse(spark, args.warehouse, args.database), args.feed)
+    print(f"{args.file}: {status}")
+    return {ABORTED: FILE_ABORTED, ABSENT: FEEDS_MISSING}.get(status, 0)
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -81,14 +102,26 @@ def backfill_totals(spark: SparkSession, args: Arguments) -> None:
 def ingest_polls(spark: SparkSession, args: Arguments) -> None:
     """Stream landed responses of the position service into a relational table."""
     credentials = {name: os.environ[variable] for name, variable in JDBC_CREDENTIALS.items() if variable in os.environ}
-    table = status_table(spark, args.jdbc_url, args.jdbc_table, **dict(args.jdbc_set), **credentials)
+    table = status_table(spark, args.jdbc_url, args.jdbc_table, args.connections, **dict(args.jdbc_set), **credentials)
     polls, failures = stream_files(spark, args.source, "bus_polls"), failure_log(spark, args.failures)
     start_ingest(polls, table, failures, Run(args.checkpoint, args.every)).awaitTermination()
 
 
 def upsert(spark: SparkSession, args: Arguments) -> None:
     """Stream change messages into a table partitioned by route."""
-    start_upsert(spark, args.source, args.table, Run(args.checkpoint, args.every), args.from_latest).awaitTermination()
+    run = Run(args.checkpoint, args.every)
+    start_upsert(spark, args.source, args.table, run, args.from_latest, args.sample, args.publish).awaitTermination()
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Bring a plain, route-partitioned Parquet copy of the upserted table up to date."""
+    publish_changes(UpsertTables(spark, args.table).status, args.publication)
+
+
+def track(spark: SparkSession, args: Arguments) -> None:
+    """Run the whole bus flow, from landed responses through change messages into the upserted table."""
+    status = read_table(spark, args.data, "bus_status")
+    run_tracking(status, args.source, args.messages, args.table, Run(args.checkpoint, args.every))
 
 
 def mirror(spark: SparkSession, args: Arguments) -> None:
@@ -99,10 +132,12 @@ def mirror(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold a stopped upsert's table into one folder, and print the folders that may now be expired."""
-    status = UpsertTables(spark, args.table).status
-    status.compact()
-    print(*status.unused_folders(), sep="\n")
+    """Fold each of a stopped upsert's tables into one folder, and print the folders that may now be expired."""
+    tables = UpsertTables(spark, args.table)
+    for table in (tables.status, tables.quarantine, tables.intake):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -126,6 +161,8 @@ def _parse_like(default: object, text: str) -> object:
     if isinstance(default, datetime):
         moment = datetime.fromisoformat(text)
         return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    if isinstance(default, tuple):
+        return tuple(text.split(","))
     return parse_date(text) if isinstance(default, date) else text
 
 
@@ -163,11 +200,14 @@ def _options() -> dict[str, dict]:
         "name": {"choices": catalog.ready_made_queries(), "metavar": "NAME", "help": "see the command 'list'"},
         "statement": {"help": "a Spark SQL query"},
         "--checkpoint": _location("the stream's progress; starting again with the same one resumes it"),
+        "--connections": {"type": int, "default": CONNECTIONS, "help": "how many tasks use the database at once"},
         "--data": _location("the folder of the input tables"),
         "--database": {"help": "also register the tables in this database of the catalog"},
         "--date": _date("the run date"),
         "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '2 minutes'; else stop when caught up"},
         "--failures": _location("the log of failed polls and rejected records"),
+        "--feed": {"required": True, "choices": FEEDS, "help": "the table to append to"},
+        "--file": {"required": True, "metavar": "NAME", "help": "the file's name in the landing folder"},
         "--first": _date("the first run date"),
         "--from-latest": {"action": "store_true", "help": "on the very first start, skip what is there already"},
         "--jdbc-set": _settings("a further connection property or option of Spark's JDBC source"),
@@ -175,8 +215,12 @@ def _options() -> dict[str, dict]:
         "--jdbc-url": {"required": True, "help": f"credentials are read from {', '.join(JDBC_CREDENTIALS.values())}"},
         "--landing": _location("the folder of the <feed>_<date>.csv files"),
         "--last": _date("the last run date"),
+        "--messages": _location("the folder for the change messages"),
         "--outbox": _location("the table of run requests and alerts"),
         "--output": _location("the result table, with one partition per run date"),
+        "--publication": _location("the folder of the plain Parquet copy"),
+        "--publish": {"metavar": "PATH", "help": "after every batch, bring a plain Parquet copy here up to date"},
+        "--sample": {"metavar": "PATH", "help": "a JSON file with one message, whose fields are the table's columns"},
         "--save": {"metavar": "PATH", "help": "write Parquet to this new folder instead of showing the first rows"},
         "--set": _settings("a parameter of the query"),
         "--source": _location("a folder of Parquet files; for change messages also kafka://<host:port,...>/<topic>"),
@@ -187,16 +231,19 @@ def _options() -> dict[str, dict]:
     }
 
 
-COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
+COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
     load: "--landing --warehouse --database",
+    load_file: "--landing --file --feed --warehouse --database",
     export: "--warehouse --landing --date",
     restore: "--landing --warehouse --database --date",
     gate: "--landing --outbox --today",
     metrics: "--landing --outbox --staging --output --date",
     daily: "--warehouse --landing --outbox --output --date",
     backfill_totals: "--warehouse --output --first --last",
-    ingest_polls: "--source --jdbc-url --jdbc-table --jdbc-set --failures --checkpoint --every",
-    upsert: "--source --table --checkpoint --every --from-latest",
+    ingest_polls: "--source --jdbc-url --jdbc-table --jdbc-set --connections --failures --checkpoint --every",
+    upsert: "--source --table --checkpoint --every --from-latest --sample --publish",
+    publish: "--table --publication",
+    track: "--source --data --messages --table --checkpoint --every",
     mirror: "--source --data --table --checkpoint --every",
     compact: "--table",
     query: "name --data --set --save",
@@ -219,14 +266,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status. Its intermediate results are removed when it ends."""
     args = build_parser().parse_args(argv)
     if args.run is None:
         _list_queries()
         return 0
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with short_lived_intermediates(spark):
+            return args.run(spark, args) or 0
     except FeedsMissingError as error:
         print(error, file=sys.stderr)
         return FEEDS_MISSING
-    return 0

@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkmart.schemas import BOOLEAN, BUS_STATUS, extend
 from sparkmart.sinks.incremental import KeyedTable
-from sparkmart.sources.messages import EVENT_ORDER, LOG_ORDER, LOG_POSITION, ROW_KEY
+from sparkmart.sources.messages import EVENT_ORDER, LOG_ORDER, LOG_POSITION, route_column
 
 LOGGED_STATUS = extend(BUS_STATUS, **LOG_POSITION)
 
 
-def status_by_route(spark: SparkSession, path: str) -> KeyedTable:
+def status_by_route(spark: SparkSession, path: str, image: StructType = BUS_STATUS) -> KeyedTable:
     """The row with the greatest event time per route and record, partitioned by route."""
-    return KeyedTable(
-        spark, path, LOGGED_STATUS, keys=ROW_KEY, order=EVENT_ORDER, partition_by=["route_id"], cluster_by=["record_id"]
-    )
+    route, schema = route_column(image), extend(image, **LOG_POSITION)
+    layout = {"partition_by": [route], "cluster_by": ["record_id"]}
+    return KeyedTable(spark, path, schema, keys=[route, "record_id"], order=EVENT_ORDER, **layout)
 
 
 def status_mirror(spark: SparkSession, path: str) -> KeyedTable:

@@ -11,21 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkmart.concurrency import run_together
 from sparkmart.schemas import BIGINT, INT, TEXT, declare
 from sparkmart.sinks.incremental import AppendTable
-from sparkmart.sinks.jdbc import JdbcTable
+from sparkmart.sinks.jdbc import CONNECTIONS, JdbcTable
 from sparkmart.sources.polls import POLLED_STATUS, RECORD_KEY, convert_polls
 from sparkmart.sources.tables import read_table, stream_table
 from sparkmart.streaming.runner import Run, cached
 from sparkmart.workspace import scratch_folder
 
 DATABASE_URL_SETTING = "spark.sparkmart.jdbc.url"
+CONNECTIONS_SETTING = "spark.sparkmart.jdbc.connections"
 
 # ``element_no`` is null where a whole poll failed.
 FAILURE = declare(poll_id=BIGINT, element_no=INT, failure=TEXT)
 
 
-def status_table(spark: SparkSession, url: str, name: str = "bus_status", **properties: str) -> JdbcTable:
-    """The table of polled positions in the database at ``url``."""
-    return JdbcTable(spark, url, name, POLLED_STATUS, RECORD_KEY, properties)
+def status_table(
+    spark: SparkSession, url: str, name: str = "bus_status", connections: int = CONNECTIONS, **properties: str
+) -> JdbcTable:
+    """The table of polled positions in the database at ``url``, read and written by up to ``connections`` tasks."""
+    return JdbcTable(spark, url, name, POLLED_STATUS, RECORD_KEY, properties, connections)
 
 
 def failure_log(spark: SparkSession, path: str) -> AppendTable:
@@ -62,10 +65,12 @@ def bus_poll_ingest(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Stream all polls into a table named after ``folder``, and return it as read back.
 
     The table is created in the database that ``spark.sparkmart.jdbc.url`` names, or else in an embedded one.
+    ``spark.sparkmart.jdbc.connections`` sets how many tasks use it at once.
     """
     folder = folder or scratch_folder(spark, "poll-ingest")
     url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database(spark, f"{folder}/database")
-    table = status_table(spark, url, f"bus_status_{crc32(folder.encode()):08x}")
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
+    table = status_table(spark, url, f"bus_status_{crc32(folder.encode()):08x}", connections)
     polls, failures = stream_table(spark, data_dir, "bus_polls"), failure_log(spark, f"{folder}/failures")
     start_ingest(polls, table, failures, Run.under(folder)).awaitTermination()
     return table.read()

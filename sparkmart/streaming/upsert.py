@@ -1,16 +1,20 @@
 """Apply the change stream to stored tables."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from sparkmart import files
 from sparkmart.concurrency import run_together
 from sparkmart.plans.changes.log import vehicle_positions
 from sparkmart.schemas import BIGINT, BUS_STATUS, declare
 from sparkmart.sinks.incremental import KeyedTable, TotalsTable
+from sparkmart.sinks.publication import publish_changes
 from sparkmart.sinks.status_tables import status_by_route, status_mirror, vehicle_board, without_log_position
 from sparkmart.sources.messages import (
     after_images,
@@ -18,7 +22,9 @@ from sparkmart.sources.messages import (
     is_topic,
     message_stream,
     parse_messages,
+    route_column,
     row_changes,
+    sampled_image,
 )
 from sparkmart.sources.tables import read_table, stream_table, table_path
 from sparkmart.streaming.routing import quarantine_table, route_messages
@@ -34,24 +40,39 @@ class UpsertTables:
     """What the upsert job keeps under one folder.
 
     Attributes:
+        image: the columns of a row: those given, or else those that the table was last started with.
         status: the upserted rows, partitioned by route.
         quarantine: the messages without a usable key, bytes unchanged.
         intake: how many usable messages each route has had, to reconcile with the sender.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.status = status_by_route(spark, f"{folder}/status")
+    def __init__(self, spark: SparkSession, folder: str, image: StructType | None = None):
+        self.image = _settle_image(spark, f"{folder}/columns", image)
+        self.status = status_by_route(spark, f"{folder}/status", self.image)
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
         self.intake = TotalsTable(spark, f"{folder}/intake", INTAKE, keys=["route_id"], combine={"messages": F.sum})
 
     def summarize_routes(self) -> DataFrame:
         """Per route as of now: ``messages`` taken in so far, ``table_rows``, ``sum_kph`` and ``max_event_time``."""
-        stored = self.status.read().groupBy("route_id").agg(
+        routes = self.status.read().groupBy(F.col(route_column(self.image)).alias("route_id"))
+        stored = routes.agg(
             F.count("*").alias("table_rows"), F.sum("kph").alias("sum_kph"), F.max("event_time").alias("max_event_time")
         )
         return self.intake.read().join(stored, "route_id")
 
 
+def _settle_image(spark: SparkSession, folder: str, image: StructType | None) -> StructType:
+    """Keep each version of a table's columns. It may gain some, but losing or retyping one would harm stored rows."""
+    recorded = [files.read_text(spark, f"{folder}/{name}") for name in files.list_names(spark, folder)]
+    stored = next((StructType.fromJson(json.loads(text)) for text in reversed(recorded) if text), None)
+    if image is None or image == stored:
+        return stored or BUS_STATUS
+    if harmed := [column.simpleString() for column in stored or () if column not in image.fields]:
+        raise ValueError(f"The table's columns can only be added to, but these would change: {', '.join(harmed)}.")
+    files.write_text(spark, f"{folder}/{len(recorded):06d}.json", image.json())
+    return image
+
+
 def report_runs(summaries: Sequence[DataFrame]) -> DataFrame:
     """From ``summarize_routes`` after each run of a new table to one report, with what each run alone has read."""
     numbered = (summary.withColumn("run_no", F.lit(run_no)) for run_no, summary in enumerate(summaries, start=1))
@@ -66,28 +87,45 @@ def report_runs(summaries: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def start_upsert(spark: SparkSession, source: str, folder: str, run: Run, from_latest: bool = False) -> StreamingQuery:
+def start_upsert(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    run: Run,
+    from_latest: bool = False,
+    sample: str | None = None,
+    publication: str | None = None,
+) -> StreamingQuery:
     """Upsert the after images of the messages at ``source`` into the ``UpsertTables`` under ``folder``.
 
     The operation is not consulted: deletes change nothing, and a record that changes route stays under both.
-    With ``from_latest``, the very first start skips the messages that are already there; later starts resume.
+
+    Args:
+        from_latest: the very first start skips the messages that are already there; later starts resume.
+        sample: a JSON file with a message whose fields are the table's columns, in place of those of ``bus_status``.
+            Starting again with a richer sample adds columns, which are null in the rows stored before.
+        publication: a folder that is kept up to date, after every batch, as plain Parquet partitioned by route.
     """
-    tables = UpsertTables(spark, folder)
+    image = sampled_image(spark, sample) if sample else BUS_STATUS
+    tables, is_usable = UpsertTables(spark, folder, image), has_row_key(image)
     messages = message_stream(spark, source, from_latest)
     if from_latest and not is_topic(source):
         skip_backlog(messages, run.checkpoint)
 
     def upsert(batch: DataFrame, token: str) -> None:
         with cached(batch):
-            images = after_images(batch)
+            images = after_images(batch, image)
+            taken_in = images.select(route_column(image), F.lit(1)).toDF(*INTAKE.names)
             writes = [
                 lambda: tables.status.write(images, token),
-                lambda: tables.quarantine.write(batch.where(~has_row_key()), token),
-                lambda: tables.intake.write(images.withColumn("messages", F.lit(1)), token),
+                lambda: tables.quarantine.write(batch.where(~is_usable), token),
+                lambda: tables.intake.write(taken_in, token),
             ]
             run_together(spark, writes)
+        if publication:
+            publish_changes(tables.status, publication)
 
-    return run.start(route_messages(messages, accept=has_row_key()), "bus-status-upsert", upsert)
+    return run.start(route_messages(messages, is_usable, image), "bus-status-upsert", upsert)
 
 
 def load_mirror(mirror: KeyedTable, status: DataFrame) -> None:

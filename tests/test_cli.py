@@ -6,13 +6,15 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from sparkmart.cli import FEEDS_MISSING, main
+from sparkmart import files
+from sparkmart.cli import FEEDS_MISSING, FILE_ABORTED, main
 from sparkmart.jobs.export import as_of
 from sparkmart.schemas import FEEDS
 from sparkmart.sinks.status_tables import status_mirror
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.streaming.poll_ingest import embedded_database, status_table
 from sparkmart.streaming.upsert import UpsertTables, read_mirror
+from sparkmart.workspace import shared_folder
 from tests.builders import (
     DAY,
     bag,
@@ -66,6 +68,29 @@ def test_delivered_files_are_gated_loaded_and_turned_into_metrics(run, tmp_path,
     assert pq.read_table(tmp_path / "save").to_pylist() == [{"n": 2}]
 
 
+def test_a_refused_file_shows_in_the_exit_status_and_no_intermediates_stay(spark, run, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/sales [b].csv").write_text(f"{header('sales')}\n{csv_line('sales', sale())}\n")
+    (tmp_path / f"landing/sales_{DAY}.csv").write_text(f"{header('sales')}\ntoo,short\n")
+    before = files.list_names(spark, shared_folder(spark))
+
+    assert run("load --landing@ --warehouse@") == FILE_ABORTED
+    assert f"sales_{DAY}.csv" in capsys.readouterr().err
+    names = ("sales [b].csv", f"sales_{DAY}.csv", "absent.csv")
+    statuses = [run("load-file --landing@ --warehouse@ --feed sales --file", name) for name in names]
+    assert statuses == [0, FILE_ABORTED, FEEDS_MISSING]
+    assert Warehouse(spark, f"{tmp_path}/warehouse").read("sales").count() == 1
+    assert run("query metrics_sorted_export", f"--data={tmp_path}/warehouse") == 0
+    assert files.list_names(spark, shared_folder(spark)) == before
+
+
+def test_polls_are_tracked_into_the_table(spark, run, tmp_path):
+    write_table(tmp_path / "data", "bus_status", [report(41)])
+    write_table(tmp_path / "source", "bus_polls", [poll(1, [vehicle(), vehicle()])])
+    assert run("track --source@ --data@ --messages@ --table@ --checkpoint@") == 0
+    assert bag(UpsertTables(spark, f"{tmp_path}/table").status.read(), "record_id") == bag(zip([41, 42, 43]))
+
+
 def test_the_warehouse_is_exported_published_and_backfilled(run, tmp_path, small_tables):
     assert run(f"daily --landing@ --outbox@ --output@ --date {DAY} --warehouse", small_tables) == 0
     assert len(list((tmp_path / "landing").iterdir())) == len(FEEDS)
@@ -87,10 +112,13 @@ def test_the_change_stream_commands(spark, run, tmp_path, capsys):
     write_table(tmp_path / "data", "bus_status", [report(1)])
     for offset, change in enumerate([envelope("c", report(2)), envelope("d", before=report(2), pos=2)]):
         write_table(tmp_path / "source", "bus_changes", messages(change, first_offset=offset), str(offset))
-        assert run("upsert --source@ --table@ --checkpoint@") == 0
+        assert run("upsert --source@ --table@ --checkpoint@ --publish@") == 0
     assert run("compact --table@") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert len(capsys.readouterr().out.splitlines()) == 2 * len(["status", "quarantine", "intake"])
     assert bag(UpsertTables(spark, str(tmp_path / "table")).status.read(), "record_id") == {(2,): 1}
+    assert run("publish --table@ --publication@") == 0
+    for plain_copy in ("publish", "publication"):
+        assert pq.read_table(tmp_path / plain_copy)["record_id"].to_pylist() == [2]
 
     assert run("mirror --source@ --data@", f"--table={tmp_path}/mirror", f"--checkpoint={tmp_path}/progress") == 0
     assert bag(read_mirror(status_mirror(spark, f"{tmp_path}/mirror")), "record_id") == {(1,): 1}
@@ -99,7 +127,7 @@ def test_the_change_stream_commands(spark, run, tmp_path, capsys):
 def test_polls_are_ingested_into_the_named_database(spark, run, tmp_path):
     url = embedded_database(spark, str(tmp_path / "database"))
     write_table(tmp_path / "source", "bus_polls", [poll(1, [vehicle()])])
-    assert run("ingest-polls --source@ --failures@ --checkpoint@ --jdbc-url", url) == 0
+    assert run("ingest-polls --source@ --failures@ --checkpoint@ --connections 2 --jdbc-url", url) == 0
     assert bag(status_table(spark, url).read(), "id") == {(7,): 1}
 
 

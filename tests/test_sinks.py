@@ -2,6 +2,7 @@ import csv
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,12 +14,14 @@ from sparkmart.sinks.csv_export import export_csv, read_export
 from sparkmart.sinks.dated import DatedTable
 from sparkmart.sinks.incremental import AppendTable, KeyedTable, TotalsTable
 from sparkmart.sinks.jdbc import JdbcTable
+from sparkmart.sinks.publication import publish_changes
 from sparkmart.sinks.revised import RevisedTable
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.tables import small_table
 from sparkmart.streaming.poll_ingest import embedded_database
 from tests.builders import bag, frame, sale, table
 from tests.messy_tables import AWKWARD_TEXTS
+from tests.plans import checking_writes, physical_plan, rows_moved
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 ENTRY = declare(key=BIGINT, version=INT, value=TEXT)
@@ -64,6 +67,36 @@ def test_an_export_is_one_file_exactly_if_it_fits(spark, tmp_path):
     assert bag(read_export(spark, str(tmp_path), SALES)) == bag(sales)
 
 
+def test_an_export_scans_its_source_once_and_appears_when_it_is_whole(spark, tmp_path):
+    target, writes = tmp_path / "numbers.csv", []
+    with checking_writes(lambda rows: writes.append(("Range" in physical_plan(rows), target.exists()))):
+        export_csv(spark.range(12, numPartitions=4).where("id > 2"), str(target))
+    assert writes == [(True, False), (False, False)]
+    (only_part,) = parts(tmp_path)
+    assert (only_part.suffix, only_part.read_text().split("\n")) == (".csv", ["ID", *map(str, range(3, 12)), ""])
+
+
+def test_a_failed_rerun_keeps_the_earlier_rows(spark, tmp_path, entries, failing_entries):
+    def as_products(rows):
+        return table(spark, "retail_product", []).unionByName(rows.withColumnRenamed("value", "prod_name"), True)
+
+    dated, warehouse = DatedTable(spark, f"{tmp_path}/dated"), Warehouse(spark, str(tmp_path))
+    export = f"{tmp_path}/entries.csv"
+    sinks = [
+        (lambda rows: dated.publish(rows, "2023-07-30"), lambda: dated.read().select("value")),
+        (lambda rows: export_csv(rows, export), lambda: read_export(spark, export).select("value")),
+        (
+            lambda rows: warehouse.create_or_replace("product", as_products(rows)),
+            lambda: warehouse.read("product").select("prod_name"),
+        ),
+    ]
+    for write, read in sinks:
+        write(entries((1, 1, "old")))
+        with pytest.raises(SPARK_ERRORS):
+            write(failing_entries)
+        assert bag(read()) == {("old",): 1}
+
+
 def test_an_empty_export_still_has_its_header(spark, tmp_path):
     assert export_csv(table(spark, "retail_sales", []), str(tmp_path)) == 0
     untyped = read_export(spark, str(tmp_path))
@@ -126,6 +159,53 @@ def test_upserts_keep_the_greatest_version_through_compactions(spark, tmp_path,
     assert len(list(tmp_path.iterdir())) - len(keyed.unused_folders()) == 1
 
 
+def test_the_listing_stays_short_and_retired_tokens_are_remembered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_LIVE_COMMITS", 3)
+    monkeypatch.setattr(incremental, "RETAINED_WRITES", 2)
+    log, listed = AppendTable(spark, str(tmp_path), declare(id=BIGINT)), []
+    for number in [*range(20), 0]:
+        earlier_reader = log.read()
+        log.write(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        assert earlier_reader.count() == len(listed)
+        listed.append(len(list(tmp_path.iterdir())))
+    assert max(listed) <= 12 and bag(log.read()) == bag(zip(range(20)))
+    assert f"{tmp_path}/_retired" in log.unused_folders()
+
+
+def test_a_merged_read_scans_untouched_partitions_once(spark, tmp_path, entries):
+    keyed = KeyedTable(spark, str(tmp_path), ENTRY, keys=["value", "key"], order=["version"], partition_by=["value"])
+    keyed.write(entries((0, 1, None), *((key, 1, "quiet") for key in range(5000))))
+    keyed.write(entries((0, 2, None)))
+    scanned, shuffled = rows_moved(spark, keyed.read().collect)
+    assert 5000 < scanned < 5100 and shuffled < 100
+    assert bag(keyed.read().where("value IS NULL")) == {(0, 2, None): 1}
+
+
+def test_a_publication_is_plain_parquet_and_rewrites_only_what_changed(spark, tmp_path, entries, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_LIVE_COMMITS", 2)
+    keyed = KeyedTable(spark, f"{tmp_path}/table", ENTRY, keys=["key"], order=["version"], partition_by=["key"])
+    published = tmp_path / "published"
+
+    def publish():
+        before = set(parts(published))
+        publish_changes(keyed, str(published))
+        return {part.parent.name for part in set(parts(published)) - before}
+
+    def found():
+        return sorted(pq.read_table(published)["value"].to_pylist())
+
+    keyed.write(entries((1, 1, "a"), (2, 1, "b")))
+    assert publish() == {"key=1", "key=2"}
+    keyed.write(entries((2, 2, "c")))
+    keyed.write(entries((2, 0, "late"), (3, 1, "d")))
+    with monkeypatch.context() as patch, pytest.raises(SPARK_ERRORS):
+        lost = F.when(F.col("key") == 3, F.raise_error(F.lit("executor lost"))).otherwise(F.col("value"))
+        patch.setattr(KeyedTable, "_reduce", lambda self, rows: rows.withColumn("value", lost))
+        publish()
+    assert found() == ["a", "b"]
+    assert (publish(), publish(), found()) == ({"key=2", "key=3"}, set(), ["a", "c", "d"])
+
+
 def test_totals_add_up_over_writes(spark, tmp_path, entries):
     schema = declare(key=BIGINT, version=BIGINT)
     sums = TotalsTable(spark, str(tmp_path), schema, keys=["key"], combine={"version": F.sum})

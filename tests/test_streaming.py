@@ -1,21 +1,26 @@
 """Streams give the batch answer whatever the arrival order, also after a crash that repeats a batch."""
 
+import json
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.catalog import ready_made_queries
-from sparkmart.schemas import BUS_CHANGES, TABLES
+from sparkmart.plans.changes.envelope_schemas import cdc_declared_schema
+from sparkmart.schemas import BUS_CHANGES, BUS_STATUS, TABLES
 from sparkmart.sinks import incremental
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.tables import read_table, stream_files
+from sparkmart.streaming import tracking
 from sparkmart.streaming.poll_ingest import bus_poll_ingest, failure_log
-from sparkmart.streaming.runner import Run
+from sparkmart.streaming.runner import Run, skip_backlog
 from sparkmart.streaming.sales import approx_frequent_products
+from sparkmart.streaming.tracking import TrackingTables, bus_tracking_run
 from sparkmart.streaming.upsert import UpsertTables, start_upsert
 from tests.builders import bag, envelope, messages, poll, report, table, vehicle, write_table
 from tests.comparison import assert_matches_definition
@@ -106,6 +111,65 @@ def test_only_the_first_start_skips_the_backlog(spark, tmp_path):
     assert bag(tables.quarantine.read(), *BUS_CHANGES.names, "outcome") == bag(refused)
 
 
+def test_a_stop_while_skipping_the_backlog_lets_no_old_message_through(spark, tmp_path, monkeypatch):
+    def land(offset):
+        write_table(tmp_path / "topic", "bus_changes", messages("{}", first_offset=offset), str(offset))
+
+    def stop_after_one_batch(run, stream, name, handle):
+        return start(run, stream, name, lambda batch, token: 1 / token.endswith("-0"))
+
+    for offset in range(3):
+        land(offset)
+    stream, run, start = stream_files(spark, f"{tmp_path}/topic", "bus_changes", 1), Run.under(str(tmp_path)), Run.start
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Run, "start", stop_after_one_batch)
+        skip_backlog(stream, run.checkpoint)
+
+    skip_backlog(stream, run.checkpoint)
+    land(3)
+    read = []
+    offsets = stream.select("msg_offset")
+    run.start(offsets, "reader", lambda batch, token: read.extend(batch.collect())).awaitTermination()
+    assert read == [(3,)]
+
+
+def test_a_restart_with_a_richer_sample_adds_a_column(spark, tmp_path):
+    def run(offset, **more_fields):
+        value = envelope("c", report(offset, occupancy=40 + offset))
+        write_table(tmp_path / "topic", "bus_changes", messages(value, first_offset=offset), str(offset))
+        sample.write_text(json.dumps(envelope("c", report(0, **more_fields))))
+        start_upsert(spark, f"{folder}/topic", folder, Run.under(folder), sample=str(sample)).awaitTermination()
+
+    folder, sample = str(tmp_path), tmp_path / "sample.json"
+    run(1)
+    run(2, occupancy=0)
+    assert bag(UpsertTables(spark, folder).status.read(), "record_id", "occupancy") == bag([(1, None), (2, 42)])
+    with pytest.raises(ValueError, match="occupancy:bigint"):
+        run(3, occupancy="full")
+
+
+def test_tracking_loses_and_repeats_no_record_after_stops(spark, messy_tables, tmp_path, monkeypatch):
+    polls, folder = pq.read_table(f"{messy_tables}/bus_polls.parquet"), f"{tmp_path}/job"
+    pq.write_table(pq.read_table(f"{messy_tables}/bus_status.parquet"), tmp_path / "bus_status.parquet")
+    (tmp_path / "bus_polls.parquet").mkdir()
+    for number, step in enumerate(["create_messages", "start_upsert"]):
+        pq.write_table(polls[number::2], tmp_path / f"bus_polls.parquet/{number}.parquet")
+        with monkeypatch.context() as patch, pytest.raises((StreamingQueryException, ZeroDivisionError)):
+            patch.setattr(tracking, step, lambda *arguments: 1 / 0)
+            bus_tracking_run(spark, str(tmp_path), folder)
+
+    gained = bus_tracking_run(spark, str(tmp_path), folder)
+    assert_matches_definition(gained.drop("record_id"), "bus_poll_ingest", messy_tables)
+    stored, starting = TrackingTables(spark, folder).status.read(), read_table(spark, messy_tables, "bus_status")
+    assert bag(stored, *BUS_STATUS.names) == bag(starting) + bag(gained, *BUS_STATUS.names)
+    assert max(bag(stored, "record_id").values()) == 1
+
+    spark.read.parquet(f"{folder}/messages/batch-*").write.parquet(f"{tmp_path}/bus_changes.parquet")
+    declared = cdc_declared_schema(spark, str(tmp_path)).orderBy("field_no").collect()
+    assert [row.column_type for row in declared] == [column.dataType.simpleString() for column in BUS_STATUS]
+    assert {row.message_count for row in declared} == {gained.count()}
+
+
 def test_failed_polls_and_rejected_records_are_logged(spark, tmp_path):
     write_table(tmp_path, "bus_polls", [poll(1, [vehicle(), vehicle(id=None)]), poll(2, [vehicle()], status_code=500)])
     assert bag(bus_poll_ingest(spark, str(tmp_path), f"{tmp_path}/job"), "poll_id", "element_no") == {(1, 0): 1}
