@@ -6,7 +6,7 @@ import pytest
 from sparkmart.session import build_session
 from tests.messy_tables import write_messy_tables
 
-pytest.register_assert_rewrite("tests.comparison")
+pytest.register_assert_rewrite("tests.comparison", "tests.worked")
 
 
 @pytest.fixture(scope="session")
