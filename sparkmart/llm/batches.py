@@ -40,11 +40,12 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dic
     arrow_schema = to_arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(transform(rows_of(batches)), _OUTPUT_BATCH_BYTES, _row_bytes):
+        for chunk in chunks(transform(rows_of(batches)), _OUTPUT_BATCH_BYTES, row_bytes):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return rows.mapInArrow(run, columns)
 
 
-def _row_bytes(row: dict) -> int:
+def row_bytes(row: dict) -> int:
+    """Roughly the memory that a row takes."""
     return _ROW_OVERHEAD_BYTES + sum(len(value) for value in row.values() if hasattr(value, "__len__"))

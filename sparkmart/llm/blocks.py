@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 # Per array: its length, the bytes that a value takes, and whether the values are differences.
@@ -16,13 +17,13 @@ _HEADER = "<QB?"
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress arrays of non-negative integers, with ascending ones as differences and like bytes side by side."""
+    """Compress arrays of integers, with ascending ones as differences and like bytes side by side."""
     parts = []
     for values in arrays:
         steps = np.diff(values, prepend=0)
         ascending = steps.min(initial=0) >= 0
         stored = (steps if ascending else values).astype("<i8")
-        width = (int(stored.max(initial=0)).bit_length() + 7) // 8
+        width = (int(stored.view("<u8").max(initial=0)).bit_length() + 7) // 8
         planes = stored.view(np.uint8).reshape(-1, 8).T[:width]
         parts += [struct.pack(_HEADER, len(stored), width, ascending), *(plane.tobytes() for plane in planes)]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, parts)))
@@ -52,6 +53,13 @@ def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(present.tolist(), np.split(order, np.cumsum(sizes[present])))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and each value's place among them. Only the distinct ones are sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    keys, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return keys, places[encoded.indices.to_numpy()]
+
+
 def sums_by(places: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.bincount(places, values).astype(np.int64)
 
@@ -75,8 +83,7 @@ class CountBlock(NamedTuple):
 
 
 def count_pairs(row_keys: np.ndarray, column_keys: np.ndarray, weights: np.ndarray) -> CountBlock:
-    row_keys, rows = np.unique(row_keys, return_inverse=True)
-    column_keys, columns = np.unique(column_keys, return_inverse=True)
+    (row_keys, rows), (column_keys, columns) = distinct(row_keys), distinct(column_keys)
     codes, pairs = np.unique(rows * len(column_keys) + columns, return_inverse=True)
     return CountBlock(row_keys, column_keys, codes, sums_by(pairs, weights))
 

@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from math import isqrt
 from operator import itemgetter
 from typing import NamedTuple
@@ -25,8 +25,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.batches import chunks, map_rows
-from sparkmart.llm.blocks import CountBlock, add_blocks, count_pairs, groups_of, pack, sums_by, unpack
+from sparkmart.llm.batches import chunks, map_rows, row_bytes
+from sparkmart.llm.blocks import CountBlock, add_blocks, count_pairs, distinct, groups_of, pack, sums_by, unpack
 from sparkmart.llm.documents import text_bytes
 from sparkmart.llm.seating import Prior, reseat
 from sparkmart.llm.storage import store
@@ -34,16 +34,18 @@ from sparkmart.llm.words import WHITE_SPACE, hash_all, offsets_of, scramble, spl
 from sparkmart.workspace import discard
 
 _MESSAGE = "shard int, kind int, sweep int, sender int, body binary, numbers array<long>"
-_PARTIAL_SCORES = (
-    "doc_id array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
-)
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 # The kinds of message, in the order in which a shard receives them.
-_COUNTS, _SEATING, _ROOT_SEATING, _CONTEXT_SUMS, _WORD_SUMS, _TOKENS = range(6)
+_COUNTS, _SEATING, _ROOT_SEATING, _CONTEXT_SUMS, _WORD_SUMS, _TOKENS, _DOCUMENT_SUMS = range(7)
 
 # The key of the end of a text, which is also the context of its first word.
 _END = 0
 
+# Packed arrays hold only integers: an arbitrary one stands for a null id, and scores travel in these units.
+_NO_ID = -0x5D1C_93A7_E2B4_860F
+_SCORE_UNIT = -(2.0**-34)
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -55,7 +57,7 @@ class ModelSettings:
     samples: int = 3
     seed: int = 0
     cell_bytes: int = 24 * 2**20
-    chunk_bytes: int = 16 * 2**20
+    chunk_bytes: int = 12 * 2**20
 
 
 class _Root(NamedTuple):
@@ -88,28 +90,38 @@ def score_documents(docs: DataFrame, training: Column, settings: ModelSettings =
     A null or blank text is just its end. Rows that share an id, null included, are separate texts whose figures are
     added. Without any training document every token is the unknown word and scores 0. No documents give no rows.
     """
-    texts = docs.select("doc_id", text_bytes().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    doc_id, is_training = F.coalesce("doc_id", F.lit(_NO_ID)), F.coalesce(training, F.lit(False))
+    texts = docs.select(doc_id, text_bytes(), is_training).toDF("doc_id", "text", "training")
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     cells_needed = max(-(-total_bytes // settings.cell_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     side = isqrt(cells_needed - 1) + 1
 
-    partial_counts = map_rows(texts, partial(_count, side=side, settings=settings), _MESSAGE)
-    cells = store(_deliver(partial_counts, side**2, _add_counts))
+    cells = store(_deliver(_from_chunks(texts, partial(_count, side=side), settings), side**2, _add_counts))
     seatings, roots = _sample_seatings(cells, side, settings)
 
     first_lanes = _first_lanes(cells, side)
-    first_lane = F.lit(first_lanes.astype(np.int32))
+    first_lane = F.lit(first_lanes)
     lane = F.explode(F.sequence(first_lane[F.col("shard")], first_lane[F.col("shard") + 1] - 1))
     model = cells.unionByName(seatings.where(F.col("kind") != _ROOT_SEATING)).withColumn("shard", lane)
-    salted = texts.withColumn("salt", F.xxhash64("doc_id"))
-    tokens = map_rows(salted, partial(_address_tokens, side=side, first_lanes=first_lanes, settings=settings), _MESSAGE)
+    tokens = _from_chunks(texts, partial(_address_tokens, side=side, first_lanes=first_lanes), settings)
     score = partial(_score_tokens, side=side, roots=roots, settings=settings)
-    partial_scores = _deliver(model.unionByName(tokens), int(first_lanes[-1]), score, _PARTIAL_SCORES)
+    partial_sums = _deliver(model.unionByName(tokens), int(first_lanes[-1]), score)
+    return _deliver(partial_sums, side**2, _add_scores, _SCORES).withColumns(
+        {
+            "doc_id": F.nullif("doc_id", F.lit(_NO_ID)),
+            "train_tokens": F.lit(roots[max(roots)].tokens).cast("long"),
+            "perplexity": 10 ** (-F.col("score") / F.col("n_tokens")),
+        }
+    )
+
+
+def _from_chunks(texts: DataFrame, send: Callable[[list[dict]], Iterator[dict]], settings: ModelSettings) -> DataFrame:
+    """The messages that ``send`` makes of each chunk of documents."""
+
+    def run(docs: Iterator[dict]) -> Iterator[dict]:
+        return chain.from_iterable(map(send, chunks(docs, settings.chunk_bytes, row_bytes)))
 
-    per_cell = partial_scores.select(F.inline(F.arrays_zip(*partial_scores.columns)))
-    sums = per_cell.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in per_cell.columns[1:]))
-    train_tokens = F.lit(roots[max(roots)].tokens).cast("long")
-    return sums.withColumns({"train_tokens": train_tokens, "perplexity": 10 ** (-F.col("score") / F.col("n_tokens"))})
+    return map_rows(texts, run, _MESSAGE)
 
 
 def _deliver(messages: DataFrame, shards: int, handle: Callable, schema: str = _MESSAGE) -> DataFrame:
@@ -130,22 +142,21 @@ def _by_kind(messages: Iterable[dict]) -> dict[int, list[dict]]:
     return defaultdict(list, {kind: list(group) for kind, group in groupby(messages, itemgetter("kind"))})
 
 
-def _pair_chunks(texts: Iterator[dict], side: int, settings: ModelSettings) -> Iterator[tuple]:
-    """Chunks of documents, each with its tokens' document numbers, context keys, own keys and cells."""
-    for docs in chunks(texts, settings.chunk_bytes, lambda doc: len(doc["text"]) + 100):
-        vocabulary, ids, bounds = split_words([doc.pop("text") for doc in docs], WHITE_SPACE)
-        words = np.insert((hash_all(vocabulary) >> 1).view(np.int64)[ids], bounds[1:], _END)
-        contexts = np.roll(words, 1)
-        doc_numbers = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(bounds) + 1)
-        yield docs, doc_numbers, contexts, words, (contexts % side * side + words % side).astype(np.int32)
+def _pairs(docs: list[dict], side: int) -> tuple[np.ndarray, ...]:
+    """Per token: its document's place in ``docs``, its context's key, its own key and its cell."""
+    vocabulary, ids, bounds = split_words([doc.pop("text") for doc in docs], WHITE_SPACE)
+    words = np.insert((hash_all(vocabulary) >> 1).view(np.int64)[ids], bounds[1:], _END)
+    stripes = (words % side).astype(np.int32)
+    places = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(bounds) + 1)
+    return places, np.roll(words, 1), words, np.roll(stripes, 1) * side + stripes
 
 
-def _count(texts: Iterator[dict], side: int, settings: ModelSettings) -> Iterator[dict]:
-    """Count before the shuffle. Pairs that only other than training documents hold are kept with the count 0."""
-    for docs, doc_numbers, contexts, words, cells in _pair_chunks(texts, side, settings):
-        weights = np.array([doc["training"] for doc in docs])[doc_numbers]
-        for cell, own in groups_of(cells):
-            yield _message(cell, _COUNTS, *count_pairs(contexts[own], words[own], weights[own]), numbers=[len(own)])
+def _count(docs: list[dict], side: int) -> Iterator[dict]:
+    """Count before the shuffle. Pairs that no training document holds are kept, with the count 0."""
+    places, contexts, words, cells = _pairs(docs, side)
+    weights = np.array([doc["training"] for doc in docs])[places]
+    for cell, own in groups_of(cells):
+        yield _message(cell, _COUNTS, *count_pairs(contexts[own], words[own], weights[own]), numbers=[len(own)])
 
 
 def _add_counts(cell: int, inbox: Iterator[dict]) -> Iterator[dict]:
@@ -206,7 +217,7 @@ def _reseat_root(shard: int, inbox: Iterator[dict], sweep: int, root: _Root, set
     yield from received[_SEATING]
     for kind in (kind for kind in (_CONTEXT_SUMS, _WORD_SUMS) if received[kind]):
         reported_keys, *reported_sums = zip(*(unpack(report["body"]) for report in received[kind]))
-        keys, places = np.unique(np.concatenate(reported_keys), return_inverse=True)
+        keys, places = distinct(np.concatenate(reported_keys))
         totals = [sums_by(places, np.concatenate(sums)) for sums in reported_sums]
         if kind == _WORD_SUMS:
             counts, customers = totals
@@ -246,42 +257,51 @@ def _first_lanes(cells: DataFrame, side: int) -> np.ndarray:
     tokens = np.zeros(side**2)
     for cell, count in cells.select("shard", F.col("numbers")[0]).collect():
         tokens[cell] = count
-    return offsets_of(np.maximum(1, np.round(tokens / max(1, tokens.mean()))))
+    return offsets_of(np.maximum(1, np.round(tokens / max(1, tokens.mean())))).astype(np.int32)
 
 
-def _address_tokens(
-    texts: Iterator[dict], side: int, first_lanes: np.ndarray, settings: ModelSettings
-) -> Iterator[dict]:
-    for docs, doc_numbers, contexts, words, cells in _pair_chunks(texts, side, settings):
-        ids, salts = np.array([doc["doc_id"] for doc in docs], object), np.array([doc["salt"] for doc in docs])
-        for lane, own in groups_of(first_lanes[cells] + salts[doc_numbers] % np.diff(first_lanes)[cells]):
-            present, lengths = np.unique(doc_numbers[own], return_counts=True)
-            pairs = *np.unique(contexts[own], return_inverse=True), *np.unique(words[own], return_inverse=True)
-            yield _message(lane, _TOKENS, lengths, *pairs, numbers=ids[present].tolist())
+def _address_tokens(docs: list[dict], side: int, first_lanes: np.ndarray) -> Iterator[dict]:
+    places, contexts, words, cells = _pairs(docs, side)
+    ids = np.array([doc["doc_id"] for doc in docs], np.int64)
+    for lane, own in groups_of(first_lanes[cells] + _salts(ids)[places] % np.diff(first_lanes)[cells]):
+        present, lengths = np.unique(places[own], return_counts=True)
+        yield _message(lane, _TOKENS, ids[present], lengths, *distinct(contexts[own]), *distinct(words[own]))
+
+
+def _salts(doc_ids: np.ndarray) -> np.ndarray:
+    return (scramble(doc_ids.view(np.uint64)) >> 33).astype(np.int32)
 
 
 def _score_tokens(
     lane: int, inbox: Iterator[dict], side: int, roots: dict[int, _Root], settings: ModelSettings
 ) -> Iterator[dict]:
-    """Load one cell of the model, then stream tokens past it and add up their scores by document."""
-    for is_tokens, messages in groupby(inbox, lambda message: message["kind"] == _TOKENS):
-        if not is_tokens:
-            block, pair_scores, word_counts = _pair_scores(list(messages), side, roots, settings)
-            root = roots[max(roots)]
-            continue
-        for message in messages:
-            lengths, contexts, rows, words, columns = unpack(message["body"])
-            starts = offsets_of(lengths)[:-1]
-            counts = word_counts[np.searchsorted(block.column_keys, words)]
-            base_scores = np.log10((counts + 1) / (root.tokens + root.words + 1))
-            codes, pairs = np.unique(block.code_of(contexts, rows, words, columns), return_inverse=True)
-            yield {
-                "doc_id": message["numbers"],
-                "n_tokens": lengths,
-                "n_known": np.add.reduceat(np.minimum(counts, 1)[columns], starts),
-                "base_score": np.add.reduceat(base_scores[columns], starts),
-                "score": np.add.reduceat(pair_scores[np.searchsorted(block.codes, codes)][pairs], starts),
-            }
+    """Load one cell of the model, stream tokens past it, and send their sums per document to that document's shard."""
+    parts, root, sums = groupby(inbox, lambda message: message["kind"] == _TOKENS), roots[max(roots)], []
+    block, pair_scores, word_counts = _pair_scores(list(next(parts)[1]), side, roots, settings)
+    for message in chain.from_iterable(messages for _, messages in parts):
+        ids, lengths, contexts, rows, words, columns = unpack(message["body"])
+        counts = word_counts[np.searchsorted(block.column_keys, words)]
+        base_scores = _in_units(np.log10((counts + 1) / (root.tokens + root.words + 1)))
+        codes, pairs = np.unique(block.code_of(contexts, rows, words, columns), return_inverse=True)
+        scores = pair_scores[np.searchsorted(block.codes, codes)]
+        figures = np.sign(counts)[columns], base_scores[columns], scores[pairs]
+        sums.append([ids, lengths, *(np.add.reduceat(values, offsets_of(lengths)[:-1]) for values in figures)])
+    sums = np.concatenate(sums or [np.zeros((1, 0), np.int64)], axis=1)
+    for shard, own in groups_of(_salts(sums[0]) % side**2):
+        yield _message(shard, _DOCUMENT_SUMS, *sums[:, own[np.argsort(sums[0, own])]])
+
+
+def _in_units(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores / _SCORE_UNIT).astype(np.int64)
+
+
+def _add_scores(shard: int, inbox: Iterator[dict]) -> Iterator[dict]:
+    reported_ids, *figures = np.concatenate([unpack(message["body"]) for message in inbox], axis=1)
+    ids, places = distinct(reported_ids)
+    counts = (sums_by(places, values) for values in figures[:2])
+    scores = (np.bincount(places, values) * _SCORE_UNIT for values in figures[2:])
+    for row in zip(*(column.tolist() for column in (ids, *counts, *scores))):
+        yield dict(zip(("doc_id", "n_tokens", "n_known", "base_score", "score"), row))
 
 
 def _pair_scores(
@@ -294,4 +314,5 @@ def _pair_scores(
         received = _by_kind(message for message in messages if message["sweep"] == sweep)
         *given, _ = _read_seating(block, slice(None), received, side, root, settings)
         chances += settings.context_prior.predict(block.counts, *given)
-    return block, np.log10(chances / len(roots)), _replied_totals(block.column_keys, received[_WORD_SUMS], side)[0]
+    word_counts, *_ = _replied_totals(block.column_keys, received[_WORD_SUMS], side)
+    return block, _in_units(np.log10(chances / len(roots))), word_counts
