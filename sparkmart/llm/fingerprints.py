@@ -11,9 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Thai, Lao, kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
-_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+# The scripts from Latin to Sinhala put spaces between words. From Thai on many do not, so there a character is a word.
+_WORD = r"[!-\u0DFF]+|\S"
 
 
 def winnow(text: Column, gram: int = 5, window: int = 8) -> Column:
@@ -48,7 +47,8 @@ def resemblance(left: Column, right: Column) -> Column:
 
 def as_string(fingerprints: Column) -> Column:
     """``position:hash`` of each fingerprint, with the hash in hexadecimal, joined by commas."""
-    return F.array_join(F.transform(fingerprints, lambda one: F.concat_ws(":", one["position"], F.hex(one["hash"]))), ",")
+    listed = F.transform(fingerprints, lambda one: F.concat_ws(":", one["position"], F.hex(one["hash"])))
+    return F.array_join(listed, ",")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

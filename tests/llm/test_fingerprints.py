@@ -16,14 +16,15 @@ def rotated(value, bits):
 
 def plain_winnow(text, gram, window):
     """One word rolls in and one rolls out; every window is searched from its right end."""
-    words = [xxh64_intdigest(word, 42) for word in re.findall(r"[ぁ-鿿]|[^\sぁ-鿿]+", (text or "").lower(), re.ASCII)]
+    words = [xxh64_intdigest(word, 42) for word in re.findall(r"[!-\u0DFF]+|\S", (text or "").lower(), re.ASCII)]
     hashes, value = [], 0
     for place, word in enumerate(words):
         value = rotated(value, 1) ^ word ^ (rotated(words[place - gram], gram) if place >= gram else 0)
         if place >= min(gram, len(words)) - 1:
             hashes.append(value - 2**64 * (value >> 63))
     windows = (range(len(hashes))[start : start + window] for start in range(max(1, len(hashes) - window + 1)))
-    return {(hashes[place], place) for places in windows if places for place in [min(places[::-1], key=hashes.__getitem__)]}
+    chosen = {min(reversed(places), key=hashes.__getitem__) for places in windows if places}
+    return [(hashes[place], place) for place in chosen]
 
 
 @pytest.mark.parametrize(("gram", "window"), [(5, 8), (1, 1), (2, 3), (3, 7)])
@@ -38,7 +39,7 @@ def test_fingerprints_match_the_sequential_algorithm(spark, gram, window):
 def test_every_passage_of_the_guaranteed_length_is_located(spark):
     passages = [prose(seed, 5 + 8 - 1) for seed in range(100)]
     left = [(no, f"{prose(1000 + no, 20)} {passage} {prose(2000 + no, 9)}") for no, passage in enumerate(passages)]
-    right = [(no, f"{prose(3000 + no, 3)} {passage.upper()} {prose(4000 + no, 30)}") for no, passage in enumerate(passages)]
+    right = [(no, f"{prose(3000 + no, 3)} {text.upper()} {prose(4000 + no, 30)}") for no, text in enumerate(passages)]
     a, b = (fingerprint_table(documents(spark, rows)) for rows in (left, right))
     shifts = a.join(b, ["doc_id", "hash"]).select("doc_id", a["position"] - b["position"]).distinct()
     assert bag(shifts) == bag((no, 17) for no in range(100))
