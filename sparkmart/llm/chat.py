@@ -128,10 +128,8 @@ def _with_context(blocks: DataFrame) -> DataFrame:
     """Add the text and number of all turns before each block, and whether it is its conversation's last."""
     last_blocks = blocks.groupBy("conversation").agg(F.max("block").alias("last_block"), F.count("*").alias("blocks"))
     long_ones = store(last_blocks.where("blocks > 1").drop("blocks"))
-    earlier = blocks.join(long_ones, "conversation").select(
-        "conversation",
-        F.struct("block", F.array_join("turns.rendered", "").alias("text"), F.size("turns").alias("turns")).alias("part"),
-    )
+    part = F.struct("block", F.array_join("turns.rendered", "").alias("text"), F.size("turns").alias("turns"))
+    earlier = blocks.join(long_ones, "conversation").select("conversation", part.alias("part"))
     parts = blocks.select("conversation", "block").join(earlier, "conversation").where("part.block < block")
     contexts = parts.groupBy("conversation", "block").agg(
         F.array_join(F.sort_array(F.collect_list("part"))["text"], "").alias("context"),

@@ -84,7 +84,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     cut = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return copies.select(F.when(F.col("left") < F.col("size"), cut).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.col("left") < F.col("size"), cut).otherwise(F.col("row"))
+    return copies.select(row.alias("row")).select("row.*")
 
 
 def _first_words(text: Column, count: Column) -> Column:

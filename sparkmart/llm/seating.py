@@ -57,7 +57,8 @@ def reseat(customers, tables, all_tables, parent, parent_gain, prior: Prior, noi
         drawn[dishes] = 1 + (up_to < up_to[:, -1:] * (noise[dishes, None] / 2.0**64)).sum(axis=1)
 
     crowded = np.flatnonzero(customers > EXACT_CUSTOMERS)
-    drawn[crowded] = _draw_crowded(customers[crowded], opening(crowded, tables[crowded]), prior.discount, noise[crowded])
+    next_opening = opening(crowded, tables[crowded])
+    drawn[crowded] = _draw_crowded(customers[crowded], next_opening, prior.discount, noise[crowded])
     return drawn
 
 

@@ -13,7 +13,7 @@ from tests.builders import bag, frame
 from tests.llm.corpus import ODD_TEXTS
 
 COLUMNS = "conv_id long, turn long, role string, text string"
-DIALOGUE = [(1, 2, "user", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "</s>"), (1, 3, "assistant", "é"), (1, 4, "user", "c")]
+DIALOGUE = [(1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate("a </s> b é c".split())][::-1]
 
 
 def hostile_text(random):
@@ -41,7 +41,8 @@ def test_escaping_removes_every_control_string_and_is_reversible(spark):
     random, template = Random(1), ChatTemplate()
     texts = frame(spark, [(hostile_text(random),) for _ in range(3000)], "text string")
     escaped = template.escape(F.col("text"))
-    assert texts.where(escaped.rlike(r"</?s>|<\|says\|>|\[/?INST]") | (template.unescape(escaped) != F.col("text"))).isEmpty()
+    assert texts.where(escaped.rlike(r"</?s>|<\|says\|>|\[/?INST]")).isEmpty()
+    assert texts.where(template.unescape(escaped) != F.col("text")).isEmpty()
 
 
 @pytest.mark.parametrize("block_turns", [64, 3])

@@ -41,7 +41,8 @@ def test_hits_match_brute_force(spark, gram_words):
     items = [(1, QUESTION), (1, QUESTION), (10, passage(5, 20)), (2, "Two, words"), (3, "same " * 12), (4, "É")]
     items += [(5, None), (6, "?!"), (None, "nameless item"), (7, prose(2, 300, vocabulary=2))]
     texts = [f"{prose(start, 3)} {passage(start, start + 10)} {prose(-start, start)}" for start in range(21)]
-    texts += [passage(0, 9), passage(9, 18), QUESTION.upper().replace(" ", " --\n"), f"{QUESTION} x {QUESTION} {QUESTION}"]
+    texts += [passage(0, 9), passage(9, 18), QUESTION.upper().replace(" ", " --\n")]
+    texts += [f"{QUESTION} x {QUESTION} {QUESTION}"]
     texts += [*ODD_TEXTS, "a nameless item", prose(3, 500, vocabulary=2), f"{prose(4, 30_000)} {passage(3, 13)}"]
     rows = numbered(texts)
     found = find_contamination(documents(spark, rows + rows[:2]), frame(spark, items, ITEMS), gram_words=gram_words)
@@ -55,7 +56,8 @@ def test_hits_match_brute_force(spark, gram_words):
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    docs = documents(spark, [(1, QUESTION), (1, "clean"), (None, passage(2, 12)), (None, None), *[(2, passage(0, 9))] * 2])
+    rows = [(1, QUESTION), (1, "clean"), (None, passage(2, 12)), (None, None), *[(2, passage(0, 9))] * 2]
+    docs = documents(spark, rows)
     kept = drop_contaminated(docs, frame(spark, [(1, QUESTION)], ITEMS))
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == {(1, "clean"): 1, (None, None): 1, (2, passage(0, 9)): 2}

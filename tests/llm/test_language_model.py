@@ -76,14 +76,17 @@ def draw_tables(customers, tables, all_tables, parent, prior, draws):
 
 
 def test_a_dish_is_reseated_by_the_weights_of_all_its_seatings():
-    prior, other_tables, parent = Prior(0.6, 2.0), 7, 0.3
-    seatings = [((1,), 1.0)]
-    for _ in range(5):
-        opened = [((*s, 1), w * (prior.strength + prior.discount * (other_tables + len(s))) * parent) for s, w in seatings]
-        seatings = opened + [
-            ((*s[:i], size + 1, *s[i + 1 :]), w * (size - prior.discount)) for s, w in seatings for i, size in enumerate(s)
-        ]
-    expected = np.bincount([len(sizes) for sizes, _ in seatings], [weight for _, weight in seatings])
+    prior, other_tables, parent, expected = Prior(0.6, 2.0), 7, 0.3, np.zeros(7)
+
+    def seat(sizes, weight):
+        if sum(sizes) == 6:
+            expected[len(sizes)] += weight
+            return
+        seat([*sizes, 1], weight * (prior.strength + prior.discount * (other_tables + len(sizes))) * parent)
+        for table, size in enumerate(sizes):
+            seat([*sizes[:table], size + 1, *sizes[table + 1 :]], weight * (size - prior.discount))
+
+    seat([1], 1.0)
     found = np.bincount(draw_tables(6, 2, other_tables + 2, parent, prior, 200_000))
     assert found / found.sum() == pytest.approx(expected / expected.sum(), abs=0.004)
 

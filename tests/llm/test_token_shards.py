@@ -75,7 +75,7 @@ def test_a_reader_resumes_at_any_slot(spark, written):
 def test_the_bytes_do_not_depend_on_partitions_or_waves(spark, written, tokenizer, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "3"})
     write_token_shards(documents(spark, ROWS[::-1]).repartition(2), str(tmp_path), tokenizer, waves=1, **SHAPE)
-    first, second = ({path.name: path.read_bytes() for path in folder.glob("*.bin")} for folder in (written[0], tmp_path))
+    first, second = ([path.read_bytes() for path in sorted(folder.glob("*.bin"))] for folder in (written[0], tmp_path))
     assert first == second and len(first) > 5
 
 
