@@ -155,7 +155,8 @@ def _in_buckets(docs: DataFrame, tokenizer: Tokenizer, key: int) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("bucket", "row_key").orderBy("row_key"))
     shuffled = Window.partitionBy("bucket").orderBy(F.xxhash64("copy", "row_key", F.lit(key)), "row_key")
     start = F.sum("size").over(shuffled.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    return tokenized.withColumn("copy", copy).select("bucket", start.alias("start"), "size", "doc_id", "tokens")
+    numbered = tokenized.repartition("bucket").withColumn("copy", copy)
+    return numbered.select("bucket", start.alias("start"), "size", "doc_id", "tokens")
 
 
 def _write_wave(stream: DataFrame, target: TaskFolder, layout: ShardLayout, shards: range) -> DataFrame:
