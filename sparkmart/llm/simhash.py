@@ -22,6 +22,7 @@ from sparkmart.llm.documents import boxed, row_key, text_bytes
 from sparkmart.llm.storage import store
 from sparkmart.llm.words import hash_all
 from sparkmart.operators.graph import connected_components
+from sparkmart.operators.partitioning import spread
 
 BITS = 64
 
@@ -101,7 +102,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket: int =
         return pa.array([covering_masks(max_distance, mask) for mask in masks.to_pylist()], pa.list_(pa.int64()))
 
     while True:
-        entries = pending.select("fingerprint", F.explode("masks").alias("mask"))
+        entries = spread(pending, "fingerprint").select("fingerprint", F.explode("masks").alias("mask"))
         entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = store(entries.groupBy(*bucket).count().where(F.col("count") > max_bucket).drop("count"))
         if crowded.isEmpty():
