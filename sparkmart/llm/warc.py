@@ -36,6 +36,7 @@ def write_archives(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is stored as a
     response, and the others as revisits of it. A null html is an empty payload, a null URL is ``about:blank``, and a
     page without an id is always a response. A repeated row gives a repeated record, and no pages an empty index.
+    Spaces and control characters in a URL are percent-encoded.
 
     The index, in ``folder/index``, is what commits the archive: a task that runs twice may leave a file that no index
     row names.
