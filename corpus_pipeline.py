@@ -1,4 +1,4 @@
-"""From raw documents to shuffled token shards, in five stages.
+"""From raw documents to shuffled token shards, in five stages: ``spark-submit corpus_pipeline.py DATA SHARDS``.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept; ``sf_dir`` is the
 folder of ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns of ``docs``, whatever
@@ -6,6 +6,8 @@ further ones it has. A null text counts as empty, a null id, language or source
 documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.llm.decontamination import drop_contaminated
@@ -16,6 +18,7 @@ from sparkmart.llm.storage import store
 from sparkmart.llm.token_shards import write_token_shards
 from sparkmart.llm.tokenizer import Tokenizer
 from sparkmart.llm.toxicity import drop_toxic
+from sparkmart.session import build_session
 from sparkmart.workspace import discard, scratch_folder
 
 # The session setting that names a new folder for the shards. Without it they go under ``spark.checkpoint.dir``.
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if consumed is not documents:
             discard(consumed)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled token shards.")
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("shards", help="a new folder for the shards, their index and their manifest")
+    args = parser.parse_args()
+    index = run(build_session(settings={SHARD_FOLDER_SETTING: args.shards}), args.data)
+    print(f"{index.count()} sequences in {args.shards}")
+
+
+if __name__ == "__main__":
+    main()
