@@ -1,27 +1,26 @@
-"""One row per key."""
+"""One row per key. Every task keeps one row per key before the shuffle, however often the key occurs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *figures: Column) -> DataFrame:
-    """Each key's row with the greatest ``order`` columns, nulls lowest, and any aggregate ``figures`` over its rows.
-
-    This is an aggregate: every task keeps one row per key before the shuffle, however often the key occurs.
-    """
-    return _one_per_key(rows, keys, order, F.max_by, *figures)
+    """Each key's row with the greatest ``order`` columns, nulls lowest, and any aggregate ``figures`` over its rows."""
+    if not figures:
+        return _first_per_key(rows, keys, map(F.desc, order))
+    others = [name for name in rows.columns if name not in keys]
+    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"), *figures)
+    return picked.select("*", "_row.*").select(*rows.columns, *picked.columns[len(keys) + 1 :])
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the smallest ``order`` columns, nulls lowest."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _first_per_key(rows, keys, map(F.asc, order))
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], *figures: Column
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"), *figures)
-    return picked.select("*", "_row.*").select(*rows.columns, *picked.columns[len(keys) + 1 :])
+def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    """Spark turns this filter into a limit per group on both sides of the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -83,6 +83,10 @@ class AppendTable:
         """The number that the next write gets. Numbers grow, and may skip."""
         return _last_number(self._commits()) + 1
 
+    def last_number(self) -> int:
+        """The number of the last write that has gone through, 0 if none has."""
+        return _last_number(self._visible())
+
     def has(self, token: str) -> bool:
         return self._has(self._commits(), token)
 
@@ -142,7 +146,7 @@ class AppendTable:
         live = self._cover(commits)
         # An unfinished folder with nothing newer behind it may still be being written.
         unused = [self._path(commit) for commit in commits if commit not in live and commit.last <= _last_number(live)]
-        return unused + [self._retired()] * files.exists(self.spark, self._retired())
+        return [*unused, self._retired()] if files.exists(self.spark, self._retired()) else unused
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows

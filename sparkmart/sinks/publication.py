@@ -10,9 +10,10 @@ def publish_changes(table: KeyedTable, path: str) -> None:
 
     Only the partitions that were written to since the last publication are written again. Spark stages them and
     puts them in place when all are done, so a failure leaves the earlier rows readable, and the next call catches up.
+    A column that the table has gained is missing from older partitions until they change.
     """
     spark, progress = table.spark, f"{path}/_published"
-    newest = table.next_number() - 1
+    newest = table.last_number()
     changed = table.partitions_written_after(int(files.read_text(spark, progress) or 0))
     if changed:
         rows = table.read(lambda stored: stored.where(table.in_partitions(changed)))

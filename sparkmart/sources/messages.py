@@ -130,7 +130,7 @@ def parse_messages(messages: DataFrame, image: StructType = BUS_STATUS) -> DataF
 def _row_image(path: str, image: StructType) -> Column:
     as_text, values = variant_string if image == BUS_STATUS else variant_string_or_digits, []
     for column in image:
-        value = F.col(path)[_member_name(image, column.name)]
+        value = F.col(f"{path}.`{_member_name(image, column.name)}`")
         values.append((as_text(value) if column.dataType == TEXT else value).alias(column.name))
     return F.when(F.isnotnull(path), F.struct(*values))
 

@@ -83,6 +83,15 @@ def test_the_path_is_recovered_and_only_the_detour_is_flagged(spark, line_tables
     assert [(row.route_id, row.reports) for row in found if row.kind == "no_path"] == [(2, 1)]
 
 
+def test_inferred_paths_pass_the_published_stops(spark, medium_tables, tmp_path):
+    route_shape_inference(spark, medium_tables).write.parquet(f"{tmp_path}/shapes")
+    distances = f"""
+        SELECT min(sqrt((p.lat - s.lat) ** 2 + ((p.lon - s.lon) * cos(radians(s.lat))) ** 2)) / {DEGREES_PER_KM} AS km
+        FROM bus_stops s JOIN '{tmp_path}/shapes/*.parquet' p USING (route_id, direction_id) GROUP BY stop_id"""
+    km = run_sql(distances, medium_tables)["km"].to_numpy()
+    assert len(km) > 100 and (km < 0.1).mean() > 0.9
+
+
 def test_a_jump_costs_one_report_and_not_its_trip(spark, line_tables):
     status = read_table(spark, line_tables, "bus_status").where("id = 1")
     trips = trip_reports(fresh_positions(status)).groupBy("trip_ms").count()

@@ -206,6 +206,19 @@ def test_a_publication_is_plain_parquet_and_rewrites_only_what_changed(spark, tm
     assert (publish(), publish(), found()) == ({"key=2", "key=3"}, set(), ["a", "c", "d"])
 
 
+def test_a_publication_does_not_pass_over_a_write_that_is_still_running(spark, tmp_path, entries):
+    def keyed():
+        return KeyedTable(spark, f"{tmp_path}/table", ENTRY, keys=["key"], order=["version"], partition_by=["key"])
+
+    keyed().write(entries((1, 1, "a")))
+    (marker,) = tmp_path.rglob("_SUCCESS")
+    not_yet = marker.rename(marker.with_name("_running"))
+    publish_changes(keyed(), f"{tmp_path}/published")
+    not_yet.rename(marker)
+    publish_changes(keyed(), f"{tmp_path}/published")
+    assert pq.read_table(tmp_path / "published")["value"].to_pylist() == ["a"]
+
+
 def test_totals_add_up_over_writes(spark, tmp_path, entries):
     schema = declare(key=BIGINT, version=BIGINT)
     sums = TotalsTable(spark, str(tmp_path), schema, keys=["key"], combine={"version": F.sum})

@@ -4,6 +4,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmart.plans.changes.log import cdc_precombine
 from sparkmart.schemas import CALENDAR, INVENTORY, PRODUCT
 from sparkmart.sources.feeds import parse_lines, scan_untyped
 from sparkmart.sources.landing import list_landing, read_landed_lines
@@ -153,6 +154,11 @@ def test_a_sample_message_decides_names_and_types(spark, tmp_path):
     assert bag(found, "depot", "load") == {("3", 1.0): 1, ("east", None): 1, (None, None): 2}
 
 
+def test_messages_are_parsed_and_reduced_before_their_only_shuffle(spark, small_tables):
+    _, before_shuffle = physical_plan(cdc_precombine(spark, small_tables)).split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle and "from_json" in before_shuffle
+
+
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark, small_tables):
     parsed = parse_messages(read_table(spark, small_tables, "bus_changes"))
     filtered = parsed.where((F.col("after.kph") > 0) & (F.col("op") == "c"))

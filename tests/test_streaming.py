@@ -1,7 +1,9 @@
 """Streams give the batch answer whatever the arrival order, also after a crash that repeats a batch."""
 
 import json
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -20,7 +22,7 @@ from sparkmart.streaming import tracking
 from sparkmart.streaming.poll_ingest import bus_poll_ingest, failure_log
 from sparkmart.streaming.runner import Run, skip_backlog
 from sparkmart.streaming.sales import approx_frequent_products
-from sparkmart.streaming.tracking import TrackingTables, bus_tracking_run
+from sparkmart.streaming.tracking import TrackingTables, bus_tracking_run, run_tracking
 from sparkmart.streaming.upsert import UpsertTables, start_upsert
 from tests.builders import bag, envelope, messages, poll, report, table, vehicle, write_table
 from tests.comparison import assert_matches_definition
@@ -170,6 +172,31 @@ def test_tracking_loses_and_repeats_no_record_after_stops(spark, messy_tables, t
     assert {row.message_count for row in declared} == {gained.count()}
 
 
+def test_tracking_that_keeps_running_takes_in_later_polls_and_ends_with_either_stream(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path)
+    (tmp_path / "polls").mkdir()
+    write_table(tmp_path, "bus_polls", [poll(1, [vehicle()])])
+    locations = f"{folder}/polls", f"{folder}/messages", folder
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        run = Run(f"{folder}/checkpoint", every="200 milliseconds")
+        running = pool.submit(run_tracking, table(session, "bus_status", []), *locations, run)
+        try:
+            wait_until(lambda: len(session.streams.active) == 2)
+            (tmp_path / "bus_polls.parquet").rename(tmp_path / "polls/1.parquet")
+            wait_until(lambda: TrackingTables(session, folder).status.read().count())
+        finally:
+            for stream in session.streams.active[:1]:
+                stream.stop()
+    assert bag(running.result().gained_rows(), "record_id", "id") == {(1, 7): 1} and not session.streams.active
+
+
 def test_failed_polls_and_rejected_records_are_logged(spark, tmp_path):
     write_table(tmp_path, "bus_polls", [poll(1, [vehicle(), vehicle(id=None)]), poll(2, [vehicle()], status_code=500)])
     assert bag(bus_poll_ingest(spark, str(tmp_path), f"{tmp_path}/job"), "poll_id", "element_no") == {(1, 0): 1}
