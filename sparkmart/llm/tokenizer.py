@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +14,9 @@ import tiktoken
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# How the GPT-2 family of vocabularies cuts a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the GPT-2 family of vocabularies cuts a text before merging bytes. The atomic group changes no match; it lets the
+# encoder search the common alternatives in one step.
+SPLIT_PATTERN = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # The encoder cannot take a run of a million like characters, so texts reach it in stretches. A stretch ends where a
 # word meets white space, which changes no token; only a run longer than a whole stretch is cut inside.
@@ -48,10 +50,11 @@ class Tokenizer:
     def encoding(self) -> tiktoken.Encoding:
         fields = self.rank_lines.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        return tiktoken.Encoding(self.sha256, pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        special = {"<|endoftext|>": self.end_token}
+        return tiktoken.Encoding(self.sha256, pat_str=self.pattern, mergeable_ranks=ranks, special_tokens=special)
 
     def document_encoder(self) -> Callable[[str], bytes]:
         """A function from a text to its ids and the end token, in ``dtype``. No text can spell the end token."""
-        encode, dtype = self.encoding().encode_to_numpy, self.dtype
+        encode, dtype = partial(self.encoding().encode_to_numpy, disallowed_special=()), self.dtype
         end = np.array([self.end_token], dtype)
         return lambda text: np.concatenate([*map(encode, _STRETCH.findall(text)), end]).astype(dtype).tobytes()

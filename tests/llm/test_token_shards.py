@@ -55,7 +55,7 @@ def test_the_shards_decode_to_all_documents(written, tokenizer):
         assert row.n_tokens == len(stored) or row.sequence_no == len(index) - 1
         doc_ids = iter(row.doc_ids)
         for token in stored[: row.n_tokens].tolist():
-            if token < encoding.n_vocab:
+            if token != tokenizer.end_token:
                 pending.append(token)
             else:
                 found.append((next(doc_ids), encoding.decode(pending)))
