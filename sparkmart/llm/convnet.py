@@ -1,12 +1,13 @@
 """A convolutional text classifier (Kim, 2014) in NumPy: hashed embeddings, filters of several widths, max pooling."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from sparkmart.llm.batches import chunks
 from sparkmart.llm.words import ASCII_NON_ALPHANUMERIC, hash_all, scramble, split_words
 
 # A word's embedding also draws on its first bytes, so that its inflections learn from each other.
@@ -57,6 +58,16 @@ class TextNetwork:
         self.output = np.abs(random.normal(0, 0.1, len(widths))).astype(np.float32)
         self.output_bias = np.zeros(1, np.float32)
 
+    def save(self, stream: BinaryIO) -> None:
+        """Write the learned weights, for ``load`` into a network with the same settings."""
+        for weights in (self.embeddings, *self._dense_weights()):
+            stream.write(weights.astype("<f4").tobytes())
+
+    def load(self, stream: BinaryIO) -> "TextNetwork":
+        for weights in (self.embeddings, *self._dense_weights()):
+            weights[:] = np.frombuffer(stream.read(weights.nbytes), "<f4").reshape(weights.shape)
+        return self
+
     def predict(self, texts: Sequence[bytes]) -> np.ndarray:
         """Every position of every text counts; they are convolved in slices that stay in the processor's cache."""
         buckets, words, starts = self._encode(texts)
@@ -70,17 +81,18 @@ class TextNetwork:
             pooled[:, touched] = np.maximum(pooled[:, touched], peaks)
         return self._head(pooled.T)[1]
 
-    def fit(self, texts: Sequence[bytes], labels: np.ndarray) -> "TextNetwork":
-        """Learn the integer ``labels`` 0 and 1: filters by RMSProp, embeddings by plain gradient descent."""
+    def fit(self, examples: Iterable[tuple[bytes, int]]) -> "TextNetwork":
+        """Learn from texts in random order, labelled 0 or 1: filters by RMSProp, embeddings by plain descent."""
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
-        groups = np.array_split(random.permutation(len(texts)), max(1, len(texts) // settings.batch_size))
-        batches = [(self._encode([texts[i] for i in group]), labels[group]) for group in groups if len(group)]
-        self.output_bias[:] = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1))
+        groups = (zip(*group) for group in chunks(examples, settings.batch_size, size=lambda example: 0))
+        batches = [(self._encode(texts), np.array(labels)) for texts, labels in groups]
+        negative, positive = (sum(np.sum(labels == label) for _, labels in batches) for label in (0, 1))
+        self.output_bias[:] = np.log((positive + 0.1) / (negative + 1))
         if not batches:
             return self
         self._start_embeddings(batches, random)
 
-        dense = [self.filters, self.filter_bias, self.output, self.output_bias]
+        dense = self._dense_weights()
         mean_squares = [np.zeros_like(weights) for weights in dense]
         steps = max(settings.min_steps, settings.epochs * len(batches))
         for step in range(steps):
@@ -92,6 +104,9 @@ class TextNetwork:
                 weights -= pace * settings.learning_rate * gradient / (np.sqrt(mean_square) + 1e-4)
         return self
 
+    def _dense_weights(self) -> list[np.ndarray]:
+        return [self.filters, self.filter_bias, self.output, self.output_bias]
+
     def _start_embeddings(self, batches: list[tuple[_Batch, np.ndarray]], random: np.random.Generator) -> None:
         """Start the first dimension at how surely a bucket goes with positive texts, and turn the filters towards it.
 

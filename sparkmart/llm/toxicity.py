@@ -1,10 +1,13 @@
 """Rate documents for toxicity with a convolutional classifier, and reject them at a threshold for their language.
 
-The network is fitted on a bounded sample of the labelled documents and has a fixed size. It then scores every whole
-text where it is read. All the labelled documents that it has not seen calibrate the thresholds.
+The network has a fixed size. One task fits it on a bounded sample of the labelled documents and saves it to shared
+storage, from where the tasks that read the texts load it and score every text whole. All the labelled documents that
+it has not seen calibrate the thresholds.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from math import log
 
 import numpy as np
@@ -13,11 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkmart.llm.batches import chunks
+from sparkmart.llm.batches import chunks, map_rows
 from sparkmart.llm.convnet import NetworkSettings, TextNetwork
 from sparkmart.llm.documents import row_key, text_bytes, without
-from sparkmart.llm.storage import store
+from sparkmart.llm.storage import TaskFolder, new_task_folder, store
 from sparkmart.sources.tables import small_table
+from sparkmart.workspace import scratch_folder
 
 # Rejecting a clean document costs this much, and keeping a toxic one the rest of 1. So it is also the best threshold
 # for a language whose scores are true probabilities.
@@ -25,12 +29,13 @@ BASE_THRESHOLD = 0.3
 
 _THRESHOLD_STEPS = 100
 _CALIBRATION_FOLDS = 10
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
+_WEIGHTS = "weights.bin"
 
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that the network is fitted on. Toxic documents get up to ``toxic_share`` of it, however rare they are."""
+    """The most that the network is fitted on. Toxic documents get up to ``toxic_share`` of it, however rare."""
 
     documents: int = 15_000
     text_bytes: int = 48 * 2**20
@@ -38,6 +43,18 @@ class SampleBound:
     toxic_share: float = 1 / 3
 
 
+@dataclass(frozen=True)
+class SavedNetwork:
+    """Where a fitted network lies, and its shape."""
+
+    folder: TaskFolder
+    settings: NetworkSettings
+
+    def load(self) -> TextNetwork:
+        with self.folder.open(_WEIGHTS) as stream:
+            return TextNetwork(self.settings).load(stream)
+
+
 def rate_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -67,9 +84,30 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_network(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound, settings: NetworkSettings
-) -> tuple[TextNetwork, DataFrame]:
-    """A network fitted on a random sample of each class, and the ``row_key`` of the documents in that sample."""
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, settings: NetworkSettings, folder: str | None = None
+) -> tuple[SavedNetwork, DataFrame]:
+    """A network fitted on a sample and saved in the new ``folder``, and the ``row_key`` of the sample's documents."""
+    spark = docs.sparkSession
+    saved = SavedNetwork(new_task_folder(spark, folder or scratch_folder(spark, "toxicity-network")), settings)
+    sample, added_log_odds = _draw_sample(docs, labels, bound)
+
+    def fit(rows: Iterable[dict]) -> list[dict]:
+        network = TextNetwork(settings).fit(_distinct_examples(rows))
+        network.output_bias -= added_log_odds
+        with saved.folder.create(_WEIGHTS) as stream:
+            network.save(stream)
+        return [{"file": _WEIGHTS}]
+
+    keys = F.broadcast(small_table(spark, sample.items(), StructType.fromDDL("row_key string, toxic int")))
+    texts = docs.select(row_key(docs), text_bytes().alias("text")).join(keys, "row_key").distinct()
+    # Spark starts no task for an empty sample.
+    if not map_rows(texts.coalesce(1).sortWithinPartitions("row_key"), fit, "file string").collect():
+        fit([])
+    return saved, keys.select("row_key")
+
+
+def _draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[dict[str, int], float]:
+    """Random documents of each class as labels by ``row_key``, and the log odds that their unequal rates add."""
     sizes = docs.select("doc_id", row_key(docs), F.length(text_bytes()).alias("size"))
     eligible = (F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) > 0) & (F.col("size") <= bound.bytes_per_text)
     candidates = store(sizes.join(labels, "doc_id").where(eligible))
@@ -82,24 +120,27 @@ def fit_network(
         fitting = np.searchsorted(np.cumsum([row.size for row in drawn]), share * bound.text_bytes, "right")
         sample |= {row.row_key: label for row in drawn[:fitting]}
         log_rates.append(log((fitting + 1) / (available.get(label, 0) + 1)))
+    return sample, log_rates[1] - log_rates[0]
+
 
-    keys = F.broadcast(small_table(docs.sparkSession, zip(sample), StructType.fromDDL("row_key string")))
-    texts = docs.select(row_key(docs), text_bytes()).join(keys, "row_key", "left_semi").distinct()
-    # A text that many documents hold is learned once.
-    examples = {bytes(text): sample[key] for key, text in sorted(texts.collect())}
-    network = TextNetwork(settings).fit(list(examples), np.array(list(examples.values()), np.int64))
-    # Undo the odds that sampling the classes at different rates has added.
-    network.output_bias += log_rates[0] - log_rates[1]
-    return network, keys
+def _distinct_examples(rows: Iterable[dict]) -> Iterator[tuple[bytes, int]]:
+    """A text that many documents hold is learned once."""
+    seen = set()
+    for row in rows:
+        if (digest := sha256(row["text"]).digest()) not in seen:
+            seen.add(digest)
+            yield row["text"], row["toxic"]
 
 
-def score_toxicity(docs: DataFrame, network: TextNetwork) -> DataFrame:
+def score_toxicity(docs: DataFrame, saved: SavedNetwork) -> DataFrame:
     """(``doc_id``, ``row_key``, ``lang``, ``score``) per row, without a shuffle."""
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        pieces = chunks((text.as_py() for text in texts), _CHUNK_BYTES)
-        return pa.chunked_array(map(network.predict, pieces), pa.float64()).combine_chunks()
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        network = saved.load()
+        for texts in batches:
+            pieces = chunks((text.as_py() for text in texts), _CHUNK_BYTES)
+            yield pa.chunked_array(map(network.predict, pieces), pa.float64()).combine_chunks()
 
     return docs.select("doc_id", row_key(docs), "lang", score(text_bytes()).alias("score"))
 

@@ -29,13 +29,13 @@ def labelled(spark):
 def test_wider_filters_learn_what_only_word_order_tells():
     texts = [with_phrase(no, "alpha beta" if no % 2 else "beta alpha", words=8).encode() for no in range(1200)]
     labels = np.arange(1200) % 2
-    network = TextNetwork(SMALL).fit(texts[:1000], labels[:1000])
+    network = TextNetwork(SMALL).fit(zip(texts[:1000], labels))
     assert ((network.predict(texts[1000:]) > 0.5) == labels[1000:]).mean() > 0.95
 
 
 def test_a_text_is_scored_whole_and_apart_from_its_neighbours(labelled):
     texts = [text.encode() for _, text in labelled[0]]
-    network = TextNetwork(SMALL).fit(texts, (np.arange(400) % 5 == 0).astype(int))
+    network = TextNetwork(SMALL).fit((text, int(no % 5 == 0)) for no, text in enumerate(texts))
     long_text = prose(1, 100_000, 100).encode()
     cases = [b"", long_text + b" GRUMPKIN!", b"w1", long_text, b"grumpkin"]
     together = network.predict(cases)
