@@ -1,10 +1,23 @@
 """Small file operations through the session's Hadoop configuration, so any storage that Spark reads will do."""
 
+import re
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of a file; that of a folder has no length.
+_STATUS = re.compile(r"path=.*/(.*?); isDirectory=(?:true|false; length=(\d+)).*?; modification_time=(\d+)", re.DOTALL)
+
+
+class Entry(NamedTuple):
+    """A file, or a folder if it has no ``size``."""
+
+    name: str
+    size: int | None
+    modified_ms: int
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that system takes it."""
@@ -50,20 +63,19 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_ms(spark: SparkSession, path: str) -> int:
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of what lies directly in ``folder``, in order; none if there is no such folder."""
+def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly in ``folder``, by name; nothing if there is no such folder."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    # Every call into the JVM is a round trip, so all paths come over in one string.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    # Every call into the JVM is a round trip, so the whole listing comes over in one string.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(system.listStatus(location)).mkString("\0")
+    found = (_STATUS.search(status).groups() for status in joined.split("\0") if status)
+    return sorted(Entry(name, size and int(size), int(modified_ms)) for name, size, modified_ms in found)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    return [entry.name for entry in list_entries(spark, folder)]
 
 
 def touch(spark: SparkSession, path: str) -> None:

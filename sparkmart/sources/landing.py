@@ -18,10 +18,14 @@ from sparkmart.sources.tables import small_table
 from sparkmart.workspace import materialize
 
 
-def deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, str]:
-    """The paths, by name, of the complete deliveries directly in ``folder`` that match the shell-style ``pattern``."""
-    paths = {name: f"{folder}/{name}" for name in files.list_names(spark, folder) if fnmatchcase(name, pattern)}
-    return {name: path for name, path in paths.items() if files.is_file(spark, path) or files.is_complete(spark, path)}
+def deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, files.Entry]:
+    """The complete deliveries directly in ``folder`` that match the shell-style ``pattern``, by path."""
+    named = {f"{folder}/{entry.name}": entry for entry in files.list_entries(spark, folder)}
+    return {
+        path: entry
+        for path, entry in named.items()
+        if fnmatchcase(entry.name, pattern) and (entry.size is not None or files.is_complete(spark, path))
+    }
 
 
 def list_landing(spark: SparkSession, folders: Sequence[str], pattern: str = "*") -> DataFrame:
@@ -32,9 +36,9 @@ def list_landing(spark: SparkSession, folders: Sequence[str], pattern: str = "*"
     """
     rows = []
     for folder in folders:
-        for name, path in deliveries(spark, folder, pattern).items():
-            modified_at = datetime.fromtimestamp(files.modified_ms(spark, path) / 1000, timezone.utc)
-            rows.append((folder, name, files.total_bytes(spark, path), modified_at))
+        for path, (name, size, modified_ms) in deliveries(spark, folder, pattern).items():
+            modified_at = datetime.fromtimestamp(modified_ms / 1000, timezone.utc)
+            rows.append((folder, name, files.total_bytes(spark, path) if size is None else size, modified_at))
     return small_table(spark, rows, LANDING_OBJECTS)
 
 
@@ -45,7 +49,7 @@ def read_landed_lines(spark: SparkSession, folder: str, pattern: str = "*.csv")
     The parts of a folder are numbered as one file, with one header.
     """
     # Spark takes every path for a pattern.
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in deliveries(spark, folder, pattern).values()]
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in deliveries(spark, folder, pattern)]
     if not paths:
         return small_table(spark, [], FEED_LINES)
     lines = materialize(
