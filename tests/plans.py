@@ -42,5 +42,8 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = [*map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId()))]
+    # Spark forgets skipped stages first, and those have moved nothing.
+    stage_ids = range(first_stage, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stage_ids)
+    stages = [*map(context.statusStore().lastStageAttempt, known)]
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)

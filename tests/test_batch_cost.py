@@ -51,7 +51,7 @@ def test_one_more_row_shuffles_no_other_key_and_scans_no_other_day(spark, tmp_pa
     for day in (DAYS - 1, 0):
         land(f"one-on-{day}", [STREAMS[name](day, 7, 1)])
         scanned, shuffled = rows_moved(spark, run)
-        assert scanned < 4 * KEYS and shuffled < KEYS / 4
+        assert 0 < scanned < 4 * KEYS and shuffled < KEYS / 4
     assert_matches_definition(run(), name, str(tmp_path))
 
 
