@@ -48,14 +48,14 @@ def test_slots_follow_the_key_and_not_the_order():
 def test_the_shards_decode_to_all_documents(written, tokenizer):
     folder, index = written
     assert sorted(row.slot for row in index) == sorted(row.sequence_no for row in index) == list(range(len(index)))
-    encoding, found, pending = tokenizer.encoding(), [], []
+    encoding, end_token, found, pending = tokenizer.encoding(), tokenizer.end_token, [], []
     for row in sorted(index, key=lambda row: row.sequence_no):
         stored = np.fromfile(folder / row.shard, "<u2", SHAPE["sequence_length"], offset=row.byte_offset)
         assert hashlib.sha256(stored).hexdigest() == row.sha256
         assert row.n_tokens == len(stored) or row.sequence_no == len(index) - 1
         doc_ids = iter(row.doc_ids)
         for token in stored[: row.n_tokens].tolist():
-            if token != tokenizer.end_token:
+            if token != end_token:
                 pending.append(token)
             else:
                 found.append((next(doc_ids), encoding.decode(pending)))
