@@ -13,23 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmart import files
 from sparkmart.workspace import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Nothing reads a write's shuffle files once it has ended.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, in the executor and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block when it ends; nothing reads them after that."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Run the writes in the block with as little disk and memory as possible."""
+    earlier = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the cluster's shared folder, leaving as little on disk as possible, and read them back."""
-    with releasing_shuffles(rows.sparkSession):
+    """Write ``rows`` to the cluster's shared folder, well compressed, and read them back."""
+    with lean_writes(rows.sparkSession):
         return materialize(rows, compression="zstd")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.batches import chunks, map_rows
 from sparkmart.llm.documents import row_key, text_bytes
-from sparkmart.llm.storage import TaskFolder, new_task_folder, releasing_shuffles, store, task_folder
+from sparkmart.llm.storage import TaskFolder, lean_writes, new_task_folder, store, task_folder
 from sparkmart.llm.tokenizer import Tokenizer
 from sparkmart.llm.words import hash_all, scramble
 from sparkmart.operators.ranking import with_cumulative_sum
@@ -130,7 +130,7 @@ def write_token_shards(
     shards_per_wave = max(1, -(-layout.n_shards // waves))
     for first in range(0, max(1, layout.n_shards), shards_per_wave):
         index = _write_wave(stream, target, layout, range(first, first + shards_per_wave))
-        with releasing_shuffles(spark):
+        with lean_writes(spark):
             index.write.mode("append").parquet(f"{folder}/index")
     with target.create(_MANIFEST) as manifest:
         manifest.write(json.dumps(asdict(layout), indent=2).encode())

@@ -101,7 +101,7 @@ def fit_network(
     keys = F.broadcast(small_table(spark, sample.items(), StructType.fromDDL("row_key string, toxic int")))
     texts = docs.select(row_key(docs), text_bytes().alias("text")).join(keys, "row_key").distinct()
     # Spark starts no task for an empty sample.
-    if not map_rows(texts.coalesce(1).sortWithinPartitions("row_key"), fit, "file string").collect():
+    if store(map_rows(texts.coalesce(1).sortWithinPartitions("row_key"), fit, "file string")).isEmpty():
         fit([])
     return saved, keys.select("row_key")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm.batches import map_rows
-from sparkmart.llm.storage import TaskFolder, new_task_folder, releasing_shuffles, store, task_folder
+from sparkmart.llm.storage import TaskFolder, lean_writes, new_task_folder, store, task_folder
 from sparkmart.llm.warc_format import compress, decompress, info_record, page_record, parse_record, scan_members
 from sparkmart.operators.partitioning import spread_in_order
 
@@ -49,7 +49,7 @@ def write_archives(
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     marked = captures.join(_revisits(captures, min_revisit_bytes), ["page_id", "digest"], "left").drop("digest")
     index = map_rows(marked, lambda rows: _write_files(rows, target, date, max_file_bytes), INDEX_SCHEMA)
-    with releasing_shuffles(spark):
+    with lean_writes(spark):
         index.write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
