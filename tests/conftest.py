@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from sparkmart.session import build_session
 from tests.messy_tables import write_messy_tables
@@ -11,6 +12,8 @@ pytest.register_assert_rewrite("tests.comparison", "tests.worked")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    if running := SparkSession.getActiveSession():
+        return running
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
