@@ -6,11 +6,13 @@ coalesced into single range reads.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,34 +101,54 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(
-    selection: DataFrame, folder: str, max_gap_bytes: int = 2**16, max_read_bytes: int = 2**23
+    selection: DataFrame,
+    folder: str,
+    max_gap_bytes: int = 2**16,
+    max_read_bytes: int = 2**23,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """The records that the index rows ``selection`` name, as they are stored; a revisit's payload is empty."""
+    """The records that the index rows ``selection`` name, as they are stored; a revisit's payload is empty.
+
+    Each record comes with the ``carried`` columns of its row. A record that many rows name is returned for each, by
+    several tasks if those columns tell the rows apart.
+    """
     source = task_folder(selection.sparkSession, folder)
 
     def fetch(entries: Iterator[dict]) -> Iterator[dict]:
         for name, in_file in groupby(entries, itemgetter("file")):
-            spans = ((entry["offset"], entry["offset"] + entry["length"]) for entry in in_file)
+            spans = ((entry["offset"], entry["offset"] + entry["length"], entry) for entry in in_file)
             with source.open(name) as stream:
                 for run in coalesce_ranges(spans, max_gap_bytes, max_read_bytes):
-                    base = run[0][0]
-                    data = stream.read_at(run[-1][1] - base, base)
-                    yield from (parse_record(decompress(data[start - base : end - base])) for start, end in run)
+                    yield from _read_run(stream, run)
+
+    order = [*dict.fromkeys(["file", "offset", "length", *carried])]
+    fields = [RECORD_SCHEMA, *(f"`{name}` {selection.schema[name].dataType.simpleString()}" for name in carried)]
+    return map_rows(spread_in_order(selection.select(order), *order), fetch, ", ".join(fields))
 
-    ordered = spread_in_order(selection.select("file", "offset", "length"), "file", "offset")
-    return map_rows(ordered, fetch, RECORD_SCHEMA)
 
+def _read_run(stream: pa.NativeFile, run: list[tuple]) -> Iterator[dict]:
+    """Fetch the (start, end, index row) spans of ``run`` in one read, and unpack each distinct record once."""
+    base = run[0][0]
+    data = stream.read_at(run[-1][1] - base, base)
+    for (start, end), spans in groupby(run, itemgetter(0, 1)):
+        record = parse_record(decompress(data[start - base : end - base]))
+        yield from (entry | record for *_, entry in spans)
 
-def coalesce_ranges(
-    spans: Iterable[tuple[int, int]], max_gap_bytes: int, max_read_bytes: int
-) -> Iterator[list[tuple[int, int]]]:
-    """Group sorted (start, end) spans into runs that are each worth one read. A longer span is a run by itself."""
-    run = []
-    for start, end in spans:
-        if run and (start - run[-1][1] > max_gap_bytes or end - run[0][0] > max_read_bytes):
+
+def coalesce_ranges(spans: Iterable[tuple], max_gap_bytes: int, max_read_bytes: int) -> Iterator[list[tuple]]:
+    """Group sorted (start, end, ...) spans into runs that are each worth one read. A longer span is a run by itself.
+
+    A repeated span counts towards ``max_read_bytes`` each time, so no run grows without bound.
+    """
+    run, filled = [], 0
+    for span in spans:
+        start, end, *_ = span
+        gap = max(0, start - run[-1][1]) if run else 0
+        filled += gap + end - start
+        if run and (gap > max_gap_bytes or filled > max_read_bytes):
             yield run
-            run = []
-        run.append((start, end))
+            run, filled = [], end - start
+        run.append(span)
     if run:
         yield run
 
@@ -134,18 +156,24 @@ def coalesce_ranges(
 def read_pages(selection: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     """(``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload``) for the rows ``selection`` of ``index``.
 
-    A revisit gets the payload and page id of the response that it refers to, which is read once however many revisit
-    it. Both are null if the index lacks that response.
+    A revisit gets the payload and page id of the response that it refers to; both are null if the index lacks that
+    response. It is joined only with the response's place and fetches the payload from there, so no payload is
+    shuffled, and the revisits of a much copied page spread over many tasks.
     """
     is_revisit = F.col("record_type") == "revisit"
     responses = read_records(selection.where(~is_revisit), folder).withColumn("refers_to", F.lit(None).cast("long"))
 
-    wanted = selection.where(is_revisit).select(F.col("refers_to_record").alias("record_id")).distinct()
-    places = store(index.where(~is_revisit).join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"]))
-    originals = read_records(places, folder).select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload"
-    )
-    revisits = read_records(selection.where(is_revisit), folder).drop("payload")
-    # Spark estimates the size of the payloads from that of their index rows, and would broadcast them.
-    resolved = revisits.join(originals.hint("merge"), "refers_to_record", "left")
-    return responses.unionByName(resolved).select("page_id", "url", "record_type", "refers_to", "payload")
+    link = "refers_to_record"
+    places = index.where(~is_revisit).select(F.col("record_id").alias(link), "file", "offset", "length")
+    wanted = selection.where(is_revisit).select(link).distinct()
+    originals = store(places.join(wanted, link, "left_semi").dropDuplicates([link]))
+    # Its own offset tells a revisit from the repeats of its row.
+    revisit = F.struct("page_id", "url", "record_type", "offset").alias("revisit")
+    revisits = read_records(selection.where(is_revisit), folder, carried=["offset"]).select(link, revisit)
+    located = store(revisits.join(originals, link, "left"))
+
+    fetched = read_records(located.where("file IS NOT NULL"), folder, carried=["revisit"])
+    resolved = fetched.select("revisit.*", F.col("page_id").alias("refers_to"), "payload")
+    dangling = located.where("file IS NULL").select("revisit.*")
+    pages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [responses, resolved, dangling])
+    return pages.select("page_id", "url", "record_type", "refers_to", "payload")

@@ -63,6 +63,16 @@ def test_a_selected_revisit_fetches_its_response(archive):
     assert bag(read_pages(selection, index, str(folder)), "payload") == {(SHARED.encode(),): 1}
 
 
+def test_a_revisit_whose_response_is_not_indexed_has_no_payload(archive):
+    folder, index = archive
+    found = read_pages(index.where("page_id = 5"), index.where("page_id <> 3"), str(folder))
+    assert bag(found) == {(5, "http://a.example/5", "revisit", None, None): 1}
+
+
+def test_a_much_repeated_range_fills_several_runs():
+    assert [*map(len, coalesce_ranges([(7, 37)] * 8, max_gap_bytes=5, max_read_bytes=100))] == [3, 3, 2]
+
+
 def test_only_close_ranges_are_read_together():
     spans = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 200), (200, 210)]
     runs = [spans[:3], spans[3:4], spans[4:5], spans[5:]]
