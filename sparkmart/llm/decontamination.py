@@ -143,7 +143,8 @@ def _merged_spans(windows: DataFrame) -> DataFrame:
     """Merge each document's windows that overlap or touch."""
     in_order = Window.partitionBy("row_key").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = windows.withColumn("opens", F.when(F.col("start") <= reach, None).otherwise(F.col("start")))
+    places = windows.select("row_key", "start", "end").distinct()
+    opened = places.withColumn("opens", F.when(F.col("start") <= reach, None).otherwise(F.col("start")))
     grouped = opened.withColumn("start", F.max("opens").over(in_order)).groupBy("row_key", "start")
     return (
         grouped.agg(F.max("end").alias("end"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.documents import WORD, boxed, row_key, whole_text
+from sparkmart.llm.repeats import MAX_COPIES_TOGETHER, salt_repeats, spread_copies
 from sparkmart.llm.storage import store
 from sparkmart.operators.ranking import with_cumulative_sum, with_row_number
 
@@ -39,8 +40,9 @@ def plan_mix(
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     # As a struct, a null source joins with itself.
     sized = store(docs.select("doc_id", row_key(docs), F.struct("source").alias("origin"), size.alias("size")))
-    order = ["origin", F.xxhash64("row_key", F.lit(seed)), "row_key"]
-    placed = store(with_cumulative_sum(sized, order, "size").withColumn("start", F.col("cumulative") - F.col("size")))
+    order = ["origin", F.xxhash64("row_key", "salt", F.lit(seed)), "row_key"]
+    summed = with_cumulative_sum(salt_repeats(sized), order, "size")
+    placed = store(summed.withColumn("start", F.col("cumulative") - F.col("size")))
 
     totals = placed.groupBy("origin").agg(F.sum("size").alias("source_size"), F.min("start").alias("source_start"))
     weighed = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
@@ -75,10 +77,13 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     ``n_chars``, if there is such a column, follows. Documents without words are not part of any mix.
     """
     key = ["row_key", "origin"]
-    amounts = plan.where("taken > 0").groupBy("row_key", F.struct("source").alias("origin"), "size")
+    taken = plan.where("taken > 0").groupBy("row_key", F.struct("source").alias("origin"), "size")
+    amounts = store(taken.agg(F.sum("taken").alias("taken"), F.expr("(sum(taken) + size - 1) div size AS copies")))
     rows = boxed(docs).withColumn("origin", F.struct("row.source")).dropDuplicates(key)
-    chosen = rows.join(store(amounts.agg(F.sum("taken").alias("taken"))), key)
-    copies = chosen.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
+    is_crowded = F.col("copies") > MAX_COPIES_TOGETHER
+    usual = rows.join(amounts.where(~is_crowded), key).withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    crowded = spread_copies(rows.join(amounts.where(is_crowded), key), F.col("copies"), "copy")
+    copies = usual.unionByName(crowded).withColumn("left", F.col("taken") - F.col("copy") * F.col("size"))
 
     text = _first_words(F.col("row.text"), F.col("left"))
     cut = F.col("row").withField("text", text)

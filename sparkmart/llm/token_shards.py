@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.batches import chunks, map_rows
 from sparkmart.llm.documents import row_key, text_bytes
+from sparkmart.llm.repeats import salt_repeats
 from sparkmart.llm.storage import TaskFolder, lean_writes, new_task_folder, store, task_folder
 from sparkmart.llm.tokenizer import Tokenizer
 from sparkmart.llm.words import hash_all, scramble
@@ -147,8 +148,9 @@ def _in_buckets(docs: DataFrame, tokenizer: Tokenizer, key: int) -> DataFrame:
         for texts in batches:
             yield pa.array([encode(text.as_py().decode(errors="replace")) for text in texts], pa.binary())
 
-    bucket = F.pmod(F.xxhash64("row_key", F.lit(key)), F.lit(1 + docs.count() // _DOCUMENTS_PER_BUCKET))
-    tokenized = docs.select("doc_id", row_key(docs), tokenize(text_bytes()).alias("tokens")).withColumns(
+    texts = salt_repeats(docs.select("doc_id", row_key(docs), text_bytes().alias("text")))
+    bucket = F.pmod(F.xxhash64("row_key", "salt", F.lit(key)), F.lit(1 + docs.count() // _DOCUMENTS_PER_BUCKET))
+    tokenized = texts.select("doc_id", "row_key", "salt", tokenize("text").alias("tokens")).withColumns(
         {"bucket": bucket, "size": (F.length("tokens") / tokenizer.dtype.itemsize).cast("long")}
     )
     # Numbering the repeats of a row keeps them from following each other.
