@@ -10,16 +10,18 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmart import files
 from sparkmart.llm.decontamination import drop_contaminated
 from sparkmart.llm.mixing import apply_mix, cycling_weights, plan_mix
 from sparkmart.llm.queries import held_out, read_corpus_table
 from sparkmart.llm.simhash import drop_near_duplicates
-from sparkmart.llm.storage import store
+from sparkmart.llm.storage import lean_writes, store
 from sparkmart.llm.token_shards import write_token_shards
 from sparkmart.llm.tokenizer import Tokenizer
 from sparkmart.llm.toxicity import drop_toxic
 from sparkmart.session import build_session
-from sparkmart.workspace import discard, scratch_folder
+from sparkmart.sinks.staging import replacing
+from sparkmart.workspace import discard, scratch_folder, short_lived_intermediates
 
 # The session setting that names a new folder for the shards. Without it they go under ``spark.checkpoint.dir``.
 SHARD_FOLDER_SETTING = "spark.sparkmart.shards.dir"
@@ -70,13 +72,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep the documents after each stage in ``folder/<stage>``, and start at the first one missing.
+
+    So a failed job costs only the stage that it was in. The shards are always written. Changed input tables need a new
+    ``folder``.
+    """
+    *kept_stages, (_, last_stage) = STAGES
+    docs, is_done = read_corpus_table(spark, sf_dir, "documents"), True
+    for name, stage in kept_stages:
+        path = f"{folder}/{name}"
+        is_done = is_done and files.is_complete(spark, path)
+        if not is_done:
+            result = stage(spark, docs, sf_dir)
+            with replacing(spark, path) as draft, lean_writes(spark):
+                result.write.parquet(draft, compression="zstd")
+        docs = spark.read.parquet(path)
+    return last_stage(spark, docs, sf_dir)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled token shards.")
     parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
     parser.add_argument("shards", help="a new folder for the shards, their index and their manifest")
+    parser.add_argument("--stages", metavar="PATH", help="keep each stage's documents here, and resume from them")
     args = parser.parse_args()
-    index = run(build_session(settings={SHARD_FOLDER_SETTING: args.shards}), args.data)
-    print(f"{index.count()} sequences in {args.shards}")
+
+    spark = build_session(settings={SHARD_FOLDER_SETTING: args.shards})
+    with short_lived_intermediates(spark):
+        index = resume(spark, args.data, args.stages) if args.stages else run(spark, args.data)
+        print(f"{index.count()} sequences in {args.shards}")
 
 
 if __name__ == "__main__":
