@@ -46,3 +46,22 @@ def test_empty_tables_run_through_to_the_named_folder(spark, tmp_path):
     write_tables(spark, tmp_path, documents(spark, []), [], [])
     assert corpus_pipeline.run(session, str(tmp_path)).count() == 0
     assert (tmp_path / "shards/manifest.json").exists()
+
+
+def test_a_failed_job_resumes_at_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, documents(spark, numbered("abcd")), [], [])
+    conditions, called = {"first": "doc_id > 0", "second": "raise_error('lost') IS NULL", "last": "doc_id < 3"}, []
+
+    def keeping(name):
+        def stage(spark, docs, sf_dir):
+            called.append(name)
+            return docs.where(conditions[name])
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(keeping, conditions)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/stages")
+    conditions["second"] = "doc_id > 1"
+    assert bag(corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/stages"), "doc_id") == {(2,): 1}
+    assert called == ["first", "second", "second", "last"]
