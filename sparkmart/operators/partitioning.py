@@ -24,5 +24,10 @@ def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(_shuffle_partitions(rows), *order).sortWithinPartitions(*order)
 
 
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Like ``spread_in_order``, but Spark may join small ranges, so that few rows make few files."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

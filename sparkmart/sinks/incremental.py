@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from sparkmart import files
 from sparkmart.operators.latest import latest_per_key
 from sparkmart.operators.matching import matching, not_matching
-from sparkmart.operators.partitioning import spread_in_order
-from sparkmart.sources.tables import small_table
+from sparkmart.operators.partitioning import in_ranges, spread_in_order
+from sparkmart.sources.tables import read_partitioned, small_table
 
 MAX_LIVE_COMMITS = 16
 
@@ -54,6 +54,8 @@ class AppendTable:
         partition_by: columns that become folders; reads are pruned by the first. With keys, it must be one of them.
         cluster_by: if given, each write is range-partitioned by ``partition_by`` and these columns. That spreads
             a hot partition over many tasks, writes few files, and lets readers skip files by value range.
+        packed: writes make no folders for ``partition_by``, so they cost a file per task and not per partition.
+            A table may hold writes of both layouts, and reads them all either way.
     """
 
     spark: SparkSession
@@ -62,6 +64,7 @@ class AppendTable:
     _: KW_ONLY
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    packed: bool = False
     _opened: dict[Commit, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def write(self, rows: DataFrame, token: str | None = None, *, unique: bool = False) -> None:
@@ -122,11 +125,19 @@ class AppendTable:
         """Those of ``rows`` whose ``identity`` columns match no stored row, null matching null."""
         return rows if self.is_empty() else not_matching(rows, self.read_matching(rows, identity), identity)
 
-    def partitions_written_after(self, number: int) -> set[str]:
-        """The names of the partitions that later writes than ``number`` went to; perhaps more, once those retire."""
+    def read_partitions_written_after(self, number: int) -> DataFrame | None:
+        """All rows of the partitions that later writes than ``number`` went to; perhaps more, once those retire.
+
+        None if the folder names show that there is no such partition.
+        """
         later = [commit for commit in self._commits() if commit.last > number]
         singles = [commit for commit in later if commit.first == commit.last]
-        return self._partitions(self._cover(singles if len(singles) == _last_number(later) - number else later))
+        written = self._cover(singles if len(singles) == _last_number(later) - number else later)
+        names = self._partitions(written)
+        if names is None:
+            touched = self._scan(written).select(self.partition_by[0]).distinct()
+            return self.read(lambda stored: matching(stored, touched, touched.columns))
+        return self.read(lambda stored: stored.where(self.in_partitions(names))) if names else None
 
     def in_partitions(self, names: Collection[str]) -> Column:
         """A filter by which Spark skips the folders of all other partitions."""
@@ -182,8 +193,9 @@ class AppendTable:
     def _store(self, rows: DataFrame, commit: Commit) -> None:
         rows = rows.to(self.schema.toNullable())
         if self.cluster_by:
-            rows = spread_in_order(rows, *self.partition_by, *self.cluster_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._path(commit))
+            arrange = in_ranges if self.packed else spread_in_order
+            rows = arrange(rows, *self.partition_by, *self.cluster_by)
+        rows.write.partitionBy(*() if self.packed else self.partition_by).parquet(self._path(commit))
         files.mark_complete(self.spark, self._path(commit))
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
@@ -194,7 +206,7 @@ class AppendTable:
     def _open(self, commit: Commit) -> DataFrame:
         """A finished folder never changes, so its partitions are listed only once."""
         if commit not in self._opened:
-            self._opened[commit] = self.spark.read.schema(self.schema).parquet(self._path(commit))
+            self._opened[commit] = read_partitioned(self.spark, self._path(commit), self.schema)
         return self._opened[commit].select(*self.schema.names)
 
     def _path(self, commit: Commit) -> str:
@@ -206,9 +218,12 @@ class AppendTable:
     def _partition_name(self) -> Column:
         return F.coalesce(F.nullif(F.col(self.partition_by[0]).cast("string"), F.lit("")), F.lit(_NULL_PARTITION))
 
-    def _partitions(self, commits: list[Commit]) -> set[str]:
-        folders = (name for commit in commits for name in files.list_names(self.spark, self._path(commit)))
-        return {unquote(name.partition("=")[2]) for name in folders if "=" in name}
+    def _partitions(self, commits: list[Commit]) -> set[str] | None:
+        """The names of the partition folders; none if a commit is ``packed``, since it may hold any partition."""
+        names = [name for commit in commits for name in files.list_names(self.spark, self._path(commit))]
+        if any(name.endswith(".parquet") and "=" not in name for name in names):
+            return None
+        return {unquote(name.partition("=")[2]) for name in names if "=" in name}
 
     def _commits(self) -> list[Commit]:
         """All commit folders, finished or not."""
@@ -262,7 +277,8 @@ class KeyedTable(AppendTable):
         Its partitions without newer rows are scanned once and joined with nothing.
         """
         oldest, newer = self._scan(commits[:1]), self._scan(commits[1:])
-        is_touched = self.in_partitions(self._partitions(commits[1:])) if self.partition_by else F.lit(True)
+        touched = self._partitions(commits[1:]) if self.partition_by else None
+        is_touched = F.lit(True) if touched is None else self.in_partitions(touched)
         stored = oldest.where(is_touched)
         contested = self._reduce(matching(stored, newer, self.keys).unionByName(newer))
         return oldest.where(~is_touched).unionByName(not_matching(stored, newer, self.keys)).unionByName(contested)

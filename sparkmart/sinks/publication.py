@@ -14,9 +14,8 @@ def publish_changes(table: KeyedTable, path: str) -> None:
     """
     spark, progress = table.spark, f"{path}/_published"
     newest = table.last_number()
-    changed = table.partitions_written_after(int(files.read_text(spark, progress) or 0))
-    if changed:
-        rows = table.read(lambda stored: stored.where(table.in_partitions(changed)))
+    rows = table.read_partitions_written_after(int(files.read_text(spark, progress) or 0))
+    if rows is not None:
         writer = spread_in_order(rows, *table.partition_by, *table.cluster_by).write.partitionBy(*table.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     files.write_text(spark, progress, str(newest))

@@ -11,10 +11,10 @@ from sparkmart.sources.messages import EVENT_ORDER, LOG_ORDER, LOG_POSITION, rou
 LOGGED_STATUS = extend(BUS_STATUS, **LOG_POSITION)
 
 
-def status_by_route(spark: SparkSession, path: str, image: StructType = BUS_STATUS) -> KeyedTable:
+def status_by_route(spark: SparkSession, path: str, image: StructType = BUS_STATUS, packed: bool = False) -> KeyedTable:
     """The row with the greatest event time per route and record, partitioned by route."""
     route, schema = route_column(image), extend(image, **LOG_POSITION)
-    layout = {"partition_by": [route], "cluster_by": ["record_id"]}
+    layout = {"partition_by": [route], "cluster_by": ["record_id"], "packed": packed}
     return KeyedTable(spark, path, schema, keys=[route, "record_id"], order=EVENT_ORDER, **layout)
 
 

@@ -1,6 +1,7 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
 from collections.abc import Iterable, Sequence
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ from sparkmart.schemas import TABLES
 # A backlog is worked off in batches of about this size, so a failure repeats a bounded amount of work.
 MAX_BATCH_BYTES = 256 * 2**30
 
+LISTING_TASKS_PER_CORE = 4
+
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing = Lock()
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -28,6 +34,18 @@ def read_retail(spark: SparkSession, data_dir: str, *feeds: str) -> list[DataFra
     return [read_table(spark, data_dir, f"retail_{feed}") for feed in feeds]
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A plain Parquet read whose folders are listed by a few tasks per core, where Spark would start one per folder."""
+    with _listing:
+        allowed = spark.conf.get(_LISTING_TASKS_SETTING)
+        enough = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        spark.conf.set(_LISTING_TASKS_SETTING, min(int(allowed), enough))
+        try:
+            return spark.read.schema(schema).parquet(path)
+        finally:
+            spark.conf.set(_LISTING_TASKS_SETTING, allowed)
+
+
 def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in the folder ``path``, or the one file there, as a stream of the table ``name``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}

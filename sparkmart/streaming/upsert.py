@@ -41,14 +41,14 @@ class UpsertTables:
 
     Attributes:
         image: the columns of a row: those given, or else those that the table was last started with.
-        status: the upserted rows, partitioned by route.
+        status: the upserted rows, partitioned by route: in folders, or if ``packed`` in sorted ranges of a few files.
         quarantine: the messages without a usable key, bytes unchanged.
         intake: how many usable messages each route has had, to reconcile with the sender.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, image: StructType | None = None):
+    def __init__(self, spark: SparkSession, folder: str, image: StructType | None = None, packed: bool = False):
         self.image = _settle_image(spark, f"{folder}/columns", image)
-        self.status = status_by_route(spark, f"{folder}/status", self.image)
+        self.status = status_by_route(spark, f"{folder}/status", self.image, packed)
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
         self.intake = TotalsTable(spark, f"{folder}/intake", INTAKE, keys=["route_id"], combine={"messages": F.sum})
 
@@ -105,9 +105,10 @@ def start_upsert(
         sample: a JSON file with a message whose fields are the table's columns, in place of those of ``bus_status``.
             Starting again with a richer sample adds columns, which are null in the rows stored before.
         publication: a folder that is kept up to date, after every batch, as plain Parquet partitioned by route.
+            The table itself then keeps its routes as sorted ranges, so that no second file is made per route and batch.
     """
     image = sampled_image(spark, sample) if sample else BUS_STATUS
-    tables, is_usable = UpsertTables(spark, folder, image), has_row_key(image)
+    tables, is_usable = UpsertTables(spark, folder, image, packed=bool(publication)), has_row_key(image)
     messages = message_stream(spark, source, from_latest)
     if from_latest and not is_topic(source):
         skip_backlog(messages, run.checkpoint)

@@ -219,6 +219,20 @@ def test_a_publication_does_not_pass_over_a_write_that_is_still_running(spark, t
     assert pq.read_table(tmp_path / "published")["value"].to_pylist() == ["a"]
 
 
+def test_packed_writes_and_partition_folders_mix_in_one_table(spark, tmp_path, entries):
+    layout = {"keys": ["key"], "order": ["version"], "partition_by": ["key"]}
+    in_folders, packed = (KeyedTable(spark, f"{tmp_path}/table", ENTRY, packed=way, **layout) for way in (False, True))
+    in_folders.write(entries((1, 1, "a"), (2, 1, "b"), (None, 1, "c")))
+    publish_changes(in_folders, f"{tmp_path}/published")
+    packed.write(entries((2, 2, "d"), (None, 2, "e")))
+    in_folders.write(entries((3, 1, "f")))
+    publish_changes(in_folders, f"{tmp_path}/published")
+    packed.write(entries())
+    publish_changes(packed, f"{tmp_path}/published")
+    for rows in (in_folders.read(), packed.read(), spark.read.parquet(f"{tmp_path}/published")):
+        assert bag(rows, "key", "value") == bag([(1, "a"), (2, "d"), (None, "e"), (3, "f")])
+
+
 def test_totals_add_up_over_writes(spark, tmp_path, entries):
     schema = declare(key=BIGINT, version=BIGINT)
     sums = TotalsTable(spark, str(tmp_path), schema, keys=["key"], combine={"version": F.sum})

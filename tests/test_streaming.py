@@ -113,6 +113,23 @@ def test_only_the_first_start_skips_the_backlog(spark, tmp_path):
     assert bag(tables.quarantine.read(), *BUS_CHANGES.names, "outcome") == bag(refused)
 
 
+def test_a_published_table_makes_route_folders_in_its_publication_only(spark, tmp_path):
+    def run(offset, *rows):
+        values = (envelope("c", row) for row in rows)
+        write_table(tmp_path / "topic", "bus_changes", messages(*values, first_offset=offset), str(offset))
+        before = set(published.rglob("*.parquet"))
+        start_upsert(spark, f"{folder}/topic", folder, Run.under(folder), publication=str(published)).awaitTermination()
+        return {part.parent.name for part in set(published.rglob("*.parquet")) - before}
+
+    folder, published = str(tmp_path), tmp_path / "published"
+    assert len(run(0, *(report(no, route_id=no // 2, kph=1) for no in range(20)))) == 10
+    assert run(20, report(6, route_id=3, kph=2)) == {"route_id=3"}
+    assert not list((tmp_path / "status").rglob("route_id=*"))
+    expected = bag((no // 2, no, 1 + (no == 6)) for no in range(20))
+    for rows in (spark.read.parquet(str(published)), UpsertTables(spark, folder).status.read()):
+        assert bag(rows, "route_id", "record_id", "kph") == expected
+
+
 def test_a_stop_while_skipping_the_backlog_lets_no_old_message_through(spark, tmp_path, monkeypatch):
     def land(offset):
         write_table(tmp_path / "topic", "bus_changes", messages("{}", first_offset=offset), str(offset))
