@@ -1,6 +1,14 @@
 """Corrections for where Spark's view of a table, its size in bytes, is misleading."""
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# How many rows a task gets that only combines them, and one that also sorts them and totals them again.
+COMBINED_ROWS_PER_TASK = 1_000_000
+SORTED_ROWS_PER_TASK = 500_000
 
 
 def large(rows: DataFrame) -> DataFrame:
@@ -29,5 +37,28 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks it takes to sort and total the rows of ``tables`` in bounded memory; at least one per core.
+
+    The rows are counted at once, which for stored tables reads little more than their footers.
+    """
+    rows = reduce(DataFrame.union, (table.select() for table in tables)).count()
+    return max(ceil(rows / SORTED_ROWS_PER_TASK), _cores(tables[0]))
+
+
+def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out ``rows`` before they are combined by ``keys``, if they are too many for one task per core.
+
+    A split of a well compressed file holds tens of millions of rows, and its hash table would hold them all. The rows
+    of a key stay together only within their split, so a hot key is still combined by many tasks.
+    """
+    tasks = ceil(rows.count() / COMBINED_ROWS_PER_TASK)
+    return rows.repartition(tasks, *keys, F.spark_partition_id()) if tasks > _cores(rows) else rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

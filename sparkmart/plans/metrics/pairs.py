@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import times, total
-from sparkmart.operators.partitioning import large
+from sparkmart.operators.partitioning import in_small_tasks, large, tasks_for
 from sparkmart.sources.tables import read_retail
 
 SALE_DAY = ["store_key", "prod_key", "trans_dt"]
@@ -56,7 +56,7 @@ def _quantities(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     stock_columns = ("inventory_on_hand_qty", "out_of_stock_flg", "inventory_on_order_qty")
     stock = by_sale_date(inventory).select(*SALE_DAY, F.lit(True), *stock_columns, F.lit(None))
     return (
-        sold.union(stock)
+        sold.union(in_small_tasks(stock, *SALE_DAY))
         .dropna(subset=SALE_DAY)
         .groupBy(*SALE_DAY, "is_stock", "quantity", "flag")
         .agg(F.count("*"), F.count("amount"), F.try_sum("amount"), F.try_sum("cost"))
@@ -101,9 +101,11 @@ def total_days(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> D
     """Totals over the pairs per store, product, date and ``wk_num``, at a cost that is linear in the rows.
 
     The facts are never joined: each side's sums are multiplied by the row counts of the others. Copies are combined
-    before the first shuffle. A sum is null if all its values are, or if it overflows.
+    before a day's rows meet, and more rows make more tasks, not larger ones. A sum is null if all its values are, or if
+    it overflows.
     """
-    with_both_sides = _day_sides(_quantities(sales, inventory)).where("lines > 0 AND stock_rows > 0")
+    quantities = _quantities(sales, inventory).repartition(tasks_for(sales, inventory), *SALE_DAY)
+    with_both_sides = _day_sides(quantities).where("lines > 0 AND stock_rows > 0")
     days = with_both_sides.join(_weeks(calendar), "trans_dt")
 
     def paired(count: str) -> Column:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.jobs.export import snapshot_as_of
+from sparkmart.operators import partitioning
 from sparkmart.plans.metrics.inventory_metrics import inventory_metrics_weekly, two_level_metrics, weekly_metrics
+from sparkmart.plans.metrics.pairs import total_days
 from tests.builders import DAY, bag, sale, stock, table
 from tests.plans import physical_plan
 
@@ -82,3 +84,22 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, small_tables):
     metrics = physical_plan(inventory_metrics_weekly(spark, small_tables))
     assert not any(unused in metrics for unused in ("trans_id", "ship_cost", "waste_qty", "cal_type_desc"))
     assert f"LessThanOrEqual(trans_dt,{DAY})" in physical_plan(snapshot_as_of(spark, small_tables))
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_more_rows_are_totalled_by_more_tasks(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(partitioning, "SORTED_ROWS_PER_TASK", 40)
+    monkeypatch.setattr(partitioning, "COMBINED_ROWS_PER_TASK", 20)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    products = range(20 * tasks)
+    days = total_days(*inputs(spark, *([row(prod_key=key) for key in products] for row in (sale, stock))))
+    found = days.select("prod_key", "pair_count", F.spark_partition_id().alias("task")).collect()
+    assert bag(row[:2] for row in found) == bag((key, 1) for key in products)
+    assert len({row.task for row in found}) == tasks
+
+
+def test_dealing_out_a_large_table_keeps_the_copies_of_a_hot_key_apart(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "COMBINED_ROWS_PER_TASK", 100)
+    copies = spark.range(800 * spark.sparkContext.defaultParallelism, numPartitions=16).select(F.lit(1).alias("key"))
+    shares = bag(partitioning.in_small_tasks(copies, "key").select(F.spark_partition_id()))
+    assert shares.total() == copies.count() and max(shares.values()) < shares.total() / 2
