@@ -16,7 +16,7 @@ from sparkmart.functions.geo import distance_km
 from sparkmart.functions.numbers import or_zero, quotient, total
 from sparkmart.models.route_paths import CELL, TRIP, corridors, fresh_positions, learn_paths, trip_reports, with_cell
 from sparkmart.operators.latest import latest_per_key
-from sparkmart.operators.partitioning import large
+from sparkmart.operators.partitioning import large, spread
 from sparkmart.plans.changes.log import vehicle_positions
 from sparkmart.plans.fleet.reports import LINE, MAX_SILENCE_MS, with_direction
 from sparkmart.plans.fleet.stops import MIN_STANDING_REPORTS
@@ -52,11 +52,11 @@ class ArrivalModel:
         driven = trip_reports(fresh_positions(status))
         paths = learn_paths(driven)
         cells = materialize(corridors(paths))
-        matched = materialize(with_cell(driven).join(large(cells), [*LINE, *CELL]))
+        matched = materialize(_match_history(driven, cells), compression="zstd")
         trips = materialize(
             matched.groupBy(*LINE, *TRIP).agg(
                 F.sum("step_ms").alias("duration_ms"),
-                utc_hour(F.avg("event_time").cast("long")).alias("hour"),
+                utc_hour(F.avg(F.col("trip_ms") + F.col("since_start_ms")).cast("long")).alias("hour"),
                 F.min("point_no").alias("first_point"),
                 F.max("point_no").alias("last_point"),
                 F.count("*").alias("reports"),
@@ -155,20 +155,31 @@ class ArrivalModel:
         return own.unionByName(back.drop("end"))
 
 
+def _match_history(driven: DataFrame, cells: DataFrame) -> DataFrame:
+    """The reports inside their line's corridor, with ``point_no``. Only those that stand keep their position."""
+    is_standing = F.col("kph") == 0
+    position = (F.when(is_standing, F.col(name)).alias(name) for name in ("lat", "lon"))
+    # Times that count from the start of the trip repeat, and so compress well.
+    since_start_ms = (F.col("event_time") - F.col("trip_ms")).alias("since_start_ms")
+    narrow = with_cell(driven).select(*LINE, *TRIP, *CELL, since_start_ms, "step_ms", *position)
+    return narrow.join(large(cells), [*LINE, *CELL]).drop(*CELL)
+
+
 def _passes(trips: DataFrame) -> DataFrame:
     """How many ``trips`` pass each point per hour of the day. A trip goes half a step beyond its outermost reports."""
     first, last = F.col("first_point"), F.col("last_point")
     margin = or_zero(F.round(F.try_divide(last - first, 2 * (F.col("reports") - 1)))).cast("int")
-    points = trips.withColumn("point_no", F.explode(F.sequence(first - margin, last + margin)))
-    return points.groupBy(*_POINT, "hour").agg(F.count("*").alias("trips"))
+    stretches = trips.groupBy(*LINE, "hour", (first - margin).alias("start"), (last + margin).alias("end")).count()
+    # A line's distinct stretches meet before they fan out into points, so no point is shuffled.
+    points = spread(stretches, *LINE).withColumn("point_no", F.explode(F.sequence("start", "end")))
+    return points.groupBy(*_POINT, "hour").agg(F.sum("count").alias("trips"))
 
 
 def _timetable(paths: DataFrame, passes: DataFrame, matched: DataFrame) -> DataFrame:
-    is_standing = F.col("kph") == 0
     visits = matched.groupBy(*_POINT).agg(
         F.sum("step_ms").alias("total_ms"),
-        F.count_if(is_standing).alias("standing"),
-        *(total(F.when(is_standing, F.col(name))).alias(f"{name}_sum") for name in ("lat", "lon")),
+        F.count("lat").alias("standing"),
+        *(total(name).alias(f"{name}_sum") for name in ("lat", "lon")),
     )
     # A stop can straddle two visited points: it is put at the busier one, and takes in both neighbours' reports.
     in_line = Window.partitionBy(*LINE).orderBy("point_no")

@@ -12,13 +12,13 @@ a path is then an equi-join on the cell.
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import HOUR_MS
 from sparkmart.functions.geo import distance_km
 from sparkmart.functions.numbers import or_zero, quotient
-from sparkmart.operators.blocks import next_row, over_blocks, previous_row, running_max, running_sum
+from sparkmart.operators.blocks import next_row, over_blocks, previous_row, running_max, running_sum, within_blocks
 from sparkmart.operators.partitioning import large, spread
 from sparkmart.operators.timelines import BLOCK_MS, summarize_runs, with_previous
 from sparkmart.plans.fleet.reports import LINE, MAX_KPH, MAX_SILENCE_MS, is_stale, located_reports, with_direction
@@ -45,6 +45,18 @@ TRIP = ["id", "trip_ms"]
 MIN_OFF_ROUTE_REPORTS = 2
 
 
+def _store(reports: DataFrame) -> DataFrame:
+    return materialize(reports, compression="zstd")
+
+
+def _timeline() -> dict:
+    return {"keys": ["id"], "block": quotient("event_time", BLOCK_MS), "order": ["event_time"]}
+
+
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("id", "block").orderBy("event_time")
+
+
 def _km_to(neighbour: str) -> Column:
     return distance_km(f"{neighbour}.lat", f"{neighbour}.lon", "lat", "lon")
 
@@ -58,50 +70,72 @@ def fresh_positions(status: DataFrame) -> DataFrame:
 
     A jump is too far from the report before or after it for any bus, and further from both than they are apart.
     """
-    located = materialize(located_reports(status, *LINE, "kph", "secs_since_report").where(~is_stale()))
+    # As one value, these columns share one record id on their way through the shuffle.
+    details = F.when(~is_stale(), F.struct(*LINE, "kph"))
+    fresh = located_reports(status.withColumn("details", details), "details").where(F.isnotnull("details"))
     fix = ("event_time", "lat", "lon")
-    timeline = {"keys": ["id"], "block": quotient("event_time", BLOCK_MS), "order": ["event_time"]}
-    flanked = over_blocks(located, **timeline, before=previous_row(*fix), after=next_row(*fix))
+    located = fresh.select("id", *fix, "details.*")
+
     direct_km = distance_km("before.lat", "before.lon", "after.lat", "after.lon")
     stands_out = F.least(_km_to("before"), _km_to("after")) > direct_km
     is_jump = (_is_out_of_reach("before") | _is_out_of_reach("after")) & F.coalesce(stands_out, F.lit(True))
-    return materialize(flanked.where(~is_jump.eqNullSafe(True)).select(*located.columns))
+    is_sound, is_at_border = ~is_jump.eqNullSafe(True), F.isnull("before") | F.isnull("after")
+
+    # Most reports have both neighbours in their own block of time. Only a block's first and last are moved again.
+    neighbours = {"before": previous_row(*fix), "after": next_row(*fix)}
+    blocked = located.withColumn("block", quotient("event_time", BLOCK_MS)).repartition("id", "block")
+    flanked = within_blocks(blocked, _in_block(), **neighbours).where(is_at_border | is_sound)
+    stored = _store(flanked.select(*located.columns, F.when(is_at_border, F.struct(*neighbours)).alias("inner")))
+    borders = over_blocks(stored.where(F.isnotnull("inner")), **_timeline(), **neighbours)
+    borders = borders.withColumns({name: F.coalesce(f"inner.{name}", name) for name in neighbours})
+    return stored.where(F.isnull("inner")).drop("inner").union(_store(borders.where(is_sound).select(*located.columns)))
 
 
 def trip_reports(positions: DataFrame) -> DataFrame:
-    """The reports with a direction, with ``trip_ms`` (its start), ``step_ms``, ``step_km`` and ``odometer_km``."""
-    steps = with_previous(with_direction(positions), ["id"], "event_time", MAX_SILENCE_MS, [*LINE, "lat", "lon"])
+    """The reports with a direction, with ``trip_ms`` (its start), ``step_ms``, ``step_km`` and ``odometer_km``.
+
+    Odometer readings can be compared within a trip only.
+    """
+    driving = with_direction(positions)
+    steps = with_previous(driving, ["id"], "event_time", MAX_SILENCE_MS, [*LINE, "lat", "lon"], block="block")
     continues = (F.struct(*(f"previous.{name}" for name in LINE)) == F.struct(*LINE)) & ~_is_out_of_reach("previous")
     step_ms = F.col("event_time") - F.col("previous.event_time")
-    steps = steps.withColumns({"step_ms": step_ms, "step_km": F.when(continues, _km_to("previous"))})
-    driven = over_blocks(
-        materialize(steps.drop("previous", "record_id", "secs_since_report")),
-        keys=["id"],
-        block=quotient("event_time", BLOCK_MS),
-        order=["event_time"],
-        trip_ms=running_max(F.when(F.isnull("step_km"), F.col("event_time"))),
-        odometer_km=running_sum(or_zero("step_km")),
-        after=next_row("step_ms"),
-    )
+    steps = steps.withColumns({"step_ms": step_ms, "step_km": F.when(continues, _km_to("previous"))}).drop("previous")
+    running = {
+        "trip_ms": running_max(F.when(F.isnull("step_km"), F.col("event_time"))),
+        "odometer_km": running_sum(or_zero("step_km")),
+        "after": next_row("step_ms"),
+    }
+
+    # A trip is open if it began before its block of time or may go on after it. Only those are moved again.
+    whole_block = _in_block().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_trip_ms, last_ms = (F.max(name).over(whole_block) for name in ("trip_ms", "event_time"))
+    may_go_on = (F.col("trip_ms") == last_trip_ms) & (last_ms % BLOCK_MS >= BLOCK_MS - MAX_SILENCE_MS)
+    marks = {"is_open": F.isnull("trip_ms") | may_go_on, "is_first": F.row_number().over(_in_block()) == 1}
+    stored = _store(within_blocks(steps, _in_block(), **running).withColumns(marks).drop("block"))
+    # A block's first report may be the one that follows an open trip.
+    carried = over_blocks(stored.where("is_open OR is_first").drop(*running), **_timeline(), **running)
+    driven = stored.where("NOT is_open").unionByName(_store(carried.where("is_open"))).drop(*marks)
     # The first report after a silence stands for as much time as the one that follows it.
-    return materialize(driven.withColumn("step_ms", or_zero(F.coalesce("step_ms", "after.step_ms"))).drop("after"))
+    return driven.withColumn("step_ms", or_zero(F.coalesce("step_ms", "after.step_ms"))).drop("after")
 
 
 def _along_full_trips(driven: DataFrame) -> DataFrame:
-    """The positions of full trips, with ``along_km`` on their line's scale."""
+    """All positions, those of full trips with ``along_km`` on their line's scale."""
     trips = driven.groupBy(*TRIP, *LINE).agg(F.min("odometer_km").alias("start_km"), F.sum("step_km").alias("trip_km"))
     trips = materialize(trips.where(F.col("trip_km") >= WAYPOINT_KM))
     lengths = materialize(trips.groupBy(*LINE).agg(F.percentile_approx("trip_km", 0.75).alias("line_km")))
     full = trips.join(lengths, LINE).where(F.abs(F.col("trip_km") / F.col("line_km") - 1) <= FULL_TRIP_TOLERANCE)
     along_km = (F.col("odometer_km") - F.col("start_km")) / F.col("trip_km") * F.col("line_km")
-    return driven.join(full, [*TRIP, *LINE]).select(*LINE, *TRIP, "lat", "lon", along_km.alias("along_km"))
+    return driven.join(full, [*TRIP, *LINE], "left").select(*LINE, "lat", "lon", along_km.alias("along_km"))
 
 
 def learn_paths(driven: DataFrame) -> DataFrame:
     """The stored ``trace_paths`` of all ``trip_reports``."""
-    on_full_trips = materialize(_along_full_trips(driven))
+    positions = _store(_along_full_trips(driven))
+    on_full_trips = positions.where(F.isnotnull("along_km"))
     first_paths = materialize(trace_paths(on_full_trips))
-    others = driven.join(on_full_trips.select(*TRIP).distinct(), TRIP, "left_anti")
+    others = positions.where(F.isnull("along_km")).drop("along_km")
     scale = first_paths.select(*LINE, "point_no", "along_km")
     placed = with_cell(others).join(large(corridors(first_paths)), [*LINE, *CELL]).join(scale, [*LINE, "point_no"])
     return materialize(trace_paths(on_full_trips.unionByName(placed.select(*on_full_trips.columns))))
@@ -112,7 +146,9 @@ def trace_paths(placed: DataFrame) -> DataFrame:
 
     ``along_km`` is the point's place on the scale by which the positions were placed.
     """
-    waypoints = placed.groupBy(*LINE, F.round(F.col("along_km") / WAYPOINT_KM).alias("waypoint")).agg(
+    # A task sees few positions of any one waypoint, and they are smaller than a sketch of them would be.
+    numbered = placed.withColumn("waypoint", F.round(F.col("along_km") / WAYPOINT_KM)).repartition(*LINE, "waypoint")
+    waypoints = numbered.groupBy(*LINE, "waypoint").agg(
         *(F.percentile_approx(name, 0.5, 1000).alias(name) for name in ("lat", "lon"))
     )
     # These windows hold one line's waypoints or points, a few per kilometre.

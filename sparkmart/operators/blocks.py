@@ -64,6 +64,11 @@ def _neighbour(shift: Callable, edge: Callable, row: Column) -> Carried:
     )
 
 
+def within_blocks(rows: DataFrame, in_block: WindowSpec, /, **results: Carried) -> DataFrame:
+    """Like ``over_blocks``, but each partition of ``in_block`` starts afresh, so nothing is read twice or joined."""
+    return rows.withColumns({name: result.within(in_block) for name, result in results.items()})
+
+
 def over_blocks(
     rows: DataFrame, /, *, keys: Sequence[str], block: Column, order: Sequence[str], **results: Carried
 ) -> DataFrame:

@@ -29,22 +29,31 @@ class Lookback:
 
     def with_columns(self, rows: DataFrame, /, **columns: Column) -> DataFrame:
         """Add ``columns``, which are expressions over ``self.window``."""
+        return self.in_blocks(rows, **columns).drop("_block")
+
+    def in_blocks(self, rows: DataFrame, /, **columns: Column) -> DataFrame:
+        """Like ``with_columns``, also adding ``_block``. A window by key and ``_block`` needs no further shuffle."""
         home = quotient(self._time, self._block_ms)
         reaches_next = self._time % self._block_ms >= self._block_ms - self._reach_ms
         blocks = F.when(reaches_next, F.array(home, home + 1)).otherwise(F.array(home))
         computed = rows.withColumn("_block", F.explode(blocks)).withColumns(columns)
-        return computed.where(F.col("_block") == home).drop("_block")
+        return computed.where(F.col("_block") == home)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, max_gap_ms: int, columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], time: str, max_gap_ms: int, columns: Sequence[str], block: str | None = None
 ) -> DataFrame:
-    """Add ``previous``: ``time`` and ``columns`` of the key's preceding row, null if that is too long ago."""
+    """Add ``previous``: ``time`` and ``columns`` of the key's preceding row, null if that is too long ago.
+
+    ``block`` names a further column for the block of time by which, with the key, the result is partitioned.
+    """
     lookback = Lookback(keys, time, max_gap_ms)
-    previous = F.lag(F.struct(time, *columns)).over(lookback.window)
-    return lookback.with_columns(rows, previous=previous).withColumn(
+    # The lag of a struct would send these columns through the shuffle twice.
+    previous = F.struct(*(F.lag(name).over(lookback.window).alias(name) for name in (time, *columns)))
+    found = lookback.in_blocks(rows, previous=previous).withColumn(
         "previous", F.when(F.col(time) - F.col("previous")[time] <= max_gap_ms, F.col("previous"))
     )
+    return found.withColumnRenamed("_block", block) if block else found.drop("_block")
 
 
 def summarize_runs(

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from sparkmart.models.arrivals import ArrivalModel, bus_arrival_prediction
 from sparkmart.models.route_paths import fresh_positions, route_shape_inference, trip_reports
 from sparkmart.models.speed import TEST_FROM, bus_speed_model, predict_later_speeds
+from sparkmart.operators.timelines import BLOCK_MS
 from sparkmart.sources.tables import read_table
 from tests.builders import MORNING, MORNING_MS, bag, envelope, messages, report, table, write_table
 from tests.comparison import assert_same_rows, run_sql
+from tests.plans import rows_moved
 
 DEGREES_PER_KM = 1 / 111.195
 
@@ -92,6 +94,30 @@ def test_inferred_paths_pass_the_published_stops(spark, medium_tables, tmp_path)
     assert len(km) > 100 and (km < 0.1).mean() > 0.9
 
 
+def northbound(vehicle, minutes, jumps=()):
+    """A bus that drives 100 m a minute, with the minutes counted from the start of a block of time."""
+    start_ms = MORNING_MS // BLOCK_MS * BLOCK_MS
+    for minute in minutes:
+        lat = 45 + (minute / 10 + 100 * (minute in jumps)) * DEGREES_PER_KM
+        yield report(vehicle * 1000 + minute, id=vehicle, lat=lat, event_time=start_ms + minute * 60_000)
+
+
+def test_trips_and_jumps_are_followed_across_blocks_of_time(spark):
+    journeys = {1: range(100, 380), 2: [*range(90, 100), *range(119, 130), *range(150, 160)], 3: range(110, 130)}
+    jumps = {1: [120, 200], 2: [], 3: [119]}
+    rows = [row for vehicle, minutes in journeys.items() for row in northbound(vehicle, minutes, jumps[vehicle])]
+    trips = trip_reports(fresh_positions(table(spark, "bus_status", rows))).groupBy("id", "trip_ms")
+    km = F.round(F.max("odometer_km") - F.min("odometer_km"), 2)
+    found = bag(trips.agg(F.count("*"), F.sum("step_ms") / 60_000, km).drop("trip_ms"))
+    assert found == bag([(1, 278, 280, 27.9), (2, 10, 10, 0.9), (2, 11, 11, 1.0), (2, 10, 10, 0.9), (3, 19, 20, 1.9)])
+
+
+def test_cutting_trips_shuffles_a_report_inside_its_block_three_times(spark):
+    rows = [row for vehicle in range(5) for row in northbound(vehicle, range(100))]
+    _, shuffled = rows_moved(spark, lambda: trip_reports(fresh_positions(table(spark, "bus_status", rows))))
+    assert shuffled < 3.5 * len(rows)
+
+
 def test_a_jump_costs_one_report_and_not_its_trip(spark, line_tables):
     status = read_table(spark, line_tables, "bus_status").where("id = 1")
     trips = trip_reports(fresh_positions(status)).groupBy("trip_ms").count()
