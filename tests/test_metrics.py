@@ -103,3 +103,12 @@ def test_dealing_out_a_large_table_keeps_the_copies_of_a_hot_key_apart(spark, mo
     copies = spark.range(800 * spark.sparkContext.defaultParallelism, numPartitions=16).select(F.lit(1).alias("key"))
     shares = bag(partitioning.in_small_tasks(copies, "key").select(F.spark_partition_id()))
     assert shares.total() == copies.count() and max(shares.values()) < shares.total() / 2
+
+
+def test_weekly_metrics_add_up_days_from_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "SORTED_ROWS_PER_TASK", 2)
+    lines = 2 * spark.sparkContext.defaultParallelism + 1
+    sales, inventory = [sale(sales_qty=no) for no in range(lines)], [stock(inventory_on_hand_qty=0)] * lines
+    found = weekly_metrics(*inputs(spark, sales, inventory))
+    assert f", {lines}), REPARTITION_BY_NUM" in physical_plan(found)
+    assert bag(found, "sum_sales_amt", "low_stock_level") == {(10 * lines**2, lines * (lines - 1)): 1}
