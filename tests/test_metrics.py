@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.jobs.export import snapshot_as_of
+from sparkmart.jobs.metrics import daily_totals
 from sparkmart.operators import partitioning
 from sparkmart.plans.metrics.inventory_metrics import inventory_metrics_weekly, two_level_metrics, weekly_metrics
 from sparkmart.plans.metrics.pairs import total_days
@@ -112,3 +113,12 @@ def test_weekly_metrics_add_up_days_from_many_small_tasks(spark, monkeypatch):
     found = weekly_metrics(*inputs(spark, sales, inventory))
     assert f", {lines}), REPARTITION_BY_NUM" in physical_plan(found)
     assert bag(found, "sum_sales_amt", "low_stock_level") == {(10 * lines**2, lines * (lines - 1)): 1}
+
+
+def test_a_backfill_stores_its_days_from_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "SORTED_ROWS_PER_TASK", 40)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    products = range(20 * tasks)
+    days = daily_totals(*inputs(spark, *([row(prod_key=key) for key in products] for row in (sale, stock))), until=DAY)
+    assert len(days.inputFiles()) == tasks
+    assert bag(days, "prod_key", "sum_sales_amt") == bag((key, 10) for key in products)
