@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkmart.defaults import RUN_DATE
 from sparkmart.functions.numbers import or_zero
 from sparkmart.models.linear import fit_linear_predictor
+from sparkmart.operators.partitioning import tasks_for
 from sparkmart.plans.stock.days import STOCK_DAY, day_after, listing_history, stock_days, trailing, with_sales
 from sparkmart.sources.tables import read_retail
 from sparkmart.workspace import materialize
@@ -25,7 +26,7 @@ def stock_cases(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """The in-stock days that are followed by a stock day, with ``out_next_day`` and what was known on the day."""
     days = trailing(F.lit(1), HISTORY_DAYS)
     on_hand = F.last(F.col("on_hand").cast("double"), ignorenulls=True).over(listing_history())
-    described = with_sales(stock_days(inventory), sales).select(
+    described = with_sales(stock_days(inventory), sales, tasks_for(sales, inventory)).select(
         *STOCK_DAY,
         "is_out",
         "is_promoted",

@@ -1,8 +1,7 @@
 """Stock and sales at one row per store, product and date.
 
-Every stock report starts here. The aggregation absorbs repeated rows and hot keys before the shuffle, and leaves
+Every stock report starts here. The aggregation absorbs repeated rows and hot keys before they meet, and leaves
 each *listing* (a product in a store) with at most one row per calendar day, which bounds any window over it.
-Both tables come out partitioned alike, so joining them needs no further shuffle.
 """
 
 from collections.abc import Callable
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import or_zero, totals
-from sparkmart.operators.partitioning import large
+from sparkmart.operators.partitioning import in_small_tasks
 
 LISTING = ["store_key", "prod_key"]
 STOCK_DAY = [*LISTING, "cal_dt"]
@@ -31,7 +30,7 @@ def stock_days(inventory: DataFrame) -> DataFrame:
     """One row per listing and date. Recounts resolve to the greatest value, and a flag holds if any row has it."""
     flag = F.col("out_of_stock_flg")
     return (
-        keyed_inventory(inventory)
+        in_small_tasks(keyed_inventory(inventory), *STOCK_DAY)
         .groupBy(*STOCK_DAY)
         .agg(
             F.max("inventory_on_hand_qty").alias("on_hand"),
@@ -56,10 +55,17 @@ def sale_days(sales: DataFrame) -> DataFrame:
     return days.agg(*totals("sales_qty", "sales_amt"))
 
 
-def with_sales(days: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add each stock day's ``sales_qty`` and ``sales_amt``, 0 if nothing was sold."""
-    joined = days.join(large(sale_days(sales)), STOCK_DAY, "left")
-    return joined.withColumns({name: or_zero(name) for name in ("sales_qty", "sales_amt")})
+def with_sales(days: DataFrame, sales: DataFrame, tasks: int) -> DataFrame:
+    """Add each stock day's ``sales_qty`` and ``sales_amt``, 0 if nothing was sold.
+
+    The two sides meet in ``tasks`` partitions by listing, so windows and totals per listing need no further shuffle.
+    """
+    sides = days.withColumn("is_stock_day", F.lit(True)).unionByName(sale_days(sales), allowMissingColumns=True)
+    # A day has at most one row of each side, and each value is null on the other.
+    values = (F.first(name, ignorenulls=True).alias(name) for name in sides.columns if name not in STOCK_DAY)
+    merged = sides.repartition(tasks, *LISTING).groupBy(*STOCK_DAY).agg(*values)
+    stocked = merged.where("is_stock_day").drop("is_stock_day")
+    return stocked.withColumns({name: or_zero(name) for name in ("sales_qty", "sales_amt")})
 
 
 def listing_history(day: str = "cal_dt") -> WindowSpec:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import month_start, week_start
 from sparkmart.functions.numbers import or_zero, ratio, ratio_to_positive, total, totals
 from sparkmart.operators.asof import join_last_before
+from sparkmart.operators.partitioning import tasks_for
 from sparkmart.plans.stock.days import (
     LISTING,
     counted_days,
@@ -83,7 +84,7 @@ def reconcile_flows(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """
     balance = F.col("on_hand") - day_before("on_hand") + F.col("waste_qty") + F.col("sales_qty")
     return (
-        with_sales(counted_days(inventory), sales)
+        with_sales(counted_days(inventory), sales, tasks_for(sales, inventory))
         .withColumn("balance", balance)
         .where(F.isnotnull("balance"))
         .groupBy(*LISTING, month_start("cal_dt").alias("month_start"))

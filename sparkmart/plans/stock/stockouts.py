@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.numbers import money_ratio
 from sparkmart.operators.latest import earliest_per_key
 from sparkmart.operators.nearest import NearestSearch
+from sparkmart.operators.partitioning import tasks_for
 from sparkmart.plans.stock.days import (
     LISTING,
     STOCK_DAY,
@@ -52,7 +53,7 @@ def estimate_lost_sales(sales: DataFrame, inventory: DataFrame, baseline_days: i
     }
     shortfall = F.col("expected_amt") - F.col("sales_amt")
     return (
-        with_sales(stock_days(inventory), sales)
+        with_sales(stock_days(inventory), sales, tasks_for(sales, inventory))
         .withColumns(baseline)
         .where("is_out")
         .withColumn("expected_amt", money_ratio("baseline_amt", "baseline_days"))

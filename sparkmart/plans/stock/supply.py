@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.defaults import RUN_DATE
 from sparkmart.functions.numbers import or_zero, ratio, ratio_to_positive
+from sparkmart.operators.partitioning import tasks_for
 from sparkmart.plans.stock.days import (
     LISTING,
     STOCK_DAY,
@@ -75,7 +76,7 @@ def compare_promotion_days(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per product, its stock days, stock-outs and mean daily units on and off promotion, and their ratio."""
     kinds = {"promo": F.col("is_promoted"), "base": ~F.col("is_promoted")}
     return (
-        with_sales(stock_days(inventory), sales)
+        with_sales(stock_days(inventory), sales, tasks_for(sales, inventory))
         .groupBy("prod_key")
         .agg(
             *(F.count_if(is_kind).alias(f"{kind}_days") for kind, is_kind in kinds.items()),
