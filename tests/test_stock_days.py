@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from sparkmart.models.stockout import stock_cases
+from sparkmart.operators import partitioning
 from sparkmart.plans.stock.days import stock_days, with_sales
 from tests.builders import DAY, bag, sale, stock, table
 
@@ -18,3 +20,16 @@ def test_stock_days_meet_their_sales_in_the_given_number_of_tasks_by_listing(spa
     assert found == bag((no, on, 5, None, sold) for no in products for on, sold in ((EVE, 0), (DAY, 2)))
     assert len({day.task for day in days}) == 11
     assert len({(day.prod_key, day.task) for day in days}) == len(products)
+
+
+def test_more_stock_days_are_made_into_cases_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "SORTED_ROWS_PER_TASK", 60)
+    monkeypatch.setattr(partitioning, "COMBINED_ROWS_PER_TASK", 40)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    products = range(20 * tasks)
+    counts = [stock(prod_key=no, cal_dt=on) for no in products for on in (EVE, DAY)]
+    sales = table(spark, "retail_sales", [sale(prod_key=no, trans_dt=EVE) for no in products])
+    cases = stock_cases(sales, table(spark, "retail_inventory", counts))
+    found = cases.select("prod_key", "cal_dt", "daily_qty", F.spark_partition_id().alias("task")).collect()
+    assert bag(case[:3] for case in found) == bag((no, EVE, 1) for no in products)
+    assert len({case.task for case in found}) == tasks
