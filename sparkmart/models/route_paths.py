@@ -71,7 +71,7 @@ def fresh_positions(status: DataFrame) -> DataFrame:
     A jump is too far from the report before or after it for any bus, and further from both than they are apart.
     """
     # As one value, these columns share one record id on their way through the shuffle.
-    details = F.when(~is_stale(), F.struct(*LINE, "kph"))
+    details = F.when(~is_stale(), F.struct(*LINE, "kph", "secs_since_report"))
     fresh = located_reports(status.withColumn("details", details), "details").where(F.isnotnull("details"))
     fix = ("event_time", "lat", "lon")
     located = fresh.select("id", *fix, "details.*")
@@ -96,7 +96,7 @@ def trip_reports(positions: DataFrame) -> DataFrame:
 
     Odometer readings can be compared within a trip only.
     """
-    driving = with_direction(positions)
+    driving = with_direction(positions).drop("record_id", "secs_since_report")
     steps = with_previous(driving, ["id"], "event_time", MAX_SILENCE_MS, [*LINE, "lat", "lon"], block="block")
     continues = (F.struct(*(f"previous.{name}" for name in LINE)) == F.struct(*LINE)) & ~_is_out_of_reach("previous")
     step_ms = F.col("event_time") - F.col("previous.event_time")
