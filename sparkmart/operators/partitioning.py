@@ -1,15 +1,21 @@
 """Corrections for where Spark's view of a table, its size in bytes, is misleading."""
 
+from collections.abc import Sequence
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How many rows a task gets that only combines them, and one that also sorts them and totals them again.
 COMBINED_ROWS_PER_TASK = 1_000_000
 SORTED_ROWS_PER_TASK = 500_000
 
+# How many tasks may share the rows of one key, and so how many rows of it the next step gets at most.
+MAX_PARTS = 256
+
+_PART = "_part"
+
 
 def large(rows: DataFrame) -> DataFrame:
     """Mark a join between two sides that grow with the facts, so that neither is broadcast.
@@ -47,13 +53,22 @@ def tasks_for(*tables: DataFrame) -> int:
 
 
 def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out ``rows`` before they are combined by ``keys``, if they are too many for one task per core.
+    """Deal out ``rows`` by ``keys`` and the new column ``_part``, to as many tasks as it takes to combine them.
+
+    A split of a well compressed file holds tens of millions of rows, and its hash table would hold them all. A row's
+    part follows from its split, so a hot key is still combined by many tasks.
+    """
+    tasks = max(ceil(rows.count() / COMBINED_ROWS_PER_TASK), _cores(rows))
+    return rows.withColumn(_PART, F.spark_partition_id() % MAX_PARTS).repartition(tasks, *keys, _PART)
+
+
+def subtotals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate ``rows`` in bounded memory to at most ``MAX_PARTS`` rows per key, which the caller has to merge.
 
-    A split of a well compressed file holds tens of millions of rows, and its hash table would hold them all. The rows
-    of a key stay together only within their split, so a hot key is still combined by many tasks.
+    Each part is finished in the task that it was dealt to. Grouping by ``keys`` alone would add a shuffle whose tasks
+    Spark sizes by compressed bytes, and never makes more of than ``spark.sql.shuffle.partitions``.
     """
-    tasks = ceil(rows.count() / COMBINED_ROWS_PER_TASK)
-    return rows.repartition(tasks, *keys, F.spark_partition_id()) if tasks > _cores(rows) else rows
+    return in_small_tasks(rows, *keys).groupBy(*keys, _PART).agg(*aggregates).drop(_PART)
 
 
 def _cores(rows: DataFrame) -> int:

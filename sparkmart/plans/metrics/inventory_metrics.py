@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import as_column, in_stock_percentage, money_ratio, ratio
+from sparkmart.operators.partitioning import tasks_for
 from sparkmart.plans.metrics.pairs import STOCK_SITUATION, WEEKLY_KEY, total_days, total_situations
 from sparkmart.sources.tables import read_retail
 
@@ -61,8 +62,10 @@ def weekly_metrics(sales: DataFrame, inventory: DataFrame, calendar: DataFrame,
     figures["low_stock_instance"] = figures["low_stock_level"]
     figures["no_stock_instance"] = F.sum("out_pairs")
     figures["on_hand_stock_weekly_supply"] = ratio(F.try_sum("stock_level"), F.try_sum("sum_sales_qty"))
-    days = total_days(sales, inventory, calendar.select("cal_dt", F.col(week).alias("wk_num")))
-    return days.groupBy(*WEEKLY_KEY).agg(*_named(figures)).withColumnRenamed("wk_num", week)
+    tasks = tasks_for(sales, inventory)
+    days = total_days(sales, inventory, calendar.select("cal_dt", F.col(week).alias("wk_num")), tasks)
+    weeks = days.repartition(tasks, *WEEKLY_KEY).groupBy(*WEEKLY_KEY)
+    return weeks.agg(*_named(figures)).withColumnRenamed("wk_num", week)
 
 
 def two_level_metrics(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import times, total
-from sparkmart.operators.partitioning import in_small_tasks, large, tasks_for
+from sparkmart.operators.partitioning import large, subtotals, tasks_for
 from sparkmart.sources.tables import read_retail
 
 SALE_DAY = ["store_key", "prod_key", "trans_dt"]
@@ -47,7 +47,7 @@ def _weeks(calendar: DataFrame) -> DataFrame:
 
 
 def _quantities(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Both facts in one table, with a row per day, side, ``quantity`` and ``flag``.
+    """Both facts in one table, with ``subtotals`` per day, side, ``quantity`` and ``flag``.
 
     ``amount`` is the revenue of sale lines, or the quantity on order of stock rows.
     """
@@ -55,13 +55,9 @@ def _quantities(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     sold = sales.select(*SALE_DAY, F.lit(False), "sales_qty", F.lit(None), "sales_amt", "sales_cost").toDF(*names)
     stock_columns = ("inventory_on_hand_qty", "out_of_stock_flg", "inventory_on_order_qty")
     stock = by_sale_date(inventory).select(*SALE_DAY, F.lit(True), *stock_columns, F.lit(None))
-    return (
-        sold.union(in_small_tasks(stock, *SALE_DAY))
-        .dropna(subset=SALE_DAY)
-        .groupBy(*SALE_DAY, "is_stock", "quantity", "flag")
-        .agg(F.count("*"), F.count("amount"), F.try_sum("amount"), F.try_sum("cost"))
-        .toDF(*SALE_DAY, "is_stock", "quantity", "flag", "rows", "priced_rows", "amount", "cost")
-    )
+    facts, keys = sold.union(stock).dropna(subset=SALE_DAY), (*SALE_DAY, "is_stock", "quantity", "flag")
+    combined = subtotals(facts, keys, F.count("*"), F.count("amount"), F.try_sum("amount"), F.try_sum("cost"))
+    return combined.toDF(*keys, "rows", "priced_rows", "amount", "cost")
 
 
 def _day_sides(quantities: DataFrame) -> DataFrame:
@@ -97,14 +93,14 @@ def _day_sides(quantities: DataFrame) -> DataFrame:
     )
 
 
-def total_days(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+def total_days(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, tasks: int | None = None) -> DataFrame:
     """Totals over the pairs per store, product, date and ``wk_num``, at a cost that is linear in the rows.
 
     The facts are never joined: each side's sums are multiplied by the row counts of the others. Copies are combined
     before a day's rows meet, and more rows make more tasks, not larger ones. A sum is null if all its values are, or if
-    it overflows.
+    it overflows. A caller that has ``tasks_for`` both facts already passes it as ``tasks``.
     """
-    quantities = _quantities(sales, inventory).repartition(tasks_for(sales, inventory), *SALE_DAY)
+    quantities = _quantities(sales, inventory).repartition(tasks or tasks_for(sales, inventory), *SALE_DAY)
     with_both_sides = _day_sides(quantities).where("lines > 0 AND stock_rows > 0")
     days = with_both_sides.join(_weeks(calendar), "trans_dt")
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from sparkmart.operators import partitioning
 from sparkmart.session import build_session
 from tests.messy_tables import write_messy_tables
 
@@ -49,6 +50,15 @@ def messy_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def rows_per_task(monkeypatch) -> int:
+    """Makes tasks so small that a few thousand rows fill many of them."""
+    rows = 200
+    monkeypatch.setattr(partitioning, "COMBINED_ROWS_PER_TASK", rows)
+    monkeypatch.setattr(partitioning, "SORTED_ROWS_PER_TASK", rows)
+    return rows
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

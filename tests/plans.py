@@ -36,8 +36,7 @@ def checking_writes(check: Callable[[DataFrame], None]) -> Iterator[None]:
         yield
 
 
-def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
-    """How many rows the stages of ``action`` scan, and how many they shuffle."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
@@ -45,5 +44,21 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     # Spark forgets skipped stages first, and those have moved nothing.
     stage_ids = range(first_stage, context.dagScheduler().nextStageId())
     known = filter(spark.sparkContext.statusTracker().getStageInfo, stage_ids)
-    stages = [*map(context.statusStore().lastStageAttempt, known)]
+    return [*map(context.statusStore().lastStageAttempt, known)]
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the stages of ``action`` scan, and how many they shuffle."""
+    stages = _stages_of(spark, action)
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def most_rows_held(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that a task of ``action`` reads, among the stages that sort or fill a hash table."""
+    store, rows = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in _stages_of(spark, action):
+        if stage.peakExecutionMemory():
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = (tasks.apply(no).taskMetrics().get() for no in range(tasks.size()))
+            rows += (task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead() for task in metrics)
+    return max(rows)

@@ -10,8 +10,8 @@ from sparkmart.jobs.metrics import daily_totals
 from sparkmart.operators import partitioning
 from sparkmart.plans.metrics.inventory_metrics import inventory_metrics_weekly, two_level_metrics, weekly_metrics
 from sparkmart.plans.metrics.pairs import total_days
-from tests.builders import DAY, bag, sale, stock, table
-from tests.plans import physical_plan
+from tests.builders import DAY, bag, sale, stock, table, write_table
+from tests.plans import most_rows_held, physical_plan
 
 
 def inputs(spark, sales, inventory, weeks=(30,)):
@@ -20,6 +20,13 @@ def inputs(spark, sales, inventory, weeks=(30,)):
     return [table(spark, name, rows) for name, rows in named.items()]
 
 
+def write_inputs(folder, products):
+    """A sale and a count of each product, in one file per table."""
+    write_table(folder, "retail_sales", [sale(prod_key=key) for key in products])
+    write_table(folder, "retail_inventory", [stock(prod_key=key) for key in products])
+    write_table(folder, "retail_calendar", [{"cal_dt": DAY, "wk_num": 30}])
+
+
 def test_the_thirteen_weekly_metrics(spark):
     sales = [sale(sales_qty=10, sales_amt=25, sales_cost=8), sale(sales_qty=2, sales_amt=6), sale(store_key=None)]
     inventory = [stock(inventory_on_hand_qty=9, inventory_on_order_qty=4, out_of_stock_flg=1), stock(store_key=None)]
@@ -122,3 +129,17 @@ def test_a_backfill_stores_its_days_from_many_small_tasks(spark, monkeypatch):
     days = daily_totals(*inputs(spark, *([row(prod_key=key) for key in products] for row in (sale, stock))), until=DAY)
     assert len(days.inputFiles()) == tasks
     assert bag(days, "prod_key", "sum_sales_amt") == bag((key, 10) for key in products)
+
+
+def test_subtotals_of_a_hot_key_are_few_and_add_up(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_PARTS", 4)
+    copies = spark.range(1600, numPartitions=16).select(F.when(F.col("id") % 2 == 0, 1).alias("key"))
+    assert bag(partitioning.subtotals(copies, ["key"], F.count("*"))) == {(1, 200): 4, (None, 200): 4}
+
+
+def test_no_step_of_the_weekly_metrics_holds_more_than_its_share_of_rows(spark, tmp_path, rows_per_task):
+    products, found = range(10 * rows_per_task), []
+    write_inputs(tmp_path, products)
+    held = most_rows_held(spark, lambda: found.extend(inventory_metrics_weekly(spark, str(tmp_path)).collect()))
+    assert held < 1.5 * rows_per_task
+    assert bag((row.prod_key, row.sum_sales_amt) for row in found) == bag((key, 10) for key in products)
