@@ -11,6 +11,7 @@ from sparkmart.concurrency import run_together
 from sparkmart.defaults import RUN_DATE
 from sparkmart.functions.dates import parse_date
 from sparkmart.jobs.load import load_with_quarantine
+from sparkmart.operators.partitioning import tasks_for
 from sparkmart.operators.ranking import with_row_number
 from sparkmart.plans.metrics.inventory_metrics import two_level_metrics
 from sparkmart.plans.metrics.pairs import STOCK_SITUATION, WEEKLY_KEY, total_days, total_situations
@@ -53,9 +54,10 @@ def daily_totals(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, un
 
 def backfill(days: DataFrame, run_dates: Iterable[date | str], table: DatedTable) -> None:
     """Publish, for each run date, the weekly totals of the ``daily_totals`` up to it. Other dates stay."""
+    tasks = tasks_for(days)
 
     def publish(day: date) -> None:
-        weeks = days.where(F.col("trans_dt") <= day).groupBy(*WEEKLY_KEY)
+        weeks = days.where(F.col("trans_dt") <= day).repartition(tasks, *WEEKLY_KEY).groupBy(*WEEKLY_KEY)
         table.publish(weeks.agg(*(F.sum(name).alias(name) for name in BACKFILL_TOTALS)), day)
 
     run_together(table.spark, (partial(publish, day) for day in sorted(set(map(parse_date, run_dates)))))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.jobs.export import snapshot_as_of
-from sparkmart.jobs.metrics import daily_totals
+from sparkmart.jobs.metrics import daily_totals, metrics_backfill
 from sparkmart.operators import partitioning
 from sparkmart.plans.metrics.inventory_metrics import inventory_metrics_weekly, two_level_metrics, weekly_metrics
 from sparkmart.plans.metrics.pairs import total_days
@@ -143,3 +143,11 @@ def test_no_step_of_the_weekly_metrics_holds_more_than_its_share_of_rows(spark,
     held = most_rows_held(spark, lambda: found.extend(inventory_metrics_weekly(spark, str(tmp_path)).collect()))
     assert held < 1.5 * rows_per_task
     assert bag((row.prod_key, row.sum_sales_amt) for row in found) == bag((key, 10) for key in products)
+
+
+def test_no_step_of_a_backfill_holds_more_than_its_share_of_rows(spark, tmp_path, rows_per_task):
+    products, found = range(10 * rows_per_task), []
+    write_inputs(tmp_path, products)
+    held = most_rows_held(spark, lambda: found.extend(metrics_backfill(spark, str(tmp_path), DAY).collect()))
+    assert held < 1.5 * rows_per_task
+    assert bag((row.run_date, row.prod_key, row.pair_count) for row in found) == bag((DAY, key, 1) for key in products)
