@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import or_zero, totals
-from sparkmart.operators.partitioning import in_small_tasks
+from sparkmart.operators.partitioning import subtotals, tasks_for
 
 LISTING = ["store_key", "prod_key"]
 STOCK_DAY = [*LISTING, "cal_dt"]
 
+_SOLD = ("sales_qty", "sales_amt")
+
 
 def keyed_sales(sales: DataFrame) -> DataFrame:
     """The sale lines that have a store, a product and a date."""
@@ -27,20 +29,27 @@ def keyed_inventory(inventory: DataFrame) -> DataFrame:
 
 
 def stock_days(inventory: DataFrame) -> DataFrame:
-    """One row per listing and date. Recounts resolve to the greatest value, and a flag holds if any row has it."""
+    """One row per listing and date. Recounts resolve to the greatest value, and a flag holds if any row has it.
+
+    The days come in bounded tasks by listing, so windows and totals per listing need no further shuffle.
+    """
     flag = F.col("out_of_stock_flg")
+    values = {
+        "on_hand": F.col("inventory_on_hand_qty"),
+        "on_order": F.col("inventory_on_order_qty"),
+        "waste_qty": F.col("waste_qty"),
+        "next_delivery_dt": F.col("next_delivery_dt"),
+        "is_out": flag.eqNullSafe(1),
+        "is_flagged_in_stock": flag.eqNullSafe(0),
+        "is_promoted": F.col("promotion_flg").eqNullSafe(True),
+    }
+    greatest = (F.max(value).alias(name) for name, value in values.items())
     return (
-        in_small_tasks(keyed_inventory(inventory), *STOCK_DAY)
+        subtotals(keyed_inventory(inventory), STOCK_DAY, *greatest)
+        .repartition(tasks_for(inventory), *LISTING)
         .groupBy(*STOCK_DAY)
-        .agg(
-            F.max("inventory_on_hand_qty").alias("on_hand"),
-            F.max("inventory_on_order_qty").alias("on_order"),
-            or_zero(F.max("waste_qty")).alias("waste_qty"),
-            F.max("next_delivery_dt").alias("next_delivery_dt"),
-            F.bool_or(flag.eqNullSafe(1)).alias("is_out"),
-            F.bool_or(flag.eqNullSafe(0)).alias("is_flagged_in_stock"),
-            F.bool_or(F.col("promotion_flg").eqNullSafe(True)).alias("is_promoted"),
-        )
+        .agg(*(F.max(name).alias(name) for name in values))
+        .withColumn("waste_qty", or_zero("waste_qty"))
     )
 
 
@@ -50,9 +59,9 @@ def counted_days(inventory: DataFrame) -> DataFrame:
 
 
 def sale_days(sales: DataFrame) -> DataFrame:
-    """``sales_qty`` and ``sales_amt`` per listing and ``cal_dt``; repeats and returns count."""
-    days = keyed_sales(sales).groupBy(*LISTING, F.col("trans_dt").alias("cal_dt"))
-    return days.agg(*totals("sales_qty", "sales_amt"))
+    """``subtotals`` of ``sales_qty`` and ``sales_amt`` per listing and ``cal_dt``; repeats and returns count."""
+    lines = keyed_sales(sales).select(*LISTING, F.col("trans_dt").alias("cal_dt"), *_SOLD)
+    return subtotals(lines, STOCK_DAY, *totals(*_SOLD))
 
 
 def with_sales(days: DataFrame, sales: DataFrame, tasks: int) -> DataFrame:
@@ -61,11 +70,10 @@ def with_sales(days: DataFrame, sales: DataFrame, tasks: int) -> DataFrame:
     The two sides meet in ``tasks`` partitions by listing, so windows and totals per listing need no further shuffle.
     """
     sides = days.withColumn("is_stock_day", F.lit(True)).unionByName(sale_days(sales), allowMissingColumns=True)
-    # A day has at most one row of each side, and each value is null on the other.
-    values = (F.first(name, ignorenulls=True).alias(name) for name in sides.columns if name not in STOCK_DAY)
-    merged = sides.repartition(tasks, *LISTING).groupBy(*STOCK_DAY).agg(*values)
-    stocked = merged.where("is_stock_day").drop("is_stock_day")
-    return stocked.withColumns({name: or_zero(name) for name in ("sales_qty", "sales_amt")})
+    # A day has at most one stock row, and each value is null on the other side.
+    stock = (F.first(name, ignorenulls=True).alias(name) for name in sides.columns if name not in (*STOCK_DAY, *_SOLD))
+    merged = sides.repartition(tasks, *LISTING).groupBy(*STOCK_DAY).agg(*stock, *totals(*_SOLD))
+    return merged.where("is_stock_day").drop("is_stock_day")
 
 
 def listing_history(day: str = "cal_dt") -> WindowSpec:

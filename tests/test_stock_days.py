@@ -1,11 +1,15 @@
 """Stock days with their sales, and how they are shared among tasks."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.models.stockout import stock_cases
+from sparkmart.models.stockout import stock_cases, stockout_risk
 from sparkmart.operators import partitioning
 from sparkmart.plans.stock.days import stock_days, with_sales
-from tests.builders import DAY, bag, sale, stock, table
+from tests.builders import DAY, bag, sale, stock, table, write_table
+from tests.plans import most_rows_held
 
 EVE = DAY.replace(day=DAY.day - 1)
 
@@ -33,3 +37,26 @@ def test_more_stock_days_are_made_into_cases_by_more_tasks(spark, monkeypatch):
     found = cases.select("prod_key", "cal_dt", "daily_qty", F.spark_partition_id().alias("task")).collect()
     assert bag(case[:3] for case in found) == bag((no, EVE, 1) for no in products)
     assert len({case.task for case in found}) == tasks
+
+
+def test_no_step_of_the_risk_model_holds_more_than_its_share_of_rows(spark, tmp_path, rows_per_task):
+    products, found = range(5 * rows_per_task), []
+    counts = [stock(prod_key=no, cal_dt=EVE) for no in products]
+    counts += [stock(prod_key=no, out_of_stock_flg=no % 2) for no in products]
+    write_table(tmp_path, "retail_inventory", counts)
+    write_table(tmp_path, "retail_sales", [sale(prod_key=no, trans_dt=EVE) for no in products])
+    held = most_rows_held(spark, lambda: found.extend(stockout_risk(spark, str(tmp_path), EVE).collect()))
+    assert held < 1.5 * rows_per_task
+    assert bag((row.prod_key, row.out_next_day) for row in found) == bag((no, no % 2 == 1) for no in products)
+
+
+def test_a_day_whose_rows_lie_in_several_splits_is_one_day(spark):
+    def in_splits(name, *rows):
+        return reduce(DataFrame.union, (table(spark, name, [row]) for row in rows))
+
+    recount = stock(inventory_on_hand_qty=7, out_of_stock_flg=1, waste_qty=-2)
+    inventory = in_splits("retail_inventory", stock(), recount, stock(inventory_on_hand_qty=None))
+    sales = in_splits("retail_sales", sale(), sale(sales_qty=3, sales_amt=None), sale(sales_qty=-1))
+    days = with_sales(stock_days(inventory), sales, 3)
+    figures = ("on_hand", "waste_qty", "is_out", "is_flagged_in_stock", "is_promoted", "sales_qty", "sales_amt")
+    assert bag(days, *figures) == {(7, -2, True, True, False, 3, 20): 1}
