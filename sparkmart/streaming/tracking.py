bus_tracking_run: read the starting rows only to store them

Symptom: A run that gained 149,984 rows on a table of 1,506,609 read 9,036,435 rows and shuffled 327 MB.
Evidence: Besides the two passes that store the starting rows, one scanned them for their greatest id, and the final read scanned them twice and shuffled them three times, although none of them can match a polled record.
Fix: The greatest id is observed while rows are written, and the final read filters the table by the lowest polled id, so Parquet's statistics skip the starting rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1643 -> 1455 s, shuffle 3.67 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.19 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 273 -> 75 MB; at 6 GB of input CPU 7475 -> 5803 s, shuffle 22.69 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 13.18 GB, longest task 41 -> 46 s, peak JVM execution memory of a task 239 -> 201 MB; with hot keys, at 1 GB of input CPU 1680 -> 1503 s, shuffle 3.73 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.22 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 273 -> 75 MB.

@@ -4,9 +4,11 @@ Record ids count on from the greatest one in the table. A batch's ids are stored
 each step is skipped if it has gone through before, so a stop at any point loses and repeats no record.
 """
 
+from contextlib import suppress
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +20,7 @@ from sparkmart.sinks.incremental import AppendTable, TotalsTable
 from sparkmart.sinks.staging import replacing
 from sparkmart.sinks.status_tables import without_log_position
 from sparkmart.sources.polls import POLLED_STATUS, RECORD_KEY, convert_polls
-from sparkmart.sources.tables import read_table, stream_files, table_path
+from sparkmart.sources.tables import read_table, small_table, stream_files, table_path
 from sparkmart.streaming.poll_ingest import failure_log
 from sparkmart.streaming.runner import Run
 from sparkmart.streaming.upsert import UpsertTables, start_upsert
@@ -45,23 +47,40 @@ class TrackingTables(UpsertTables):
 
     def load(self, status: DataFrame) -> None:
         """Give the table its starting rows, once."""
-        self.status.write(without_log_position(status), _INITIAL_LOAD, unique=True)
-        self.last_id.write(status, _INITIAL_LOAD)
+        self._write_with_last_id(self.status, without_log_position(status), _INITIAL_LOAD)
 
     def accept(self, converted: DataFrame, token: str) -> DataFrame:
         """Log a batch's failures, and return its other records with their ids, the same however often it comes."""
         self.failures.write(converted.where(F.isnotnull("failure")), token)
         last_id = self.last_id.read(before=token).first().record_id or 0
         numbered = with_row_number(converted.where(F.isnull("failure")), RECORD_KEY, "number")
-        self.records.write(numbered.withColumn("record_id", F.col("number") + last_id), token)
-        stored = self.records.read_write(token)
-        self.last_id.write(stored, token)
-        return stored
+        self._write_with_last_id(self.records, numbered.withColumn("record_id", F.col("number") + last_id), token)
+        return self.records.read_write(token)
 
     def gained_rows(self) -> DataFrame:
         """The stored status rows that came from polls, with their place in the poll."""
         places = self.records.read().select(*RECORD_KEY, "record_id")
-        return places.join(self.status.read(), "record_id").select(*RECORD_KEY, *BUS_STATUS.names)
+        first_id = places.agg(F.min("record_id")).first()[0]
+        # The starting rows all have lower ids, so the scans skip them by Parquet's statistics.
+        stored = self.status.read().where(F.col("record_id") >= first_id)
+        return places.join(stored, "record_id").select(*RECORD_KEY, *BUS_STATUS.names)
+
+    def _write_with_last_id(self, table: AppendTable, rows: DataFrame, token: str) -> None:
+        """Write ``rows``, in which no key repeats, to ``table``, and to ``last_id`` the greatest id that went by.
+
+        The rows are read again only if that id was not observed, as after a stop between the two writes.
+        """
+        greatest = None
+        if not table.has(token):
+            observation = Observation()
+            table.write(rows.observe(observation, F.max("record_id").alias("greatest")), token, unique=True)
+            # Spark drops the observation of a shuffle without rows, and then it cannot be read.
+            with suppress(Py4JJavaError):
+                greatest = observation.get["greatest"]
+        if greatest is None:
+            self.last_id.write(rows, token)
+        else:
+            self.last_id.write(small_table(table.spark, [(greatest,)], self.last_id.schema), token, unique=True)
 
 
 def start_sending(polls: DataFrame, tables: TrackingTables, messages: str, run: Run) -> StreamingQuery:
