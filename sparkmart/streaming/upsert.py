@@ -115,11 +115,12 @@ def start_upsert(
 
     def upsert(batch: DataFrame, token: str) -> None:
         with cached(batch):
+            # This write fills the cache. Jobs that started beside it would each read and parse the messages again.
+            tables.quarantine.write(batch.where(~is_usable), token)
             images = after_images(batch, image)
             taken_in = images.select(route_column(image), F.lit(1)).toDF(*INTAKE.names)
             writes = [
                 lambda: tables.status.write(images, token),
-                lambda: tables.quarantine.write(batch.where(~is_usable), token),
                 lambda: tables.intake.write(taken_in, token),
             ]
             run_together(spark, writes)

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.catalog import ready_made_queries
+from sparkmart.concurrency import run_together
 from sparkmart.plans.changes.envelope_schemas import cdc_declared_schema
 from sparkmart.schemas import BUS_CHANGES, BUS_STATUS, TABLES
 from sparkmart.sinks import incremental
 from sparkmart.sources.tables import read_table, stream_files
-from sparkmart.streaming import tracking
+from sparkmart.streaming import tracking, upsert
 from sparkmart.streaming.poll_ingest import bus_poll_ingest, failure_log
 from sparkmart.streaming.runner import Run, skip_backlog
 from sparkmart.streaming.sales import approx_frequent_products
@@ -130,6 +131,30 @@ def test_a_published_table_makes_route_folders_in_its_publication_only(spark, tm
         assert bag(rows, "route_id", "record_id", "kph") == expected
 
 
+def test_an_upsert_has_cached_its_whole_batch_before_it_writes_side_by_side(spark, tmp_path, monkeypatch):
+    def caches():
+        found = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {cache.id(): (cache.numCachedPartitions(), cache.numPartitions()) for cache in found}
+
+    def noting_caches(session, actions):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        filled.extend(parts for cache, parts in caches().items() if cache not in earlier)
+        return run_together(session, actions)
+
+    # The cut-off JSON is made up for the test.
+    refused = [None, '{"payload":', envelope("c", report(None)), envelope("c", report(2, route_id=None))]
+    write_table(tmp_path / "topic", "bus_changes", messages(*refused), "refused")
+    write_table(tmp_path / "topic", "bus_changes", messages(*[envelope("c", report(1))] * 3, first_offset=4), "copies")
+    folder, earlier, filled = str(tmp_path), caches(), []
+    monkeypatch.setattr(upsert, "run_together", noting_caches)
+    start_upsert(spark, f"{folder}/topic", folder, Run.under(folder)).awaitTermination()
+
+    assert filled == [(2, 2)]
+    tables = UpsertTables(spark, folder)
+    assert bag(tables.summarize_routes(), "route_id", "messages", "table_rows") == {(1, 3, 1): 1}
+    assert bag(tables.quarantine.read(), "outcome") == {("tombstone",): 1, ("malformed",): 1, ("no_key",): 2}
+
+
 def test_a_stop_while_skipping_the_backlog_lets_no_old_message_through(spark, tmp_path, monkeypatch):
     def land(offset):
         write_table(tmp_path / "topic", "bus_changes", messages("{}", first_offset=offset), str(offset))
