@@ -134,6 +134,9 @@ class AppendTable:
         singles = [commit for commit in later if commit.first == commit.last]
         written = self._cover(singles if len(singles) == _last_number(later) - number else later)
         names = self._partitions(written)
+        if names is None and written == self._visible():
+            # Every stored row is new, so there is no partition to leave out.
+            return self.read(lambda stored: stored)
         if names is None:
             touched = self._scan(written).select(self.partition_by[0]).distinct()
             return self.read(lambda stored: matching(stored, touched, touched.columns))

@@ -233,6 +233,20 @@ def test_packed_writes_and_partition_folders_mix_in_one_table(spark, tmp_path, e
         assert bag(rows, "key", "value") == bag([(1, "a"), (2, "d"), (None, "e"), (3, "f")])
 
 
+@pytest.mark.parametrize("writes", [1, 2])
+def test_a_first_publication_does_not_look_for_the_partitions_that_changed(spark, tmp_path, entries, writes):
+    layout = {"keys": ["key"], "order": ["version"], "partition_by": ["key"]}
+    packed, plans = KeyedTable(spark, f"{tmp_path}/table", ENTRY, packed=True, **layout), []
+    for version in range(1, writes + 1):
+        packed.write(entries((1, version, "a"), (1, version, "a"), (1, None, "late"), (None, version, None)))
+    with checking_writes(lambda rows: plans.append(physical_plan(rows))):
+        publish_changes(packed, f"{tmp_path}/published")
+    (plan,) = plans
+    assert plan.count("FileScan") == writes and "Join" not in plan
+    published = spark.read.parquet(f"{tmp_path}/published")
+    assert bag(published, *ENTRY.names) == bag([(1, writes, "a"), (None, writes, None)])
+
+
 def test_totals_add_up_over_writes(spark, tmp_path, entries):
     schema = declare(key=BIGINT, version=BIGINT)
     sums = TotalsTable(spark, str(tmp_path), schema, keys=["key"], combine={"version": F.sum})
